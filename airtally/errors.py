@@ -5,6 +5,10 @@ class AirtallyError(Exception):
     """Base class of every error that this package raises on purpose."""
 
 
+class PeriodError(AirtallyError, ValueError):
+    """A date range ends before it starts."""
+
+
 class NoFeedFilesError(AirtallyError):
     """The feed folder holds no file with a feed file's name."""
 

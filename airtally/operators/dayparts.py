@@ -35,7 +35,8 @@ def day_segments(rules: DataFrame) -> DataFrame:
     A rule that wraps midnight or has an unreadable bound covers nothing.
     """
     covering = "IF(start_sec <= end_sec, struct(line_no, start_sec, end_sec, daypart), NULL)"
-    bounds = f"concat(array(0, {DAY_SECONDS}), rules.start_sec, transform(rules.end_sec, s -> s + 1))"
+    after_ends = "transform(rules.end_sec, second -> second + 1)"
+    bounds = f"concat(array(0, {DAY_SECONDS}), rules.start_sec, {after_ends})"
     first_rule = "get(filter(rules, r -> r.start_sec <= from_sec AND from_sec <= r.end_sec), 0)"
     return (
         rules.groupBy(*RULE_KEYS)

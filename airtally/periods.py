@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from airtally.errors import PeriodError
+
 
 def monday_of(day: date) -> date:
     """The Monday on or before ``day``."""
@@ -20,7 +22,7 @@ class DateRange:
 
     def __post_init__(self) -> None:
         if self.start > self.end:
-            raise ValueError(f"the range starts on {self.start}, after its end on {self.end}")
+            raise PeriodError(f"the range starts on {self.start}, after its end on {self.end}")
 
     @classmethod
     def week_of(cls, day: date) -> DateRange:

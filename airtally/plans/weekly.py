@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.errors import NoUsableRowsError
 from airtally.operators.filters import AllowList, reportable
 from airtally.periods import DateRange
 from airtally.plans.accounting import stage_counts
@@ -14,7 +13,7 @@ from airtally.plans.report import station_report
 from airtally.sources.feeds import FeedRules, open_feeds
 from airtally.sources.ingest import land_feed_folder
 from airtally.sources.lookups import Lookups
-from airtally.sources.reports import report_name, write_report_csv
+from airtally.sources.reports import CsvStyle, report_name, write_report_csv
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +24,7 @@ def publish_report(
     lookups: Lookups,
     allow_list: AllowList,
     output: str | None = None,
-    parts: int | None = None,
+    style: CsvStyle = CsvStyle(),
 ) -> str:
     """Write the period's report as CSV, replacing an earlier run's, and return its path.
 
@@ -37,7 +36,7 @@ def publish_report(
             log.info("%s: %d rows", count.file_name or f"Stage {count.stage}", count.row_count)
     output = output or report_name(period)
     report = station_report(reportable(airings, allow_list, period), lookups)
-    write_report_csv(report, output, parts)
+    write_report_csv(report, output, style)
     log.info("Wrote the report for %s to %s to %s", period.start, period.end, output)
     return output
 
@@ -51,13 +50,13 @@ def run_weekly_report(
     allow_list: AllowList,
     output: str | None = None,
     *,
-    parts: int | None = None,
+    style: CsvStyle = CsvStyle(),
     rules: FeedRules = FeedRules(),
 ) -> str:
     """Report on every feed file in a folder, whatever its age, and return the report's path."""
     period = DateRange(start, end)
     airings = land_feed_folder(spark, feed_dir, rules).rows
-    return publish_report(airings, period, lookups, allow_list, output, parts)
+    return publish_report(airings, period, lookups, allow_list, output, style)
 
 
 def run_refresh_and_report(
@@ -71,7 +70,7 @@ def run_refresh_and_report(
     output: str | None = None,
     *,
     refresh: bool = True,
-    parts: int | None = None,
+    style: CsvStyle = CsvStyle(),
     rules: FeedRules = FeedRules(),
 ) -> str:
     """Merge the vendor's latest batch into the archive, then report on everything held.
@@ -85,7 +84,4 @@ def run_refresh_and_report(
         if vendor_dir is None:
             raise ValueError("a refresh needs the vendor's folder")
         archive.merge(open_feeds(spark, vendor_dir, rules))
-    airings = archive.rows()
-    if airings.isEmpty():
-        raise NoUsableRowsError(f"the archive {archive_dir} holds no rows")
-    return publish_report(airings, period, lookups, allow_list, output, parts)
+    return publish_report(archive.rows(), period, lookups, allow_list, output, style)

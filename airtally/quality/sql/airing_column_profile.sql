@@ -1,4 +1,4 @@
-SELECT column_name, count(*) FILTER (value IS NULL) AS null_rows,
+SELECT column_name, count(row_id) FILTER (value IS NULL) AS null_rows,
     count(*) FILTER (${trimmed(value)} = '') AS blank_rows,
     count(*) FILTER (${trimmed(value)} NOT IN ('', value)) AS padded_rows,
     count(DISTINCT value) AS distinct_values, max(length(value)) AS max_chars,
@@ -10,6 +10,8 @@ SELECT column_name, count(*) FILTER (value IS NULL) AS null_rows,
                               'air_count')
             THEN count(*) FILTER (NOT ${blank(value)} AND ${number(value)} IS NULL)
     END AS unreadable_rows
-FROM (SELECT * EXCLUDE (row_id, file_name) FROM airings)
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+FROM (DESCRIBE SELECT * EXCLUDE (row_id, file_name) FROM airings)
+LEFT JOIN (
+    FROM airings UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (row_id))))
+) USING (column_name)
 GROUP BY column_name

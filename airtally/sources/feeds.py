@@ -211,9 +211,11 @@ class FeedFolder:
         return lines.unionByName(self._large_file_lines)
 
     def only(self, files: DataFrame) -> FeedFolder:
-        # A scan is planned from a list of files; names must be known here for the rest to stay shut.
+        # Spark plans a scan from a list of files, so only names known here spare the others a read.
         names = frozenset(row.file_name for row in files.select("file_name").collect())
-        return replace(self, file_names=names if self.file_names is None else names & self.file_names)
+        if self.file_names is not None:
+            names &= self.file_names
+        return replace(self, file_names=names)
 
     def _scan(self, file_format: str, **options: str) -> DataFrame:
         if not storage.exists(self.spark, self.path):
@@ -280,8 +282,8 @@ class FeedFolder:
             ),
             "feed-lines",
         )
-        splits = storage.materialize(_split_index(lines), "feed-splits")
-        numbered = lookup_join(lines.drop("file_bytes"), splits, ["file_name", "split_start"], "inner")
+        splits = storage.materialize(_split_index(lines), "feed-splits").drop("file_bytes")
+        numbered = lookup_join(lines, splits, ["file_name", "split_start"], "inner")
         return _kept_lines(numbered, "scan_id + line_offset")
 
 

@@ -120,5 +120,5 @@ def land_feed_folder(spark: SparkSession, folder: str, rules: FeedRules = FeedRu
 def load_feed_folder(
     spark: SparkSession, folder: str, allow_list: AllowList, rules: FeedRules = FeedRules()
 ) -> DataFrame:
-    """The tracked rows of a folder's feed files: ``file_name`` and 38 text columns, repeats kept."""
+    """The tracked rows of a folder's feed files, repeats kept: the file and 38 text columns."""
     return keep_tracked(land_feed_folder(spark, folder, rules).rows, allow_list)

@@ -1,6 +1,7 @@
 """The station report as files: CSV for people and uploads, JSON records for the dashboard."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,17 +33,26 @@ def report_name(period: DateRange) -> str:
     return f"station_report_{period.start:%m.%d}-{period.end:%d}.csv"
 
 
-def write_report_csv(report: DataFrame, path: str, parts: int | None = None) -> None:
-    """Write the report as a folder of headed CSV parts with MM/DD/YYYY dates.
+@dataclass(frozen=True)
+class CsvStyle:
+    """How a report CSV is laid out.
 
-    By default every task writes its own part and nothing is shuffled. ``parts`` asks for that
-    many files, sorted by station and date; 1 suits a report that is opened in a spreadsheet.
+    By default every task writes its own part and nothing is shuffled. ``parts`` asks for that many
+    files, sorted by station and date; 1 suits a report that is opened in a spreadsheet.
+    ``headers`` gives columns other names in the header, for a reader that expects its own.
     """
+
+    parts: int | None = None
+    headers: Mapping[str, str] = field(default_factory=dict)
+
+
+def write_report_csv(report: DataFrame, path: str, style: CsvStyle = CsvStyle()) -> None:
+    """Write the report as a folder of headed CSV parts with MM/DD/YYYY dates."""
     check_report_columns(report.columns)
-    if parts is not None:
+    if style.parts is not None:
         order = ["station", "air_date", "product", "air_time"]
-        report = report.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    write_csv(format_air_date(report), path)
+        report = report.repartitionByRange(style.parts, *order).sortWithinPartitions(*order)
+    write_csv(format_air_date(report).withColumnsRenamed(dict(style.headers)), path)
 
 
 def read_report_csv(spark: SparkSession, path: str, *, parse_dates: bool = True) -> DataFrame:
