@@ -60,7 +60,7 @@ def delivery_rollup(promos: DataFrame, roster: DataFrame, weekbreaks: DataFrame)
 def overnight_share(dated_airings: DataFrame) -> DataFrame:
     """Per station and week, the spots and minutes in the hours that the report leaves out."""
     rows = zero_fill(dated_airings.where("station IS NOT NULL"), ["duration_cml"])
-    overnight = is_overnight("air_second")
+    overnight = is_overnight("air_time")
     return (
         per_spot(rows, length_sec="max(duration_cml)")
         .transform(parse_air_seconds)

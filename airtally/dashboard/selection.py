@@ -4,9 +4,8 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from airtally.functions.sql import literal, named
+from airtally.functions.sql import is_among, literal, named
 
 SELECTORS = (
     "affiliation",
@@ -39,8 +38,8 @@ def filter_report(
         report = report.where(f"air_date <= {literal(end)}")
     for selector, chosen in choices.items():
         if chosen is not None:
-            values = [chosen] if isinstance(chosen, str) else list(chosen)
-            report = report.where(F.col(selector).isin(values))
+            values = [chosen] if isinstance(chosen, str) else chosen
+            report = report.where(is_among(selector, values))
     return report
 
 

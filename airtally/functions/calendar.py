@@ -1,13 +1,15 @@
 """Broadcast weeks and clock arithmetic. Times are local to the station and never converted."""
 
+from collections.abc import Collection
+
+from airtally.functions.parsing import EPOCH, time_in_hours
 from airtally.functions.sql import literal
 from airtally.periods import DateRange
 
 DAY_SECONDS = 86_400
-EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-# The hours that the report leaves out, as seconds since midnight: 02:00:00 to 05:59:59.
-OVERNIGHT = (7_200, 21_599)
+# The hours that the report leaves out: 02:00:00 to 05:59:59.
+OVERNIGHT_HOURS = (2, 3, 4, 5)
 
 
 def week_start(day: str) -> str:
@@ -31,9 +33,9 @@ def dates_from(first: str, last: str, step_days: int = 1) -> str:
     return f"transform({offsets}, days_on -> date_add({first}, days_on))"
 
 
-def is_overnight(second: str, hours: tuple[int, int] = OVERNIGHT) -> str:
-    """Whether a time of day is in the overnight hours. An unknown time is not."""
-    return f"coalesce({second} BETWEEN {hours[0]} AND {hours[1]}, false)"
+def is_overnight(time_text: str, hours: Collection[int] = OVERNIGHT_HOURS) -> str:
+    """Whether a time, as the feed spells it, is overnight. An unreadable one is not."""
+    return time_in_hours(time_text, hours)
 
 
 def moment(day: str, second: str) -> str:

@@ -4,21 +4,31 @@ Spark's casts accept more than the feed format does (``' 5 '``, ``1d``, ``NaN``)
 checks the spelling first.
 """
 
+from collections.abc import Collection
+
 from airtally.functions.text import WHITE_SPACE_PATTERN as _SPACE
 
 REPORT_DATE_FORMAT = "MM/dd/yyyy"
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-_DATE = rf"^{_SPACE}*+(\d\d?/\d\d?/(?!0000)\d\d\d\d){_SPACE}*+\z"
-_CLOCK_24 = r"(?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d)?"
-_CLOCK_12 = rf"(?:0?[1-9]|1[0-2]):[0-5]?\d:[0-5]?\d{_SPACE}++[AaPp][Mm]"
-_TIME = rf"^{_SPACE}*+(?=(?:{_CLOCK_24}|{_CLOCK_12}){_SPACE}*+\z)([\d:]++)"
+_DATE = rf"{_SPACE}*+(\d\d?)/(\d\d?)/(?!0000)(\d\d\d\d){_SPACE}*+\z"
 _NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _INTEGER = r"^[+-]?+\d++\z"
+_NOTHING = "(?!)"
+
+
+def _clock_24(hour: str) -> str:
+    return rf"(?:{hour}):[0-5]?\d(?::[0-5]?\d)?{_SPACE}*+\z"
+
+
+def _clock_12(hour: str, half: str) -> str:
+    return rf"(?:{hour}):[0-5]?\d:[0-5]?\d{_SPACE}++[{half}][Mm]{_SPACE}*+\z"
 
 
 def parse_date(text: str) -> str:
     """A real day written M/D/YYYY, with or without zero padding and outer white space."""
-    return f"try_to_date(nullif(regexp_extract({text}, r'{_DATE}'), ''), 'M/d/yyyy')"
+    year_first = f"regexp_replace({text}, r'(?s)^(?:{_DATE}|.*)', '$3-$1-$2')"
+    return f"try_cast(nullif({year_first}, '--') AS date)"
 
 
 def parse_time(text: str) -> str:
@@ -26,14 +36,32 @@ def parse_time(text: str) -> str:
 
     A 12-hour time needs its seconds, so ``8:15 PM`` is unreadable, and so is ``24:00:00``.
     """
-    clock = f"concat(nullif(regexp_extract({text}, r'{_TIME}'), ''), ':0')"
-    hour, minute, second = (
-        f"int(substring_index(substring_index({clock}, ':', {field}), ':', -1))"
-        for field in (1, 2, 3)
-    )
+    readable = _clock_24(r"[01]?\d|2[0-3]") + "|" + _clock_12("0?[1-9]|1[0-2]", "AaPp")
+    clock = rf"nullif(regexp_extract({text}, r'^{_SPACE}*+(?={readable})([\d:]++)'), '')"
+    seconds = f"int(CAST(concat('1970-01-01 ', {clock}) AS timestamp_ntz) - {EPOCH})"
     hours_on_dial = f"IF(contains({text}, 'M') OR contains({text}, 'm'), 12, 24)"
     afternoon = f"IF(contains({text}, 'P') OR contains({text}, 'p'), 12, 0)"
-    return f"(({hour} % {hours_on_dial} + {afternoon}) * 3600 + {minute} * 60 + {second})"
+    return f"({seconds} % (3600 * {hours_on_dial}) + 3600 * {afternoon})"
+
+
+def time_in_hours(text: str, hours: Collection[int]) -> str:
+    """Whether the text is a readable time in one of these hours, 0 to 23. Never null.
+
+    The answer is that of :func:`parse_time`, at a fraction of the cost: most texts are ruled out
+    by their first two characters.
+    """
+
+    def any_of(numbers: list[int]) -> str:
+        digits = "".join(str(n) for n in numbers if n < 10)
+        one_digit = f"0?[{digits}]" if digits else _NOTHING
+        return "|".join([one_digit, *(str(n) for n in numbers if n >= 10)])
+
+    spellings = (
+        _clock_24(any_of(list(hours))),
+        _clock_12(any_of([hour or 12 for hour in hours if hour < 12]), "Aa"),
+        _clock_12(any_of([hour - 12 or 12 for hour in hours if hour >= 12]), "Pp"),
+    )
+    return f"coalesce({text} RLIKE r'^{_SPACE}*+(?:{'|'.join(spellings)})', false)"
 
 
 def parse_number(text: str) -> str:

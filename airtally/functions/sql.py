@@ -1,6 +1,6 @@
 """Glue between SQL expression text and the DataFrame API."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -28,3 +28,8 @@ def literal(value: str | date) -> str:
 def array_literal(values: Iterable[str | date]) -> str:
     """Texts or dates as a SQL array."""
     return f"array({', '.join(map(literal, values))})"
+
+
+def is_among(expression: str, values: Collection[str | date]) -> str:
+    """Whether the expression equals one of the values. Unlike ``isin``, it is quick to build."""
+    return f"({expression} IN ({', '.join(map(literal, values))}))" if values else "false"

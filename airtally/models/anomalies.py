@@ -72,13 +72,18 @@ def _with_deviations(rows: DataFrame) -> DataFrame:
 def _with_rank(scored: DataFrame) -> DataFrame:
     """Add ``anomaly_rank``, 1 for the highest score; equal scores share a rank.
 
-    Scores are logarithms kept to three decimals, so there are few distinct ones. Counting the rows
-    per score gives the ranks without bringing the rows into one order.
+    Counting the rows per score gives the ranks without bringing the rows into one order. Scores
+    are logarithms with three decimals: they span a few dozen whole numbers, with at most 1,000
+    scores in each such band.
     """
-    higher = "sum(count) OVER (ORDER BY anomaly_score DESC) - count"
-    ranks = scored.groupBy("anomaly_score").count()
-    ranks = ranks.selectExpr("anomaly_score", f"{higher} + 1 AS anomaly_rank")
-    return lookup_join(scored, materialize(ranks, "anomaly-ranks"), "anomaly_score")
+    per_score = scored.groupBy("anomaly_score").agg(*named(n="count(*)"))
+    per_score = materialize(per_score, "scores").selectExpr("*", "int(anomaly_score) AS band")
+    per_band = dict(per_score.groupBy("band").sum("n").collect())
+    bands = range(max(per_band, default=0) + 1)
+    above = ", ".join(f"{sum(n for b, n in per_band.items() if b > band)}L" for band in bands)
+    higher_in_band = "sum(n) OVER (PARTITION BY band ORDER BY anomaly_score DESC) - n"
+    rank = f"array({above})[band] + {higher_in_band} + 1 AS anomaly_rank"
+    return lookup_join(scored, per_score.selectExpr("anomaly_score", rank), "anomaly_score")
 
 
 def score_airings(airings: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from airtally.functions.sql import named
 from airtally.schema import FEED_COLUMNS
 
-# JSON keeps nulls, empty texts and field bounds apart, so only copies share a digest.
-_DIGEST = f"unhex(sha2(to_json(array({', '.join(FEED_COLUMNS)})), 256))"
+# The bytes FE and FF occur in no UTF-8 text, so they can stand for a null and for a field's end.
+_FIELDS = ", ".join(f"coalesce({column}, string(X'FE'))" for column in FEED_COLUMNS)
+_DIGEST = f"unhex(sha2(concat_ws(string(X'FF'), {_FIELDS}), 256))"
 
 
 def copies_per_file(airings: DataFrame) -> DataFrame:

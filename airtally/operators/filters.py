@@ -3,11 +3,10 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from airtally.functions.calendar import OVERNIGHT, in_period, is_overnight
-from airtally.functions.sql import exprs
-from airtally.operators.columns import parse_air_date, parse_air_seconds
+from airtally.functions.calendar import OVERNIGHT_HOURS, in_period, is_overnight
+from airtally.functions.sql import exprs, is_among
+from airtally.operators.columns import parse_air_date
 from airtally.operators.joins import lookup_join
 from airtally.periods import DateRange, monday_of
 
@@ -19,7 +18,7 @@ def keep_tracked(rows: DataFrame, allow_list: AllowList) -> DataFrame:
     """Keep the rows whose product is on the allow-list, exact in case and padding."""
     if isinstance(allow_list, DataFrame):
         return lookup_join(rows, allow_list.select("product"), "product", "semi")
-    return rows.where(F.col("product").isin(list(allow_list)))
+    return rows.where(is_among("product", allow_list))
 
 
 def mark_tracked(rows: DataFrame, allow_list: AllowList, name: str = "tracked") -> DataFrame:
@@ -28,7 +27,7 @@ def mark_tracked(rows: DataFrame, allow_list: AllowList, name: str = "tracked")
         codes = allow_list.selectExpr("product", f"true AS {name}").distinct()
         marked = lookup_join(rows, codes, "product")
     else:
-        marked = rows.withColumn(name, F.col("product").isin(list(allow_list)))
+        marked = rows.withColumns(exprs(**{name: is_among("product", allow_list)}))
     return marked.withColumns(exprs(**{name: f"coalesce({name}, false)"}))
 
 
@@ -45,9 +44,9 @@ def date_window(rows: DataFrame, period: DateRange | None = None) -> DataFrame:
     return rows.where(in_period("air_date", period))
 
 
-def exclude_overnight(rows: DataFrame, hours: tuple[int, int] = OVERNIGHT) -> DataFrame:
-    """Add ``air_second`` and drop the overnight rows. A row with an unreadable time stays."""
-    return parse_air_seconds(rows).where(f"NOT {is_overnight('air_second', hours)}")
+def exclude_overnight(rows: DataFrame, hours: Collection[int] = OVERNIGHT_HOURS) -> DataFrame:
+    """Drop the rows that aired in these hours. A row with an unreadable time stays."""
+    return rows.where(f"NOT {is_overnight('air_time', hours)}")
 
 
 def reportable(
@@ -55,6 +54,6 @@ def reportable(
 ) -> DataFrame:
     """The *promos*: tracked, dated airings outside the overnight hours.
 
-    ``air_date`` is parsed and ``air_second`` is added; every other column stays as it is.
+    ``air_date`` is parsed; every other column stays as it is.
     """
     return exclude_overnight(date_window(keep_tracked(airings, allow_list), period))

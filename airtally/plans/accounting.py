@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from airtally.functions.calendar import in_period, is_overnight
 from airtally.functions.sql import exprs, named
-from airtally.operators.columns import parse_air_date, parse_air_seconds
+from airtally.operators.columns import parse_air_date
 from airtally.operators.filters import AllowList, mark_tracked
 from airtally.operators.joins import lookup_join
 from airtally.operators.roster import roster_groups
@@ -21,14 +21,13 @@ def stage_totals(
     stations = (
         mark_tracked(airings, allow_list)
         .transform(parse_air_date)
-        .transform(parse_air_seconds)
         .groupBy("station")
         .agg(
             *named(
                 feed_rows="count(*)",
                 tracked_rows="count_if(tracked)",
                 rows_in_range=f"count_if({in_range})",
-                promo_rows=f"count_if({in_range} AND NOT {is_overnight('air_second')})",
+                promo_rows=f"count_if({in_range} AND NOT {is_overnight('air_time')})",
             )
         )
         .join(roster_groups(roster, ["station"]), "station", "full")

@@ -1,5 +1,6 @@
 """The stored airings, into which the vendor's deliveries are merged.
 
+    <path>/BASE                 where the rows lie that were held at the start, if any
     <path>/rows/delivery=N/     the parsed files of one delivery, written once
     <path>/listing/version-N/   which delivery holds the current rows of each file
 
@@ -11,6 +12,7 @@ stopped halfway is simply run again.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,7 @@ from airtally.plans.refresh import (
     refresh_feeds,
 )
 from airtally.schema import text_ddl
+from airtally.sources import storage
 from airtally.sources.feeds import FeedSource
 from airtally.sources.ingest import ROW_COLUMNS
 from airtally.sources.sinks import write_table
@@ -42,25 +45,41 @@ class FeedArchive:
 
     @classmethod
     def create(cls, airings: DataFrame, held_files: DataFrame, path: str) -> FeedArchive:
-        """Start an archive from rows already held. An empty archive needs only :meth:`merge`.
+        """Start an archive with a copy of rows already held. An empty one needs only a merge.
 
         Given another archive's rows and kept files, this makes a copy without the outdated rows.
         """
-        archive = cls(airings.sparkSession, path)
+        archive = cls._new(airings.sparkSession, path)
+        columns = [name for name in ROW_COLUMNS if name in airings.columns]
+        write_table(airings.selectExpr(*columns), f"{path}/base")
+        return archive._start_from(f"{path}/base", held_files)
+
+    @classmethod
+    def adopt(cls, airings_path: str, held_files: DataFrame, path: str) -> FeedArchive:
+        """Start an archive on a Parquet table of airings, which is neither copied nor changed."""
+        return cls._new(held_files.sparkSession, path)._start_from(airings_path, held_files)
+
+    @classmethod
+    def _new(cls, spark: SparkSession, path: str) -> FeedArchive:
+        archive = cls(spark, path)
         if archive.exists():
             raise FileExistsError(f"{path} already holds an archive")
-        rows = conform_schema(airings, ROW_COLUMNS).withColumns(exprs(loadable="true"))
-        stored = write_table(rows, archive._rows_path(FIRST_DELIVERY))
-        archive._listings.publish(held_listing(held_files, stored))
         return archive
 
+    def _start_from(self, base: str, held_files: DataFrame) -> FeedArchive:
+        storage.write_note(self.spark, self._base_note, storage.full_path(self.spark, base))
+        airings = self.spark.read.schema(text_ddl("file_name")).parquet(base)
+        self._listings.publish(held_listing(held_files, airings))
+        return self
+
+    @property
+    def _base_note(self) -> str:
+        return f"{self.path}/BASE"
+
     @property
     def _listings(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/listing", LISTING_SCHEMA)
 
-    def _rows_path(self, delivery: int) -> str:
-        return f"{self.path}/rows/delivery={delivery}"
-
     def exists(self) -> bool:
         """Whether anything was committed yet."""
         return self._listings.exists()
@@ -72,18 +91,21 @@ class FeedArchive:
     def rows(self) -> DataFrame:
         """The current rows: ``file_name`` and the 38 conformed columns, all products."""
         current = self._listings.current()
-        earlier = (v.number for v in self._listings.committed() if v.number <= current.number)
-        finished = ", ".join(map(str, [FIRST_DELIVERY, *earlier]))
-        stored = (
-            self.spark.read.schema(_STORED_SCHEMA)
-            .parquet(f"{self.path}/rows")
-            .where(f"loadable AND delivery IN ({finished})")
-        )
-        return live_rows(stored.drop("loadable"), self._listings.read(current))
+        parts = []
+        if storage.exists(self.spark, self._base_note):
+            base = self.spark.read.parquet(storage.read_note(self.spark, self._base_note))
+            delivery = exprs(delivery=str(FIRST_DELIVERY))
+            parts.append(conform_schema(base, ROW_COLUMNS).withColumns(delivery))
+        if storage.exists(self.spark, f"{self.path}/rows"):
+            finished = [v.number for v in self._listings.committed() if v.number <= current.number]
+            stored = self.spark.read.schema(_STORED_SCHEMA).parquet(f"{self.path}/rows")
+            usable = stored.where(f"loadable AND delivery IN ({', '.join(map(str, finished))})")
+            parts.append(usable.drop("loadable"))
+        return live_rows(reduce(DataFrame.unionByName, parts), self._listings.read(current))
 
     def merge(self, vendor: FeedSource) -> RefreshCounts:
         """Fetch the vendor's new and resized files; each replaces all earlier rows of its name."""
         held = self.listing()
         with self._listings.next_version() as version:
-            rows_path = self._rows_path(version.number)
+            rows_path = f"{self.path}/rows/delivery={version.number}"
             return refresh_feeds(vendor, held, version.path, rows_path, version.number).counts

@@ -49,7 +49,7 @@ class ReportHistory:
         writer = replacing_writer(reports, self.path).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, partitionBy="week_start")
         for monday in mondays:
-            storage.touch(self.spark, self._marker(monday))
+            storage.write_note(self.spark, self._marker(monday))
         log.info("Stored the weeks of %s", ", ".join(map(str, mondays)))
 
     def backfill(

@@ -76,19 +76,14 @@ def feed_folder_refresh(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def _archive(tables: Tables, path: str) -> FeedArchive:
-    archive = FeedArchive(tables.spark, path)
-    if archive.exists():
-        return archive
-    return FeedArchive.create(tables.airings, tables.held_files, path)
-
-
 def airings_archive_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the airings as an archive and merge the vendor's latest deliveries into it."""
     tables = Tables(spark, data_dir)
-    archive = _archive(tables, output or scratch_dir(spark, "archive"))
+    archive = FeedArchive(spark, output or scratch_dir(spark, "archive"))
+    if not archive.exists():
+        FeedArchive.create(tables.airings, tables.held_files, archive.path)
     archive.merge(tables.vendor_files())
     return archive.rows().selectExpr("file_name", *FEED_COLUMNS)
 
@@ -99,12 +94,15 @@ def refresh_and_report_job(
     """Bring the archive up to date from the vendor, write the report CSV and return its rows."""
     tables = Tables(spark, data_dir)
     folder = output or scratch_dir(spark, "refresh-and-report")
+    archive = FeedArchive(spark, f"{folder}/archive")
+    if not archive.exists():
+        FeedArchive.adopt(tables.location("airings"), tables.held_files, archive.path)
     written = run_refresh_and_report(
         spark,
         period.start,
         period.end,
         vendor_dir=tables.location("drop_files"),
-        archive_dir=_archive(tables, f"{folder}/archive").path,
+        archive_dir=archive.path,
         lookups=tables,
         allow_list=tables.tracked_products,
         output=f"{folder}/{report_name(period)}",

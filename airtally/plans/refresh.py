@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.calendar import EPOCH, moment_timestamp
+from airtally.functions.calendar import moment_timestamp
+from airtally.functions.parsing import EPOCH
 from airtally.functions.sql import exprs, named
 from airtally.operators.joins import lookup_join
 from airtally.sources import storage
 from airtally.sources.feeds import FeedRules, FeedSource
-from airtally.sources.ingest import file_status, land
+from airtally.sources.ingest import files_read, loadable_rows, parse_lines
 from airtally.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
@@ -85,25 +86,23 @@ def held_listing(held_files: DataFrame, airings: DataFrame) -> DataFrame:
 def _outcomes(
     offered: DataFrame, held: DataFrame, fetched: DataFrame, delivery: int, rules: FeedRules
 ) -> DataFrame:
+    offered = offered.selectExpr(
+        "file_name", "in_latest_batch", "coalesce(size_bytes, 0) AS offered_bytes"
+    )
     fetched = fetched.selectExpr(
-        "file_name",
-        "file_status <> 'unreadable' AS arrived",
-        "file_bytes AS fetched_bytes",
-        "data_lines AS fetched_lines",
+        "file_name", "true AS arrived", "file_bytes AS fetched_bytes", "data_lines AS fetched_lines"
     )
     outcome = """
         CASE
             WHEN arrived THEN IF(size_bytes IS NULL, 'added', 'replaced')
-            WHEN NOT arrived THEN 'failed'
-            WHEN in_latest_batch THEN 'unchanged'
+            WHEN in_latest_batch THEN IF(size_bytes = offered_bytes, 'unchanged', 'failed')
             WHEN NOT in_latest_batch THEN 'old'
             ELSE 'held_only'
         END"""
     now = moment_timestamp("unix_seconds(current_timestamp())")
     near_empty = rules.is_near_empty("size_bytes", "data_lines")
     return (
-        offered.select("file_name", "in_latest_batch")
-        .join(fetched, "file_name", "left")
+        offered.join(fetched, "file_name", "left")
         .join(held.drop("outcome"), "file_name", "full")
         .selectExpr(
             "file_name",
@@ -155,11 +154,12 @@ def refresh_feeds(
     offered = storage.materialize(mark_latest_batch(vendor.listing(), vendor.rules), "offered")
     wanted = vendor.only(changed_files(offered.where("in_latest_batch"), held))
     if rows_path is None:
-        rows, fetched = None, file_status(wanted, wanted.lines())
+        lines, rows = wanted.lines(), None
     else:
-        landing = land(wanted, rows_path)
-        rows, fetched = landing.rows, landing.files
-    outcomes = write_table(_outcomes(offered, held, fetched, delivery, vendor.rules), listing_path)
+        lines = write_table(parse_lines(wanted), rows_path)
+        rows = loadable_rows(lines)
+    outcomes = _outcomes(offered, held, files_read(lines), delivery, vendor.rules)
+    outcomes = write_table(outcomes, listing_path)
     return Refresh(outcomes, _report(outcomes, vendor.rules), rows)
 
 

@@ -11,7 +11,7 @@ from airtally.plans.accounting import stage_counts
 from airtally.plans.archive import FeedArchive
 from airtally.plans.report import station_report
 from airtally.sources.feeds import FeedRules, open_feeds
-from airtally.sources.ingest import land_feed_folder
+from airtally.sources.ingest import read_feed_folder
 from airtally.sources.lookups import Lookups
 from airtally.sources.reports import CsvStyle, report_name, write_report_csv
 
@@ -55,7 +55,7 @@ def run_weekly_report(
 ) -> str:
     """Report on every feed file in a folder, whatever its age, and return the report's path."""
     period = DateRange(start, end)
-    airings = land_feed_folder(spark, feed_dir, rules).rows
+    airings = read_feed_folder(spark, feed_dir, rules)
     return publish_report(airings, period, lookups, allow_list, output, style)
 
 

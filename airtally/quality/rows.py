@@ -75,12 +75,12 @@ def column_profile(airings: DataFrame) -> DataFrame:
     One scan counts every column's values. The text tests then run per distinct value, not per row.
     """
 
-    def is_among(columns: tuple[str, ...]) -> str:
+    def is_one_of(columns: tuple[str, ...]) -> str:
         return f"position IN ({', '.join(str(FEED_COLUMNS.index(c)) for c in columns)})"
 
     blank = is_blank("value")
     unreadable = " ".join(
-        f"WHEN {is_among(columns)} THEN IF(NOT {blank} AND {read('value')} IS NULL, n, 0)"
+        f"WHEN {is_one_of(columns)} THEN IF(NOT {blank} AND {read('value')} IS NULL, n, 0)"
         for read, columns in _READERS.items()
     )
     values = (

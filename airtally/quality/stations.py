@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from airtally.functions.calendar import is_overnight
 from airtally.functions.sql import array_literal, exprs, named
 from airtally.functions.text import trimmed_or_null
-from airtally.operators.columns import parse_air_seconds, with_week_start, zero_fill
+from airtally.operators.columns import with_week_start, zero_fill
 from airtally.operators.filters import AllowList, date_window, mark_tracked
 from airtally.operators.graphs import follow_chains
 from airtally.operators.joins import lookup_join
@@ -25,10 +25,9 @@ def silent_weeks(
     ``last_aired`` is its latest promo before that week, however early. ``filtered_rows`` counts
     what it did air that week, all of it untracked or overnight.
     """
-    is_promo = f"tracked AND NOT {is_overnight('air_second')}"
+    is_promo = f"tracked AND NOT {is_overnight('air_time')}"
     aired = (
         mark_tracked(date_window(on_roster(airings, roster)), allow_list)
-        .transform(parse_air_seconds)
         .transform(with_week_start)
         .selectExpr("station", "week_start", f"IF({is_promo}, air_date, NULL) AS promo_date")
     )

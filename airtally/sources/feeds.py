@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from airtally.errors import NoFeedFilesError
 from airtally.functions import delimited
 from airtally.functions.calendar import moment_timestamp
-from airtally.functions.sql import exprs, literal, named
+from airtally.functions.sql import exprs, is_among, literal, named
 from airtally.functions.text import is_blank
 from airtally.operators.columns import evaluate_once
 from airtally.operators.joins import lookup_join
@@ -27,7 +27,9 @@ from airtally.schema import CONFORMED_COLUMNS
 from airtally.sources import storage
 
 BODY_TABLE_SCHEMA = "file_name string, size_bytes bigint, modified_at timestamp_ntz, body string"
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_LINES_PER_PIECE = 5000
 _HEADER_COLUMNS = ("file_name", "file_bytes", "header", "names", "columns", "clashes", "positions")
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -117,23 +119,33 @@ def _kept_lines(lines: DataFrame, line_number: str) -> DataFrame:
     ).where(f"line_number = 1 OR NOT {is_blank('line')}")
 
 
-def _body_lines(bodies: DataFrame) -> DataFrame:
+def _body_lines(bodies: DataFrame, *, spread: bool = False) -> DataFrame:
     lines = _body_headers(bodies).selectExpr(
         *_HEADER_COLUMNS, r"posexplode(split(body, '\n')) AS (line_index, line)"
     )
+    if spread:
+        lines = lines.repartition("file_name", F.expr(f"line_index DIV {_LINES_PER_PIECE}"))
     return _kept_lines(lines, "line_index + 1L")
 
 
 @dataclass(frozen=True)
 class FeedTable:
-    """Feed files as rows with the columns of ``BODY_TABLE_SCHEMA``; other names are ignored."""
+    """Feed files as rows with the columns of ``BODY_TABLE_SCHEMA``; other names are ignored.
+
+    The lines of a file listed with more than ``whole_file_bytes`` are dealt out to many tasks
+    before they are parsed. Going by the listed size lets the scan for such files skip the rest.
+    """
 
     files: DataFrame
     rules: FeedRules = FeedRules()
+    whole_file_bytes: int = WHOLE_FILE_BYTES
+    chosen: tuple[DataFrame, ...] = ()
 
     def bodies(self) -> DataFrame:
         """The feed files' rows, with ``file_bytes``, the size of the body in UTF-8."""
         feed_files = self.files.where(self.rules.is_feed_name("file_name"))
+        for names in self.chosen:
+            feed_files = lookup_join(feed_files, names, "file_name", "semi")
         return feed_files.withColumns(exprs(file_bytes="bigint(octet_length(body))"))
 
     def listing(self) -> DataFrame:
@@ -143,11 +155,14 @@ class FeedTable:
         return _body_headers(self.bodies()).select(*_HEADER_COLUMNS)
 
     def lines(self) -> DataFrame:
-        return _body_lines(self.bodies())
+        bodies, is_large = self.bodies(), f"size_bytes > {self.whole_file_bytes}"
+        if self.files.where(is_large).isEmpty():
+            return _body_lines(bodies)
+        small = _body_lines(bodies.where(f"({is_large}) IS NOT TRUE"))
+        return small.unionByName(_body_lines(bodies.where(is_large), spread=True))
 
     def only(self, files: DataFrame) -> FeedTable:
-        chosen = lookup_join(self.files, files.select("file_name"), "file_name", "semi")
-        return replace(self, files=chosen)
+        return replace(self, chosen=(*self.chosen, files.select("file_name")))
 
 
 def folder_options(rules: FeedRules) -> dict[str, str | bool]:
@@ -181,7 +196,7 @@ class FeedFolder:
     spark: SparkSession
     path: str
     rules: FeedRules = FeedRules()
-    whole_file_bytes: int = 16 * 1024 * 1024
+    whole_file_bytes: int = WHOLE_FILE_BYTES
     skip_unreadable: bool = True
     list_zero_byte_files: bool = True
     file_names: frozenset[str] | None = None
@@ -229,7 +244,7 @@ class FeedFolder:
         scan = files_directly_in(reader.load(self.path), self.path)
         if self.file_names is None:
             return scan
-        return scan.where(F.col("file_name").isin(sorted(self.file_names)))
+        return scan.where(is_among("file_name", sorted(self.file_names)))
 
     @cached_property
     def _files(self) -> DataFrame:

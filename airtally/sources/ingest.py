@@ -1,7 +1,6 @@
 """From feed lines to rows with the 38 conformed columns, and what became of each file."""
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +12,6 @@ from airtally.operators.filters import AllowList, keep_tracked
 from airtally.schema import CONFORMED_COLUMNS
 from airtally.sources import storage
 from airtally.sources.feeds import FeedFolder, FeedRules, FeedSource
-from airtally.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
@@ -52,14 +50,18 @@ def loadable_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("loadable").selectExpr(*ROW_COLUMNS)
 
 
+def files_read(lines: DataFrame, **counts: str) -> DataFrame:
+    """Per file among the lines, parsed or not: ``file_bytes``, ``data_lines`` and more counts."""
+    return lines.groupBy("file_name", "file_bytes", "clashes").agg(
+        *named(data_lines="count_if(line_number > 1)", **counts)
+    )
+
+
 def file_status(source: FeedSource, lines: DataFrame, **counts: str) -> DataFrame:
-    """One row per listed file: ``file_status``, ``file_bytes``, ``data_lines`` and more counts.
+    """:func:`files_read` for every file that the source lists, with its ``file_status``.
 
-    ``lines`` are the source's lines, parsed or not. The status is ``ok`` or the first key of
-    ``SKIP_REASONS`` that applies.
+    The status is ``ok`` or the first key of ``SKIP_REASONS`` that applies.
     """
-    counts = {"data_lines": "count_if(line_number > 1)"} | counts
-    read = lines.groupBy("file_name", "file_bytes", "clashes").agg(*named(**counts))
     status = f"""
         CASE
             WHEN file_bytes IS NULL THEN 'unreadable'
@@ -70,9 +72,9 @@ def file_status(source: FeedSource, lines: DataFrame, **counts: str) -> DataFram
         END"""
     return (
         source.listing()
-        .join(read, "file_name", "full")
-        .fillna(0, list(counts))
-        .selectExpr("file_name", f"{status} AS file_status", "file_bytes", *counts)
+        .join(files_read(lines, **counts), "file_name", "full")
+        .fillna(0, ["data_lines", *counts])
+        .selectExpr("file_name", f"{status} AS file_status", "file_bytes", "data_lines", *counts)
     )
 
 
@@ -84,29 +86,15 @@ def skipped_files(statuses: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Landing:
-    """Feed files after one read: their ``rows`` of all products, and each one's status."""
-
-    rows: DataFrame
-    files: DataFrame
+def read_feed_folder(spark: SparkSession, folder: str, rules: FeedRules = FeedRules()) -> DataFrame:
+    """The rows of a folder's feed files, all products. Warns of bad files; raises without rows.
 
-
-def land(source: FeedSource, path: str) -> Landing:
-    """Parse the files once into a Parquet table at ``path``.
-
-    Rows and statuses both come from that table, so they agree even if a file changes or fails
-    later, and every later step reads only the columns that it needs.
+    The files are parsed once, into Parquet in the shared folder. Rows and warnings both come from
+    there, so they agree even if a file changes later, and later steps read only their columns.
     """
-    parsed = write_table(parse_lines(source), path)
-    return Landing(loadable_rows(parsed), file_status(source, parsed))
-
-
-def land_feed_folder(spark: SparkSession, folder: str, rules: FeedRules = FeedRules()) -> Landing:
-    """Land a folder's feed files, warn about those that cannot be read, and insist on some rows."""
     source = FeedFolder(spark, folder, rules, list_zero_byte_files=False)
-    landing = land(source, storage.scratch_dir(spark, "landing"))
-    files = storage.checkpoint(landing.files)
+    parsed = storage.materialize(parse_lines(source), "feeds")
+    files = storage.checkpoint(file_status(source, parsed))
     unreadable = skipped_files(files).where("file_status IN ('unreadable', 'bad_header')")
     for skipped in unreadable.toLocalIterator():
         log.warning("Skipped %s: %s", skipped.file_name, skipped.reason)
@@ -114,11 +102,11 @@ def land_feed_folder(spark: SparkSession, folder: str, rules: FeedRules = FeedRu
         if FeedFolder(spark, folder, rules).listing().isEmpty():
             raise NoFeedFilesError(f"{folder} holds no file named {rules.glob}")
         raise NoUsableRowsError(f"no feed file in {folder} has usable rows")
-    return Landing(landing.rows, files)
+    return loadable_rows(parsed)
 
 
 def load_feed_folder(
     spark: SparkSession, folder: str, allow_list: AllowList, rules: FeedRules = FeedRules()
 ) -> DataFrame:
     """The tracked rows of a folder's feed files, repeats kept: the file and 38 text columns."""
-    return keep_tracked(land_feed_folder(spark, folder, rules).rows, allow_list)
+    return keep_tracked(read_feed_folder(spark, folder, rules), allow_list)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from functools import cache
 from typing import Any
 
@@ -50,10 +51,18 @@ def modified_seconds(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime() // 1000
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a marker file, with a short text if there is something to say."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a marker file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 @cache

@@ -62,7 +62,7 @@ class VersionedFolder:
         """A new folder to write into. It becomes current only if the block ends without error."""
         version = self._version(max(self._numbers(), default=0) + 1)
         yield version
-        storage.touch(self.spark, f"{version.path}/{_MARKER}")
+        storage.write_note(self.spark, f"{version.path}/{_MARKER}")
 
 
 @dataclass(frozen=True)

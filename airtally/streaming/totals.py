@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.labels import IS_HOUSEHOLD, grid_label
-from airtally.functions.sql import exprs, named
+from airtally.functions.sql import exprs, is_among, named
 from airtally.operators.columns import with_week_start, zero_fill
 from airtally.operators.joins import lookup_join
 from airtally.operators.lookups import join_translation
@@ -50,7 +50,7 @@ def weekly_summary_job(
         cells = ledger.append(spots, batch_id).select(*SUMMARY_KEY).distinct()
         cells, touched = materialize_and_measure(cells, "cells", weeks="collect_set(week_start)")
         if touched["weeks"]:
-            in_weeks = ledger.read().where(F.col("week_start").isin(touched["weeks"]))
+            in_weeks = ledger.read().where(is_among("week_start", touched["weeks"]))
             in_cells = lookup_join(in_weeks, cells, SUMMARY_KEY, "semi")
             totals.upsert(spot_totals(in_cells, SUMMARY_KEY), SUMMARY_KEY)
 
