@@ -15,6 +15,7 @@ from airtally.session import build_session
 from airtally.settings import Settings
 from airtally.sources.reports import CsvStyle
 from airtally.sources.sinks import write_table
+from airtally.sources.storage import temporary_scratch
 from airtally.streaming.ingest import FeedIngest
 
 log = logging.getLogger("airtally")
@@ -65,11 +66,13 @@ def _query(args: argparse.Namespace, _: Settings) -> None:
     options = {name: value for name, value in given.items() if value}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
         raise AirtallyError(f"{args.name} takes no --{min(unknown)}")
-    result = query(build_session(), args.data, **options)
-    if args.save:
-        write_table(result, args.save)
-    else:
-        result.show()
+    spark = build_session()
+    with temporary_scratch(spark):
+        result = query(spark, args.data, **options)
+        if args.save:
+            write_table(result, args.save)
+        else:
+            result.show()
 
 
 def _list(_args: argparse.Namespace, _settings: Settings) -> None:

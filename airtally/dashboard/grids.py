@@ -13,7 +13,7 @@ from airtally.errors import LayoutError
 from airtally.functions.labels import grid_label
 from airtally.functions.sql import array_literal, exprs, named
 from airtally.operators.roster import on_roster, roster_groups
-from airtally.operators.spots import spot_totals
+from airtally.operators.spots import SPOT_KEY, spot_totals
 from airtally.sources.storage import materialize
 
 GRID_LINE = ("roster_rank", "roster_market", "station", "affiliation")
@@ -25,6 +25,31 @@ def report_cells(report: DataFrame, by: str) -> DataFrame:
     return spot_totals(report.withColumns(exprs(**{by: grid_label(by)})), [*GRID_LINE, by])
 
 
+def changed_cells(
+    previous: DataFrame, current: DataFrame, by: str, tolerance: float = 1e-6
+) -> DataFrame:
+    """The stations and labels whose measures differ between two sets of promos, side by side."""
+    used = (*SPOT_KEY, f"{grid_label(by)} AS {by}", "duration_cml", "act_ratings")
+    promos = previous.selectExpr(*used, "'previous' AS run").unionByName(
+        current.selectExpr(*used, "'current' AS run")
+    )
+    sides = {
+        f"{run}_{measure}": f"sum(IF(run = '{run}', {measure}, 0))"
+        for measure in MEASURES
+        for run in ("previous", "current")
+    }
+    differs = " OR ".join(
+        f"abs(current_{m} - previous_{m}) > {tolerance} * greatest(abs(previous_{m}), 1)"
+        for m in ("length_min", "trp")
+    )
+    return (
+        spot_totals(promos, ["station", by, "run"])
+        .groupBy("station", by)
+        .agg(*named(**sides))
+        .where(f"current_aired <> previous_aired OR {differs}")
+    )
+
+
 def distinct_headings(labels: Sequence[str]) -> list[str]:
     """The labels, numbered where they differ only in case, which column names must not."""
     taken: dict[str, str] = {}

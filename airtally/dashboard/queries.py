@@ -10,13 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.dashboard import selection
-from airtally.dashboard.grids import report_cells, station_grid
+from airtally.dashboard.grids import changed_cells, report_cells, station_grid
 from airtally.dashboard.selection import Choice, filter_report
 from airtally.operators import spots
 from airtally.operators.columns import with_designation
+from airtally.operators.filters import reportable
 from airtally.operators.lookups import join_translation
-from airtally.periods import SEASON, DateRange
+from airtally.operators.roster import on_roster
+from airtally.periods import REPORT_WEEK, SEASON, DateRange
 from airtally.plans.queries import station_report
+from airtally.plans.refresh import preview_merge
 from airtally.sources.reports import (
     read_report_csv,
     read_report_json,
@@ -75,6 +78,21 @@ def filtered_summary_pivot(
     return report_cells(filter_report(station_report(spark, data_dir, period), **view), "show_name")
 
 
+def refresh_grid_changes(
+    spark: SparkSession, data_dir: str, period: DateRange = REPORT_WEEK
+) -> DataFrame:
+    """The figures by roster station and show that a refresh from the vendor would change."""
+    tables = Tables(spark, data_dir)
+    refreshed = preview_merge(tables.airings, tables.held_files, tables.vendor_files())
+    previous, current = (
+        reportable(airings, tables.tracked_products, period)
+        .transform(on_roster, tables.roster)
+        .transform(join_translation, tables.product_translations)
+        for airings in (tables.airings, refreshed)
+    )
+    return changed_cells(previous, current, "show_name")
+
+
 def filter_choices(spark: SparkSession, data_dir: str, period: DateRange = SEASON) -> DataFrame:
     """The values that each selector offers, with their row counts and dates."""
     return selection.filter_choices(station_report(spark, data_dir, period))

@@ -26,6 +26,6 @@ def trimmed_or_null(text: str) -> str:
     return f"nullif({trimmed(text)}, '')"
 
 
-def ascii_upper(text: str) -> str:
-    """The text with a-z raised to A-Z and every other character as it is."""
-    return f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+def tidy_code(text: str) -> str:
+    """A code as it was probably meant: trimmed, with a-z raised to A-Z and nothing else changed."""
+    return f"translate({trimmed(text)}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"

@@ -1,6 +1,6 @@
 """Steps that add, type or arrange columns without changing the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from airtally.functions.parsing import (
     parse_time,
 )
 from airtally.functions.sql import exprs
-from airtally.functions.text import trimmed
-from airtally.schema import CONFORMED_COLUMNS, MEASURE_COLUMNS
+from airtally.functions.text import WHITE_SPACE, trimmed
+from airtally.schema import COLUMN_OF_HEADER, CONFORMED_COLUMNS, MEASURE_COLUMNS
 
 
 def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
@@ -34,6 +34,12 @@ def _text_columns(rows: DataFrame) -> set[str]:
     return {name for name, kind in rows.dtypes if kind == "string"}
 
 
+def normalize_headers(rows: DataFrame, columns: Mapping[str, str] = COLUMN_OF_HEADER) -> DataFrame:
+    """Trim the column names, then rename those that are a known header; case matters."""
+    trimmed_names = (name.strip(WHITE_SPACE) for name in rows.columns)
+    return rows.toDF(*(columns.get(name, name) for name in trimmed_names))
+
+
 def conform_schema(rows: DataFrame, columns: Sequence[str] = CONFORMED_COLUMNS) -> DataFrame:
     """Exactly these columns, in order. One that the rows lack is '', not null."""
     present = set(rows.columns)

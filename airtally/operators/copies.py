@@ -6,7 +6,7 @@ from airtally.functions.sql import named
 from airtally.schema import FEED_COLUMNS
 
 # The bytes FE and FF occur in no UTF-8 text, so they can stand for a null and for a field's end.
-_FIELDS = ", ".join(f"coalesce({column}, string(X'FE'))" for column in FEED_COLUMNS)
+_FIELDS = ", ".join(f"coalesce(string({column}), string(X'FE'))" for column in FEED_COLUMNS)
 _DIGEST = f"unhex(sha2(concat_ws(string(X'FF'), {_FIELDS}), 256))"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from airtally.functions.calendar import OVERNIGHT_HOURS, in_period, is_overnight
 from airtally.functions.sql import exprs, is_among
 from airtally.operators.columns import parse_air_date
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import lookup_join, mark_listed
 from airtally.periods import DateRange, monday_of
 
 AllowList = DataFrame | Collection[str]
@@ -24,11 +24,8 @@ def keep_tracked(rows: DataFrame, allow_list: AllowList) -> DataFrame:
 def mark_tracked(rows: DataFrame, allow_list: AllowList, name: str = "tracked") -> DataFrame:
     """Add a flag, never null, that says whether :func:`keep_tracked` would keep the row."""
     if isinstance(allow_list, DataFrame):
-        codes = allow_list.selectExpr("product", f"true AS {name}").distinct()
-        marked = lookup_join(rows, codes, "product")
-    else:
-        marked = rows.withColumns(exprs(**{name: is_among("product", allow_list)}))
-    return marked.withColumns(exprs(**{name: f"coalesce({name}, false)"}))
+        return mark_listed(rows, "product", allow_list.select("product"), name)
+    return rows.withColumns(exprs(**{name: f"{is_among('product', allow_list)} IS TRUE"}))
 
 
 def date_window(rows: DataFrame, period: DateRange | None = None) -> DataFrame:

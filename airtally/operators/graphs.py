@@ -75,7 +75,7 @@ def _merge_within_partitions(edges: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(arcs: DataFrame) -> DataFrame:
     least = arcs.groupBy("center").agg(*named(least_node="least(center, min(neighbour))"))
-    return lookup_join(arcs, least, "center", "inner")
+    return lookup_join(arcs, least, "center", "inner", salts=4)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

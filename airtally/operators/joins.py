@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.airtally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
-SALTS = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -29,12 +28,14 @@ def lookup_join(
     *,
     condition: str | None = None,
     bounded_by: DataFrame | None = None,
+    salts: int = 16,
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional SQL ``condition``. Null keys match nothing.
 
-    A lookup within the broadcast limit goes to every executor and the rows stay where they are.
-    A larger one is joined on salted keys, so that a hot key spreads over several tasks, which
-    adaptive execution can split further. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A lookup within the broadcast limit goes
+    to every executor and the rows stay where they are. A larger one is copied ``salts`` times and
+    joined on salted keys, so that a hot key spreads over several tasks, which adaptive execution
+    splits further. Use few salts if the lookup may be about as large as the rows.
 
     Spark overrates whatever is computed from a large table. ``bounded_by`` names a table that is
     known to be no smaller than the lookup, and whose size is checked instead.
@@ -45,8 +46,8 @@ def lookup_join(
     if fits_broadcast(lookup if bounded_by is None else bounded_by):
         lookup = F.broadcast(lookup)
     else:
-        rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {SALTS}"))
-        lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+        rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
+        lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
         keys.append("_salt")
     aliases = {key: f"_lookup_{key}" for key in keys}
     terms = [f"{key} = {alias}" for key, alias in aliases.items()]
@@ -54,3 +55,10 @@ def lookup_join(
         terms.append(f"({condition})")
     joined = rows.join(lookup.withColumnsRenamed(aliases), F.expr(" AND ".join(terms)), how)
     return joined.drop("_salt", *aliases.values())
+
+
+def mark_listed(rows: DataFrame, value: str, listed: DataFrame, name: str) -> DataFrame:
+    """Add a flag, never null, that says whether the SQL ``value`` is in a one-column table."""
+    values = listed.toDF("_value").distinct().selectExpr("_value", f"true AS {name}")
+    marked = lookup_join(rows.withColumn("_value", F.expr(value)), values, "_value")
+    return marked.withColumn(name, F.expr(f"{name} IS NOT NULL")).drop("_value")

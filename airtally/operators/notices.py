@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import exprs
+from airtally.operators.graphs import follow_chains
+from airtally.operators.joins import mark_listed
 
 IS_USABLE = "coalesce(station IS NOT NULL AND change_kind IN ('put', 'drop'), false)"
 
@@ -14,3 +16,28 @@ def latest_notices(notices: DataFrame, per: Sequence[str]) -> DataFrame:
     newest_first = f"PARTITION BY {', '.join(per)} ORDER BY changed_at DESC, change_id DESC"
     ranked = notices.withColumns(exprs(_age=f"row_number() OVER ({newest_first})"))
     return ranked.where("_age = 1").drop("_age")
+
+
+def current_call_signs(notices: DataFrame) -> DataFrame:
+    """Each ``former_station`` with its ``current_station`` after ``hops`` renamings.
+
+    Both are null if the renamings run in a loop.
+    """
+    renamings = latest_notices(
+        notices.where("change_kind = 'put' AND former_station <> station"), ["former_station"]
+    )
+    chains = follow_chains(renamings.selectExpr("former_station AS source", "station AS target"))
+    return chains.selectExpr(
+        "source AS former_station", "target AS current_station", "int(hops) AS hops"
+    )
+
+
+def mark_recoverable(call_signs: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add ``recoverable``: the roster knows the current sign but not the former one."""
+    stations = roster.select("station")
+    return (
+        call_signs.transform(mark_listed, "former_station", stations, "former_listed")
+        .transform(mark_listed, "current_station", stations, "current_listed")
+        .withColumns(exprs(recoverable="current_listed AND NOT former_listed"))
+        .drop("former_listed", "current_listed")
+    )

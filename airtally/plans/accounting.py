@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 from airtally.functions.calendar import in_period, is_overnight
+from airtally.functions.labels import household_total
 from airtally.functions.sql import exprs, named
-from airtally.operators.columns import parse_air_date
+from airtally.functions.text import tidy_code
+from airtally.operators.columns import parse_air_date, zero_fill
 from airtally.operators.filters import AllowList, mark_tracked
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import lookup_join, mark_listed
 from airtally.operators.roster import roster_groups
 from airtally.periods import DateRange
 
@@ -53,6 +55,45 @@ def stage_counts(
     )
 
 
+def reconcile(
+    airings: DataFrame, tracked_products: DataFrame, roster: DataFrame, period: DateRange
+) -> DataFrame:
+    """Where every feed row went: its ``fate`` is ``reported`` or the first rule that dropped it.
+
+    The ``feed_rows`` add up to the input. A misspelled product or station is one that would have
+    passed but for its case or padding; those fates point at rating points worth recovering.
+    """
+    codes, stations = tracked_products.select("product"), roster.select("station")
+    timing = f"""
+        CASE
+            WHEN air_date IS NULL THEN 'undated'
+            WHEN NOT {in_period("air_date", period)} THEN 'other_dates'
+            WHEN {is_overnight("air_time")} THEN 'overnight'
+        END"""
+    fate = """
+        CASE
+            WHEN timing IS NOT NULL THEN timing
+            WHEN NOT tracked THEN IF(nearly_tracked, 'misspelled_product', 'untracked')
+            WHEN NOT listed THEN IF(nearly_listed, 'misspelled_station', 'off_roster')
+            ELSE 'reported'
+        END"""
+    return (
+        zero_fill(parse_air_date(airings), ["act_ratings"])
+        .groupBy("station", "product", *named(timing=timing))
+        .agg(*named(feed_rows="count(*)", hh_trp=household_total("act_ratings")))
+        .transform(mark_listed, "product", codes, "tracked")
+        .transform(mark_listed, tidy_code("product"), codes, "nearly_tracked")
+        .transform(mark_listed, "station", stations, "listed")
+        .transform(mark_listed, tidy_code("station"), stations, "nearly_listed")
+        .groupBy(*named(fate=fate))
+        .agg(
+            *named(
+                feed_rows="sum(feed_rows)", stations="count(DISTINCT station)", hh_trp="sum(hh_trp)"
+            )
+        )
+    )
+
+
 def compare_runs(promos: DataFrame, roster: DataFrame) -> DataFrame:
     """Report rows per product in two runs, without building either report.
 

@@ -106,6 +106,6 @@ class FeedArchive:
     def merge(self, vendor: FeedSource) -> RefreshCounts:
         """Fetch the vendor's new and resized files; each replaces all earlier rows of its name."""
         held = self.listing()
-        with self._listings.next_version() as version:
+        with storage.temporary_scratch(self.spark), self._listings.next_version() as version:
             rows_path = f"{self.path}/rows/delivery={version.number}"
             return refresh_feeds(vendor, held, version.path, rows_path, version.number).counts

@@ -13,6 +13,7 @@ from airtally.periods import LAST_WEEK, REPORT_WEEK, SEASON, DateRange
 from airtally.plans import accounting, report
 from airtally.plans.archive import FeedArchive
 from airtally.plans.backfill import ReportHistory
+from airtally.plans.corrections import corrected_report
 from airtally.plans.refresh import held_listing, preview_merge, refresh_feeds
 from airtally.plans.roster_updates import StoredRoster
 from airtally.plans.typed import store_typed_airings
@@ -50,6 +51,14 @@ def station_report(
     return report.station_report(tables.promos(period), tables)
 
 
+def corrected_station_report(
+    spark: SparkSession, data_dir: str, period: DateRange = REPORT_WEEK
+) -> DataFrame:
+    """The report without double counting, and with airings under outdated call signs recovered."""
+    tables = Tables(spark, data_dir)
+    return corrected_report(tables.promos(period), tables, tables.roster_changes)
+
+
 def report_backfill(
     spark: SparkSession, data_dir: str, period: DateRange = SEASON, output: str | None = None
 ) -> DataFrame:
@@ -124,6 +133,14 @@ def stage_counts(spark: SparkSession, data_dir: str, period: DateRange = REPORT_
     return accounting.stage_counts(tables.airings, tables.tracked_products, tables.roster, period)
 
 
+def report_reconciliation(
+    spark: SparkSession, data_dir: str, period: DateRange = REPORT_WEEK
+) -> DataFrame:
+    """The rows and household rating points that reach the report, and those each rule drops."""
+    tables = Tables(spark, data_dir)
+    return accounting.reconcile(tables.airings, tables.tracked_products, tables.roster, period)
+
+
 def product_onboarding_check(
     spark: SparkSession,
     data_dir: str,

@@ -145,12 +145,16 @@ def _report(
     )
 
 
-def station_report(promos: DataFrame, lookups: Lookups) -> DataFrame:
+def station_report(
+    promos: DataFrame, lookups: Lookups, roster: DataFrame | None = None
+) -> DataFrame:
     """Every roster row with each of its promos, or once with empty columns if it aired none.
 
     Promos of unlisted stations drop out, and a station listed twice shows its promos twice.
+    ``roster`` stands in for the one among the lookups.
     """
-    return _report(promos, lookups.roster.select(*ROSTER_COLUMNS), lookups)
+    roster = lookups.roster if roster is None else roster
+    return _report(promos, roster.select(*ROSTER_COLUMNS), lookups)
 
 
 def weekly_reports(promos: DataFrame, lookups: Lookups, mondays: Sequence[date]) -> DataFrame:

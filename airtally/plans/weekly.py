@@ -14,6 +14,7 @@ from airtally.sources.feeds import FeedRules, open_feeds
 from airtally.sources.ingest import read_feed_folder
 from airtally.sources.lookups import Lookups
 from airtally.sources.reports import CsvStyle, report_name, write_report_csv
+from airtally.sources.storage import temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +56,9 @@ def run_weekly_report(
 ) -> str:
     """Report on every feed file in a folder, whatever its age, and return the report's path."""
     period = DateRange(start, end)
-    airings = read_feed_folder(spark, feed_dir, rules)
-    return publish_report(airings, period, lookups, allow_list, output, style)
+    with temporary_scratch(spark):
+        airings = read_feed_folder(spark, feed_dir, rules)
+        return publish_report(airings, period, lookups, allow_list, output, style)
 
 
 def run_refresh_and_report(

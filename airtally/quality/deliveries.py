@@ -96,7 +96,7 @@ def overlapping_file_groups(airings: DataFrame) -> DataFrame:
         .where("in_other_files")
     )
     links = materialize(
-        lookup_join(copies, shared, "digest")
+        lookup_join(copies, shared, "digest", salts=4)
         .groupBy("file_name", "first_file")
         .agg(*named(shared_rows="sum(IF(in_other_files, copies, 0))")),
         "file-links",

@@ -10,7 +10,7 @@ from airtally.functions.calendar import week_start, weekday_name
 from airtally.functions.labels import DESIGNATION_POSITION
 from airtally.functions.parsing import parse_date, parse_number, parse_time
 from airtally.functions.sql import array_literal, exprs, named
-from airtally.functions.text import ascii_upper, is_blank, trimmed
+from airtally.functions.text import is_blank, tidy_code, trimmed
 from airtally.operators.columns import evaluate_once, parse_air_date
 from airtally.operators.joins import lookup_join
 from airtally.schema import DATE_COLUMNS, FEED_COLUMNS, MEASURE_COLUMNS
@@ -122,7 +122,7 @@ def untracked_products(airings: DataFrame, tracked_products: DataFrame) -> DataF
                 stations="count(DISTINCT station)",
                 first_date="min(air_date)",
                 last_date="max(air_date)",
-                tidied=ascii_upper(trimmed("product")),
+                tidied=tidy_code("product"),
             )
         )
     )

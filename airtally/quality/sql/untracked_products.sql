@@ -2,6 +2,5 @@ WITH ${rows(airings)}
 SELECT product, count(*) AS feed_rows, count(DISTINCT file_name) AS files,
     count(DISTINCT station) AS stations, min(day) AS first_date, max(day) AS last_date,
     (SELECT t.product FROM tracked_products t
-     WHERE t.product = translate(${trimmed(a.product)},
-        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')) AS likely_code
+     WHERE t.product = ${tidy_code(a.product)}) AS likely_code
 FROM parsed a WHERE NOT is_tracked GROUP BY product

@@ -7,10 +7,9 @@ from airtally.functions.sql import array_literal, exprs, named
 from airtally.functions.text import trimmed_or_null
 from airtally.operators.columns import with_week_start, zero_fill
 from airtally.operators.filters import AllowList, date_window, mark_tracked
-from airtally.operators.graphs import follow_chains
 from airtally.operators.joins import lookup_join
 from airtally.operators.lookups import join_owner
-from airtally.operators.notices import latest_notices
+from airtally.operators.notices import current_call_signs, mark_recoverable
 from airtally.operators.roster import on_roster, roster_stations
 from airtally.operators.spots import count_spots
 from airtally.periods import DateRange
@@ -102,19 +101,6 @@ def call_sign_lineage(notices: DataFrame, roster: DataFrame, airings: DataFrame)
     Its airings are ``recoverable`` if the roster knows only today's sign, so that the report
     drops them.
     """
-    renamings = latest_notices(
-        notices.where("change_kind = 'put' AND former_station <> station"), ["former_station"]
-    )
-    chains = follow_chains(renamings.selectExpr("former_station AS source", "station AS target"))
-    aired = airings.groupBy(*named(source="station")).agg(*named(feed_rows="count(*)"))
-    chains = chains.join(aired, "source", "left")
-    for end in ("source", "target"):
-        listed = roster_stations(roster).selectExpr(f"station AS {end}", f"true AS {end}_listed")
-        chains = lookup_join(chains, listed, end)
-    return chains.selectExpr(
-        "source AS former_station",
-        "target AS current_station",
-        "int(hops) AS hops",
-        "coalesce(feed_rows, 0) AS feed_rows",
-        "target_listed IS NOT NULL AND source_listed IS NULL AS recoverable",
-    )
+    aired = airings.groupBy(*named(former_station="station")).agg(*named(feed_rows="count(*)"))
+    signs = current_call_signs(notices).join(aired, "former_station", "left")
+    return mark_recoverable(signs.fillna(0, ["feed_rows"]), roster)

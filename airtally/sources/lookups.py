@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.errors import LookupFileError
+from airtally.operators.columns import normalize_headers
 from airtally.schema import ROSTER_COLUMNS
 from airtally.session import side_by_side
 from airtally.sources import storage
@@ -62,19 +63,15 @@ class LookupFolder:
             if name in OPTIONAL_LISTS:
                 return None
             raise LookupFileError(f"the {name} list is missing: {path}")
-        cells = csv_reader(self.spark).load(path)
-        if len(cells.inputFiles()) != 1:
+        lines = normalize_headers(csv_reader(self.spark).load(path), self.headers)
+        if len(lines.inputFiles()) != 1:
             raise LookupFileError(f"{path} must be a single file, since its line order matters")
-        names = [self.headers.get(header.strip(), header.strip()) for header in cells.columns]
-        optional = [column for column in OPTIONAL_COLUMNS.get(name, ()) if column in names]
+        optional = [column for column in OPTIONAL_COLUMNS.get(name, ()) if column in lines.columns]
         wanted = [*LIST_COLUMNS[name], *optional]
-        if faulty := [column for column in wanted if names.count(column) != 1]:
+        if faulty := [column for column in wanted if lines.columns.count(column) != 1]:
             raise LookupFileError(f"{path} must name each of {faulty} exactly once")
         # One task reads the file from its start, so the row ids are 0, 1, 2 and so on.
-        return cells.toDF(*(f"cell_{n}" for n in range(len(names)))).selectExpr(
-            "monotonically_increasing_id() + 1 AS line_no",
-            *(f"cell_{names.index(column)} AS {column}" for column in wanted),
-        )
+        return lines.selectExpr("monotonically_increasing_id() + 1 AS line_no", *wanted)
 
     def read_many(self, *names: str) -> dict[str, DataFrame | None]:
         """Several lists by name. Each header takes a small Spark job, so they run side by side."""

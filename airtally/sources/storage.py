@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -13,6 +15,8 @@ from airtally.functions.sql import named
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_temporary_dirs: ContextVar[list[str]] = ContextVar("temporary_dirs")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -81,8 +85,27 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder."""
-    return f"{shared_dir(spark)}/airtally/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. It stays, unless made within :func:`temporary_scratch`."""
+    path = f"{shared_dir(spark)}/airtally/{purpose}-{uuid.uuid4().hex}"
+    _temporary_dirs.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, and nothing else.
+
+    DataFrames built in the block may read from them, so they must not outlive it.
+    """
+    made: list[str] = []
+    token = _temporary_dirs.set(made)
+    try:
+        yield
+    finally:
+        _temporary_dirs.reset(token)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

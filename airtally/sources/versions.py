@@ -84,11 +84,14 @@ class VersionedTable(VersionedFolder):
             rows.write.parquet(version.path)
 
     def upsert(self, changed: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the rows that have the same non-null keys as a changed row, and add the rest.
+        """Replace the rows that have the same keys as a changed row, and add the other changes.
 
         Doing so twice changes nothing. The table is rewritten, so this suits tables of totals.
         """
         if self.exists():
-            changed = storage.checkpoint(changed)
-            changed = changed.unionByName(self.read().join(changed, list(keys), "anti"))
+            rows = changed.selectExpr("*", "0 AS age").unionByName(
+                self.read().selectExpr("*", "1 AS age")
+            )
+            newest = f"age = min(age) OVER (PARTITION BY {', '.join(keys)}) AS is_newest"
+            changed = rows.selectExpr("*", newest).where("is_newest").drop("age", "is_newest")
         self.publish(changed)

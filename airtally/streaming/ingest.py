@@ -15,6 +15,7 @@ from airtally.sources.ingest import (
     parse_lines,
     skipped_files,
 )
+from airtally.sources.storage import temporary_scratch
 from airtally.streaming.job import BatchTable, StreamJob, file_stream
 
 FILES_PER_BATCH = 10_000
@@ -64,12 +65,13 @@ class FeedIngest:
 
     def _load(self, arrivals: DataFrame, batch_id: int) -> None:
         folder = FeedFolder(self.spark, self.feed_dir, self.rules, list_zero_byte_files=False)
-        arrived = folder.only(arrivals)
-        statuses = self._statuses.append(file_status(arrived, arrived.lines()), batch_id)
-        # A file on record as loaded must load: a read error now fails the batch, which is replayed.
-        accepted = replace(folder, skip_unreadable=False).only(statuses.where("file_status = 'ok'"))
-        rows = keep_tracked(loadable_rows(parse_lines(accepted)), self.allow_list)
-        self._rows.append(rows, batch_id)
+        with temporary_scratch(self.spark):
+            arrived = folder.only(arrivals)
+            statuses = self._statuses.append(file_status(arrived, arrived.lines()), batch_id)
+            # A file on record as loaded must load, so a read error now fails the batch.
+            strict = replace(folder, skip_unreadable=False)
+            rows = loadable_rows(parse_lines(strict.only(statuses.where("file_status = 'ok'"))))
+            self._rows.append(keep_tracked(rows, self.allow_list), batch_id)
 
     def skipped(self) -> DataFrame:
         """The files that added no rows, with the reason. Zero-byte files never enter a batch."""

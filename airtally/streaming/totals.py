@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from airtally.functions.labels import IS_HOUSEHOLD, grid_label
 from airtally.functions.sql import exprs, is_among, named
 from airtally.operators.columns import with_week_start, zero_fill
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import fits_broadcast, lookup_join
 from airtally.operators.lookups import join_translation
 from airtally.operators.roster import on_roster
 from airtally.operators.spots import per_spot, spot_totals
-from airtally.sources.storage import materialize_and_measure
 from airtally.sources.versions import VersionedTable
 from airtally.streaming.job import BatchTable, StreamJob
 from airtally.streaming.promos import SPOT_SCHEMA
@@ -47,12 +46,13 @@ def weekly_summary_job(
         spots = per_spot(
             batch, SUMMARY_KEY, duration_cml="max(duration_cml)", act_ratings="sum(act_ratings)"
         )
-        cells = ledger.append(spots, batch_id).select(*SUMMARY_KEY).distinct()
-        cells, touched = materialize_and_measure(cells, "cells", weeks="collect_set(week_start)")
-        if touched["weeks"]:
-            in_weeks = ledger.read().where(is_among("week_start", touched["weeks"]))
-            in_cells = lookup_join(in_weeks, cells, SUMMARY_KEY, "semi")
-            totals.upsert(spot_totals(in_cells, SUMMARY_KEY), SUMMARY_KEY)
+        arrived = ledger.append(spots, batch_id)
+        weeks = [row.week_start for row in arrived.select("week_start").distinct().collect()]
+        touched = ledger.read().where(is_among("week_start", weeks))
+        # A few late rows touch few of a week's totals; a large batch touches nearly all of them.
+        if fits_broadcast(cells := arrived.select(*SUMMARY_KEY).distinct()):
+            touched = lookup_join(touched, cells, SUMMARY_KEY, "semi")
+        totals.upsert(spot_totals(touched, SUMMARY_KEY), SUMMARY_KEY)
 
     rows = (
         on_roster(promos, roster)
