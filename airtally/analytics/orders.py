@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airtally.functions.parsing import parse_number, parse_time
-from airtally.functions.sql import named
+from airtally.functions.sql import exprs, named
 from airtally.functions.text import trimmed_or_null
 from airtally.operators.columns import evaluate_once, parse_air_seconds, zero_fill
 
@@ -40,9 +40,12 @@ def buy_compliance(dated_airings: DataFrame) -> DataFrame:
     Ordered hours include their start but not their end, and wrap past midnight if the end is not
     after the start. A test whose inputs are missing or malformed finds no fault.
     """
-    rows = parse_air_seconds(dated_airings)
-    rows = evaluate_once(rows, "opens", parse_time("substring_index(buy_fm_to, '-', 1)"))
-    rows = evaluate_once(rows, "closes", parse_time("substr(buy_fm_to, instr(buy_fm_to, '-') + 1)"))
+    rows = parse_air_seconds(dated_airings).withColumns(
+        exprs(
+            opens=parse_time("substring_index(buy_fm_to, '-', 1)"),
+            closes=parse_time("substr(buy_fm_to, instr(buy_fm_to, '-') + 1)"),
+        )
+    )
     early, late = "air_second < opens", "air_second >= closes"
     tests = {
         "wrong_day": "length(buy_rotation) = 7"
@@ -54,5 +57,9 @@ def buy_compliance(dated_airings: DataFrame) -> DataFrame:
         "wrong_length": "length_of_spot <> string(duration_cml)"
         f" AND {parse_number('length_of_spot')} <> {parse_number('string(duration_cml)')}",
     }
-    flags = named(**{name: f"coalesce({test}, false)" for name, test in tests.items()})
-    return rows.select("row_id", "station", "product", "air_date", *flags).where(" OR ".join(tests))
+    flags = ", ".join(f"coalesce({test}, false) AS {name}" for name, test in tests.items())
+    return (
+        evaluate_once(rows, "flags", f"struct({flags})")
+        .select("row_id", "station", "product", "air_date", "flags.*")
+        .where(" OR ".join(tests))
+    )

@@ -6,6 +6,7 @@ from airtally.functions.calendar import is_overnight, moment
 from airtally.functions.parsing import parse_integer
 from airtally.functions.sql import exprs, named
 from airtally.operators.columns import parse_air_seconds, with_week_start, zero_fill
+from airtally.operators.filters import keep_timed
 from airtally.operators.joins import lookup_join
 from airtally.operators.lookups import join_weekbreak
 from airtally.operators.roster import on_roster
@@ -86,8 +87,7 @@ def spot_separation(dated_airings: DataFrame, tight_seconds: int = 900) -> DataF
     """
     week = ["station", "product", "week_start"]
     moments = (
-        parse_air_seconds(dated_airings.where("station IS NOT NULL"))
-        .where("air_second IS NOT NULL")
+        keep_timed(dated_airings.where("station IS NOT NULL"))
         .transform(with_week_start)
         .select(*week, *named(aired_at=moment("air_date", "air_second")))
         .distinct()

@@ -1,6 +1,7 @@
 """Value-level rules as Spark SQL expressions.
 
 Each function takes SQL text, usually a column name, and returns SQL text, so the rules nest and
-can be used in ``selectExpr``, ``where``, ``F.expr`` and ``spark.sql`` alike. They use built-in
-functions only and never raise on dirty input, whether ANSI mode is on or off.
+can be used in ``selectExpr``, ``where``, ``F.expr`` and ``spark.sql`` alike. Text also reaches the
+JVM in one call, where a ``Column`` takes a dozen per operator, which adds up to seconds for the
+report. The rules use built-in functions only and never raise on dirty input, in ANSI mode or not.
 """

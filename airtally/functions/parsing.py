@@ -5,24 +5,25 @@ checks the spelling first.
 """
 
 from collections.abc import Collection
+from datetime import date
 
-from airtally.functions.text import WHITE_SPACE_PATTERN as _SPACE
+from airtally.functions.text import SPACE
 
 REPORT_DATE_FORMAT = "MM/dd/yyyy"
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-_DATE = rf"{_SPACE}*+(\d\d?)/(\d\d?)/(?!0000)(\d\d\d\d){_SPACE}*+\z"
+_DATE = rf"{SPACE}*+(\d\d?)/(\d\d?)/(?!0000)(\d\d\d\d){SPACE}*+\z"
 _NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _INTEGER = r"^[+-]?+\d++\z"
 _NOTHING = "(?!)"
 
 
 def _clock_24(hour: str) -> str:
-    return rf"(?:{hour}):[0-5]?\d(?::[0-5]?\d)?{_SPACE}*+\z"
+    return rf"(?:{hour}):[0-5]?\d(?::[0-5]?\d)?{SPACE}*+\z"
 
 
 def _clock_12(hour: str, half: str) -> str:
-    return rf"(?:{hour}):[0-5]?\d:[0-5]?\d{_SPACE}++[{half}][Mm]{_SPACE}*+\z"
+    return rf"(?:{hour}):[0-5]?\d:[0-5]?\d{SPACE}++[{half}][Mm]{SPACE}*+\z"
 
 
 def parse_date(text: str) -> str:
@@ -31,13 +32,19 @@ def parse_date(text: str) -> str:
     return f"try_cast(nullif({year_first}, '--') AS date)"
 
 
+def may_be_dated(text: str, days: Collection[date]) -> str:
+    """A test that every spelling of these days passes, and that a Parquet scan can apply."""
+    spellings = {f"{d.month}/{d.day:0{width}}/{d.year:04}" for d in days for width in (1, 2)}
+    return "(" + " OR ".join(f"contains({text}, '{part}')" for part in sorted(spellings)) + ")"
+
+
 def parse_time(text: str) -> str:
     """Seconds since midnight for ``20:15``, ``20:15:00`` or ``8:15:00 PM``.
 
     A 12-hour time needs its seconds, so ``8:15 PM`` is unreadable, and so is ``24:00:00``.
     """
     readable = _clock_24(r"[01]?\d|2[0-3]") + "|" + _clock_12("0?[1-9]|1[0-2]", "AaPp")
-    clock = rf"nullif(regexp_extract({text}, r'^{_SPACE}*+(?={readable})([\d:]++)'), '')"
+    clock = rf"nullif(regexp_extract({text}, r'^{SPACE}*+(?={readable})([\d:]++)'), '')"
     seconds = f"int(CAST(concat('1970-01-01 ', {clock}) AS timestamp_ntz) - {EPOCH})"
     hours_on_dial = f"IF(contains({text}, 'M') OR contains({text}, 'm'), 12, 24)"
     afternoon = f"IF(contains({text}, 'P') OR contains({text}, 'p'), 12, 0)"
@@ -61,13 +68,14 @@ def time_in_hours(text: str, hours: Collection[int]) -> str:
         _clock_12(any_of([hour or 12 for hour in hours if hour < 12]), "Aa"),
         _clock_12(any_of([hour - 12 or 12 for hour in hours if hour >= 12]), "Pp"),
     )
-    return f"coalesce({text} RLIKE r'^{_SPACE}*+(?:{'|'.join(spellings)})', false)"
+    return f"coalesce({text} RLIKE r'^{SPACE}*+(?:{'|'.join(spellings)})', false)"
 
 
 def parse_number(text: str) -> str:
     """A finite, unpadded decimal with optional sign and exponent, as a double."""
     number = f"double(IF({text} RLIKE r'{_NUMBER}', {text}, NULL))"
-    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
+    # The remainder leaves a finite number as it is, and turns an overflow such as 1e999 into NaN.
+    return f"nanvl({number} % double('Infinity'), NULL)"
 
 
 def number_or_zero(text: str) -> str:

@@ -2,23 +2,17 @@
 
 import string
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-WHITE_SPACE_PATTERN = r"\p{IsWhite_Space}"
+SPACE = r"\p{IsWhite_Space}"
 
 
 def trimmed(text: str) -> str:
     """The text without outer white space."""
-    return f"btrim({text}, '{WHITE_SPACE}')"
+    return rf"regexp_replace({text}, r'^{SPACE}++|{SPACE}(?<!{SPACE}{SPACE}){SPACE}*+\z', '')"
 
 
 def is_blank(text: str) -> str:
     """Whether the text is null or only white space. Never null itself."""
-    return f"coalesce(trim(LEADING '{WHITE_SPACE}' FROM {text}) = '', true)"
+    return rf"coalesce({text} RLIKE r'^{SPACE}*+\z', true)"
 
 
 def trimmed_or_null(text: str) -> str:

@@ -43,30 +43,26 @@ def estimate_ratings(dated_airings: DataFrame, holdout_from: date) -> RatingEsti
     A predicted row's ``row_role`` is holdout if its rating is known, else missing. No prediction
     depends on the rating or the impressions of a predicted row.
     """
-    rated = "coalesce(act_ratings >= 0, false)"
+    learned = f"coalesce(air_date < {literal(holdout_from)} AND act_ratings >= 0, false)"
     rows = cast_measures(parse_air_seconds(dated_airings), ["act_ratings", "est_ratings"])
-    rows, known = materialize_and_measure(
-        rows.withColumns(
-            exprs(
-                air_hour="air_second DIV 3600",
-                estimate_band=f"floor(4 * {log_rating('est_ratings')})",
-                actual_rating=f"IF({rated}, act_ratings, NULL)",
-                learned_from=f"{rated} AND air_date < {literal(holdout_from)}",
-            )
-        ).select("row_id", *FACTORS, "est_ratings", "actual_rating", "learned_from"),
-        "rating-features",
-        median="coalesce(percentile_approx(IF(learned_from, actual_rating, NULL), 0.5), 0D)",
+    rows = rows.withColumns(
+        exprs(
+            air_hour="air_second DIV 3600",
+            estimate_band=f"floor(4 * {log_rating('est_ratings')})",
+            level=log_rating("act_ratings"),
+        )
     )
-    training = rows.where("learned_from").withColumns(exprs(level=log_rating("actual_rating")))
-    model = fit_additive(training, ["level"], FACTORS)
+    model = fit_additive(rows.where(learned), ["level"], FACTORS)
+    median = rows.where(learned).selectExpr("percentile_approx(act_ratings, 0.5)").scalar()
+    unlearned = rows.where(f"NOT {learned}").withColumn("median", median)
     predicted = f"least(greatest(exp(expected_level) - {RATING_OFFSET}, 0), {MAX_RATING})"
     predictions, errors = materialize_and_measure(
-        model.predict(rows.where("NOT learned_from")).selectExpr(
+        model.predict(unlearned).selectExpr(
             "row_id",
-            "IF(actual_rating IS NULL, 'missing', 'holdout') AS row_role",
-            "actual_rating",
+            "IF(act_ratings >= 0, 'holdout', 'missing') AS row_role",
+            "IF(act_ratings >= 0, act_ratings, NULL) AS actual_rating",
             f"{predicted} AS predicted_rating",
-            f"coalesce(est_ratings, {known['median']!r}D) AS guess",
+            "coalesce(est_ratings, median) AS guess",
         ),
         "rating-estimates",
         model_error="avg(abs(predicted_rating - actual_rating))",

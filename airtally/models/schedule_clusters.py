@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.sql import exprs, named
-from airtally.operators.columns import parse_air_seconds
+from airtally.operators.filters import keep_timed
 from airtally.operators.roster import on_roster
 from airtally.operators.spots import per_spot
 from airtally.sources.storage import checkpoint
@@ -24,8 +24,7 @@ def hourly_profiles(dated_airings: DataFrame, roster: DataFrame, min_spots: int
     """Each roster station's timed ``spots`` and its ``profile``, their 24 shares by hour."""
     shares = ", ".join(f"sum(IF(hour = {hour}, n, 0)) / sum(n)" for hour in HOURS)
     return (
-        parse_air_seconds(per_spot(on_roster(dated_airings, roster)))
-        .where("air_second IS NOT NULL")
+        keep_timed(per_spot(on_roster(dated_airings, roster)))
         .groupBy("station", *named(hour="air_second DIV 3600"))
         .agg(*named(n="count(*)"))
         .groupBy("station")

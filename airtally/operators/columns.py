@@ -15,7 +15,7 @@ from airtally.functions.parsing import (
     parse_time,
 )
 from airtally.functions.sql import exprs
-from airtally.functions.text import WHITE_SPACE, trimmed
+from airtally.functions.text import trimmed
 from airtally.schema import COLUMN_OF_HEADER, CONFORMED_COLUMNS, MEASURE_COLUMNS
 
 
@@ -30,14 +30,14 @@ def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     return computed.withColumn(name, F.expr(f"explode(array({name}))"))
 
 
-def _text_columns(rows: DataFrame) -> set[str]:
+def text_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that are still text."""
     return {name for name, kind in rows.dtypes if kind == "string"}
 
 
 def normalize_headers(rows: DataFrame, columns: Mapping[str, str] = COLUMN_OF_HEADER) -> DataFrame:
     """Trim the column names, then rename those that are a known header; case matters."""
-    trimmed_names = (name.strip(WHITE_SPACE) for name in rows.columns)
-    return rows.toDF(*(columns.get(name, name) for name in trimmed_names))
+    return rows.toDF(*(columns.get(name.strip(), name.strip()) for name in rows.columns))
 
 
 def conform_schema(rows: DataFrame, columns: Sequence[str] = CONFORMED_COLUMNS) -> DataFrame:
@@ -53,7 +53,7 @@ def trim_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def parse_air_date(rows: DataFrame) -> DataFrame:
     """Turn ``air_date`` into a date, unless it is one already."""
-    if "air_date" not in _text_columns(rows):
+    if "air_date" not in text_columns(rows):
         return rows
     return evaluate_once(rows, "air_date", parse_date("air_date"))
 
@@ -62,18 +62,18 @@ def parse_air_seconds(rows: DataFrame) -> DataFrame:
     """Add ``air_second``, the air time as seconds since midnight, unless it is there already."""
     if "air_second" in rows.columns:
         return rows
-    return evaluate_once(rows, "air_second", parse_time("air_time"))
+    return rows.withColumns(exprs(air_second=parse_time("air_time")))
 
 
 def cast_measures(rows: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
     """Turn text columns into doubles, with null for unreadable text."""
-    text = _text_columns(rows)
+    text = text_columns(rows)
     return rows.withColumns(exprs(**{c: parse_number(c) for c in columns if c in text}))
 
 
 def zero_fill(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn columns into doubles, with 0 for null or unreadable text."""
-    text = _text_columns(rows)
+    text = text_columns(rows)
     filled = {c: number_or_zero(c) if c in text else f"coalesce({c}, 0D)" for c in columns}
     return rows.withColumns(exprs(**filled))
 

@@ -7,7 +7,8 @@ from airtally.schema import FEED_COLUMNS
 
 # The bytes FE and FF occur in no UTF-8 text, so they can stand for a null and for a field's end.
 _FIELDS = ", ".join(f"coalesce(string({column}), string(X'FE'))" for column in FEED_COLUMNS)
-_DIGEST = f"unhex(sha2(concat_ws(string(X'FF'), {_FIELDS}), 256))"
+# The digest is never null. Saying so keeps a join on it from computing it again to find out.
+_DIGEST = f"coalesce(unhex(sha2(concat_ws(string(X'FF'), {_FIELDS}), 256)), X'')"
 
 
 def copies_per_file(airings: DataFrame) -> DataFrame:

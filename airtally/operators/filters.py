@@ -5,14 +5,23 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from airtally.functions.calendar import OVERNIGHT_HOURS, in_period, is_overnight
+from airtally.functions.parsing import may_be_dated
 from airtally.functions.sql import exprs, is_among
-from airtally.operators.columns import parse_air_date
+from airtally.operators.columns import (
+    evaluate_once,
+    parse_air_date,
+    parse_air_seconds,
+    text_columns,
+)
 from airtally.operators.joins import lookup_join, mark_listed
 from airtally.periods import DateRange, monday_of
 
 AllowList = DataFrame | Collection[str]
 """The tracked product codes, as plain strings or as a table with a ``product`` column."""
 
+# Beyond this, testing a text for each day costs more than parsing it.
+SHORT_PERIOD_DAYS = 31
+
 
 def keep_tracked(rows: DataFrame, allow_list: AllowList) -> DataFrame:
     """Keep the rows whose product is on the allow-list, exact in case and padding."""
@@ -31,14 +40,22 @@ def mark_tracked(rows: DataFrame, allow_list: AllowList, name: str = "tracked")
 def date_window(rows: DataFrame, period: DateRange | None = None) -> DataFrame:
     """Parse ``air_date`` and keep the rows dated in the period, or all dated rows without one.
 
-    On a table stored by ``week_start``, only the weeks of the period are read.
+    On a table stored by ``week_start``, only the weeks of the period are read. On raw Parquet, a
+    short period skips the row groups whose dictionary of dates holds none of its days.
     """
-    rows = parse_air_date(rows)
     if period is None:
-        return rows.where("air_date IS NOT NULL")
+        return parse_air_date(rows).where("air_date IS NOT NULL")
     if "week_start" in rows.columns:
         rows = rows.where(in_period("week_start", DateRange(monday_of(period.start), period.end)))
-    return rows.where(in_period("air_date", period))
+    if "air_date" in text_columns(rows) and (period.end - period.start).days < SHORT_PERIOD_DAYS:
+        rows = rows.where(may_be_dated("air_date", period.dates()))
+    return parse_air_date(rows).where(in_period("air_date", period))
+
+
+def keep_timed(rows: DataFrame) -> DataFrame:
+    """Add ``air_second`` and keep the rows whose time is readable."""
+    timed = evaluate_once(parse_air_seconds(rows), "air_second", "air_second")
+    return timed.where("air_second IS NOT NULL")
 
 
 def exclude_overnight(rows: DataFrame, hours: Collection[int] = OVERNIGHT_HOURS) -> DataFrame:

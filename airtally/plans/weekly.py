@@ -10,8 +10,8 @@ from airtally.periods import DateRange
 from airtally.plans.accounting import stage_counts
 from airtally.plans.archive import FeedArchive
 from airtally.plans.report import station_report
-from airtally.sources.feeds import FeedRules, open_feeds
-from airtally.sources.ingest import read_feed_folder
+from airtally.sources.feeds import FeedRules
+from airtally.sources.ingest import open_feeds, read_feed_folder
 from airtally.sources.lookups import Lookups
 from airtally.sources.reports import CsvStyle, report_name, write_report_csv
 from airtally.sources.storage import temporary_scratch

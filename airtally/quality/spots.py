@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from airtally.functions.calendar import DAY_SECONDS, moment, moment_timestamp
 from airtally.functions.labels import IS_HOUSEHOLD
 from airtally.functions.sql import exprs, named
-from airtally.operators.columns import cast_measures, parse_air_seconds
-from airtally.operators.filters import date_window
+from airtally.operators.columns import cast_measures
+from airtally.operators.filters import date_window, keep_timed
 from airtally.operators.spots import count_spots, fill_days, per_spot
 from airtally.periods import DateRange
 
@@ -46,10 +46,8 @@ def double_detections(dated_airings: DataFrame, max_gap: int = 5) -> DataFrame:
     touch midnight, at most two a day, are then merged across days.
     """
     aired_at = moment("air_date", "air_second")
-    spots = (
-        parse_air_seconds(per_spot(dated_airings.where("station IS NOT NULL")))
-        .where("air_second IS NOT NULL")
-        .withColumns(exprs(first_at=aired_at, last_at=aired_at, spots="1L"))
+    spots = keep_timed(per_spot(dated_airings.where("station IS NOT NULL"))).withColumns(
+        exprs(first_at=aired_at, last_at=aired_at, spots="1L")
     )
     near_midnight = (
         f"(first_at < {moment('air_date', str(max_gap))}"

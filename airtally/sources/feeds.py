@@ -1,37 +1,30 @@
-"""Where feed files come from: a folder of files, or a table that holds their bodies.
+"""What all sources of feed files share, be they a folder or a table of file bodies.
 
-Both offer the same two views. ``listing`` has a row per feed file and reads no content. ``lines``
-has a row per header line and data line, and each row knows the layout of its own file's header,
-so that files of any layouts are parsed side by side in one scan.
+A source's ``listing`` has a row per feed file and reads no content. Its ``lines`` have a row per
+header line and data line, and each row knows the layout of its own file's header, so that files of
+any layouts are parsed side by side in one scan.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.errors import NoFeedFilesError
 from airtally.functions import delimited
-from airtally.functions.calendar import moment_timestamp
-from airtally.functions.sql import exprs, is_among, literal, named
+from airtally.functions.sql import exprs, literal
 from airtally.functions.text import is_blank
 from airtally.operators.columns import evaluate_once
-from airtally.operators.joins import lookup_join
 from airtally.schema import CONFORMED_COLUMNS
-from airtally.sources import storage
 
-BODY_TABLE_SCHEMA = "file_name string, size_bytes bigint, modified_at timestamp_ntz, body string"
+# One task parses a file up to this size. A larger one is shared among many.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+LINES_PER_PIECE = 5000
 
-_LINES_PER_PIECE = 5000
-_HEADER_COLUMNS = ("file_name", "file_bytes", "header", "names", "columns", "clashes", "positions")
-_BYTE_ORDER_MARK = "\ufeff"
+HEADER_COLUMNS = ("file_name", "file_bytes", "header", "names", "columns", "clashes", "positions")
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 @dataclass(frozen=True)
@@ -93,11 +86,13 @@ class FeedSource(Protocol):
         """The same source, limited to the ``file_name`` values in ``files``."""
 
 
-def _without_return(line: str) -> str:
+def without_return(line: str) -> str:
+    """SQL: the line without the CR of a CRLF ending."""
     return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
+def with_layout(files: DataFrame) -> DataFrame:
+    """Add what the ``header`` line says; see :meth:`FeedSource.headers`."""
     files = evaluate_once(files, "names", delimited.header_names("header"))
     files = evaluate_once(files, "columns", delimited.header_columns("names"))
     return files.withColumns(
@@ -108,228 +103,24 @@ def _with_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def _body_headers(bodies: DataFrame) -> DataFrame:
-    first_line = rf"regexp_replace(substring_index(body, '\n', 1), r'^{_BYTE_ORDER_MARK}|\r\z', '')"
-    return _with_layout(bodies.withColumns(exprs(header=first_line)))
+def body_headers(bodies: DataFrame) -> DataFrame:
+    """Add the header and its layout to rows that hold a file's whole ``body``."""
+    first_line = rf"regexp_replace(substring_index(body, '\n', 1), r'^{BYTE_ORDER_MARK}|\r\z', '')"
+    return with_layout(bodies.withColumns(exprs(header=first_line)))
 
 
-def _kept_lines(lines: DataFrame, line_number: str) -> DataFrame:
+def kept_lines(lines: DataFrame, line_number: str) -> DataFrame:
+    """Number the raw lines by a SQL expression, and keep the header and the data lines."""
     return lines.selectExpr(
-        *_HEADER_COLUMNS, f"{line_number} AS line_number", f"{_without_return('line')} AS line"
+        *HEADER_COLUMNS, f"{line_number} AS line_number", f"{without_return('line')} AS line"
     ).where(f"line_number = 1 OR NOT {is_blank('line')}")
 
 
-def _body_lines(bodies: DataFrame, *, spread: bool = False) -> DataFrame:
-    lines = _body_headers(bodies).selectExpr(
-        *_HEADER_COLUMNS, r"posexplode(split(body, '\n')) AS (line_index, line)"
+def body_lines(bodies: DataFrame, *, spread: bool = False) -> DataFrame:
+    """The lines of whole bodies. ``spread`` deals each file's lines out to many tasks."""
+    lines = body_headers(bodies).selectExpr(
+        *HEADER_COLUMNS, r"posexplode(split(body, '\n')) AS (line_index, line)"
     )
     if spread:
-        lines = lines.repartition("file_name", F.expr(f"line_index DIV {_LINES_PER_PIECE}"))
-    return _kept_lines(lines, "line_index + 1L")
-
-
-@dataclass(frozen=True)
-class FeedTable:
-    """Feed files as rows with the columns of ``BODY_TABLE_SCHEMA``; other names are ignored.
-
-    The lines of a file listed with more than ``whole_file_bytes`` are dealt out to many tasks
-    before they are parsed. Going by the listed size lets the scan for such files skip the rest.
-    """
-
-    files: DataFrame
-    rules: FeedRules = FeedRules()
-    whole_file_bytes: int = WHOLE_FILE_BYTES
-    chosen: tuple[DataFrame, ...] = ()
-
-    def bodies(self) -> DataFrame:
-        """The feed files' rows, with ``file_bytes``, the size of the body in UTF-8."""
-        feed_files = self.files.where(self.rules.is_feed_name("file_name"))
-        for names in self.chosen:
-            feed_files = lookup_join(feed_files, names, "file_name", "semi")
-        return feed_files.withColumns(exprs(file_bytes="bigint(octet_length(body))"))
-
-    def listing(self) -> DataFrame:
-        return self.bodies().select("file_name", "size_bytes", "modified_at")
-
-    def headers(self) -> DataFrame:
-        return _body_headers(self.bodies()).select(*_HEADER_COLUMNS)
-
-    def lines(self) -> DataFrame:
-        bodies, is_large = self.bodies(), f"size_bytes > {self.whole_file_bytes}"
-        if self.files.where(is_large).isEmpty():
-            return _body_lines(bodies)
-        small = _body_lines(bodies.where(f"({is_large}) IS NOT TRUE"))
-        return small.unionByName(_body_lines(bodies.where(is_large), spread=True))
-
-    def only(self, files: DataFrame) -> FeedTable:
-        return replace(self, chosen=(*self.chosen, files.select("file_name")))
-
-
-def folder_options(rules: FeedRules) -> dict[str, str | bool]:
-    """Reader options that find feed files and take no subfolder for a table partition."""
-    return {"pathGlobFilter": rules.glob, "recursiveFileLookup": True}
-
-
-def files_directly_in(scan: DataFrame, folder: str) -> DataFrame:
-    """Limit a file scan to the folder's own files, and add ``file_name`` and ``file_bytes``.
-
-    Spark applies conditions on these two columns to the listing, so other files are not opened.
-    """
-    parent = literal(storage.uri(scan.sparkSession, folder) + "/")
-    return scan.where(f"_metadata.file_path = concat({parent}, _metadata.file_name)").withColumns(
-        exprs(
-            file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
-            file_bytes="_metadata.file_size",
-        )
-    )
-
-
-@dataclass(frozen=True)
-class FeedFolder:
-    """The feed files directly inside a folder.
-
-    A file up to ``whole_file_bytes`` is read in one piece, so that its header and lines meet
-    without a shuffle. A larger one is read in splits by many tasks. With ``skip_unreadable``, a
-    file that cannot be read to its end gives no lines at all; without, it stops the job.
-    """
-
-    spark: SparkSession
-    path: str
-    rules: FeedRules = FeedRules()
-    whole_file_bytes: int = WHOLE_FILE_BYTES
-    skip_unreadable: bool = True
-    list_zero_byte_files: bool = True
-    file_names: frozenset[str] | None = None
-
-    def listing(self) -> DataFrame:
-        listed = self._files.selectExpr(
-            "file_name",
-            "file_bytes AS size_bytes",
-            "unix_seconds(_metadata.file_modification_time) AS modified",
-        )
-        if self.list_zero_byte_files:
-            listed = listed.unionByName(self._zero_byte_files)
-        modified_at = f"{moment_timestamp('modified')} AS modified_at"
-        return listed.selectExpr("file_name", "size_bytes", modified_at)
-
-    def headers(self) -> DataFrame:
-        headers = _body_headers(self._small_bodies()).select(*_HEADER_COLUMNS)
-        if self._large_file_lines is None:
-            return headers
-        first_lines = self._large_file_lines.where("line_number = 1")
-        return headers.unionByName(first_lines.select(*_HEADER_COLUMNS))
-
-    def lines(self) -> DataFrame:
-        lines = _body_lines(self._small_bodies())
-        if self._large_file_lines is None:
-            return lines
-        return lines.unionByName(self._large_file_lines)
-
-    def only(self, files: DataFrame) -> FeedFolder:
-        # Spark plans a scan from a list of files, so only names known here spare the others a read.
-        names = frozenset(row.file_name for row in files.select("file_name").collect())
-        if self.file_names is not None:
-            names &= self.file_names
-        return replace(self, file_names=names)
-
-    def _scan(self, file_format: str, **options: str) -> DataFrame:
-        if not storage.exists(self.spark, self.path):
-            raise NoFeedFilesError(f"there is no folder {self.path}")
-        reader = self.spark.read.format(file_format).options(
-            ignoreCorruptFiles=self.skip_unreadable,
-            ignoreMissingFiles=self.skip_unreadable,
-            **folder_options(self.rules),
-            **options,
-        )
-        scan = files_directly_in(reader.load(self.path), self.path)
-        if self.file_names is None:
-            return scan
-        return scan.where(is_among("file_name", sorted(self.file_names)))
-
-    @cached_property
-    def _files(self) -> DataFrame:
-        return self._scan("binaryFile")
-
-    def _small_bodies(self) -> DataFrame:
-        small = self._files.where(f"file_bytes <= {self.whole_file_bytes}")
-        body = "make_valid_utf8(string(content)) AS body"
-        bodies = small.selectExpr("file_name", "file_bytes", body)
-        if not self.list_zero_byte_files:
-            return bodies
-        empty = self._zero_byte_files.selectExpr("file_name", "0L AS file_bytes", "'' AS body")
-        return bodies.unionByName(empty)
-
-    @cached_property
-    def _zero_byte_files(self) -> DataFrame:
-        """Spark lists such files but scans none, and an emptied file must not go unnoticed."""
-        folder = urlsplit(storage.uri(self.spark, self.path)).path
-        paths = (urlsplit(uri).path.rpartition("/") for uri in self._files.inputFiles())
-        names = [unquote(name) for parent, _, name in paths if parent == folder]
-        if self.file_names is not None:
-            names = [name for name in names if name in self.file_names]
-        listed = self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-        unscanned = listed.join(self._files.select("file_name"), "file_name", "anti")
-        names = [row.file_name for row in unscanned.collect()]
-        times = [storage.modified_seconds(self.spark, f"{self.path}/{name}") for name in names]
-        found = {"file_name": pa.array(names, pa.string()), "modified": pa.array(times, pa.int64())}
-        return self.spark.createDataFrame(pa.table(found)).withColumns(exprs(size_bytes="0L"))
-
-    @cached_property
-    def _large_file_lines(self) -> DataFrame | None:
-        """Lines of the files that are read in splits; None if there is no such file.
-
-        Only a file's first split sees its header, and no split knows how many lines precede it.
-        A small index with a row per split supplies both. The lines are stored first because a
-        second scan may cut the files elsewhere if the cluster has changed size meanwhile.
-        """
-        is_large = f"file_bytes > {self.whole_file_bytes}"
-        if self._files.where(is_large).isEmpty():
-            return None
-        scan = self._scan("text", lineSep="\n").where(is_large)
-        lines = storage.materialize(
-            scan.selectExpr(
-                "file_name",
-                "file_bytes",
-                "_metadata.file_block_start AS split_start",
-                "monotonically_increasing_id() AS scan_id",
-                "octet_length(value) + 1 AS line_bytes",
-                "make_valid_utf8(value) AS line",
-            ),
-            "feed-lines",
-        )
-        splits = storage.materialize(_split_index(lines), "feed-splits").drop("file_bytes")
-        numbered = lookup_join(lines, splits, ["file_name", "split_start"], "inner")
-        return _kept_lines(numbered, "scan_id + line_offset")
-
-
-def _split_index(lines: DataFrame) -> DataFrame:
-    """Per split of a fully read file: the file's layout, and what turns ids into line numbers."""
-    in_file = "PARTITION BY file_name"
-    splits = (
-        lines.withColumns(exprs(line="IF(split_start = 0, line, NULL)"))
-        .groupBy("file_name", "file_bytes", "split_start")
-        .agg(
-            *named(
-                last_id="max(scan_id)",
-                split_lines="count(*)",
-                split_bytes="sum(line_bytes)",
-                first_line="min_by(line, scan_id)",
-            )
-        )
-        .withColumns(
-            exprs(
-                line_offset=f"sum(split_lines) OVER ({in_file} ORDER BY split_start) - last_id",
-                header=f"max({_without_return('first_line')}) OVER ({in_file})",
-                bytes_read=f"sum(split_bytes) OVER ({in_file})",
-            )
-        )
-        .where(f"bytes_read + {len(_BYTE_ORDER_MARK.encode())} >= file_bytes")
-    )
-    return _with_layout(splits).select(*_HEADER_COLUMNS, "split_start", "line_offset")
-
-
-def open_feeds(spark: SparkSession, path: str, rules: FeedRules = FeedRules()) -> FeedSource:
-    """The feed files at ``path``: a table of bodies if it ends in ``.parquet``, else a folder."""
-    if path.rstrip("/").endswith(".parquet"):
-        return FeedTable(spark.read.schema(BODY_TABLE_SCHEMA).parquet(path), rules)
-    return FeedFolder(spark, path, rules)
+        lines = lines.repartition("file_name", F.expr(f"line_index DIV {LINES_PER_PIECE}"))
+    return kept_lines(lines, "line_index + 1L")

@@ -11,7 +11,9 @@ from airtally.operators.columns import evaluate_once
 from airtally.operators.filters import AllowList, keep_tracked
 from airtally.schema import CONFORMED_COLUMNS
 from airtally.sources import storage
-from airtally.sources.feeds import FeedFolder, FeedRules, FeedSource
+from airtally.sources.feed_folder import FeedFolder
+from airtally.sources.feed_table import BODY_TABLE_SCHEMA, FeedTable
+from airtally.sources.feeds import FeedRules, FeedSource
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,13 @@ SKIP_REASONS = {
 }
 
 
+def open_feeds(spark: SparkSession, path: str, rules: FeedRules = FeedRules()) -> FeedSource:
+    """The feed files at ``path``: a table of bodies if it ends in ``.parquet``, else a folder."""
+    if path.rstrip("/").endswith(".parquet"):
+        return FeedTable(spark.read.schema(BODY_TABLE_SCHEMA).parquet(path), rules)
+    return FeedFolder(spark, path, rules)
+
+
 def parse_lines(source: FeedSource) -> DataFrame:
     """Every header and data line as the conformed columns, bound by its file's own header.
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -49,10 +49,20 @@ def uri(spark: SparkSession, path: str) -> str:
     return location.toUri().toString().rstrip("/")
 
 
-def modified_seconds(spark: SparkSession, path: str) -> int:
-    """When a file was last changed, in seconds since 1970 UTC."""
+class FileFacts(NamedTuple):
+    """A file's size in bytes, and when it was last changed, in seconds since 1970 UTC."""
+
+    size: int
+    modified_seconds: int
+
+
+def file_facts(spark: SparkSession, path: str) -> FileFacts | None:
+    """What the file system says about a file; None if it is gone."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime() // 1000
+    if not file_system.exists(location):
+        return None
+    status = file_system.getFileStatus(location)
+    return FileFacts(status.getLen(), status.getModificationTime() // 1000)
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

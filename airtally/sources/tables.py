@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.operators.filters import date_window, keep_tracked, reportable
 from airtally.periods import DateRange
 from airtally.schema import FEED_COLUMNS, ROSTER_COLUMNS, text_ddl
-from airtally.sources.feeds import BODY_TABLE_SCHEMA, FeedTable
+from airtally.sources.feed_table import BODY_TABLE_SCHEMA, FeedTable
 
 
 def _list_ddl(*columns: str) -> str:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.functions.sql import exprs
 from airtally.operators.filters import AllowList, keep_tracked
 from airtally.schema import text_ddl
-from airtally.sources.feeds import FeedFolder, FeedRules, files_directly_in, folder_options
+from airtally.sources.feed_folder import FeedFolder, files_directly_in, folder_options
+from airtally.sources.feeds import FeedRules
 from airtally.sources.ingest import (
     ROW_COLUMNS,
     file_status,

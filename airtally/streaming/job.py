@@ -1,8 +1,8 @@
 """What the streaming jobs share: file sources, starting and stopping, and a replay-safe table."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -11,7 +11,10 @@ from airtally.sources import storage
 from airtally.sources.sinks import write_table
 from airtally.sources.tables import SCHEMAS
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+SMALL_STATE_PARTITIONS = 8
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,36 +32,47 @@ def airings_stream(spark: SparkSession, path: str, files_per_batch: int = 1000)
     return file_stream(spark, SCHEMAS["airings"], files_per_batch).parquet(f"{parent}/{{{name}}}")
 
 
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the airings: keep it on disk, not on the heap."""
+    return {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+
+
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state bounded by the lists and the calendar: every partition costs a commit."""
+    return {_PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), SMALL_STATE_PARTITIONS))}
+
+
 @contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
-    """Apply a setting for the length of the block, unless the session has its own."""
-    applies = value is not None and spark.conf.get(key, None) is None
-    if applies:
-        spark.conf.set(key, value)
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if applies:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming write under ``path``, and ``read``, which gives the table that it maintains.
 
-    ``large_state`` keeps the state in RocksDB, on disk, rather than on the executors' heaps.
+    A stream copies the session when it starts, so the ``settings`` apply to this job alone.
     """
 
     spark: SparkSession
     path: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    large_state: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.path}/_checkpoint")
-        provider = _ROCKSDB if self.large_state else None
-        with _default_setting(self.spark, _STATE_STORE_SETTING, provider):
+        with _applied(self.spark, self.settings):
             return writer.trigger(**trigger).start()
 
     def start(self, every: str = "1 minute") -> StreamingQuery:

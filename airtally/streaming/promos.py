@@ -6,7 +6,7 @@ from airtally.functions.sql import exprs
 from airtally.operators.spots import SPOT_KEY, per_spot
 from airtally.plans.report import enrich
 from airtally.sources.lookups import Lookups
-from airtally.streaming.job import BatchTable, StreamJob
+from airtally.streaming.job import BatchTable, StreamJob, large_state
 
 ENRICHED_COLUMNS = (
     *("row_id", "station", "product", "demo", "air_date", "air_time"),
@@ -31,8 +31,9 @@ def distinct_spots_job(promos: DataFrame, path: str) -> StreamJob:
     ``dropDuplicates`` would send every copy of a spot to one task. An aggregation merges copies
     before the shuffle, and it can tell a new spot too: all its rows carry one batch's timestamp.
     """
-    spots = BatchTable(promos.sparkSession, f"{path}/spots", SPOT_SCHEMA)
+    spark = promos.sparkSession
+    spots = BatchTable(spark, f"{path}/spots", SPOT_SCHEMA)
     sightings = promos.withColumns(exprs(batch_time="current_timestamp()"))
     new_spots = per_spot(sightings, is_new="min(batch_time) = max(batch_time)").where("is_new")
     writer = new_spots.select(*SPOT_KEY).writeStream.outputMode("update").foreachBatch(spots.append)
-    return StreamJob(promos.sparkSession, path, writer, spots.read, large_state=True)
+    return StreamJob(spark, path, writer, spots.read, large_state(spark))

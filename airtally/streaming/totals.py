@@ -11,7 +11,7 @@ from airtally.operators.lookups import join_translation
 from airtally.operators.roster import on_roster
 from airtally.operators.spots import per_spot, spot_totals
 from airtally.sources.versions import VersionedTable
-from airtally.streaming.job import BatchTable, StreamJob
+from airtally.streaming.job import BatchTable, StreamJob, small_state
 from airtally.streaming.promos import SPOT_SCHEMA
 
 SUMMARY_KEY = ("week_start", "station", "show_name")
@@ -70,7 +70,8 @@ def rolling_delivery_job(promos: DataFrame, path: str, window_days: int = 7) ->
 
     The state has a row per product and window, however many airings there are.
     """
-    totals = VersionedTable(promos.sparkSession, f"{path}/totals", ROLLING_SCHEMA)
+    spark = promos.sparkSession
+    totals = VersionedTable(spark, f"{path}/totals", ROLLING_SCHEMA)
     window = F.window(F.expr("CAST(air_date AS timestamp_ntz)"), f"{window_days} days", "1 day")
     measures = {
         "feed_rows": "count(*)",
@@ -91,7 +92,7 @@ def rolling_delivery_job(promos: DataFrame, path: str, window_days: int = 7) ->
     writer = windows.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: totals.upsert(changed, ["product", "first_date"])
     )
-    return StreamJob(promos.sparkSession, path, writer, totals.read)
+    return StreamJob(spark, path, writer, totals.read, small_state(spark))
 
 
 def silent_stretches(active_days: DataFrame, min_days: int) -> DataFrame:
@@ -113,9 +114,10 @@ def station_silence_job(
     The state has a row per roster station and active date. The list is derived from it anew after
     each batch, so a stretch that late airings shorten, split or fill does not linger.
     """
-    stretches = VersionedTable(promos.sparkSession, f"{path}/stretches", SILENCE_SCHEMA)
+    spark = promos.sparkSession
+    stretches = VersionedTable(spark, f"{path}/stretches", SILENCE_SCHEMA)
     active_days = on_roster(promos, roster).groupBy("station", "air_date").count()
     writer = active_days.writeStream.outputMode("complete").foreachBatch(
         lambda days, _: stretches.publish(silent_stretches(days, min_days))
     )
-    return StreamJob(promos.sparkSession, path, writer, stretches.read)
+    return StreamJob(spark, path, writer, stretches.read, small_state(spark))

@@ -8,7 +8,7 @@ import pytest
 
 from airtally import Tables
 from airtally.errors import LookupFileError, NoFeedFilesError, NoUsableRowsError
-from airtally.sources.feeds import FeedFolder
+from airtally.sources.feed_folder import FeedFolder
 from airtally.sources.ingest import file_status, load_feed_folder, parse_lines
 from airtally.sources.lookups import LookupFolder
 from tests.builders import (

@@ -63,13 +63,14 @@ def test_integers(evaluate):
     assert evaluate(parsing.parse_integer, expected) == expected
 
 
-def test_trimming_and_the_patterns_know_the_same_white_space(evaluate):
+def test_trimming_knows_all_unicode_white_space(evaluate):
     characters = [chr(code) for code in range(0x3100)]
+    spaces = "".join(c for c in characters if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
     blank = evaluate(text.is_blank, characters)
-    assert {c for c in characters if blank[c]} == set(text.WHITE_SPACE)
-    assert evaluate(lambda c: f"{c} RLIKE r'{text.WHITE_SPACE_PATTERN}'", characters) == blank
-    padded = f"{text.WHITE_SPACE}a b{text.WHITE_SPACE}"
-    assert evaluate(text.trimmed, [padded]) == {padded: "a b"}
+    assert "".join(c for c in characters if blank[c]) == spaces
+    roomy = "a" + " " * 500_000 + "b"
+    expected = {f"{spaces}a b{spaces}": "a b", "a\n": "a", spaces: "", roomy: roomy, None: None}
+    assert evaluate(text.trimmed, expected) == expected
 
 
 def test_designation_counts_code_points(evaluate):

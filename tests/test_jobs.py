@@ -3,12 +3,13 @@
 import logging
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from airtally import DateRange
 from airtally.dashboard.snapshot import ReportSnapshot
-from airtally.errors import ForeignOutputError, NothingPublishedError
+from airtally.errors import AirtallyError, ForeignOutputError, NothingPublishedError
 from airtally.plans import queries, refresh
 from airtally.plans.archive import FeedArchive
 from airtally.plans.backfill import ReportHistory
@@ -16,7 +17,7 @@ from airtally.plans.refresh import RefreshCounts
 from airtally.plans.roster_updates import StoredRoster
 from airtally.quality.rows import validate
 from airtally.sources import storage
-from airtally.sources.feeds import FeedFolder
+from airtally.sources.feed_folder import FeedFolder
 from airtally.sources.reports import CsvStyle, write_report_csv
 from airtally.sources.sinks import write_table
 from airtally.sources.versions import VersionedTable
@@ -50,6 +51,22 @@ def test_a_rerun_replaces_output_but_never_other_files(spark, tmp_path):
     assert feed.read_text() == "precious"
 
 
+def test_only_scratch_made_in_the_block_is_removed(spark):
+    before = storage.materialize(spark.range(2), "kept")
+    with storage.temporary_scratch(spark):
+        (file, *_) = storage.materialize(spark.range(2), "temporary").inputFiles()
+        assert storage.exists(spark, file)
+    assert not storage.exists(spark, file) and before.count() == 2
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(AirtallyError, match=storage.SHARED_DIR_SETTING):
+        storage.shared_dir(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={storage.SHARED_DIR_SETTING: "hdfs:///x/"}, sparkContext=context)
+    assert storage.scratch_dir(named, "job").startswith("hdfs:///x/airtally/job-")
+
+
 def test_a_version_counts_only_once_it_is_complete(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     assert table.read().count() == 0

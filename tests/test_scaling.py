@@ -57,7 +57,7 @@ def test_a_scan_reads_few_columns_and_parses_each_date_once(spark, plan_of, samp
     promos = reportable(Tables(spark, sample_dir).airings, ["DUX", "KEL"], WEEK)
     plan = plan_of(promos.select("station", "air_date"))
     assert "struct<product:string,station:string,air_date:string,air_time:string>" in plan
-    assert "In(product, [DUX,KEL])" in plan
+    assert "In(product, [DUX,KEL])" in plan and "StringContains(air_date,6/1/2026)" in plan
     assert plan.count("regexp_replace(air_date") == 1
 
 
