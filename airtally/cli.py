@@ -51,8 +51,9 @@ def _ingest(args: argparse.Namespace, settings: Settings) -> None:
         job.catch_up()
 
 
-def _upload(args: argparse.Namespace, _: Settings) -> None:
-    if not ReportSnapshot(build_session(), args.table, args.backup).upload(args.csv):
+def _upload(args: argparse.Namespace, settings: Settings) -> None:
+    snapshot = ReportSnapshot(build_session(), args.table, args.backup)
+    if not snapshot.upload(args.csv, CsvStyle(headers=settings.report_headers)):
         raise AirtallyError("the upload was refused; the current data set is unchanged")
 
 

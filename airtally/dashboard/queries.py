@@ -83,7 +83,8 @@ def refresh_grid_changes(
 ) -> DataFrame:
     """The figures by roster station and show that a refresh from the vendor would change."""
     tables = Tables(spark, data_dir)
-    refreshed = preview_merge(tables.airings, tables.held_files, tables.vendor_files())
+    columns = (*spots.SPOT_KEY, "duration_cml", "act_ratings")
+    refreshed = preview_merge(tables.airings, tables.held_files, tables.vendor_files(), columns)
     previous, current = (
         reportable(airings, tables.tracked_products, period)
         .transform(on_roster, tables.roster)

@@ -4,15 +4,15 @@ import logging
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.errors import LayoutError
-from airtally.sources.csv import csv_reader
 from airtally.sources.reports import (
     TYPED_SCHEMA,
-    check_report_columns,
+    CsvStyle,
     read_report_csv,
+    read_uploaded_csv,
     write_report_csv,
 )
 from airtally.sources.versions import VersionedFolder, VersionedTable
@@ -39,7 +39,7 @@ class ReportSnapshot:
     def _backups(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.backup_path)
 
-    def upload(self, csv_path: str) -> bool:
+    def upload(self, csv_path: str, style: CsvStyle = CsvStyle()) -> bool:
         """Make a report CSV the current data set, and say whether it was accepted.
 
         A file without exactly the 43 columns in order, or with a malformed row, is refused and
@@ -47,21 +47,17 @@ class ReportSnapshot:
         that was stopped between the two writes.
         """
         try:
-            self._back_up(csv_path)
+            self._back_up(read_uploaded_csv(self.spark, csv_path, style))
         except LayoutError as fault:
             log.warning("Refused the upload %s: %s", csv_path, fault)
             return False
         self.restore()
         return True
 
-    def _back_up(self, csv_path: str) -> None:
-        try:
-            check_report_columns(csv_reader(self.spark).load(csv_path).columns)
-        except AnalysisException as error:
-            raise LayoutError("there is no header to read") from error
+    def _back_up(self, report: DataFrame) -> None:
         try:
             with self._backups.next_version() as version:
-                write_report_csv(read_report_csv(self.spark, csv_path), version.path)
+                write_report_csv(report, version.path)
         except (Py4JJavaError, PySparkException) as error:
             if any(fault in str(error) for fault in _FILE_FAULTS):
                 raise LayoutError("a row or a part's header does not fit the report") from error

@@ -15,6 +15,9 @@ from airtally.sources.storage import materialize, materialize_and_measure
 
 # An effect is pulled toward 0 as if this many more rows had shown none.
 PRIOR_ROWS = 2
+# Rows alike in every factor are averaged, and weigh no more than this many. They are often copies,
+# and one runaway row must not set the effects of its hour, station and audience.
+MAX_CELL_WEIGHT = 3
 
 
 def _add_effects(
@@ -44,19 +47,16 @@ class AdditiveModel:
 def fit_additive(rows: DataFrame, targets: Sequence[str], factors: Sequence[str]) -> AdditiveModel:
     """Fit each factor in turn to what the earlier ones leave unexplained; null targets are skipped.
 
-    The rows are read once, into sums per combination of factor values. List broad factors first.
+    The rows are read once, into means per combination of factor values. List broad factors first.
     """
-    counts = {f"rows_{t}": f"count({t})" for t in targets}
-    sums = {f"sum_{t}": f"coalesce(sum({t}), 0)" for t in targets}
+    weights = {f"weight_{t}": f"least(count({t}), {MAX_CELL_WEIGHT})" for t in targets}
     cells, means = materialize_and_measure(
-        rows.groupBy(*factors).agg(*named(**counts, **sums)),
+        rows.groupBy(*factors).agg(*named(**weights, **{t: f"avg({t})" for t in targets})),
         "model-cells",
-        **{t: f"coalesce(try_divide(sum(sum_{t}), sum(rows_{t})), 0D)" for t in targets},
+        **{t: f"coalesce(try_divide(sum(weight_{t} * {t}), sum(weight_{t})), 0D)" for t in targets},
     )
-    residual_means = {
-        f"effect_{t}": f"sum(sum_{t} - rows_{t} * expected_{t}) / (sum(rows_{t}) + {PRIOR_ROWS})"
-        for t in targets
-    }
+    residual_mean = "sum(weight_{0} * ({0} - expected_{0})) / (sum(weight_{0}) + {1})"
+    residual_means = {f"effect_{t}": residual_mean.format(t, PRIOR_ROWS) for t in targets}
     cells = AdditiveModel(means, {}).predict(cells)
     effects = {}
     for factor in factors:

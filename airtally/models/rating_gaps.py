@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 RATING_OFFSET = 0.05
 # A rating is a percentage of an audience.
 MAX_RATING = 100
-FACTORS = ("demo", "air_hour", "station", "air_program", "estimate_band")
+FACTORS = ("demo", "air_hour", "market_code", "station", "air_program", "estimate_band")
 
 
 def log_rating(rating: str) -> str:

@@ -13,7 +13,7 @@ from airtally.operators.columns import (
     parse_air_seconds,
     text_columns,
 )
-from airtally.operators.joins import lookup_join, mark_listed
+from airtally.operators.joins import keep_listed, mark_listed
 from airtally.periods import DateRange, monday_of
 
 AllowList = DataFrame | Collection[str]
@@ -25,9 +25,7 @@ SHORT_PERIOD_DAYS = 31
 
 def keep_tracked(rows: DataFrame, allow_list: AllowList) -> DataFrame:
     """Keep the rows whose product is on the allow-list, exact in case and padding."""
-    if isinstance(allow_list, DataFrame):
-        return lookup_join(rows, allow_list.select("product"), "product", "semi")
-    return rows.where(is_among("product", allow_list))
+    return keep_listed(rows, "product", allow_list)
 
 
 def mark_tracked(rows: DataFrame, allow_list: AllowList, name: str = "tracked") -> DataFrame:

@@ -1,10 +1,12 @@
 """Joining many rows to a smaller table when one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.sql import is_among
+
 BROADCAST_LIMIT_SETTING = "spark.airtally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
@@ -57,6 +59,13 @@ def lookup_join(
     return joined.drop("_salt", *aliases.values())
 
 
+def keep_listed(rows: DataFrame, column: str, listed: DataFrame | Collection[str]) -> DataFrame:
+    """Keep the rows whose value is among these texts, or in the same column of this table."""
+    if isinstance(listed, DataFrame):
+        return lookup_join(rows, listed.select(column), column, "semi")
+    return rows.where(is_among(column, listed))
+
+
 def mark_listed(rows: DataFrame, value: str, listed: DataFrame, name: str) -> DataFrame:
     """Add a flag, never null, that says whether the SQL ``value`` is in a one-column table."""
     values = listed.toDF("_value").distinct().selectExpr("_value", f"true AS {name}")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import named
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import keep_listed, lookup_join
 
 
 def roster_stations(roster: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def roster_groups(roster: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def on_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Keep the rows of listed stations, once each, however often the station is listed."""
-    return lookup_join(rows, roster.select("station"), "station", "semi")
+    return keep_listed(rows, "station", roster)
 
 
 def join_roster(

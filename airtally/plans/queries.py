@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.sql import exprs, literal
 from airtally.operators.filters import mark_tracked, reportable
+from airtally.operators.spots import SPOT_KEY
 from airtally.periods import LAST_WEEK, REPORT_WEEK, SEASON, DateRange
 from airtally.plans import accounting, report
 from airtally.plans.archive import FeedArchive
@@ -159,6 +160,6 @@ def refresh_count_diff(
 ) -> DataFrame:
     """Report rows per product before and after a refresh from the vendor."""
     tables = Tables(spark, data_dir)
-    refreshed = preview_merge(tables.airings, tables.held_files, tables.vendor_files())
+    refreshed = preview_merge(tables.airings, tables.held_files, tables.vendor_files(), SPOT_KEY)
     current = reportable(refreshed, tables.tracked_products, period)
     return accounting.product_count_diff(tables.promos(period), current, tables.roster)

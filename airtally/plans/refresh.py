@@ -7,6 +7,7 @@ but its rows do not count.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from airtally.functions.calendar import moment_timestamp
 from airtally.functions.parsing import EPOCH
 from airtally.functions.sql import exprs, named
 from airtally.operators.joins import lookup_join
+from airtally.schema import CONFORMED_COLUMNS
 from airtally.sources import storage
 from airtally.sources.feeds import FeedRules, FeedSource
 from airtally.sources.ingest import files_read, loadable_rows, parse_lines
@@ -145,18 +147,19 @@ def refresh_feeds(
     listing_path: str,
     rows_path: str | None = None,
     delivery: int = FIRST_DELIVERY + 1,
+    columns: Sequence[str] = CONFORMED_COLUMNS,
 ) -> Refresh:
     """Fetch the new and resized files of the vendor's latest batch, and write the new listing.
 
-    With ``rows_path`` the files are parsed into a table there; without, they are only measured. A
-    file that fails to arrive is logged and counted, and is tried again by the next refresh.
+    With ``rows_path`` their ``columns`` are parsed into a table there; without, the files are only
+    measured. One that fails to arrive is logged and counted, and the next refresh tries it again.
     """
     offered = storage.materialize(mark_latest_batch(vendor.listing(), vendor.rules), "offered")
     wanted = vendor.only(changed_files(offered.where("in_latest_batch"), held))
     if rows_path is None:
         lines, rows = wanted.lines(), None
     else:
-        lines = write_table(parse_lines(wanted), rows_path)
+        lines = write_table(parse_lines(wanted, columns), rows_path)
         rows = loadable_rows(lines)
     outcomes = _outcomes(offered, held, files_read(lines), delivery, vendor.rules)
     outcomes = write_table(outcomes, listing_path)
@@ -175,14 +178,15 @@ def live_rows(rows: DataFrame, listing: DataFrame) -> DataFrame:
     return lookup_join(rows, verdicts, "file_name", "anti", condition=outdated).drop("delivery")
 
 
-def preview_merge(airings: DataFrame, held_files: DataFrame, vendor: FeedSource) -> DataFrame:
-    """The airings as a refresh would leave them, without copying or changing the held rows."""
+def preview_merge(
+    airings: DataFrame, held_files: DataFrame, vendor: FeedSource, columns: Sequence[str]
+) -> DataFrame:
+    """These feed columns as a refresh would leave them, without copying or changing held rows."""
     folder = storage.scratch_dir(airings.sparkSession, "refresh-preview")
     held = held_listing(held_files, airings)
     delivery = FIRST_DELIVERY + 1
-    refresh = refresh_feeds(vendor, held, f"{folder}/listing", f"{folder}/rows", delivery)
-    columns = [name for name in refresh.rows.columns if name in airings.columns]
-    rows = airings.selectExpr(*columns, f"{FIRST_DELIVERY} AS delivery").unionByName(
-        refresh.rows.selectExpr(*columns, f"{delivery} AS delivery")
+    refresh = refresh_feeds(vendor, held, f"{folder}/listing", f"{folder}/rows", delivery, columns)
+    rows = airings.selectExpr("file_name", *columns, f"{FIRST_DELIVERY} AS delivery").unionByName(
+        refresh.rows.selectExpr("*", f"{delivery} AS delivery")
     )
     return live_rows(rows, refresh.outcomes)

@@ -40,6 +40,8 @@ ENRICHED_COLUMNS = (
     *("time_zone", "group_owner", "weekbreak", "day_num", "daypart"),
     *("unassigned_flag", "owner_label", "rk_mkt", "designation", "avg_day"),
 )
+# The feed columns that the station report shows or looks something up by.
+REPORT_INPUTS = ("network", "market_code", *(c for c in CONFORMED_COLUMNS if c in REPORT_COLUMNS))
 REPORT_MEASURES = ("duration_cml", "air_count", "act_ratings", "act_impression")
 
 # Audience estimates that the report's layout has room for but no feed supplies. They are always 0.

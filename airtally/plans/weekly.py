@@ -9,7 +9,7 @@ from airtally.operators.filters import AllowList, reportable
 from airtally.periods import DateRange
 from airtally.plans.accounting import stage_counts
 from airtally.plans.archive import FeedArchive
-from airtally.plans.report import station_report
+from airtally.plans.report import REPORT_INPUTS, station_report
 from airtally.sources.feeds import FeedRules
 from airtally.sources.ingest import open_feeds, read_feed_folder
 from airtally.sources.lookups import Lookups
@@ -57,7 +57,7 @@ def run_weekly_report(
     """Report on every feed file in a folder, whatever its age, and return the report's path."""
     period = DateRange(start, end)
     with temporary_scratch(spark):
-        airings = read_feed_folder(spark, feed_dir, rules)
+        airings = read_feed_folder(spark, feed_dir, rules, REPORT_INPUTS)
         return publish_report(airings, period, lookups, allow_list, output, style)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.errors import NoFeedFilesError
 from airtally.functions.calendar import moment_timestamp
-from airtally.functions.sql import exprs, is_among, literal, named
-from airtally.operators.joins import lookup_join
+from airtally.functions.sql import exprs, literal, named
+from airtally.operators.joins import keep_listed, lookup_join
 from airtally.sources import storage
 from airtally.sources.feeds import (
     BYTE_ORDER_MARK,
@@ -27,6 +27,8 @@ from airtally.sources.feeds import (
     without_return,
 )
 
+MAX_NAMED_FILES = 50_000
+
 
 def folder_options(rules: FeedRules) -> dict[str, str | bool]:
     """Reader options that find feed files and take no subfolder for a table partition."""
@@ -62,13 +64,11 @@ class FeedFolder(FeedSource):
     whole_file_bytes: int = WHOLE_FILE_BYTES
     skip_unreadable: bool = True
     list_zero_byte_files: bool = True
-    file_names: frozenset[str] | None = None
+    chosen: tuple[DataFrame | list[str], ...] = ()
 
     def listing(self) -> DataFrame:
         listed = self._files.selectExpr(
-            "file_name",
-            "file_bytes AS size_bytes",
-            "unix_seconds(_metadata.file_modification_time) AS modified",
+            "file_name", "file_bytes AS size_bytes", "unix_seconds(modificationTime) AS modified"
         )
         if self.list_zero_byte_files:
             listed = listed.unionByName(self._zero_byte_files)
@@ -89,11 +89,17 @@ class FeedFolder(FeedSource):
         return lines.unionByName(self._large_file_lines)
 
     def only(self, files: DataFrame) -> FeedFolder:
-        # Spark plans a scan from a list of files, so only names known here spare the others a read.
-        names = frozenset(row.file_name for row in files.select("file_name").collect())
-        if self.file_names is not None:
-            names &= self.file_names
-        return replace(self, file_names=names)
+        """Few files are named to the scan, which then opens no other. Many are joined to it."""
+        names = files.select("file_name")
+        first = [name for (name,) in names.take(MAX_NAMED_FILES + 1)]
+        chosen = names if len(first) > MAX_NAMED_FILES else first
+        return replace(self, chosen=(*self.chosen, chosen))
+
+    def _keep_chosen(self, rows: DataFrame, *, joins: bool = True) -> DataFrame:
+        for names in self.chosen:
+            if joins or isinstance(names, list):
+                rows = keep_listed(rows, "file_name", names)
+        return rows
 
     def _scan(self, file_format: str, **options: str) -> DataFrame:
         if not storage.exists(self.spark, self.path):
@@ -104,14 +110,11 @@ class FeedFolder(FeedSource):
             **folder_options(self.rules),
             **options,
         )
-        scan = files_directly_in(reader.load(self.path), self.path)
-        if self.file_names is None:
-            return scan
-        return scan.where(is_among("file_name", sorted(self.file_names)))
+        return files_directly_in(reader.load(self.path), self.path)
 
     @cached_property
     def _files(self) -> DataFrame:
-        return self._scan("binaryFile")
+        return self._keep_chosen(self._scan("binaryFile"))
 
     def _small_bodies(self) -> DataFrame:
         small = self._files.where(f"file_bytes <= {self.whole_file_bytes}")
@@ -128,10 +131,8 @@ class FeedFolder(FeedSource):
         folder = urlsplit(storage.uri(self.spark, self.path)).path
         paths = (urlsplit(uri).path.rpartition("/") for uri in self._files.inputFiles())
         names = [unquote(name) for parent, _, name in paths if parent == folder]
-        if self.file_names is not None:
-            names = [name for name in names if name in self.file_names]
         listed = self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-        unscanned = listed.join(self._files.select("file_name"), "file_name", "anti")
+        unscanned = self._keep_chosen(listed).join(self._files, "file_name", "anti")
         empty = [
             {"file_name": name, "modified": facts.modified_seconds}
             for (name,) in unscanned.collect()
@@ -153,20 +154,19 @@ class FeedFolder(FeedSource):
         if self._files.where(is_large).isEmpty():
             return None
         scan = self._scan("text", lineSep="\n").where(is_large)
-        lines = storage.materialize(
-            scan.selectExpr(
-                "file_name",
-                "file_bytes",
-                "_metadata.file_block_start AS split_start",
-                "monotonically_increasing_id() AS scan_id",
-                "octet_length(value) + 1 AS line_bytes",
-                "make_valid_utf8(value) AS line",
-            ),
-            "feed-lines",
+        # Rows are numbered as they are read: after names prune the scan, but before any join.
+        numbered = self._keep_chosen(scan, joins=False).selectExpr(
+            "file_name",
+            "file_bytes",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS scan_id",
+            "octet_length(value) + 1 AS line_bytes",
+            "make_valid_utf8(value) AS line",
         )
+        lines = storage.materialize(self._keep_chosen(numbered), "feed-lines")
         splits = storage.materialize(_split_index(lines), "feed-splits").drop("file_bytes")
-        numbered = lookup_join(lines, splits, ["file_name", "split_start"], "inner")
-        return kept_lines(numbered, "scan_id + line_offset")
+        placed = lookup_join(lines, splits, ["file_name", "split_start"], "inner")
+        return kept_lines(placed, "scan_id + line_offset")
 
 
 def _split_index(lines: DataFrame) -> DataFrame:

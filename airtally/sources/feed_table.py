@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import exprs
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import keep_listed
 from airtally.sources.feeds import (
     HEADER_COLUMNS,
     WHOLE_FILE_BYTES,
@@ -37,7 +37,7 @@ class FeedTable(FeedSource):
         """The feed files' rows, with ``file_bytes``, the size of the body in UTF-8."""
         feed_files = self.files.where(self.rules.is_feed_name("file_name"))
         for names in self.chosen:
-            feed_files = lookup_join(feed_files, names, "file_name", "semi")
+            feed_files = keep_listed(feed_files, "file_name", names)
         return feed_files.withColumns(exprs(file_bytes="bigint(octet_length(body))"))
 
     def listing(self) -> DataFrame:
@@ -54,4 +54,4 @@ class FeedTable(FeedSource):
         return small.unionByName(body_lines(bodies.where(is_large), spread=True))
 
     def only(self, files: DataFrame) -> FeedTable:
-        return replace(self, chosen=(*self.chosen, files.select("file_name")))
+        return replace(self, chosen=(*self.chosen, files))

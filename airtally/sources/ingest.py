@@ -1,6 +1,7 @@
 """From feed lines to rows with the 38 conformed columns, and what became of each file."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from airtally.sources.feeds import FeedRules, FeedSource
 log = logging.getLogger(__name__)
 
 ROW_COLUMNS = ("file_name", *CONFORMED_COLUMNS)
+_LINE_FACTS = ("file_bytes", "clashes", "line_number")
 
 SKIP_REASONS = {
     "unreadable": "it could not be read",
@@ -34,8 +36,8 @@ def open_feeds(spark: SparkSession, path: str, rules: FeedRules = FeedRules()) -
     return FeedFolder(spark, path, rules)
 
 
-def parse_lines(source: FeedSource) -> DataFrame:
-    """Every header and data line as the conformed columns, bound by its file's own header.
+def parse_lines(source: FeedSource, columns: Sequence[str] = CONFORMED_COLUMNS) -> DataFrame:
+    """Every header and data line as conformed columns, bound by its file's own header.
 
     A column that the header lacks is '', a field that a short line lacks is null, and unknown
     columns and surplus fields are dropped. ``loadable`` marks the data lines of files that are
@@ -44,19 +46,17 @@ def parse_lines(source: FeedSource) -> DataFrame:
     # Element 0 is the '' that a position of 0, an absent column, picks.
     values = f"array_prepend({field_values('line')}, '')"
     accepted = f"{source.rules.is_large_enough('file_bytes')} AND NOT clashes"
-    return evaluate_once(source.lines(), "line_values", values).selectExpr(
+    return evaluate_once(source.lines(), "cells", values).selectExpr(
         "file_name",
-        "file_bytes",
-        "clashes",
-        "line_number",
+        *_LINE_FACTS,
         f"line_number > 1 AND {accepted} AS loadable",
-        *(f"get(line_values, get(positions, {n})) AS {c}" for n, c in enumerate(CONFORMED_COLUMNS)),
+        *(f"get(cells, get(positions, {CONFORMED_COLUMNS.index(c)})) AS {c}" for c in columns),
     )
 
 
 def loadable_rows(parsed: DataFrame) -> DataFrame:
     """``file_name`` and the conformed columns of the parsed lines that count as airings."""
-    return parsed.where("loadable").selectExpr(*ROW_COLUMNS)
+    return parsed.where("loadable").drop("loadable", *_LINE_FACTS)
 
 
 def files_read(lines: DataFrame, **counts: str) -> DataFrame:
@@ -95,14 +95,19 @@ def skipped_files(statuses: DataFrame) -> DataFrame:
     )
 
 
-def read_feed_folder(spark: SparkSession, folder: str, rules: FeedRules = FeedRules()) -> DataFrame:
+def read_feed_folder(
+    spark: SparkSession,
+    folder: str,
+    rules: FeedRules = FeedRules(),
+    columns: Sequence[str] = CONFORMED_COLUMNS,
+) -> DataFrame:
     """The rows of a folder's feed files, all products. Warns of bad files; raises without rows.
 
     The files are parsed once, into Parquet in the shared folder. Rows and warnings both come from
     there, so they agree even if a file changes later, and later steps read only their columns.
     """
     source = FeedFolder(spark, folder, rules, list_zero_byte_files=False)
-    parsed = storage.materialize(parse_lines(source), "feeds")
+    parsed = storage.materialize(parse_lines(source, columns), "feeds")
     files = storage.checkpoint(file_status(source, parsed))
     unreadable = skipped_files(files).where("file_status IN ('unreadable', 'bad_header')")
     for skipped in unreadable.toLocalIterator():

@@ -3,7 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from airtally.errors import LayoutError
 from airtally.functions.parsing import REPORT_DATE_FORMAT
@@ -56,13 +57,27 @@ def write_report_csv(report: DataFrame, path: str, style: CsvStyle = CsvStyle())
 
 
 def read_report_csv(spark: SparkSession, path: str, *, parse_dates: bool = True) -> DataFrame:
-    """Read a report CSV, one file or a folder of parts. Reading fails on a malformed row."""
-    return (
-        csv_reader(spark)
-        .options(dateFormat=REPORT_DATE_FORMAT, enforceSchema=False, mode="FAILFAST")
-        .schema(TYPED_SCHEMA if parse_dates else PRINTED_SCHEMA)
-        .load(path)
-    )
+    """Read a report CSV that a job wrote, by column position. A malformed row fails the read."""
+    schema = TYPED_SCHEMA if parse_dates else PRINTED_SCHEMA
+    return _strict_reader(spark).schema(schema).load(path)
+
+
+def read_uploaded_csv(spark: SparkSession, path: str, style: CsvStyle = CsvStyle()) -> DataFrame:
+    """Read a report CSV from elsewhere, one file or a folder of parts, checking every header."""
+    try:
+        header = csv_reader(spark).load(path).columns
+    except AnalysisException as error:
+        raise LayoutError("there is no header to read") from error
+    column_of = {name: column for column, name in style.headers.items()}
+    check_report_columns([column_of.get(name, name) for name in header])
+    quoted = (f"`{name.replace('`', '``')}`" for name in header)
+    schema = ddl(dict(zip(quoted, REPORT_TYPES.values())))
+    reader = _strict_reader(spark).option("enforceSchema", False).schema(schema)
+    return reader.load(path).toDF(*REPORT_COLUMNS)
+
+
+def _strict_reader(spark: SparkSession) -> DataFrameReader:
+    return csv_reader(spark).options(dateFormat=REPORT_DATE_FORMAT, mode="FAILFAST")
 
 
 def write_report_json(report: DataFrame, path: str) -> None:

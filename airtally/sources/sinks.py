@@ -17,11 +17,9 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
 
     The check keeps a mistyped output path from costing someone their feed folder.
     """
-    spark = rows.sparkSession
-    if not storage.exists(spark, f"{path}/_SUCCESS"):
-        for name in storage.child_names(spark, path):
-            if not _is_job_output(name):
-                raise ForeignOutputError(f"{path} holds {name}, which is not a job's output")
+    for name in storage.child_names(rows.sparkSession, path):
+        if not _is_job_output(name):
+            raise ForeignOutputError(f"{path} holds {name}, which is not a job's output")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

@@ -15,6 +15,7 @@ from airtally.functions.sql import named
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_NOT_IN_A_PATH = "/../"
 _temporary_dirs: ContextVar[list[str]] = ContextVar("temporary_dirs")
 
 
@@ -34,7 +35,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # Joined in the JVM: fetching the entries one by one takes a millisecond each.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(children).mkString(_NOT_IN_A_PATH)
+    return [child.rpartition("/")[2] for child in joined.split(_NOT_IN_A_PATH) if child]
 
 
 def full_path(spark: SparkSession, path: str) -> str:

@@ -43,9 +43,12 @@ def test_report_from_a_feed_folder(tmp_path, job, caplog):
     assert {"S_All_6_1.txt: 2 rows", "Stage report: 4 rows"} <= set(caplog.messages)
 
     settings = tmp_path / "settings.toml"
-    settings.write_text('products = ["KEL"]\n[report_headers]\nproduct = "Show Code"\n')
+    settings.write_text('products = ["KEL"]\n[report_headers]\nproduct = "Show/`Code`."\n')
     assert run("--quiet", "--settings", settings, "report", feeds=tmp_path / "feeds", **job) == 0
-    assert sorted(read_csv(job["output"], "Show Code")) == [("",), ("",), ("KEL",)]
+    assert sorted(read_csv(job["output"], "Show/`Code`.")) == [("",), ("",), ("KEL",)]
+    snapshot = {"table": tmp_path / "current", "backup": tmp_path / "backup"}
+    assert run("upload", job["output"], **snapshot) == 1
+    assert run("--settings", settings, "upload", job["output"], **snapshot) == 0
 
 
 def test_refresh_report_and_upload(tmp_path, job):

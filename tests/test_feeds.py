@@ -8,6 +8,8 @@ import pytest
 
 from airtally import Tables
 from airtally.errors import LookupFileError, NoFeedFilesError, NoUsableRowsError
+from airtally.operators.joins import BROADCAST_LIMIT_SETTING
+from airtally.sources import feed_folder
 from airtally.sources.feed_folder import FeedFolder
 from airtally.sources.ingest import file_status, load_feed_folder, parse_lines
 from airtally.sources.lookups import LookupFolder
@@ -82,6 +84,29 @@ def test_a_folder_reads_like_the_table_of_its_files(
     assert_same_rows(folder.headers(), table.headers())
 
 
+@pytest.mark.parametrize("max_named_files", [100, 1])
+def test_only_the_chosen_files_are_read(
+    spark, set_conf, monkeypatch, hostile_dir, hostile_folder, max_named_files
+):
+    monkeypatch.setattr(feed_folder, "MAX_NAMED_FILES", max_named_files)
+    set_conf(BROADCAST_LIMIT_SETTING, "0")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = Tables(spark, hostile_dir).vendor_files()
+    chosen = table.listing().where("file_name LIKE '%1.txt'")
+    folder = FeedFolder(spark, hostile_folder, whole_file_bytes=2000).only(chosen)
+    shown = ("file_name", "line_number", "IF(line_number > 1, line, header) AS line")
+    expected = table.only(chosen).lines().selectExpr(*shown)
+    assert_same_rows(folder.lines().selectExpr(*shown), expected)
+    assert rows_of(folder.listing(), "file_name") == rows_of(chosen, "file_name")
+
+
+def test_a_file_that_is_not_named_is_not_opened(spark, tmp_path):
+    write_feed(tmp_path, "good", feed_text([airing()]))
+    write_unreadable_feed(spark, tmp_path, "broken", feed_text([airing()]))
+    folder = FeedFolder(spark, str(tmp_path), skip_unreadable=False)
+    assert folder.only(folder.listing().where("file_name LIKE '%good%'")).lines().count() == 2
+
+
 def test_large_bodies_read_like_small_ones(spark, hostile_dir):
     table = Tables(spark, hostile_dir).vendor_files()
     assert_same_rows(replace(table, whole_file_bytes=2000).lines(), table.lines())

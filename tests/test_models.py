@@ -60,6 +60,14 @@ def test_estimated_ratings_beat_the_plain_guess(spark, sample_dir):
     assert error <= 0.75 * estimates.guess_error
 
 
+def test_a_runaway_row_does_not_spoil_the_estimates(spark, sample_dir):
+    airings = Tables(spark, sample_dir).dated_airings()
+    outlier = airings.where(f"act_ratings = '0.00' AND air_date < DATE'{LAST_WEEK.start}'")
+    copies = outlier.orderBy("row_id").limit(1).selectExpr("*", "explode(sequence(1, 10000)) AS n")
+    estimates = estimate_ratings(airings.union(copies.drop("n")), LAST_WEEK.start)
+    assert copies.count() == 10_000 and estimates.model_error <= 0.75 * estimates.guess_error
+
+
 def test_every_unlearned_row_is_estimated_without_its_own_measures(spark, hostile_dir):
     airings = cast_measures(Tables(spark, hostile_dir).dated_airings())
     learned = f"act_ratings >= 0 AND air_date < DATE'{LAST_WEEK.start}'"
