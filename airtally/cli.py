@@ -3,17 +3,22 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from airtally.catalog import QUERIES
+from airtally.dashboard.grids import report_cells
+from airtally.dashboard.selection import SELECTORS, filter_report
 from airtally.dashboard.snapshot import ReportSnapshot
 from airtally.errors import AirtallyError
 from airtally.periods import DateRange
 from airtally.plans.weekly import run_refresh_and_report, run_weekly_report
+from airtally.quality.preflight import feed_findings, list_findings
 from airtally.session import build_session
 from airtally.settings import Settings
-from airtally.sources.reports import CsvStyle
+from airtally.sources.csv import write_csv
+from airtally.sources.ingest import open_feeds
+from airtally.sources.reports import CsvStyle, write_report_csv
 from airtally.sources.sinks import write_table
 from airtally.sources.storage import temporary_scratch
 from airtally.streaming.ingest import FeedIngest
@@ -22,6 +27,7 @@ log = logging.getLogger("airtally")
 
 
 def _report(args: argparse.Namespace, settings: Settings) -> None:
+    """Write the station report as CSV."""
     if args.refresh and not (args.vendor and args.archive):
         raise AirtallyError("--refresh needs --vendor and --archive")
     spark = build_session()
@@ -41,7 +47,21 @@ def _report(args: argparse.Namespace, settings: Settings) -> None:
         )
 
 
+def _check(args: argparse.Namespace, settings: Settings) -> None:
+    """Show what is wrong with list files and feed files."""
+    spark = build_session()
+    with temporary_scratch(spark):
+        findings = list_findings(settings.lookup_folder(spark, args.lists))
+        if args.feeds:
+            findings |= feed_findings(open_feeds(spark, args.feeds, settings.feeds))
+        for name, rows in findings.items():
+            stored = write_table(rows, f"{args.save}/{name}") if args.save else rows
+            print(name)
+            stored.show()
+
+
 def _ingest(args: argparse.Namespace, settings: Settings) -> None:
+    """Load feed files as they land."""
     spark = build_session()
     allow_list = settings.allow_list(settings.lookup_folder(spark, args.lists))
     job = FeedIngest(spark, args.feeds, args.table, allow_list, settings.feeds).job()
@@ -52,24 +72,49 @@ def _ingest(args: argparse.Namespace, settings: Settings) -> None:
 
 
 def _upload(args: argparse.Namespace, settings: Settings) -> None:
+    """Make a report CSV the dashboard's data set."""
     snapshot = ReportSnapshot(build_session(), args.table, args.backup)
     if not snapshot.upload(args.csv, CsvStyle(headers=settings.report_headers)):
         raise AirtallyError("the upload was refused; the current data set is unchanged")
 
 
 def _restore(args: argparse.Namespace, _: Settings) -> None:
+    """Rebuild the dashboard's data set from its backup."""
     ReportSnapshot(build_session(), args.table, args.backup).restore()
 
 
-def _query(args: argparse.Namespace, _: Settings) -> None:
-    query = QUERIES[args.name]
+def _export(args: argparse.Namespace, settings: Settings) -> None:
+    """Filter the dashboard's data set and write its rows or grid cells as CSV."""
+    report = ReportSnapshot(build_session(), args.table, args.backup).current()
+    choices = {selector: getattr(args, selector) for selector in SELECTORS}
+    view = filter_report(report, args.start, args.end, **choices)
+    if args.grid:
+        write_csv(report_cells(view, args.grid), args.output)
+    else:
+        write_report_csv(view, args.output, CsvStyle(headers=settings.report_headers))
+
+
+def _query_options(args: argparse.Namespace) -> dict[str, object]:
+    parameters = inspect.signature(QUERIES[args.name]).parameters
     given = {"period": args.period and DateRange(*args.period), "output": args.output}
     options = {name: value for name, value in given.items() if value}
-    if unknown := options.keys() - inspect.signature(query).parameters.keys():
-        raise AirtallyError(f"{args.name} takes no --{min(unknown)}")
+    if unknown := (options.keys() | dict(args.set)) - parameters.keys():
+        raise AirtallyError(f"{args.name} takes no {min(unknown)}")
+    readers = {int: int, float: float, date: date.fromisoformat}
+    for name, text in args.set:
+        try:
+            options[name] = readers[parameters[name].annotation](text)
+        except (KeyError, ValueError) as error:
+            raise AirtallyError(f"cannot set {name} to {text}") from error
+    return options
+
+
+def _query(args: argparse.Namespace, _: Settings) -> None:
+    """Run a ready-made query on a folder of tables."""
+    options = _query_options(args)
     spark = build_session()
     with temporary_scratch(spark):
-        result = query(spark, args.data, **options)
+        result = QUERIES[args.name](spark, args.data, **options)
         if args.save:
             write_table(result, args.save)
         else:
@@ -77,8 +122,10 @@ def _query(args: argparse.Namespace, _: Settings) -> None:
 
 
 def _list(_args: argparse.Namespace, _settings: Settings) -> None:
+    """List the ready-made queries with their parameters."""
     for name, query in QUERIES.items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        parameters = list(inspect.signature(query).parameters)[2:]
+        print(f"{name}({', '.join(parameters)}): {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -87,11 +134,24 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--quiet", action="store_true", help="log warnings only; skips row counts")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    report = commands.add_parser("report", help="write the station report as CSV")
-    report.set_defaults(run=_report)
-    report.add_argument("--start", type=date.fromisoformat, required=True, help="YYYY-MM-DD")
-    report.add_argument("--end", type=date.fromisoformat, required=True, help="YYYY-MM-DD")
-    report.add_argument("--lists", required=True, help="the folder of list CSVs")
+    def command(run: Callable[[argparse.Namespace, Settings], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    report, check, ingest = map(command, (_report, _check, _ingest))
+    upload, restore, export = map(command, (_upload, _restore, _export))
+    query, _ = map(command, (_query, _list))
+
+    for uses_lists in (report, check, ingest):
+        uses_lists.add_argument("--lists", required=True, help="the folder of list CSVs")
+    for uses_snapshot in (upload, restore, export):
+        uses_snapshot.add_argument("--table", required=True, help="where the data set is kept")
+        uses_snapshot.add_argument("--backup", required=True, help="where uploads are kept")
+    for bound in ("--start", "--end"):
+        report.add_argument(bound, type=date.fromisoformat, required=True, help="YYYY-MM-DD")
+        export.add_argument(bound, type=date.fromisoformat, help="YYYY-MM-DD")
+
     source = report.add_mutually_exclusive_group(required=True)
     source.add_argument("--feeds", help="report on a folder of feed files")
     source.add_argument("--archive", help="report on an archive of held feeds")
@@ -100,31 +160,26 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output", help="where to write; by default named after the dates")
     report.add_argument("--parts", type=int, help="write this many sorted files")
 
-    ingest = commands.add_parser("ingest", help="load feed files as they land")
-    ingest.set_defaults(run=_ingest)
+    check.add_argument("--feeds", help="a folder of feed files to check as well")
+    check.add_argument("--save", help="store all findings as Parquet tables in this folder")
+
     ingest.add_argument("--feeds", required=True, help="the folder to watch")
-    ingest.add_argument("--lists", required=True, help="the folder of list CSVs")
     ingest.add_argument("--table", required=True, help="where the rows are kept")
     ingest.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
 
-    upload = commands.add_parser("upload", help="make a report CSV the dashboard's data set")
-    upload.set_defaults(run=_upload)
     upload.add_argument("csv")
-    restore = commands.add_parser("restore", help="rebuild that data set from its backup")
-    restore.set_defaults(run=_restore)
-    for command in (upload, restore):
-        command.add_argument("--table", required=True, help="where the data set is kept")
-        command.add_argument("--backup", required=True, help="where accepted uploads are kept")
-
-    query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
-    query.set_defaults(run=_query)
+
+    export.add_argument("--output", required=True, help="where to write")
+    export.add_argument("--grid", choices=("show_name", "designation"), help="total by this label")
+    for selector in SELECTORS:
+        export.add_argument(f"--{selector.replace('_', '-')}", nargs="+", metavar="VALUE")
+
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="the folder of Parquet tables")
     query.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("START", "END"))
+    query.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     query.add_argument("--output", help="where a query that writes keeps its files")
     query.add_argument("--save", help="store the result as Parquet instead of showing its start")
-
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
     return parser
 
 

@@ -12,14 +12,14 @@ from airtally.functions.parsing import parse_time
 from airtally.functions.sql import exprs, named
 from airtally.functions.text import trimmed
 from airtally.operators.columns import parse_air_seconds
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import gather_if_small, lookup_join
 
 RULE_KEYS = ("network", "time_zone", "air_day")
 
 
 def daypart_rules(dayparts: DataFrame) -> DataFrame:
     """The rule list with trimmed keys and its bounds as seconds; labels stay as they are."""
-    return dayparts.select(
+    return gather_if_small(dayparts).select(
         "line_no",
         *named(**{key: trimmed(key) for key in RULE_KEYS}),
         *named(start_sec=parse_time("start_time"), end_sec=parse_time("end_time")),

@@ -22,6 +22,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(estimate)) <= int(limit)
 
 
+def gather_if_small(table: DataFrame) -> DataFrame:
+    """A table within the broadcast limit as one partition, so that grouping it takes no shuffle."""
+    return table.coalesce(1) if fits_broadcast(table) else table
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from airtally.functions.sql import exprs, named
 from airtally.operators.columns import trim_columns
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import gather_if_small, lookup_join
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +20,7 @@ def dedupe_lookup(
     lines: DataFrame, key: str, values: Sequence[str], *, trim: bool = True
 ) -> DataFrame:
     """One row per key, with the values on its lowest ``line_no``, even if they are null."""
+    lines = gather_if_small(lines)
     if trim:
         lines = trim_columns(lines, [key, *values])
     return lines.groupBy(key).agg(*named(**{v: f"min_by({v}, line_no)" for v in values}))

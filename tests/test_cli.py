@@ -10,7 +10,7 @@ from airtally.cli import main
 from airtally.settings import Settings
 from airtally.sources.feeds import FeedRules
 from airtally.sources.reports import report_name
-from tests.builders import WEEK, airing, feed_text, write_feed, write_lists
+from tests.builders import WEEK, airing, feed_text, rows_of, write_feed, write_lists
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -51,7 +51,7 @@ def test_report_from_a_feed_folder(tmp_path, job, caplog):
     assert run("--settings", settings, "upload", job["output"], **snapshot) == 0
 
 
-def test_refresh_report_and_upload(tmp_path, job):
+def test_refresh_report_upload_and_export(tmp_path, job):
     job |= {"archive": tmp_path / "archive"}
     assert run("--quiet", "report", **job) == 1
     assert run("--quiet", "report", "--refresh", vendor=tmp_path / "feeds", **job) == 0
@@ -64,6 +64,27 @@ def test_refresh_report_and_upload(tmp_path, job):
     assert run("upload", job["output"], **snapshot) == 0
     assert run("restore", **snapshot) == 0
 
+    view = tmp_path / "view.csv"
+    assert run("export", "--station", "QAAA", "QBBB", output=view, **snapshot) == 0
+    assert sorted(read_csv(view, "station")) == [("QAAA",), ("QAAA",), ("QBBB",)]
+    assert run("export", grid="show_name", start=WEEK.start, output=view, **snapshot) == 0
+    assert sorted(read_csv(view, "show_name", "aired")) == [("Show A", "1"), ("Unlabelled", "1")]
+
+
+def test_check(spark, tmp_path, job):
+    (tmp_path / "lists" / "markets.csv").write_text("market_code,time_zone\n1,ET\n2,CT\n1 ,\n")
+    write_feed(tmp_path / "feeds", "odd", "Product\tNote\n\nDUX\n")
+    assert run("check", lists=job["lists"], feeds=tmp_path / "feeds", save=tmp_path / "found") == 0
+
+    def found(name: str, *columns: str) -> list[tuple]:
+        return rows_of(spark.read.parquet(str(tmp_path / "found" / name)), *columns)
+
+    assert found("list_conflicts") == [("markets", "1", "ET", 2, 2)]
+    assert found("dead_rules", "rule_order", "rule_status") == [(3, "wraps")]
+    assert found("skipped_files", "file_status") == [("too_small",)]
+    assert found("unusual_headers", "unknown_names") == [(["Note"],)]
+    assert found("ragged_lines") == [("S_All_6_odd.txt", 3, 2, 1, "DUX")]
+
 
 def test_ingest(spark, tmp_path, job):
     assert run("ingest", feeds=tmp_path / "feeds", lists=job["lists"], table=tmp_path / "t") == 0
@@ -78,6 +99,11 @@ def test_queries_are_listed_and_run(spark, hostile_dir, tmp_path, capsys):
     assert {str(row.air_date) for row in spark.read.parquet(str(tmp_path)).collect()} == {period[1]}
     assert run("query", "feed_manifest", *period, data=hostile_dir) == 1
 
+    top = ("query", "top_programs", "--set", "per_product")
+    assert run(*top, 2, data=hostile_dir, save=tmp_path) == 0
+    assert set(rows_of(spark.read.parquet(str(tmp_path)), "program_rank")) == {(1,), (2,)}
+    assert run(*top, "many", data=hostile_dir) == 1
+
 
 def test_settings(tmp_path):
     example = Settings.load(str(Path(__file__).parents[1] / "settings.example.toml"))
