@@ -82,32 +82,33 @@ def overnight_share(dated_airings: DataFrame) -> DataFrame:
 def spot_separation(dated_airings: DataFrame, tight_seconds: int = 900) -> DataFrame:
     """Per station, product and week, the gaps between one airing moment and the one before.
 
-    Gaps are taken week by week, so a task sorts at most one row per second of a week, however
-    busy the station. A week's first gap comes from a small table of each week's last moment.
+    Gaps are taken day by day, so a window holds at most one row per second of a day, however busy
+    the station. A day's first gap comes from a table of each day's first and last moment.
     """
-    week = ["station", "product", "week_start"]
+    day = ["station", "product", "air_date"]
     moments = (
         keep_timed(dated_airings.where("station IS NOT NULL"))
-        .transform(with_week_start)
-        .select(*week, *named(aired_at=moment("air_date", "air_second")))
+        .select(*day, *named(aired_at=moment("air_date", "air_second")))
         .distinct()
     )
-    week_before = "lag(last_at) OVER (PARTITION BY station, product ORDER BY week_start)"
+    day_before = "lag(last_at) OVER (PARTITION BY station, product ORDER BY air_date)"
     first_gaps = (
-        moments.groupBy(*week)
+        moments.groupBy(*day)
         .agg(*named(first_at="min(aired_at)", last_at="max(aired_at)", moments="count(*)"))
-        .selectExpr(*week, f"first_at - {week_before} AS gap", "moments")
+        .selectExpr(*day, f"first_at - {day_before} AS gap", "moments")
     )
-    before = f"lag(aired_at) OVER (PARTITION BY {', '.join(week)} ORDER BY aired_at)"
+    before = f"lag(aired_at) OVER (PARTITION BY {', '.join(day)} ORDER BY aired_at)"
     return (
-        moments.selectExpr(*week, f"aired_at - {before} AS gap")
+        moments.selectExpr(*day, f"aired_at - {before} AS gap")
         .unionByName(first_gaps, allowMissingColumns=True)
-        .groupBy(*week)
+        .transform(with_week_start)
+        .groupBy("station", "product", "week_start")
         .agg(
             *named(
-                moments="max(moments)",
+                moments="sum(moments)",
                 tight_gaps=f"count_if(gap < {tight_seconds})",
                 min_gap_sec="min(gap)",
+                # Spark keeps a count per distinct gap, and a week has room for only about 1,100.
                 median_gap_sec="median(gap)",
             )
         )

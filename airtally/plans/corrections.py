@@ -6,7 +6,7 @@ from airtally.functions.sql import exprs, named
 from airtally.operators.copies import remove_copies
 from airtally.operators.joins import lookup_join
 from airtally.operators.notices import current_call_signs, mark_recoverable
-from airtally.plans.report import station_report
+from airtally.plans.report import REPORT_INPUTS, station_report
 from airtally.schema import ROSTER_COLUMNS
 from airtally.sources.lookups import Lookups
 from airtally.sources.storage import materialize
@@ -37,4 +37,5 @@ def update_call_signs(rows: DataFrame, notices: DataFrame, roster: DataFrame) ->
 def corrected_report(promos: DataFrame, lookups: Lookups, notices: DataFrame) -> DataFrame:
     """The 43-column report with each delivered row once, under its station's current call sign."""
     unique = update_call_signs(remove_copies(promos), notices, lookups.roster)
-    return station_report(materialize(unique, "unique-promos"), lookups, list_once(lookups.roster))
+    stored = materialize(unique.select(*REPORT_INPUTS), "unique-promos")
+    return station_report(stored, lookups, list_once(lookups.roster))

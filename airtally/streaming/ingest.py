@@ -21,6 +21,7 @@ from airtally.streaming.job import BatchTable, StreamJob, file_stream
 
 FILES_PER_BATCH = 10_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STATUS_SCHEMA = "file_name string, file_status string, file_bytes bigint, data_lines bigint"
 
@@ -62,7 +63,9 @@ class FeedIngest:
         )
         arrivals = files_directly_in(files, self.feed_dir).select("file_name")
         writer = arrivals.writeStream.foreachBatch(self._load)
-        return StreamJob(self.spark, self.path, writer, self._rows.read)
+        # Left alone, Spark looks at each new file in a task of its own.
+        settings = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        return StreamJob(self.spark, self.path, writer, self._rows.read, settings)
 
     def _load(self, arrivals: DataFrame, batch_id: int) -> None:
         folder = FeedFolder(self.spark, self.feed_dir, self.rules, list_zero_byte_files=False)

@@ -61,7 +61,7 @@ def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 class StreamJob:
     """A streaming write under ``path``, and ``read``, which gives the table that it maintains.
 
-    A stream copies the session when it starts, so the ``settings`` apply to this job alone.
+    The ``settings`` hold only during a call; a running stream keeps the copy that it started with.
     """
 
     spark: SparkSession
@@ -71,17 +71,17 @@ class StreamJob:
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self.writer.option("checkpointLocation", f"{self.path}/_checkpoint")
-        with _applied(self.spark, self.settings):
-            return writer.trigger(**trigger).start()
+        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/_checkpoint")
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at this interval."""
-        return self._start(processingTime=every)
+        with _applied(self.spark, self.settings):
+            return self._start(processingTime=every)
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the table."""
-        self._start(availableNow=True).awaitTermination()
+        with _applied(self.spark, self.settings):
+            self._start(availableNow=True).awaitTermination()
         return self.read()
 
 

@@ -44,7 +44,7 @@ def test_airings_are_enriched_in_place(spark, set_conf, plan_of, sample_dir, nam
 @pytest.mark.parametrize("name", ["double_detections", "spot_separation"])
 def test_no_window_sorts_the_whole_history_of_a_station(spark, plan_of, sample_dir, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
-    assert re.search(r"Exchange hashpartitioning\(station#\d+, product#\d+, (air_date|week)", plan)
+    assert re.search(r"Exchange hashpartitioning\(station#\d+, product#\d+, air_date", plan)
     assert "SinglePartition" not in plan
 
 

@@ -7,9 +7,12 @@ import pytest
 
 from airtally.catalog import QUERIES
 from airtally.definitions import load_definitions
+from airtally.operators.filters import reportable
 from airtally.sources.ingest import load_feed_folder
 from airtally.sources.tables import SCHEMAS
 from airtally.streaming.ingest import FeedIngest
+from airtally.streaming.job import airings_stream
+from airtally.streaming.promos import distinct_spots_job
 from airtally.streaming.queries import stream_station_silence
 from tests.builders import (
     airing,
@@ -34,7 +37,8 @@ class ArrivingTables:
             pq.write_table(pq.read_table(f"{source}/{name}.parquet"), folder / f"{name}.parquet")
 
     def deliver(self, start: int, end: int | None) -> None:
-        pq.write_table(self._airings[start:end], self._parts / f"part-{start}.parquet")
+        pq.write_table(self._airings[start:end], hidden := self._parts / "_arriving")
+        hidden.rename(self._parts / f"part-{start}.parquet")
 
 
 def forget_last_commit(output: Path) -> None:
@@ -68,6 +72,23 @@ def test_late_airings_split_and_fill_a_silence(spark, tmp_path):
         assert rows_of(result, "silent_days") == silences
 
 
+def test_a_running_job_picks_up_new_files_and_leaves_the_session_alone(spark, tmp_path):
+    source = make_tables(spark, tmp_path / "source", [airing(), airing(), airing(air_time="9:00")])
+    tables = ArrivingTables(source.path, tmp_path / "data")
+    promos = reportable(airings_stream(spark, f"{tables.path}/airings.parquet"), ["DUX"])
+    job, settings = distinct_spots_job(promos, str(tmp_path / "output")), spark.conf.getAll
+    running = job.start(every="0 seconds")
+    try:
+        assert spark.conf.getAll == settings
+        for start, spots in enumerate([1, 1, 2]):
+            tables.deliver(start, start + 1)
+            running.processAllAvailable()
+            assert job.read().count() == spots
+        assert "rocksdb" in running.lastProgress.json
+    finally:
+        running.stop()
+
+
 def test_each_feed_file_is_ingested_once(spark, tmp_path):
     feeds, output = tmp_path / "feeds", tmp_path / "output"
     ingest = FeedIngest(spark, str(feeds), str(output), ["DUX"])
