@@ -36,13 +36,16 @@ def lookup_join(
     condition: str | None = None,
     bounded_by: DataFrame | None = None,
     salts: int = 16,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional SQL ``condition``. Null keys match nothing.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A lookup within the broadcast limit goes
     to every executor and the rows stay where they are. A larger one is copied ``salts`` times and
     joined on salted keys, so that a hot key spreads over several tasks, which adaptive execution
-    splits further. Use few salts if the lookup may be about as large as the rows.
+    splits further. Use few salts if the lookup may be about as large as the rows. The salt comes
+    from the task, which spreads even identical rows, or from the columns ``salt_by``, which lets
+    Spark move later filters in front of the shuffle.
 
     Spark overrates whatever is computed from a large table. ``bounded_by`` names a table that is
     known to be no smaller than the lookup, and whose size is checked instead.
@@ -53,7 +56,8 @@ def lookup_join(
     if fits_broadcast(lookup if bounded_by is None else bounded_by):
         lookup = F.broadcast(lookup)
     else:
-        rows = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
+        source = f"xxhash64({', '.join(salt_by)})" if salt_by else "spark_partition_id()"
+        rows = rows.withColumn("_salt", F.expr(f"int(pmod({source}, {salts}))"))
         lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
         keys.append("_salt")
     aliases = {key: f"_lookup_{key}" for key in keys}

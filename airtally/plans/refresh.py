@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from airtally.functions.calendar import moment_timestamp
 from airtally.functions.parsing import EPOCH
 from airtally.functions.sql import exprs, named
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import fits_broadcast, lookup_join
+from airtally.operators.spots import SPOT_KEY
 from airtally.schema import CONFORMED_COLUMNS
 from airtally.sources import storage
 from airtally.sources.feeds import FeedRules, FeedSource
@@ -174,8 +175,17 @@ def live_rows(rows: DataFrame, listing: DataFrame) -> DataFrame:
     """
     changed = listing.where(f"delivery > {FIRST_DELIVERY} OR (delivery IS NOT NULL AND NOT kept)")
     verdicts = changed.selectExpr("file_name", "delivery AS listed_delivery", "kept")
-    outdated = "delivery <> listed_delivery OR NOT kept"
-    return lookup_join(rows, verdicts, "file_name", "anti", condition=outdated).drop("delivery")
+    if not fits_broadcast(verdicts):
+        # That estimate is the whole listing's. Stored, the verdicts are judged by their own size.
+        verdicts = storage.materialize(verdicts, "verdicts")
+    return lookup_join(
+        rows,
+        verdicts,
+        "file_name",
+        "anti",
+        condition="delivery <> listed_delivery OR NOT kept",
+        salt_by=[column for column in SPOT_KEY if column in rows.columns],
+    ).drop("delivery")
 
 
 def preview_merge(

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from functools import cache
 from typing import Any, NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from airtally.errors import AirtallyError
@@ -19,7 +20,7 @@ _NOT_IN_A_PATH = "/../"
 _temporary_dirs: ContextVar[list[str]] = ContextVar("temporary_dirs")
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -90,9 +91,9 @@ def _single_machine_dir() -> str:
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data. Only a local run may lack one."""
-    named = spark.conf.get(SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
+    folder = spark.conf.get(SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise AirtallyError(f"set {SHARED_DIR_SETTING} to a folder that all executors can reach")
     return _single_machine_dir()

@@ -9,6 +9,7 @@ from airtally import Tables
 from airtally.catalog import QUERIES
 from airtally.operators.filters import reportable
 from airtally.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
+from airtally.plans.archive import FeedArchive
 from tests.builders import WEEK
 
 
@@ -67,6 +68,16 @@ def test_a_report_on_the_typed_table_reads_only_its_weeks(spark, plan_of, sample
     assert "regexp_replace" not in plan
 
 
+def test_a_week_of_a_large_archive_is_selected_before_any_shuffle(
+    spark, set_conf, plan_of, sample_dir, tmp_path
+):
+    tables = Tables(spark, sample_dir)
+    archive = FeedArchive.adopt(tables.location("airings"), tables.held_files, str(tmp_path))
+    set_conf(BROADCAST_LIMIT_SETTING, "0")
+    plan = plan_of(reportable(archive.rows(), ["DUX"], WEEK))
+    assert "_salt" in plan and "StringContains(air_date,6/1/2026)" in plan
+
+
 def test_only_tables_of_known_small_size_are_broadcast(spark, set_conf, sample_dir):
     roster = Tables(spark, sample_dir).roster
     assert fits_broadcast(roster)
