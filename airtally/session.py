@@ -12,7 +12,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Iterative jobs checkpoint after every pass; let Spark drop the passes that are done with.
+    # Let Spark drop a checkpoint once no DataFrame reads from it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -15,6 +15,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")

@@ -1,5 +1,7 @@
 """Every query with an exact result against its DuckDB statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from airtally.catalog import QUERIES
@@ -17,14 +19,26 @@ def test_only_estimates_and_models_lack_a_statement():
         assert name.startswith("approx_") or ".models." in QUERIES[name].__module__
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_hostile_tables(spark, hostile_dir, name):
-    assert_matches_sql(QUERIES[name](spark, hostile_dir), DEFINITIONS[name], hostile_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[tuple[str, str], Future]:
+    """The selected comparisons, run four at a time: small queries mostly wait for their plans."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark.newSession(), data_dir), DEFINITIONS[name], data_dir)
+
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, folder): pool.submit(compare, name, request.getfixturevalue(folder))
+            for name, folder in cases
+        }
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_a_season(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), DEFINITIONS[name], sample_dir)
+@pytest.mark.parametrize("folder", ["hostile_dir", "sample_dir"])
+def test_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 @pytest.mark.parametrize(
