@@ -32,4 +32,5 @@ def remove_copies(airings: DataFrame) -> DataFrame:
         .agg(*named(row_id="min(row_id)", copies="sum(copies)", files="count(*)"))
         .drop("digest")
     )
-    return airings.join(survivors, "row_id")
+    # Both sides have about a row per airing; going by compressed sizes, Spark would broadcast one.
+    return airings.join(survivors.hint("merge"), "row_id")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from airtally import Tables
 from airtally.catalog import QUERIES
+from airtally.operators.copies import remove_copies
 from airtally.operators.filters import reportable
 from airtally.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
 from airtally.plans.archive import FeedArchive
@@ -49,6 +50,10 @@ def test_no_window_sorts_the_whole_history_of_a_station(spark, plan_of, sample_d
     assert "SinglePartition" not in plan
 
 
+def test_removing_copies_broadcasts_nothing(spark, plan_of, sample_dir):
+    assert "Broadcast" not in plan_of(remove_copies(Tables(spark, sample_dir).airings))
+
+
 def test_top_programs_are_cut_before_the_shuffle(spark, plan_of, sample_dir):
     plan = plan_of(QUERIES["top_programs"](spark, sample_dir))
     assert "WindowGroupLimit" in shuffled_inputs(plan)
