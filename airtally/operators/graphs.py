@@ -1,7 +1,7 @@
 """Chains and connected groups of any length, in a logarithmic number of passes.
 
 Each pass is stored in the shared folder, which keeps the plan short and lets the work survive the
-loss of an executor.
+loss of an executor. Only the last pass is left there.
 """
 
 from collections.abc import Iterator
@@ -12,10 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import named
-from airtally.operators.joins import lookup_join
-from airtally.sources.storage import materialize, materialize_and_measure
+from airtally.operators.joins import fits_broadcast, lookup_join
+from airtally.sources.storage import materialize, materialize_and_measure, temporary_scratch
 
 JUMPS_PER_PASS = 3
+SLICE_EDGES = 1_000_000
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -29,35 +30,40 @@ def follow_chains(links: DataFrame) -> DataFrame:
         "source", "target", "1L AS hops", "goes_on IS NULL AS ended"
     )
     open_before = None
-    while True:
-        paths, found = materialize_and_measure(paths, "chains", open_paths="count_if(NOT ended)")
-        # An open path that will end has a tail that ends in this pass; so the rest are loops.
-        if found["open_paths"] in (0, open_before):
-            return paths.selectExpr(
-                "source", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops"
-            )
-        open_before = found["open_paths"]
-        onward = paths.selectExpr("source AS target", "struct(target, hops, ended) AS onward")
-        for _ in range(JUMPS_PER_PASS):
-            paths = lookup_join(paths, onward, "target").selectExpr(
-                "source",
-                "coalesce(onward.target, target) AS target",
-                "hops + coalesce(onward.hops, 0) AS hops",
-                "coalesce(onward.ended, ended) AS ended",
-            )
-
-
-def _merge_within_partitions(edges: DataFrame) -> DataFrame:
-    """Point every node at the least node that it reaches by the edges in its own partition.
-
-    This keeps the groups, adds no edges and saves most passes. Rebalancing bounds the size of a
-    partition, even around a node with very many edges.
+    with temporary_scratch(links.sparkSession) as scratch:
+        while True:
+            paths, found = materialize_and_measure(paths, "chains", unended="count_if(NOT ended)")
+            # An open path that will end has a tail that ends in this pass; so the rest are loops.
+            if found["unended"] in (0, open_before):
+                scratch.keep_latest()
+                return paths.selectExpr(
+                    "source", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops"
+                )
+            open_before = found["unended"]
+            paths = _jump(paths)
+
+
+def _jump(paths: DataFrame) -> DataFrame:
+    onward = paths.selectExpr("source AS target", "struct(target, hops, ended) AS onward")
+    for _ in range(JUMPS_PER_PASS):
+        paths = lookup_join(paths, onward, "target").selectExpr(
+            "source",
+            "coalesce(onward.target, target) AS target",
+            "hops + coalesce(onward.hops, 0) AS hops",
+            "coalesce(onward.ended, ended) AS ended",
+        )
+    return paths
+
+
+def _merge_nearby(edges: DataFrame) -> DataFrame:
+    """Point every node at the least node that it reaches by the edges in its own slice.
+
+    This keeps the groups, adds no edges and saves most passes. A task holds one slice of about
+    :data:`SLICE_EDGES` edges at a time, however large its partition is.
     """
+    slice_edges = SLICE_EDGES
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
+    def merge(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.chunked_array([batch.column(side) for side in (0, 1) for batch in batches])
         nodes = pc.unique(ends).sort()
         left, right = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
@@ -68,9 +74,20 @@ def _merge_within_partitions(edges: DataFrame) -> DataFrame:
             while not np.array_equal(root, jumped := root[root]):
                 root = jumped
         members = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch({"node": nodes.take(members), "root": nodes.take(root[members])})
+        return pa.record_batch({"node": nodes.take(members), "root": nodes.take(root[members])})
 
-    return edges.hint("rebalance", "root").mapInArrow(merge, edges.schema)
+    def merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= slice_edges:
+                yield merge(held)
+                held = []
+        if held:
+            yield merge(held)
+
+    nearby = edges.coalesce(1) if fits_broadcast(edges) else edges.hint("rebalance", "root")
+    return nearby.mapInArrow(merge_slices, edges.schema)
 
 
 def _with_least_neighbour(arcs: DataFrame) -> DataFrame:
@@ -110,8 +127,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     joins, so no node's neighbours have to fit into one task.
     """
     edges = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    while True:
-        edges = materialize(_merge_within_partitions(edges), "groups")
-        if _is_settled(edges):
-            return edges
-        edges = _small_star(materialize(_large_star(edges), "groups"))
+    with temporary_scratch(links.sparkSession) as scratch:
+        while True:
+            edges = materialize(_merge_nearby(materialize(edges, "groups")), "groups")
+            if _is_settled(edges):
+                scratch.keep_latest()
+                return edges
+            edges = _small_star(materialize(_large_star(edges), "groups"))

@@ -106,19 +106,30 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+class Scratch(NamedTuple):
+    """The scratch folders made within a block, and those of the block around it."""
+
+    made: list[str]
+    outer: list[str]
+
+    def keep_latest(self) -> None:
+        """Let the folder made last outlive the block, as if it had been made outside."""
+        self.outer.append(self.made.pop())
+
+
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:
     """Remove the scratch folders made within the block when it ends, and nothing else.
 
     DataFrames built in the block may read from them, so they must not outlive it.
     """
-    made: list[str] = []
-    token = _temporary_dirs.set(made)
+    scratch = Scratch([], _temporary_dirs.get([]))
+    token = _temporary_dirs.set(scratch.made)
     try:
-        yield
+        yield scratch
     finally:
         _temporary_dirs.reset(token)
-        for path in made:
+        for path in scratch.made:
             file_system, location = _locate(spark, path)
             file_system.delete(location, True)
 
