@@ -15,9 +15,6 @@ from airtally.sources.storage import materialize, materialize_and_measure
 
 # An effect is pulled toward 0 as if this many more rows had shown none.
 PRIOR_ROWS = 2
-# Rows alike in every factor are averaged, and weigh no more than this many. They are often copies,
-# and one runaway row must not set the effects of its hour, station and audience.
-MAX_CELL_WEIGHT = 3
 
 
 def _add_effects(
@@ -44,14 +41,19 @@ class AdditiveModel:
         return rows
 
 
-def fit_additive(rows: DataFrame, targets: Sequence[str], factors: Sequence[str]) -> AdditiveModel:
+def fit_additive(
+    rows: DataFrame, targets: Sequence[str], factors: Sequence[str], identity: Sequence[str]
+) -> AdditiveModel:
     """Fit each factor in turn to what the earlier ones leave unexplained; null targets are skipped.
 
-    The rows are read once, into means per combination of factor values. List broad factors first.
+    Every observation weighs the same. Rows that agree in the ``identity`` columns too are copies
+    of one observation and count once. The rows are read once, into means per combination of
+    factor values. List broad factors first.
     """
-    weights = {f"weight_{t}": f"least(count({t}), {MAX_CELL_WEIGHT})" for t in targets}
+    observations = rows.select(*dict.fromkeys([*factors, *targets, *identity])).distinct()
+    summary = {f"weight_{t}": f"count({t})" for t in targets} | {t: f"avg({t})" for t in targets}
     cells, means = materialize_and_measure(
-        rows.groupBy(*factors).agg(*named(**weights, **{t: f"avg({t})" for t in targets})),
+        observations.groupBy(*factors).agg(*named(**summary)),
         "model-cells",
         **{t: f"coalesce(try_divide(sum(weight_{t} * {t}), sum(weight_{t})), 0D)" for t in targets},
     )

@@ -8,6 +8,8 @@ the four are on one scale and add up to the score:
 - rating: how far is the rating from what audience, hour, station and program lead one to expect?
 - impressions: how far are the viewers per rating point from the station's usual for that audience?
 
+Numbers are compared by their inverse hyperbolic sine, which is like a logarithm but goes on through
+0 and below. A station with little or no history is held against the habits of all stations.
 A question whose inputs are unreadable gives no surprise; row validation reports those.
 """
 
@@ -15,10 +17,10 @@ from pyspark.sql import DataFrame
 
 from airtally.functions.sql import exprs, named
 from airtally.models.additive import fit_additive
-from airtally.models.rating_gaps import log_rating
 from airtally.operators.columns import cast_measures, parse_air_date, parse_air_seconds
 from airtally.operators.joins import lookup_join
-from airtally.sources.storage import materialize
+from airtally.operators.spots import SPOT_KEY
+from airtally.sources.storage import materialize, materialize_and_measure
 
 SHOWN_COLUMNS = (
     *("row_id", "station", "product", "demo", "air_date", "air_time"),
@@ -28,8 +30,12 @@ QUESTIONS = ("time", "length", "rating", "impressions")
 
 # A station's habits are blended with everyone's, as if it had this many more average rows.
 PRIOR_ROWS = 20
-# Lengths are compared in whole seconds, and all beyond an hour are alike.
-MAX_LENGTH = 3600
+# Lengths are compared in open-ended bands, each about an eighth wider than the one before.
+BANDS_PER_UNIT = 8
+# Ratings below this are compared by their difference, and larger ones by their ratio.
+RATING_SCALE = 0.1
+# A rating printed as 0.00 may be up to this.
+ROUNDED_TO_ZERO = 0.005
 # Deviations are judged by a Student t law, whose heavy tails keep one wild value from outweighing
 # everything else.
 DEGREES_OF_FREEDOM = 4
@@ -43,21 +49,36 @@ def _with_rarity(rows: DataFrame, history: DataFrame, column: str, name: str) ->
     The row itself is not counted, so it cannot vouch for its own value.
     """
     counts = history.where(f"{column} IS NOT NULL").groupBy("station", column).count()
-    overall = counts.groupBy(column).agg(*named(overall_rows="sum(count)"))
-    per_station = "OVER (PARTITION BY station)"
-    blended = f"count - 1 + {PRIOR_ROWS} * overall_rows / sum(overall_rows) {per_station}"
-    rarity = (
-        lookup_join(counts, overall, column)
-        .withColumns(exprs(blended=blended))
-        .selectExpr("station", column, f"ln(max(blended) {per_station} / blended) AS {name}")
+    counts, totals = materialize_and_measure(counts, "habits", n="coalesce(sum(count), 1)")
+    overall, tops = materialize_and_measure(
+        counts.groupBy(column).agg(*named(prior=f"sum(count) / {totals['n']} * {PRIOR_ROWS}")),
+        "habits",
+        prior="coalesce(max(prior), 1)",
     )
-    return lookup_join(rows, materialize(rarity, "rarity"), ["station", column])
+    top_prior = f"{tops['prior']!r}D"
+    commonest = f"greatest(max(count - 1 + prior) OVER (PARTITION BY station), {top_prior})"
+    at_station = lookup_join(counts, overall, column).selectExpr(
+        "station", column, f"ln({commonest} / (count - 1 + prior)) AS {name}"
+    )
+    return (
+        lookup_join(rows, materialize(at_station, "rarity"), ["station", column])
+        .transform(lookup_join, overall, column)
+        .withColumns(exprs(**{name: f"coalesce({name}, ln({top_prior} / prior))"}))
+        .drop("prior")
+    )
+
+
+def _level(value: str, scale: str) -> str:
+    """SQL: the inverse hyperbolic sine of value / scale, even where that quotient overflows."""
+    halved = f"abs({value}) / 2 + hypot({value} / 2, {scale} / 2)"
+    return f"sign({value}) * (ln({halved}) - ln({scale} / 2))"
 
 
 def _with_deviations(rows: DataFrame) -> DataFrame:
     """Add the surprise of the rating and of the impressions."""
     targets = ("rating", "impressions")
-    rows = fit_additive(rows, targets, ["demo", "air_hour", "station", "air_program"]).predict(rows)
+    factors = ["demo", "air_hour", "station", "air_program"]
+    rows = fit_additive(rows, targets, factors, SPOT_KEY).predict(rows)
     # The median absolute deviation times 1.4826 estimates a standard deviation despite outliers.
     spread = "greatest(1.4826D * percentile_approx(abs({0} - expected_{0}), 0.5, 1000), {1}D)"
     spreads = rows.agg(*named(**{t: spread.format(t, MIN_SPREAD) for t in targets})).first()
@@ -88,16 +109,19 @@ def _with_rank(scored: DataFrame) -> DataFrame:
 
 def score_airings(airings: DataFrame) -> DataFrame:
     """Every airing with its four surprises, ``anomaly_score``, ``main_reason`` and rank."""
-    viewers_per_point = "ln(act_impression) - ln(act_ratings)"
+    # A negative rating is the rating's fault, and no viewers at a rating of 0 are nobody's.
+    viewers = "IF(act_ratings < 0, abs(act_impression), act_impression)"
+    per_point = _level(viewers, f"greatest(abs(act_ratings), {ROUNDED_TO_ZERO}D)")
+    is_telling = "abs(act_ratings) + abs(act_impression) > 0"
     features = materialize(
         cast_measures(parse_air_seconds(parse_air_date(airings))).select(
             *SHOWN_COLUMNS,
             "air_program",
             *named(
                 air_hour="air_second DIV 3600",
-                seconds=f"IF(abs(duration_cml) > {MAX_LENGTH}, {MAX_LENGTH}, floor(duration_cml))",
-                rating=log_rating("act_ratings"),
-                impressions=viewers_per_point,
+                length_band=f"bigint(round({BANDS_PER_UNIT} * {_level('duration_cml', '1D')}))",
+                rating=_level("act_ratings", f"{RATING_SCALE}D"),
+                impressions=f"IF({is_telling}, {per_point}, NULL)",
             ),
         ),
         "anomaly-features",
@@ -107,7 +131,7 @@ def score_airings(airings: DataFrame) -> DataFrame:
     scored = (
         _with_deviations(features)
         .transform(_with_rarity, features, "air_hour", "time_surprise")
-        .transform(_with_rarity, features, "seconds", "length_surprise")
+        .transform(_with_rarity, features, "length_band", "length_surprise")
         .select(*SHOWN_COLUMNS, *surprises)
         .fillna(0.0, surprises)
         .withColumns(exprs(anomaly_score=f"round({' + '.join(surprises)}, 3)"))

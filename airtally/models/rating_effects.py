@@ -17,7 +17,7 @@ from airtally.functions.labels import IS_HOUSEHOLD
 from airtally.functions.sql import exprs, named
 from airtally.operators.columns import cast_measures
 from airtally.operators.joins import lookup_join
-from airtally.sources.storage import materialize, materialize_and_measure
+from airtally.sources.storage import materialize, materialize_and_measure, temporary_scratch
 
 MAX_STEPS = 500
 
@@ -106,7 +106,9 @@ def rating_effects(airings: DataFrame, prior_rows: int = 5, tolerance: float = 8
     programs = materialize(
         _sum_by("program", cells.selectExpr("program", "n AS feed_rows", "total")), "effects"
     )
-    stations = _solve_stations(cells, programs, weight, tolerance)
+    with temporary_scratch(airings.sparkSession) as scratch:
+        stations = _solve_stations(cells, programs, weight, tolerance)
+        scratch.keep_latest()
     programs = _per_program(cells, programs, stations.selectExpr("station", "effect AS value"))
     program_effect = f"(total - carried) / {weight}"
     return stations.selectExpr(

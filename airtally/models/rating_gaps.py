@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from airtally.functions.sql import exprs, literal
 from airtally.models.additive import fit_additive
 from airtally.operators.columns import cast_measures, parse_air_seconds
+from airtally.operators.spots import SPOT_KEY
 from airtally.sources.storage import materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -52,7 +53,7 @@ def estimate_ratings(dated_airings: DataFrame, holdout_from: date) -> RatingEsti
             level=log_rating("act_ratings"),
         )
     )
-    model = fit_additive(rows.where(learned), ["level"], FACTORS)
+    model = fit_additive(rows.where(learned), ["level"], FACTORS, SPOT_KEY)
     median = rows.where(learned).selectExpr("percentile_approx(act_ratings, 0.5)").scalar()
     unlearned = rows.where(f"NOT {learned}").withColumn("median", median)
     predicted = f"least(greatest(exp(expected_level) - {RATING_OFFSET}, 0), {MAX_RATING})"

@@ -1,23 +1,39 @@
 """Stations grouped by the hours of the day in which they place promos (k-means).
 
-K-means finds only a local optimum, so it is worth many starts. The starts are tried on a sample of
-fixed size, where they cost milliseconds, and the best is then refined in Spark over all stations.
+K-means finds only a local optimum, so it is worth many starts. All starts share each pass: one
+aggregation over all stations moves the centres of every start, and only the centres come back.
 """
 
+from itertools import groupby
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
+from airtally.errors import ConvergenceError
 from airtally.functions.sql import exprs, named
 from airtally.operators.filters import keep_timed
+from airtally.operators.joins import gather_if_small
 from airtally.operators.roster import on_roster
 from airtally.operators.spots import per_spot
-from airtally.sources.storage import checkpoint
+from airtally.sources.storage import materialize
 
 HOURS = range(24)
-SEED_SAMPLE = 10_000
-STARTS = 40
-MAX_PASSES = 100
+STARTS = 32
+# After this many passes, only the start with the tightest clusters goes on.
+TRIAL_PASSES = 5
+MAX_PASSES = 300
+
+type Centres = list[list[float]]
+
+
+class _Split(NamedTuple):
+    """What one pass made of one start."""
+
+    total_distance: float
+    centres: Centres
+    first_stations: list[str]
+    converged: bool
 
 
 def hourly_profiles(dated_airings: DataFrame, roster: DataFrame, min_spots: int = 5) -> DataFrame:
@@ -33,75 +49,78 @@ def hourly_profiles(dated_airings: DataFrame, roster: DataFrame, min_spots: int
     )
 
 
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _one_start(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """Centres from a k-means++ start on distinct points; each is the nearest to some point."""
-    centres, odds = points[:0], weights
-    while len(centres) < clusters:
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * _distances(points, centres).min(axis=1)
-    nearest = _distances(points, centres).argmin(axis=1)
-    for _ in range(MAX_PASSES):
-        members = np.eye(clusters)[nearest].T * weights
-        means = members @ points / members.sum(axis=1, keepdims=True)
-        before, nearest = nearest, _distances(points, means).argmin(axis=1)
-        if len(np.unique(nearest)) < clusters:
-            break
-        centres = means
-        if np.array_equal(nearest, before):
-            break
-    return centres
-
-
-def _seed_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
-    sample = profiles.groupBy("profile").count().orderBy(F.xxhash64("profile")).take(SEED_SAMPLE)
-    if not sample:
-        return np.zeros((1, len(HOURS)))
-    points = np.array([row["profile"] for row in sample])
-    weights = np.array([row["count"] for row in sample], dtype=float)
-    clusters, random = min(clusters, len(points)), np.random.default_rng(0)
-    starts = (_one_start(points, weights, clusters, random) for _ in range(STARTS))
-    return min(starts, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
-
-
-def _distances_to(centres: np.ndarray) -> str:
-    """SQL: the array of squared distances from ``profile`` to each centre."""
-    matrix = f"from_json('{centres.tolist()}', 'array<array<double>>')"
+def _assign(profiles: DataFrame, starts: list[Centres]) -> DataFrame:
+    """A row per station and ``start``, with its nearest ``cluster`` and the squared ``distance``."""
     squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
-    return f"transform({matrix}, centre -> aggregate({squares}, 0D, (total, x) -> total + x))"
+    away = f"transform(centres, centre -> aggregate({squares}, 0D, (total, x) -> total + x))"
+    each_start = f"posexplode(from_json('{starts}', 'array<array<array<double>>>'))"
+    nearest = "int(array_position(away, array_min(away))) - 1"
+    return (
+        profiles.selectExpr("*", f"{each_start} AS (start, centres)")
+        .withColumns(exprs(away=away))
+        .withColumns(exprs(distance="array_min(away)", cluster=nearest))
+    )
+
+
+def _seed(profiles: DataFrame, clusters: int) -> list[Centres]:
+    """K-means++ starts: each further centre is a station drawn by its squared distance.
+
+    The station with the least exponential number over that distance is such a draw.
+    """
+    starts: list[Centres] = [[] for _ in range(STARTS)]
+    for number in range(clusters):
+        uniform = f"(shiftrightunsigned(xxhash64(station, start, {number}), 12) + 0.5D) / {2**52}"
+        drawn = f"min_by(profile, try_divide(-ln({uniform}), coalesce(distance, 1)))"
+        for row in _assign(profiles, starts).groupBy("start").agg(*named(drawn=drawn)).collect():
+            if row.drawn is not None:
+                starts[row.start].append(row.drawn)
+    return starts
+
+
+def _move_centres(centres: Centres, clusters: list[Row]) -> _Split:
+    """Centres go to their clusters' means. One left without stations goes to the farthest."""
+    means = [cluster.mean for cluster in clusters]
+    farthest = max(cluster.farthest for cluster in clusters).profile
+    return _Split(
+        sum(cluster.total for cluster in clusters),
+        means + [farthest] * (len(centres) - len(means)),
+        [cluster.first for cluster in clusters],
+        len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=1e-12),
+    )
+
+
+def _one_pass(profiles: DataFrame, starts: list[Centres]) -> list[_Split]:
+    facts = named(
+        mean=f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)})",
+        total="sum(distance)",
+        farthest="max(struct(distance, profile))",
+        first="min(station)",
+    )
+    rows = sorted(_assign(profiles, starts).groupBy("start", "cluster").agg(*facts).collect())
+    by_start = groupby(rows, lambda row: row.start)
+    return [_move_centres(starts[start], list(clusters)) for start, clusters in by_start]
+
+
+def _best_split(profiles: DataFrame, starts: list[Centres]) -> _Split:
+    for passes in range(1, MAX_PASSES + 1):
+        splits = _one_pass(profiles, starts)
+        if passes >= TRIAL_PASSES or all(split.converged for split in splits):
+            splits = [min(splits, default=_Split(0, [], [""], converged=True))]
+            if splits[0].converged:
+                return splits[0]
+        starts = [split.centres for split in splits]
+    raise ConvergenceError(f"stations still change their cluster after {MAX_PASSES} passes")
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Each station's ``cluster_no`` and its squared ``distance`` to that cluster's mean profile.
 
     Clusters are numbered in the order of their first station. None is empty; there are fewer only
-    if there are fewer distinct profiles.
+    if there are fewer distinct profiles. Raises if the split does not settle.
     """
-    profiles = checkpoint(profiles)
-    mean_profile = f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)})"
-    centres = _seed_centres(profiles, clusters)
-    assigned, first_stations = profiles.withColumns(exprs(cluster="0")), [""]
-    for _ in range(MAX_PASSES):
-        candidate = profiles.withColumns(exprs(away=_distances_to(centres))).withColumns(
-            exprs(cluster="int(array_position(away, array_min(away))) - 1")
-        )
-        summary = candidate.groupBy("cluster").agg(*named(mean=mean_profile, first="min(station)"))
-        found = sorted(summary.collect())
-        if len(found) < len(centres):
-            break
-        assigned, first_stations = candidate, [row["first"] for row in found]
-        before, centres = centres, np.array([row["mean"] for row in found])
-        if np.allclose(centres, before, rtol=0, atol=1e-12):
-            break
-    numbers = ", ".join(str(sorted(first_stations).index(first)) for first in first_stations)
-    return assigned.selectExpr(
-        "station",
-        "spots",
-        f"array({numbers})[cluster] AS cluster_no",
-        f"{_distances_to(centres)}[cluster] AS distance",
+    profiles = gather_if_small(materialize(profiles, "profiles"))
+    _, centres, firsts, _ = _best_split(profiles, _seed(profiles, clusters))
+    numbers = ", ".join(str(sorted(firsts).index(first)) for first in firsts)
+    return _assign(profiles, [centres]).selectExpr(
+        "station", "spots", f"array({numbers})[cluster] AS cluster_no", "distance"
     )

@@ -10,12 +10,24 @@ from airtally.operators.spots import count_spots, fill_days
 from airtally.periods import DateRange
 from airtally.sources.storage import materialize_and_measure
 
-# A day counts with at most this many spots, so that one runaway log does not lift the forecast.
-_DAILY_CEILING = "3 * median(spots) OVER (PARTITION BY station, weekday) + 10"
+
+def _with_weights(history: DataFrame, week: DateRange, half_weight_weeks: float) -> DataFrame:
+    """Add each past day's ``weekday`` and its ``weight``, which is never 0.
+
+    It fades with age. It also falls with the day's distance from the weekday's median, as under
+    a pseudo-Huber loss, so that one runaway log does not lift the forecast.
+    """
+    age = f"datediff({literal(week.start)}, air_date) / {7 * half_weight_weeks}D"
+    weight = f"1 / (1 + pow({age}, 2)) / hypot(1, (spots - usual) / (2 * usual + 10))"
+    return (
+        history.withColumns(exprs(weekday="weekday(air_date)"))
+        .withColumns(exprs(usual="median(spots) OVER (PARTITION BY station, weekday)"))
+        .withColumns(exprs(weight=weight))
+    )
 
 
 def _weekday_levels(history: DataFrame) -> DataFrame:
-    """``predicted_spots`` per station and ``weekday``, from a row per station and past day.
+    """``predicted_spots`` per station and ``weekday``, from a weighted row per station and day.
 
     A weekday's own mean is trusted as far as the station's weekdays differ by more than chance
     would make them; the rest of the weight goes to the station's overall mean.
@@ -23,30 +35,33 @@ def _weekday_levels(history: DataFrame) -> DataFrame:
     per_station = "OVER (PARTITION BY station)"
     chance_share = f"try_divide(avg(noise) {per_station}, var_samp(level) {per_station})"
     trust = f"greatest(1 - {chance_share}, 0)"
+    level = "sum(weight * spots) / sum(weight)"
+    variance = f"sum(weight * spots * spots) / sum(weight) - pow({level}, 2)"
+    effective_days = "sum(weight) * sum(weight) / sum(weight * weight)"
     return (
-        history.withColumns(exprs(weekday="weekday(air_date)"))
-        .withColumns(exprs(spots=f"least(spots, {_DAILY_CEILING})"))
-        .groupBy("station", "weekday")
-        .agg(*named(level="avg(spots)", noise="var_samp(spots) / count(*)"))
+        history.groupBy("station", "weekday")
+        .agg(*named(level=level, noise=f"try_divide({variance}, {effective_days} - 1)"))
         .withColumns(exprs(overall=f"avg(level) {per_station}", trust=trust))
         .selectExpr("station", "weekday", "overall + trust * (level - overall) AS predicted_spots")
     )
 
 
-def forecast_volume(promos: DataFrame, week: DateRange, history_weeks: int = 8) -> DataFrame:
+def forecast_volume(promos: DataFrame, week: DateRange, half_weight_weeks: float = 8) -> DataFrame:
     """Predicted and actual spots on each day of ``week``, for the stations that aired before it.
 
-    Only days before the week are learned from, and only those on which the feed has any spot at
-    all. ``last_week_spots``, the count seven days earlier, is the plain guess to beat.
+    Every earlier day on which the feed has any spot at all is learned from; one that is
+    ``half_weight_weeks`` old counts half. ``last_week_spots``, the count seven days earlier, is
+    the plain guess to beat.
     """
-    past = DateRange(week.start - timedelta(weeks=history_weeks), week.start - timedelta(days=1))
+    is_earlier = f"air_date < {literal(week.start)}"
     daily, feed = materialize_and_measure(
         count_spots(promos.where("station IS NOT NULL"), ["station", "air_date"]),
         "daily-spots",
-        live_days=f"collect_set(IF({in_period('air_date', past)}, air_date, NULL))",
+        live_days=f"collect_set(IF({is_earlier}, air_date, NULL))",
     )
-    earlier = daily.where(f"air_date < {literal(week.start)}")
-    levels = _weekday_levels(fill_days(earlier, sorted(feed["live_days"]) or past.dates()))
+    earlier = daily.where(is_earlier)
+    history = fill_days(earlier, sorted(feed["live_days"]) or [week.start])
+    levels = _weekday_levels(_with_weights(history, week, half_weight_weeks))
     compared = DateRange(week.start - timedelta(weeks=1), week.end)
     return (
         fill_days(daily.join(earlier.select("station"), "station", "semi"), compared.dates())

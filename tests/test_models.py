@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from airtally import Tables
+from airtally.errors import ConvergenceError
 from airtally.models import queries, schedule_clusters
+from airtally.models.additive import fit_additive
 from airtally.models.rating_gaps import estimate_ratings
 from airtally.operators.columns import cast_measures, parse_air_seconds
 from airtally.operators.spots import count_spots, per_spot
@@ -68,6 +70,13 @@ def test_a_runaway_row_does_not_spoil_the_estimates(spark, sample_dir):
     assert copies.count() == 10_000 and estimates.model_error <= 0.75 * estimates.guess_error
 
 
+def test_different_airings_all_weigh_but_copies_do_not(spark):
+    rows = [("many", n, 1.0) for n in range(1000)] + [("few", n % 3, 0.0) for n in range(5000)]
+    table = spark.createDataFrame(rows, "station string, spot int, level double")
+    model = fit_additive(table, ["level"], ["station"], ["spot"])
+    assert model.means["level"] == pytest.approx(1000 / 1003)
+
+
 def test_every_unlearned_row_is_estimated_without_its_own_measures(spark, hostile_dir):
     airings = cast_measures(Tables(spark, hostile_dir).dated_airings())
     learned = f"act_ratings >= 0 AND air_date < DATE'{LAST_WEEK.start}'"
@@ -97,9 +106,7 @@ def hourly_shares(tables: Tables, stations: list[str]) -> np.ndarray:
     return np.array([count / count.sum() for count in counts.values()])
 
 
-@pytest.mark.parametrize("sample_size", [schedule_clusters.SEED_SAMPLE, 60])
-def test_every_station_is_in_its_nearest_cluster(spark, sample_dir, monkeypatch, sample_size):
-    monkeypatch.setattr(schedule_clusters, "SEED_SAMPLE", sample_size)
+def test_every_station_is_in_its_nearest_cluster(spark, sample_dir):
     result = queries.station_schedule_clusters(spark, sample_dir).toPandas().sort_values("station")
     assert list(result.cluster_no.unique()) == [0, 1, 2, 3] and result.spots.min() >= 5
     profiles = hourly_shares(Tables(spark, sample_dir), list(result.station))
@@ -134,6 +141,31 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, tmp_path):
     assert rows_of(result) == [("QAAA", 5, 0, 0.0), ("QBBB", 5, 1, 0.0), ("QCCC", 5, 0, 0.0)]
 
 
+def test_a_split_that_does_not_settle_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(schedule_clusters, "MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError):
+        queries.station_schedule_clusters(spark, sample_dir)
+
+
+def test_a_centre_without_stations_is_seeded_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(schedule_clusters, "_seed", lambda *_: [[[0.0] * 24] + [[9.0] * 24] * 2])
+    hours = {"QAAA": 9, "QBBB": 20, "QCCC": 1}
+    rows = [airing(station=s, air_time=f"{h}:{m}") for s, h in hours.items() for m in range(5)]
+    result = queries.station_schedule_clusters(spark, make_tables(spark, tmp_path, rows).path)
+    assert rows_of(result) == [("QAAA", 5, 0, 0.0), ("QBBB", 5, 1, 0.0), ("QCCC", 5, 2, 0.0)]
+
+
+def test_the_forecast_learns_from_old_days_and_resists_a_runaway_one(spark, tmp_path):
+    days = [date.fromordinal(LAST_WEEK.start.toordinal() - n) for n in range(100, 142)]
+    rows = [
+        airing(air_date=f"{day:%m/%d/%Y}", air_time=f"20:{n // 60}:{n % 60}")
+        for day in days
+        for n in range(3000 if day == days[9] else 10)
+    ]
+    forecast = queries.station_volume_forecast(spark, make_tables(spark, tmp_path, rows).path)
+    assert [row.predicted_spots for row in forecast.collect()] == pytest.approx([10] * 7, abs=2)
+
+
 def test_the_forecast_covers_every_known_station_and_day(spark, tables):
     daily = count_spots(tables.promos(), ["station", "air_date"]).dropna().collect()
     spots = {(station, day.toordinal()): n for station, day, n in daily}
@@ -174,17 +206,23 @@ def test_planted_anomalies_rank_first(spark, tmp_path):
         measures = {"act_ratings": f"{rating:.3f}", "act_impression": f"{rating * audience:.0f}"}
         return airing(station=station, air_time=f"{hour}:30") | measures | changes
 
-    # Each planted value but the length would be ordinary at the other station.
-    planted = {
-        "time": usual("QAAA", air_time="7:30", act_ratings=None),
-        "length": usual("QAAA", duration_cml="300"),
-        "rating": usual("QBBB", factor=10),
-        "impressions": usual("QBBB", act_impression="18000"),
-    }
-    rows = [*planted.values(), *(usual(s) for s in ("QAAA", "QBBB") for _ in range(400))]
+    planted = [
+        # These three would be ordinary at the other station.
+        ("time", usual("QAAA", air_time="7:30", act_ratings=None)),
+        ("rating", usual("QBBB", factor=10)),
+        ("impressions", usual("QBBB", act_impression="18000")),
+        ("rating", usual("QAAA", act_ratings="-50")),
+        ("impressions", usual("QAAA", act_impression="0")),
+        ("impressions", usual("QAAA", act_impression="-900000")),
+        ("length", usual("QAAA", duration_cml="300")),
+        ("length", usual("QAAA", duration_cml="-1e308")),
+        ("length", airing(station="QNEW", duration_cml="3000", act_ratings=None)),
+        ("length", airing(station=None, duration_cml="3000", act_ratings=None)),
+    ]
+    rows = [*(row for _, row in planted), *(usual(s) for s in ("QAAA", "QBBB") for _ in range(400))]
     scores = queries.airing_anomaly_scores(spark, make_tables(spark, tmp_path, rows).path)
-    leaders = rows_of(scores.where("anomaly_rank <= 4"), "row_id", "main_reason")
-    assert leaders == list(enumerate(planted, 1))
+    leaders = rows_of(scores.where(f"anomaly_rank <= {len(planted)}"), "row_id", "main_reason")
+    assert leaders == [(n, reason) for n, (reason, _) in enumerate(planted, 1)]
 
 
 def test_every_tracked_airing_gets_a_score_and_its_rank(spark, tables):
