@@ -26,7 +26,7 @@ class LayoutError(AirtallyError):
 
 
 class ForeignOutputError(AirtallyError):
-    """An output path holds files that no Spark job wrote, so it will not be replaced."""
+    """An output path holds files that no job of this package wrote, so it will not be replaced."""
 
 
 class NothingPublishedError(AirtallyError):

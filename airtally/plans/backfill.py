@@ -16,7 +16,7 @@ from airtally.schema import REPORT_COLUMNS
 from airtally.sources import storage
 from airtally.sources.lookups import Lookups
 from airtally.sources.reports import TYPED_SCHEMA
-from airtally.sources.sinks import replacing_writer
+from airtally.sources.sinks import claim_output
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,8 @@ class ReportHistory:
         mondays = sorted({monday_of(day) for day in days})
         span = DateRange(mondays[0], DateRange.week_of(mondays[-1]).end)
         reports = weekly_reports(reportable(airings, allow_list, span), lookups, mondays)
-        writer = replacing_writer(reports, self.path).option("partitionOverwriteMode", "dynamic")
+        claim_output(self.spark, self.path)
+        writer = reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, partitionBy="week_start")
         for monday in mondays:
             storage.write_note(self.spark, self._marker(monday))

@@ -39,6 +39,16 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session that has the settings of this one, and these besides."""
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(key) != value:
+            own.conf.set(key, value)
+    return own
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

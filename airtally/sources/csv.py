@@ -1,28 +1,104 @@
 """Headed comma CSV that keeps every value: null, '', padding, quotes and line breaks."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from airtally.sources.sinks import replacing_writer
+from airtally.functions.sql import exprs, named
+from airtally.operators.joins import lookup_join
+from airtally.sources.feeds import without_return
+from airtally.sources.sinks import replacing
+from airtally.sources.storage import materialize, materialize_and_measure
 
 # By default the reader takes "" for null too. Naming another null text, one that no cell holds,
 # leaves an unquoted empty cell null and a quoted one empty.
 _NULL_TEXT = "\ufdd0null\ufdd0"
+_SPLIT = ["file", "split"]
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader for such files. Cells may span lines, so each file is read by one task."""
+    """A reader for lists and for a job's parts, which gives each file to one task."""
     return spark.read.format("csv").options(
         header=True, escape='"', multiLine=True, nullValue=_NULL_TEXT
     )
 
 
+def _rejoin(lines: DataFrame) -> DataFrame:
+    """Join each line that starts inside quotes to the lines before it.
+
+    A record's number is the count of records that start up to it: within its split by a window
+    over that split alone, and before it by a window over one row per split.
+    """
+    in_split = "OVER (PARTITION BY file, split ORDER BY place)"
+    starts = f"1 - (odd_before + sum(odd) {in_split} - odd) % 2"
+    numbered = lines.withColumns(exprs(starts=starts)).withColumns(
+        exprs(number=f"sum(starts) {in_split}")
+    )
+    earlier = "sum(max(number)) OVER (PARTITION BY file ORDER BY split) - max(number)"
+    offsets = numbered.groupBy(*_SPLIT).agg(*named(earlier=earlier))
+    return (
+        numbered.join(offsets, _SPLIT)
+        .groupBy("file", F.expr("earlier + number"))
+        .agg(
+            *named(
+                is_header="bool_or(is_header)",
+                line=r"array_join(sort_array(collect_list(struct(split, place, line))).line, '\n')",
+            )
+        )
+    )
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed ``record`` of every row of some CSV files, and whether it ``is_header``.
+
+    Files are read in splits by many tasks, although cells may span lines: a line starts inside
+    quotes if an odd number of them precede it in its file. Only the splits that touch such a cell
+    are shuffled. Quotes may stand only in quoted cells, as RFC 4180 says. Blank lines are skipped.
+    """
+    lines, found = materialize_and_measure(
+        spark.read.text(path, lineSep="\n").select(
+            *named(
+                file="_metadata.file_path",
+                split="_metadata.file_block_start",
+                place="monotonically_increasing_id()",
+                odd="""(octet_length(value) - octet_length(replace(value, '"'))) % 2""",
+                line="value",
+            )
+        ),
+        "csv-lines",
+        odd="max(odd)",
+    )
+    lines = lines.withColumns(exprs(filled=r"line RLIKE '\\S'"))
+    splits = lines.groupBy(*_SPLIT).agg(
+        *named(
+            header_place="IF(split = 0, min(IF(filled, place, NULL)), NULL)",
+            odd_inside="sum(odd)",
+            odd_before="(sum(sum(odd)) OVER (PARTITION BY file ORDER BY split) - sum(odd)) % 2",
+        )
+    )
+    lines = lookup_join(lines, materialize(splits, "csv-splits"), _SPLIT, "inner")
+    lines = lines.withColumns(exprs(is_header="place <=> header_place"))
+    records = lines.where("odd_inside + odd_before = 0").select("is_header", "line")
+    if found["odd"]:
+        rejoined = _rejoin(lines.where("odd_inside + odd_before > 0"))
+        records = records.union(rejoined.select("is_header", "line"))
+    records = records.select("is_header", *named(record=without_return("line")))
+    return records.where("trim(record) != ''")
+
+
+def parse_record(schema: str, **options: str) -> Column:
+    """The cells of a ``record`` as a struct, read as :func:`csv_reader` reads them."""
+    return F.from_csv("record", schema, {"escape": '"', "nullValue": _NULL_TEXT} | options)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headed CSV parts, replacing an earlier run's."""
-    replacing_writer(rows, path).csv(
-        path,
-        header=True,
-        escape='"',
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    with replacing(rows.sparkSession, path) as folder:
+        rows.write.csv(
+            folder,
+            "append",
+            header=True,
+            escape='"',
+            lineSep="\n",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )

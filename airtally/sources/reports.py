@@ -1,10 +1,11 @@
 """The station report as files: CSV for people and uploads, JSON records for the dashboard."""
 
+import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airtally.errors import LayoutError
 from airtally.functions.parsing import REPORT_DATE_FORMAT
@@ -12,12 +13,14 @@ from airtally.functions.sql import literal
 from airtally.operators.columns import format_air_date
 from airtally.periods import DateRange
 from airtally.schema import REPORT_COLUMNS, REPORT_TYPES, ddl
-from airtally.sources.csv import csv_reader, write_csv
-from airtally.sources.sinks import replacing_writer
+from airtally.sources.csv import csv_reader, parse_record, read_records, write_csv
+from airtally.sources.sinks import replacing
 
 TYPED_SCHEMA = ddl(REPORT_TYPES)
 PRINTED_SCHEMA = ddl(REPORT_TYPES | {"air_date": "string"})
 
+_STRICT = {"dateFormat": REPORT_DATE_FORMAT, "mode": "FAILFAST"}
+
 
 def check_report_columns(columns: Sequence[str]) -> None:
     """Raise unless these are exactly the report's 43 columns, in order."""
@@ -59,31 +62,34 @@ def write_report_csv(report: DataFrame, path: str, style: CsvStyle = CsvStyle())
 def read_report_csv(spark: SparkSession, path: str, *, parse_dates: bool = True) -> DataFrame:
     """Read a report CSV that a job wrote, by column position. A malformed row fails the read."""
     schema = TYPED_SCHEMA if parse_dates else PRINTED_SCHEMA
-    return _strict_reader(spark).schema(schema).load(path)
+    return csv_reader(spark).options(**_STRICT).schema(schema).load(path)
 
 
 def read_uploaded_csv(spark: SparkSession, path: str, style: CsvStyle = CsvStyle()) -> DataFrame:
-    """Read a report CSV from elsewhere, one file or a folder of parts, checking every header."""
+    """Read a report CSV from elsewhere, one file or a folder of parts, checking every header.
+
+    A large file is shared among many tasks. A malformed row fails the read.
+    """
     try:
-        header = csv_reader(spark).load(path).columns
+        records = read_records(spark, path)
     except AnalysisException as error:
-        raise LayoutError("there is no header to read") from error
+        raise LayoutError(f"there is nothing to read at {path}") from error
     column_of = {name: column for column, name in style.headers.items()}
-    check_report_columns([column_of.get(name, name) for name in header])
-    quoted = (f"`{name.replace('`', '``')}`" for name in header)
-    schema = ddl(dict(zip(quoted, REPORT_TYPES.values())))
-    reader = _strict_reader(spark).option("enforceSchema", False).schema(schema)
-    return reader.load(path).toDF(*REPORT_COLUMNS)
-
-
-def _strict_reader(spark: SparkSession) -> DataFrameReader:
-    return csv_reader(spark).options(dateFormat=REPORT_DATE_FORMAT, mode="FAILFAST")
+    spellings = records.where("is_header").select("record").distinct().toLocalIterator()
+    header = None
+    for header in csv.reader(row.record for row in spellings):
+        check_report_columns([column_of.get(name, name) for name in header])
+    if header is None:
+        raise LayoutError("there is no header to read")
+    parsed = records.where("NOT is_header").select(parse_record(TYPED_SCHEMA, **_STRICT))
+    return parsed.toDF("cells").select("cells.*")
 
 
 def write_report_json(report: DataFrame, path: str) -> None:
     """Write one JSON object per line, with all 43 members, explicit nulls and MM/DD/YYYY dates."""
     check_report_columns(report.columns)
-    replacing_writer(format_air_date(report), path).json(path, ignoreNullFields=False)
+    with replacing(report.sparkSession, path) as folder:
+        format_air_date(report).write.json(folder, "append", ignoreNullFields=False)
 
 
 def read_report_json(spark: SparkSession, path: str) -> DataFrame:

@@ -1,30 +1,52 @@
-"""Writing a job's output so that a rerun replaces it."""
+"""Writing a job's output so that a rerun replaces it, and a failed rerun does not."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, SparkSession
 
 from airtally.errors import ForeignOutputError
 from airtally.sources import storage
 
+MARKER = "_AIRTALLY_OUTPUT"
 
-def _is_job_output(name: str) -> bool:
-    return name.startswith(("part-", "_", ".")) or "=" in name
 
+def claim_output(spark: SparkSession, path: str) -> bool:
+    """Mark a new or empty folder as a job's output. Returns whether it was one already.
 
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer in overwrite mode, if ``path`` is new or holds only an earlier run's output.
+    Anything else is refused, so that a mistyped output path costs nobody their feeds or tables.
+    """
+    if storage.exists(spark, f"{path}/{MARKER}"):
+        return True
+    if names := storage.child_names(spark, path):
+        raise ForeignOutputError(f"{path} holds {min(names)}, which is not a job's output")
+    storage.write_note(spark, f"{path}/{MARKER}")
+    return False
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder to append the output to, which is at ``path`` once the block has succeeded.
 
-    The check keeps a mistyped output path from costing someone their feed folder.
+    An earlier run's output stays in place until then. It is not removed afterwards either, but
+    becomes a hidden neighbour, ``.<name>.replaced-...``, for the storage's retention rules.
     """
-    for name in storage.child_names(rows.sparkSession, path):
-        if not _is_job_output(name):
-            raise ForeignOutputError(f"{path} holds {name}, which is not a job's output")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if not claim_output(spark, path):
+        yield path
+        return
+    parent, _, name = storage.full_path(spark, path).rpartition("/")
+    with storage.temporary_scratch(spark):
+        staged = storage.scratch_dir(spark, f".{name}.new", parent)
+        claim_output(spark, staged)
+        yield staged
+        storage.rename(spark, path, f"{parent}/.{name}.replaced-{uuid.uuid4().hex}")
+        storage.rename(spark, staged, path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as a Parquet table and return the stored rows."""
-    replacing_writer(rows, path).parquet(path, partitionBy=list(partition_by) or None)
+    with replacing(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder, "append", partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*rows.columns) if partition_by else stored

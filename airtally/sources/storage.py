@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach, and scratch space that every executor shares."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,10 +10,11 @@ from functools import cache
 from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 
 from airtally.errors import AirtallyError
-from airtally.functions.sql import named
+from airtally.functions.sql import literal, named
+from airtally.session import changed_settings
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +44,36 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.rpartition("/")[2] for child in joined.split(_NOT_IN_A_PATH) if child]
 
 
+def listed_names(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` for everything directly inside a folder. The names stay in the JVM."""
+    file_system, location = _locate(spark, path)
+    java, wrap = spark._jvm, spark._jvm.scala.Predef.genericWrapArray
+    children = java.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = wrap(children).addString(java.scala.collection.mutable.StringBuilder(), _NOT_IN_A_PATH)
+    paths = java.java.util.regex.Pattern.compile(re.escape(_NOT_IN_A_PATH)).split(joined)
+    as_text = java.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(wrap(paths).toSeq(), as_text).toDF()
+    return DataFrame(listed, spark).selectExpr("substring_index(value, '/', -1) AS file_name")
+
+
+def load_named(reader: DataFrameReader, folder: str, names: DataFrame) -> DataFrame:
+    """Read just the files with these ``file_name`` values, without listing their folder.
+
+    The paths go straight into Spark's file index, which holds every path of a scan in any case.
+    """
+    spark = names.sparkSession
+    paths = names.selectExpr(f"concat({literal(full_path(spark, folder) + '/')}, file_name)")
+    in_jvm = getattr(paths._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING()).collect()
+    with changed_settings(spark, few_listing_tasks(spark)):
+        return DataFrame(reader.option("__globPaths__", False)._jreader.load(in_jvm), spark)
+
+
+def few_listing_tasks(spark: SparkSession) -> dict[str, str]:
+    """The setting without which Spark looks at each named file in a task of its own."""
+    tasks = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """The path with its scheme, from the root of its file system."""
     file_system, location = _locate(spark, path)
@@ -62,14 +94,21 @@ class FileFacts(NamedTuple):
 
 
 def file_facts(spark: SparkSession, path: str) -> FileFacts | None:
-    """What the file system says about a file; None if it is gone."""
+    """What the file system says about a file; None if it is gone or is a folder."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    if not file_system.isFile(location):
         return None
     status = file_system.getFileStatus(location)
     return FileFacts(status.getLen(), status.getModificationTime() // 1000)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken on its file system."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a marker file, with a short text if there is something to say."""
     file_system, location = _locate(spark, path)
@@ -99,9 +138,9 @@ def shared_dir(spark: SparkSession) -> str:
     return _single_machine_dir()
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder. It stays, unless made within :func:`temporary_scratch`."""
-    path = f"{shared_dir(spark)}/airtally/{purpose}-{uuid.uuid4().hex}"
+def scratch_dir(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A new path, by default in the shared folder. It stays, outside :func:`temporary_scratch`."""
+    path = f"{parent or f'{shared_dir(spark)}/airtally'}/{purpose}-{uuid.uuid4().hex}"
     _temporary_dirs.get([]).append(path)
     return path
 
