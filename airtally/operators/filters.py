@@ -35,6 +35,13 @@ def mark_tracked(rows: DataFrame, allow_list: AllowList, name: str = "tracked")
     return rows.withColumns(exprs(**{name: f"{is_among('product', allow_list)} IS TRUE"}))
 
 
+def skip_other_weeks(rows: DataFrame, period: DateRange | None) -> DataFrame:
+    """Leave out the weeks that the period does not touch, if the rows have a ``week_start``."""
+    if period is None or "week_start" not in rows.columns:
+        return rows
+    return rows.where(in_period("week_start", DateRange(monday_of(period.start), period.end)))
+
+
 def date_window(rows: DataFrame, period: DateRange | None = None) -> DataFrame:
     """Parse ``air_date`` and keep the rows dated in the period, or all dated rows without one.
 
@@ -43,8 +50,7 @@ def date_window(rows: DataFrame, period: DateRange | None = None) -> DataFrame:
     """
     if period is None:
         return parse_air_date(rows).where("air_date IS NOT NULL")
-    if "week_start" in rows.columns:
-        rows = rows.where(in_period("week_start", DateRange(monday_of(period.start), period.end)))
+    rows = skip_other_weeks(rows, period)
     if "air_date" in text_columns(rows) and (period.end - period.start).days < SHORT_PERIOD_DAYS:
         rows = rows.where(may_be_dated("air_date", period.dates()))
     return parse_air_date(rows).where(in_period("air_date", period))

@@ -5,10 +5,11 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.sql import is_among
+from airtally.functions.sql import is_among, named
 
 BROADCAST_LIMIT_SETTING = "spark.airtally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+BLOOM_WORDS = 1 << 19
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -75,6 +76,21 @@ def keep_listed(rows: DataFrame, column: str, listed: DataFrame | Collection[str
     return rows.where(is_among(column, listed))
 
 
+def keep_few_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
+    """:func:`keep_listed` for rows that are too wide to shuffle only to be dropped.
+
+    If the list is too large to broadcast, a Bloom filter of it goes first. That has at most
+    :data:`BLOOM_WORDS` rows, and each value sets three bits in one of them.
+    """
+    if not fits_broadcast(listed.select(column)):
+        word = f"pmod(xxhash64({column}), {BLOOM_WORDS})"
+        bits = " | ".join(f"shiftleft(1L, hash({column}, {seed}) & 63)" for seed in range(3))
+        bloom = listed.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+        may_be_listed = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+        rows = rows.join(F.broadcast(bloom), may_be_listed, "semi")
+    return keep_listed(rows, column, listed)
+
+
 def mark_listed(rows: DataFrame, value: str, listed: DataFrame, name: str) -> DataFrame:
     """Add a flag, never null, that says whether the SQL ``value`` is in a one-column table."""
     values = listed.toDF("_value").distinct().selectExpr("_value", f"true AS {name}")

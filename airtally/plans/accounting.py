@@ -15,21 +15,25 @@ from airtally.periods import DateRange
 STAGES = ("union", "tracked", "in_range", "weekly", "enriched", "report")
 
 
-def stage_totals(
-    airings: DataFrame, allow_list: AllowList, roster: DataFrame, period: DateRange
-) -> DataFrame:
-    """``stage`` and ``row_count`` after each of the ``STAGES``, from one scan of four columns."""
-    in_range = f"tracked AND {in_period('air_date', period)}"
+def mark_stages(airings: DataFrame, allow_list: AllowList, period: DateRange) -> DataFrame:
+    """Parse the date, and flag the rows that are ``tracked``, also ``in_range``, and ``kept``."""
+    in_range = f"tracked AND coalesce({in_period('air_date', period)}, false)"
+    return (
+        parse_air_date(mark_tracked(airings, allow_list))
+        .withColumns(exprs(in_range=in_range))
+        .withColumns(exprs(kept=f"in_range AND NOT {is_overnight('air_time')}"))
+    )
+
+
+def _stage_totals(tallies: DataFrame, roster: DataFrame) -> DataFrame:
     stations = (
-        mark_tracked(airings, allow_list)
-        .transform(parse_air_date)
-        .groupBy("station")
+        tallies.groupBy("station")
         .agg(
             *named(
-                feed_rows="count(*)",
-                tracked_rows="count_if(tracked)",
-                rows_in_range=f"count_if({in_range})",
-                promo_rows=f"count_if({in_range} AND NOT {is_overnight('air_time')})",
+                feed_rows="sum(lines)",
+                tracked_rows="sum(IF(tracked, lines, 0))",
+                rows_in_range="sum(IF(in_range, lines, 0))",
+                promo_rows="sum(IF(kept, lines, 0))",
             )
         )
         .join(roster_groups(roster, ["station"]), "station", "full")
@@ -45,14 +49,20 @@ def stage_totals(
     )
 
 
+def count_stages(tallies: DataFrame, roster: DataFrame) -> DataFrame:
+    """:func:`stage_counts` from rows with the flags of :func:`mark_stages` and their ``lines``."""
+    files = tallies.groupBy("file_name").agg(*named(row_count="sum(lines)"))
+    return files.selectExpr("'file' AS stage", "file_name", "row_count").unionByName(
+        _stage_totals(tallies, roster), allowMissingColumns=True
+    )
+
+
 def stage_counts(
     airings: DataFrame, allow_list: AllowList, roster: DataFrame, period: DateRange
 ) -> DataFrame:
-    """A row with stage ``file`` for each file, then :func:`stage_totals` with a null file name."""
-    files = airings.groupBy("file_name").agg(*named(row_count="count(*)"))
-    return files.selectExpr("'file' AS stage", "file_name", "row_count").unionByName(
-        stage_totals(airings, allow_list, roster, period), allowMissingColumns=True
-    )
+    """The ``row_count`` of each file, as stage ``file``, and after each of the ``STAGES``."""
+    marked = mark_stages(airings, allow_list, period)
+    return count_stages(marked.withColumns(exprs(lines="1L")), roster)
 
 
 def reconcile(

@@ -1,7 +1,7 @@
 """The stored airings, into which the vendor's deliveries are merged.
 
     <path>/BASE                 where the rows lie that were held at the start, if any
-    <path>/rows/delivery=N/     the parsed files of one delivery, written once
+    <path>/rows/delivery=N/     the parsed files of one delivery by week, written once
     <path>/listing/version-N/   which delivery holds the current rows of each file
 
 A merge writes only the fetched files and a new listing, never the rows already held. Committing the
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.sql import exprs
 from airtally.operators.columns import conform_schema
+from airtally.operators.filters import skip_other_weeks
+from airtally.periods import DateRange
 from airtally.plans.refresh import (
     FIRST_DELIVERY,
     LISTING_SCHEMA,
@@ -25,15 +27,15 @@ from airtally.plans.refresh import (
     held_listing,
     live_rows,
     refresh_feeds,
+    write_by_week,
 )
 from airtally.schema import text_ddl
 from airtally.sources import storage
 from airtally.sources.feeds import FeedSource
 from airtally.sources.ingest import ROW_COLUMNS
-from airtally.sources.sinks import write_table
 from airtally.sources.versions import VersionedTable
 
-_STORED_SCHEMA = f"{text_ddl(*ROW_COLUMNS)}, loadable boolean, delivery int"
+_STORED_SCHEMA = f"{text_ddl(*ROW_COLUMNS)}, loadable boolean, delivery int, week_start date"
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class FeedArchive:
         """
         archive = cls._new(airings.sparkSession, path)
         columns = [name for name in ROW_COLUMNS if name in airings.columns]
-        write_table(airings.selectExpr(*columns), f"{path}/base")
+        write_by_week(airings.selectExpr(*columns), f"{path}/base")
         return archive._start_from(f"{path}/base", held_files)
 
     @classmethod
@@ -88,20 +90,24 @@ class FeedArchive:
         """The held listing, with each file's ``outcome`` in the last merge."""
         return self._listings.read().where("size_bytes IS NOT NULL")
 
-    def rows(self) -> DataFrame:
-        """The current rows: ``file_name`` and the 38 conformed columns, all products."""
-        current = self._listings.current()
-        parts = []
+    def rows(self, period: DateRange | None = None) -> DataFrame:
+        """The current rows: ``file_name`` and the 38 conformed columns, all products.
+
+        Deliveries whose files have all been replaced are not read. With a ``period``, neither are
+        the weeks outside it, as far as the rows are stored by week.
+        """
+        listing = self._listings.read(self._listings.current())
+        parts = [self.spark.createDataFrame([], _STORED_SCHEMA).limit(0)]
         if storage.exists(self.spark, self._base_note):
             base = self.spark.read.parquet(storage.read_note(self.spark, self._base_note))
-            delivery = exprs(delivery=str(FIRST_DELIVERY))
-            parts.append(conform_schema(base, ROW_COLUMNS).withColumns(delivery))
-        if storage.exists(self.spark, f"{self.path}/rows"):
-            finished = [v.number for v in self._listings.committed() if v.number <= current.number]
-            stored = self.spark.read.schema(_STORED_SCHEMA).parquet(f"{self.path}/rows")
-            usable = stored.where(f"loadable AND delivery IN ({', '.join(map(str, finished))})")
-            parts.append(usable.drop("loadable"))
-        return live_rows(reduce(DataFrame.unionByName, parts), self._listings.read(current))
+            parts.append(base.withColumns(exprs(delivery=str(FIRST_DELIVERY))))
+        live = listing.where(f"kept AND delivery > {FIRST_DELIVERY}").select("delivery").distinct()
+        if folders := [f"{self.path}/rows/delivery={number}" for (number,) in live.collect()]:
+            reader = self.spark.read.schema(_STORED_SCHEMA).option("basePath", f"{self.path}/rows")
+            parts.append(reader.parquet(*folders).where("loadable"))
+        columns = (*ROW_COLUMNS, "delivery")
+        parts = [conform_schema(skip_other_weeks(part, period), columns) for part in parts]
+        return live_rows(reduce(DataFrame.union, parts), listing)
 
     def merge(self, vendor: FeedSource) -> RefreshCounts:
         """Fetch the vendor's new and resized files; each replaces all earlier rows of its name."""

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.calendar import moment_timestamp
-from airtally.functions.parsing import EPOCH
+from airtally.functions.calendar import moment_timestamp, week_start
+from airtally.functions.parsing import EPOCH, parse_date
 from airtally.functions.sql import exprs, named
 from airtally.operators.joins import fits_broadcast, lookup_join
 from airtally.operators.spots import SPOT_KEY
@@ -142,6 +142,13 @@ def _report(outcomes: DataFrame, rules: FeedRules) -> RefreshCounts:
     return counts
 
 
+def write_by_week(rows: DataFrame, path: str) -> DataFrame:
+    """Store raw feed rows in a folder per ``week_start``, so that a report can skip other weeks."""
+    dated = rows.withColumns(exprs(day=parse_date("air_date")))
+    weeks = dated.withColumns(exprs(week_start=week_start("day"))).drop("day")
+    return write_table(weeks, path, ["week_start"]).drop("week_start")
+
+
 def refresh_feeds(
     vendor: FeedSource,
     held: DataFrame,
@@ -152,15 +159,22 @@ def refresh_feeds(
 ) -> Refresh:
     """Fetch the new and resized files of the vendor's latest batch, and write the new listing.
 
-    With ``rows_path`` their ``columns`` are parsed into a table there; without, the files are only
-    measured. One that fails to arrive is logged and counted, and the next refresh tries it again.
+    With ``rows_path`` their ``columns`` are parsed into a table there, by :func:`write_by_week`;
+    without, the files are only measured. One that fails to arrive is logged and counted, and the
+    next refresh tries it again.
     """
-    offered = storage.materialize(mark_latest_batch(vendor.listing(), vendor.rules), "offered")
-    wanted = vendor.only(changed_files(offered.where("in_latest_batch"), held))
+    offered, batch = storage.materialize_and_measure(
+        mark_latest_batch(vendor.listing(), vendor.rules),
+        "offered",
+        since="string(min(IF(in_latest_batch, modified_at, NULL)))",
+        undated="count_if(in_latest_batch AND modified_at IS NULL)",
+    )
+    changed = changed_files(offered.where("in_latest_batch"), held)
+    wanted = vendor.only(changed, modified_since=None if batch["undated"] else batch["since"])
     if rows_path is None:
         lines, rows = wanted.lines(), None
     else:
-        lines = write_table(parse_lines(wanted, columns), rows_path)
+        lines = write_by_week(parse_lines(wanted, columns), rows_path)
         rows = loadable_rows(lines)
     outcomes = _outcomes(offered, held, files_read(lines), delivery, vendor.rules)
     outcomes = write_table(outcomes, listing_path)

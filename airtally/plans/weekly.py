@@ -2,12 +2,13 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.filters import AllowList, reportable
 from airtally.periods import DateRange
-from airtally.plans.accounting import stage_counts
+from airtally.plans.accounting import count_stages, mark_stages, stage_counts
 from airtally.plans.archive import FeedArchive
 from airtally.plans.report import REPORT_INPUTS, station_report
 from airtally.sources.feeds import FeedRules
@@ -19,29 +20,19 @@ from airtally.sources.storage import temporary_scratch
 log = logging.getLogger(__name__)
 
 
-def publish_report(
-    airings: DataFrame,
-    period: DateRange,
-    lookups: Lookups,
-    allow_list: AllowList,
-    output: str | None = None,
-    style: CsvStyle = CsvStyle(),
-) -> str:
-    """Write the period's report as CSV, replacing an earlier run's, and return its path.
-
-    Without ``output`` the report is named after its dates. At log level INFO, the row counts per
-    file and per stage are logged too.
-    """
-    if log.isEnabledFor(logging.INFO):
-        for count in stage_counts(airings, allow_list, lookups.roster, period).toLocalIterator():
-            log.info("%s: %d rows", count.file_name or f"Stage {count.stage}", count.row_count)
+def _publish(report: DataFrame, period: DateRange, output: str | None, style: CsvStyle) -> str:
+    """Write the report in place of an earlier run's. By default it is named after its dates."""
     output = output or report_name(period)
-    report = station_report(reportable(airings, allow_list, period), lookups)
     write_report_csv(report, output, style)
     log.info("Wrote the report for %s to %s to %s", period.start, period.end, output)
     return output
 
 
+def _log_counts(counts: DataFrame) -> None:
+    for count in counts.toLocalIterator():
+        log.info("%s: %d rows", count.file_name or f"Stage {count.stage}", count.row_count)
+
+
 def run_weekly_report(
     spark: SparkSession,
     start: date,
@@ -54,11 +45,19 @@ def run_weekly_report(
     style: CsvStyle = CsvStyle(),
     rules: FeedRules = FeedRules(),
 ) -> str:
-    """Report on every feed file in a folder, whatever its age, and return the report's path."""
+    """Report on every feed file in a folder, whatever its age, and return the report's path.
+
+    The files are read once; only the period's promos and the row counts are stored. At log level
+    INFO, the counts per file and per stage are logged.
+    """
     period = DateRange(start, end)
+    mark = partial(mark_stages, allow_list=allow_list, period=period)
     with temporary_scratch(spark):
-        airings = read_feed_folder(spark, feed_dir, rules, REPORT_INPUTS)
-        return publish_report(airings, period, lookups, allow_list, output, style)
+        feeds = read_feed_folder(spark, feed_dir, mark, rules, REPORT_INPUTS, few_kept=True)
+        output = _publish(station_report(feeds.rows(), lookups), period, output, style)
+        if log.isEnabledFor(logging.INFO):
+            _log_counts(count_stages(feeds.tallies.where("loadable"), lookups.roster))
+    return output
 
 
 def run_refresh_and_report(
@@ -86,4 +85,8 @@ def run_refresh_and_report(
         if vendor_dir is None:
             raise ValueError("a refresh needs the vendor's folder")
         archive.merge(open_feeds(spark, vendor_dir, rules))
-    return publish_report(archive.rows(), period, lookups, allow_list, output, style)
+    promos = reportable(archive.rows(period), allow_list, period)
+    output = _publish(station_report(promos, lookups), period, output, style)
+    if log.isEnabledFor(logging.INFO):
+        _log_counts(stage_counts(archive.rows(), allow_list, lookups.roster, period))
+    return output

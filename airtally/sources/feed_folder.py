@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.errors import NoFeedFilesError
 from airtally.functions.calendar import moment_timestamp
 from airtally.functions.sql import exprs, literal, named
-from airtally.operators.joins import keep_listed, lookup_join
+from airtally.operators.joins import lookup_join
 from airtally.sources import storage
 from airtally.sources.feeds import (
     BYTE_ORDER_MARK,
@@ -27,7 +29,15 @@ from airtally.sources.feeds import (
     without_return,
 )
 
-MAX_NAMED_FILES = 50_000
+# Errors that lie with the file itself, so that reading it again will not help.
+_LASTING_FAULT = re.compile(
+    r"(Checksum|BlockMissing|FileNotFound|AccessControl|AccessDenied)Exception.*"
+)
+# Hadoop's local file system fails on naming the checksum file of a name with a colon.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def folder_options(rules: FeedRules) -> dict[str, str | bool]:
@@ -35,27 +45,34 @@ def folder_options(rules: FeedRules) -> dict[str, str | bool]:
     return {"pathGlobFilter": rules.glob, "recursiveFileLookup": True}
 
 
+def unescaped(name: str) -> str:
+    """SQL: a file name as it is, from its spelling in a URI."""
+    return f"url_decode(replace({name}, '+', '%2B'))"
+
+
 def files_directly_in(scan: DataFrame, folder: str) -> DataFrame:
-    """Limit a file scan to the folder's own files, and add ``file_name`` and ``file_bytes``.
+    """Limit a file scan to the folder's own files, and say where each row lies in its file.
 
-    Spark applies conditions on these two columns to the listing, so other files are not opened.
+    Spark applies conditions on ``file_name`` and ``file_bytes`` to the listing.
     """
     parent = literal(storage.uri(scan.sparkSession, folder) + "/")
     return scan.where(f"_metadata.file_path = concat({parent}, _metadata.file_name)").withColumns(
         exprs(
-            file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
+            file_name=unescaped("_metadata.file_name"),
             file_bytes="_metadata.file_size",
+            split_start="_metadata.file_block_start",
         )
     )
 
 
 @dataclass(frozen=True)
 class FeedFolder(FeedSource):
-    """The feed files directly inside a folder.
+    """The feed files directly inside a folder. Its subfolders are not listed.
 
     A file up to ``whole_file_bytes`` is read in one piece, so that its header and lines meet
     without a shuffle. A larger one is read in splits by many tasks. With ``skip_unreadable``, a
     file that cannot be read to its end gives no lines at all; without, it stops the job.
+    :meth:`fault` tells whether such a file is really damaged.
     """
 
     spark: SparkSession
@@ -64,7 +81,7 @@ class FeedFolder(FeedSource):
     whole_file_bytes: int = WHOLE_FILE_BYTES
     skip_unreadable: bool = True
     list_zero_byte_files: bool = True
-    chosen: tuple[DataFrame | list[str], ...] = ()
+    chosen: DataFrame | None = None
 
     def listing(self) -> DataFrame:
         listed = self._files.selectExpr(
@@ -88,33 +105,63 @@ class FeedFolder(FeedSource):
             return lines
         return lines.unionByName(self._large_file_lines)
 
-    def only(self, files: DataFrame) -> FeedFolder:
-        """Few files are named to the scan, which then opens no other. Many are joined to it."""
-        names = files.select("file_name")
-        first = [name for (name,) in names.take(MAX_NAMED_FILES + 1)]
-        chosen = names if len(first) > MAX_NAMED_FILES else first
-        return replace(self, chosen=(*self.chosen, chosen))
-
-    def _keep_chosen(self, rows: DataFrame, *, joins: bool = True) -> DataFrame:
-        for names in self.chosen:
-            if joins or isinstance(names, list):
-                rows = keep_listed(rows, "file_name", names)
-        return rows
-
-    def _scan(self, file_format: str, **options: str) -> DataFrame:
+    def only(self, files: DataFrame, modified_since: str | None = None) -> FeedFolder:
+        """The files are named to the scan, however many they are, and it touches no other."""
+        names = files.select("file_name").distinct()
+        if self.chosen is not None:
+            names = names.join(self.chosen, "file_name", "semi")
+        return replace(self, chosen=storage.checkpoint(names))
+
+    def strictly(self, names: list[str]) -> FeedFolder:
+        """Just these files, read so that an error fails the task and Spark tries it again."""
+        chosen = self.spark.createDataFrame(pa.table({"file_name": names}))
+        return replace(self, chosen=chosen, skip_unreadable=False)
+
+    def fault(self, name: str) -> str | None:
+        """Why a file cannot be read, or None if it can. An error that may pass is raised."""
+        try:
+            lines = self.strictly([name])._scan("text", lineSep="\n").count()
+        except (Py4JJavaError, PySparkException) as error:
+            if lasting := _LASTING_FAULT.search(str(error)):
+                return lasting[0]
+            raise
+        return None if lines else "it is gone"
+
+    def _listed(self) -> DataFrame:
         if not storage.exists(self.spark, self.path):
             raise NoFeedFilesError(f"there is no folder {self.path}")
+        return storage.listed_names(self.spark, self.path)
+
+    @cached_property
+    def _names(self) -> DataFrame:
+        names = self._listed() if self.chosen is None else self.chosen
+        return names.where(self.rules.is_feed_name("file_name"))
+
+    def _load(self, names: DataFrame, file_format: str, options: dict[str, str]) -> DataFrame:
         reader = self.spark.read.format(file_format).options(
             ignoreCorruptFiles=self.skip_unreadable,
             ignoreMissingFiles=self.skip_unreadable,
-            **folder_options(self.rules),
-            **options,
+            **folder_options(self.rules) | options,
         )
-        return files_directly_in(reader.load(self.path), self.path)
+        try:
+            scan = storage.load_named(reader, self.path, names)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            still_there = names.join(self._listed(), "file_name", "semi")
+            scan = storage.load_named(reader, self.path, still_there)
+        return files_directly_in(scan, self.path)
+
+    def _scan(self, file_format: str, **options: str) -> DataFrame:
+        has_colon = "contains(file_name, ':')"
+        scan = self._load(self._names.where(f"NOT {has_colon}"), file_format, options)
+        if (awkward := self._names.where(has_colon)).isEmpty():
+            return scan
+        return scan.union(self._load(awkward, file_format, options | _WITHOUT_CHECKSUM_FILES))
 
     @cached_property
     def _files(self) -> DataFrame:
-        return self._keep_chosen(self._scan("binaryFile"))
+        return self._scan("binaryFile")
 
     def _small_bodies(self) -> DataFrame:
         small = self._files.where(f"file_bytes <= {self.whole_file_bytes}")
@@ -128,11 +175,7 @@ class FeedFolder(FeedSource):
     @cached_property
     def _zero_byte_files(self) -> DataFrame:
         """Spark lists such files but scans none, and an emptied file must not go unnoticed."""
-        folder = urlsplit(storage.uri(self.spark, self.path)).path
-        paths = (urlsplit(uri).path.rpartition("/") for uri in self._files.inputFiles())
-        names = [unquote(name) for parent, _, name in paths if parent == folder]
-        listed = self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-        unscanned = self._keep_chosen(listed).join(self._files, "file_name", "anti")
+        unscanned = self._names.join(self._files, "file_name", "anti")
         empty = [
             {"file_name": name, "modified": facts.modified_seconds}
             for (name,) in unscanned.collect()
@@ -154,16 +197,15 @@ class FeedFolder(FeedSource):
         if self._files.where(is_large).isEmpty():
             return None
         scan = self._scan("text", lineSep="\n").where(is_large)
-        # Rows are numbered as they are read: after names prune the scan, but before any join.
-        numbered = self._keep_chosen(scan, joins=False).selectExpr(
+        numbered = scan.selectExpr(
             "file_name",
             "file_bytes",
-            "_metadata.file_block_start AS split_start",
+            "split_start",
             "monotonically_increasing_id() AS scan_id",
             "octet_length(value) + 1 AS line_bytes",
             "make_valid_utf8(value) AS line",
         )
-        lines = storage.materialize(self._keep_chosen(numbered), "feed-lines")
+        lines = storage.materialize(numbered, "feed-lines")
         splits = storage.materialize(_split_index(lines), "feed-splits").drop("file_bytes")
         placed = lookup_join(lines, splits, ["file_name", "split_start"], "inner")
         return kept_lines(placed, "scan_id + line_offset")

@@ -6,8 +6,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from airtally.functions.sql import exprs
-from airtally.operators.joins import keep_listed
+from airtally.functions.sql import exprs, literal
+from airtally.operators.joins import keep_few_listed
 from airtally.sources.feeds import (
     HEADER_COLUMNS,
     WHOLE_FILE_BYTES,
@@ -24,8 +24,8 @@ BODY_TABLE_SCHEMA = "file_name string, size_bytes bigint, modified_at timestamp_
 class FeedTable(FeedSource):
     """Feed files as rows with the columns of ``BODY_TABLE_SCHEMA``; other names are ignored.
 
-    The lines of a file listed with more than ``whole_file_bytes`` are dealt out to many tasks
-    before they are parsed. Going by the listed size lets the scan for such files skip the rest.
+    The lines of a body of more than ``whole_file_bytes`` are dealt out to many tasks before they
+    are parsed, whatever size it is listed with.
     """
 
     files: DataFrame
@@ -33,12 +33,16 @@ class FeedTable(FeedSource):
     whole_file_bytes: int = WHOLE_FILE_BYTES
     chosen: tuple[DataFrame, ...] = ()
 
+    def _feed_files(self) -> DataFrame:
+        feed_files = self.files.where(self.rules.is_feed_name("file_name"))
+        return feed_files.withColumns(exprs(file_bytes="bigint(octet_length(body))"))
+
     def bodies(self) -> DataFrame:
         """The feed files' rows, with ``file_bytes``, the size of the body in UTF-8."""
-        feed_files = self.files.where(self.rules.is_feed_name("file_name"))
+        bodies = self._feed_files()
         for names in self.chosen:
-            feed_files = keep_listed(feed_files, "file_name", names)
-        return feed_files.withColumns(exprs(file_bytes="bigint(octet_length(body))"))
+            bodies = keep_few_listed(bodies, "file_name", names)
+        return bodies
 
     def listing(self) -> DataFrame:
         return self.bodies().select("file_name", "size_bytes", "modified_at")
@@ -47,11 +51,14 @@ class FeedTable(FeedSource):
         return body_headers(self.bodies()).select(*HEADER_COLUMNS)
 
     def lines(self) -> DataFrame:
-        bodies, is_large = self.bodies(), f"size_bytes > {self.whole_file_bytes}"
-        if self.files.where(is_large).isEmpty():
+        bodies, is_large = self.bodies(), f"file_bytes > {self.whole_file_bytes}"
+        if self._feed_files().where(is_large).isEmpty():
             return body_lines(bodies)
-        small = body_lines(bodies.where(f"({is_large}) IS NOT TRUE"))
+        small = body_lines(bodies.where(f"NOT {is_large}"))
         return small.unionByName(body_lines(bodies.where(is_large), spread=True))
 
-    def only(self, files: DataFrame) -> FeedTable:
-        return replace(self, chosen=(*self.chosen, files))
+    def only(self, files: DataFrame, modified_since: str | None = None) -> FeedTable:
+        recent = self.files
+        if modified_since is not None:
+            recent = recent.where(f"modified_at >= TIMESTAMP_NTZ {literal(modified_since)}")
+        return replace(self, files=recent, chosen=(*self.chosen, files))

@@ -82,8 +82,12 @@ class FeedSource(Protocol):
         but left out.
         """
 
-    def only(self, files: DataFrame) -> FeedSource:
-        """The same source, limited to the ``file_name`` values in ``files``."""
+    def only(self, files: DataFrame, modified_since: str | None = None) -> FeedSource:
+        """The same source, limited to the ``file_name`` values in ``files``.
+
+        ``modified_since``, a timestamp as text, promises that all those files are listed with that
+        time or a later one, which may let the source pass over older ones unread.
+        """
 
 
 def without_return(line: str) -> str:

@@ -1,7 +1,9 @@
 """From feed lines to rows with the 38 conformed columns, and what became of each file."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +11,7 @@ from airtally.errors import NoFeedFilesError, NoUsableRowsError
 from airtally.functions.delimited import field_values
 from airtally.functions.sql import named
 from airtally.operators.columns import evaluate_once
-from airtally.operators.filters import AllowList, keep_tracked
+from airtally.operators.filters import AllowList, mark_tracked
 from airtally.schema import CONFORMED_COLUMNS
 from airtally.sources import storage
 from airtally.sources.feed_folder import FeedFolder
@@ -60,9 +62,13 @@ def loadable_rows(parsed: DataFrame) -> DataFrame:
 
 
 def files_read(lines: DataFrame, **counts: str) -> DataFrame:
-    """Per file among the lines, parsed or not: ``file_bytes``, ``data_lines`` and more counts."""
+    """Per file among the lines, parsed or not: ``file_bytes``, ``data_lines`` and more counts.
+
+    A row with a column ``lines`` stands for that many lines.
+    """
+    each = "lines" if "lines" in lines.columns else "1"
     return lines.groupBy("file_name", "file_bytes", "clashes").agg(
-        *named(data_lines="count_if(line_number > 1)", **counts)
+        *named(data_lines=f"sum(IF(line_number > 1, {each}, 0))", **counts)
     )
 
 
@@ -95,32 +101,92 @@ def skipped_files(statuses: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class SiftedFeeds:
+    """What one pass over feed files left in the shared folder; see :func:`sift_feeds`."""
+
+    tallies: DataFrame
+    """Every line's file and flags, in rows that stand for so many ``lines``."""
+    files: DataFrame
+    """The :func:`file_status` of every file."""
+    columns: Sequence[str]
+
+    def rows(self) -> DataFrame:
+        """``file_name`` and the feed columns of the kept rows."""
+        kept = self.tallies.where("loadable AND kept")
+        repeated = kept.selectExpr("*", "explode(sequence(1, lines))")
+        return repeated.select("file_name", *self.columns)
+
+
+def sift_feeds(
+    source: FeedFolder,
+    mark: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str] = CONFORMED_COLUMNS,
+    *,
+    few_kept: bool = False,
+) -> SiftedFeeds:
+    """Parse each file once, and store the values of only the rows that ``mark`` flags ``kept``.
+
+    Of other lines just the flags are stored, and with ``few_kept`` just their counts, for which
+    the kept rows are shuffled. Rows, counts and warnings agree even if a file changes later. A
+    file is skipped as unreadable only if a second attempt shows a fault of its own.
+    """
+
+    def store(files: FeedFolder) -> DataFrame:
+        marked = mark(parse_lines(files, columns))
+        lines = marked.selectExpr(
+            *(name for name in marked.columns if name not in (*columns, "line_number")),
+            "least(line_number, 2) AS line_number",
+            *(f"IF(loadable AND kept, {name}, NULL) AS {name}" for name in columns),
+        )
+        if few_kept:
+            return storage.materialize(
+                lines.groupBy(*lines.columns).agg(*named(lines="count(*)")), "feeds"
+            )
+        return storage.materialize(lines.selectExpr("*", "1L AS lines"), "feeds")
+
+    tallies, recovered = store(source), []
+    files = storage.checkpoint(file_status(source, tallies))
+    faulty = skipped_files(files).where("file_status IN ('unreadable', 'bad_header')")
+    for name, status, reason in faulty.toLocalIterator():
+        if status == "bad_header":
+            log.warning("Skipped %s: %s", name, reason)
+        elif fault := source.fault(name):
+            log.warning("Skipped %s: %s (%s)", name, reason, fault)
+        else:
+            recovered.append(name)
+    if recovered:
+        tallies = tallies.union(store(source.strictly(recovered)))
+        files = storage.checkpoint(file_status(source, tallies))
+    return SiftedFeeds(tallies, files, columns)
+
+
 def read_feed_folder(
     spark: SparkSession,
     folder: str,
+    mark: Callable[[DataFrame], DataFrame],
     rules: FeedRules = FeedRules(),
     columns: Sequence[str] = CONFORMED_COLUMNS,
-) -> DataFrame:
-    """The rows of a folder's feed files, all products. Warns of bad files; raises without rows.
-
-    The files are parsed once, into Parquet in the shared folder. Rows and warnings both come from
-    there, so they agree even if a file changes later, and later steps read only their columns.
-    """
+    *,
+    few_kept: bool = False,
+) -> SiftedFeeds:
+    """:func:`sift_feeds` for all of a folder's feed files. Raises if none has usable rows."""
     source = FeedFolder(spark, folder, rules, list_zero_byte_files=False)
-    parsed = storage.materialize(parse_lines(source, columns), "feeds")
-    files = storage.checkpoint(file_status(source, parsed))
-    unreadable = skipped_files(files).where("file_status IN ('unreadable', 'bad_header')")
-    for skipped in unreadable.toLocalIterator():
-        log.warning("Skipped %s: %s", skipped.file_name, skipped.reason)
-    if files.where("file_status = 'ok'").isEmpty():
+    sifted = sift_feeds(source, mark, columns, few_kept=few_kept)
+    if sifted.files.where("file_status = 'ok'").isEmpty():
         if FeedFolder(spark, folder, rules).listing().isEmpty():
             raise NoFeedFilesError(f"{folder} holds no file named {rules.glob}")
         raise NoUsableRowsError(f"no feed file in {folder} has usable rows")
-    return loadable_rows(parsed)
+    return sifted
+
+
+def keeping_tracked(allow_list: AllowList) -> Callable[[DataFrame], DataFrame]:
+    """The ``mark`` that keeps the rows of tracked products."""
+    return partial(mark_tracked, allow_list=allow_list, name="kept")
 
 
 def load_feed_folder(
     spark: SparkSession, folder: str, allow_list: AllowList, rules: FeedRules = FeedRules()
 ) -> DataFrame:
     """The tracked rows of a folder's feed files, repeats kept: the file and 38 text columns."""
-    return keep_tracked(read_feed_folder(spark, folder, rules), allow_list)
+    return read_feed_folder(spark, folder, keeping_tracked(allow_list), rules).rows()

@@ -9,9 +9,16 @@ import pytest
 from airtally import Tables
 from airtally.errors import LookupFileError, NoFeedFilesError, NoUsableRowsError
 from airtally.operators.joins import BROADCAST_LIMIT_SETTING
-from airtally.sources import feed_folder
+from airtally.sources import storage
 from airtally.sources.feed_folder import FeedFolder
-from airtally.sources.ingest import file_status, load_feed_folder, parse_lines
+from airtally.sources.feed_table import BODY_TABLE_SCHEMA, FeedTable
+from airtally.sources.ingest import (
+    file_status,
+    keeping_tracked,
+    load_feed_folder,
+    parse_lines,
+    sift_feeds,
+)
 from airtally.sources.lookups import LookupFolder
 from tests.builders import (
     airing,
@@ -55,10 +62,40 @@ def test_bad_files_are_skipped_with_a_warning(spark, tmp_path, caplog):
         write_feed(tmp_path / subfolder, "nested", good)
     rows = load_feed_folder(spark, str(tmp_path), ["DUX"])
     assert rows_of(rows, "file_name") == [("S_All_6_good.txt",)]
-    assert sorted(caplog.messages) == [
-        "Skipped S_All_6_broken.txt: it could not be read",
-        "Skipped S_All_6_clash.txt: two names in its header stand for the same column",
-    ]
+    broken, clash = sorted(caplog.messages)
+    assert broken.startswith("Skipped S_All_6_broken.txt: it could not be read (ChecksumException")
+    assert clash == "Skipped S_All_6_clash.txt: two names in its header stand for the same column"
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 10])
+def test_odd_names_are_read_and_subfolders_are_not_listed(spark, tmp_path, whole_file_bytes):
+    keys = ("12:30", "[a]", "a,b", "{x}*?", "a\\b %41+é")
+    for key in keys:
+        write_feed(tmp_path, key, feed_text([airing()]))
+    write_feed(tmp_path / "old" / "deep", "nested", feed_text([airing()]))
+    folder = FeedFolder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    statuses = rows_of(file_status(folder, folder.lines()), "file_name", "file_status")
+    assert statuses == [(f"S_All_6_{key}.txt", "ok") for key in sorted(keys)]
+    assert len(folder.listing().inputFiles()) == len(keys)
+
+
+def test_a_file_that_fails_only_once_is_not_skipped(spark, tmp_path, monkeypatch):
+    text, second_attempt = feed_text([airing()]), FeedFolder.fault
+    flaky = write_unreadable_feed(spark, tmp_path, "flaky", text)
+
+    def heal_first(folder: FeedFolder, name: str) -> str | None:
+        storage.write_note(spark, str(flaky), text)
+        return second_attempt(folder, name)
+
+    monkeypatch.setattr(FeedFolder, "fault", heal_first)
+    sifted = sift_feeds(FeedFolder(spark, str(tmp_path)), keeping_tracked(["DUX"]))
+    assert sifted.rows().count() == 1 and rows_of(sifted.files, "file_status") == [("ok",)]
+
+
+def test_a_chosen_file_that_is_gone_gives_no_lines(spark, tmp_path):
+    write_feed(tmp_path, "1", feed_text([airing()]))
+    names = spark.createDataFrame([("S_All_6_1.txt",), ("S_All_6_gone.txt",)], ["file_name"])
+    assert FeedFolder(spark, str(tmp_path)).only(names).lines().count() == 2
 
 
 def test_a_folder_without_rows_is_an_error(spark, tmp_path):
@@ -84,11 +121,7 @@ def test_a_folder_reads_like_the_table_of_its_files(
     assert_same_rows(folder.headers(), table.headers())
 
 
-@pytest.mark.parametrize("max_named_files", [100, 1])
-def test_only_the_chosen_files_are_read(
-    spark, set_conf, monkeypatch, hostile_dir, hostile_folder, max_named_files
-):
-    monkeypatch.setattr(feed_folder, "MAX_NAMED_FILES", max_named_files)
+def test_only_the_chosen_files_are_read(spark, set_conf, hostile_dir, hostile_folder):
     set_conf(BROADCAST_LIMIT_SETTING, "0")
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     table = Tables(spark, hostile_dir).vendor_files()
@@ -112,6 +145,13 @@ def test_large_bodies_read_like_small_ones(spark, hostile_dir):
     assert_same_rows(replace(table, whole_file_bytes=2000).lines(), table.lines())
 
 
+def test_a_large_body_is_spread_though_its_listed_size_is_null(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    files = spark.createDataFrame([("S_All_6_1.txt", None, None, "x\n" * 40_000)], BODY_TABLE_SCHEMA)
+    lines = FeedTable(files, whole_file_bytes=2000).lines()
+    assert lines.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_a_large_file_that_breaks_near_its_end_gives_no_lines(spark, set_conf, tmp_path):
     set_conf("spark.sql.files.maxPartitionBytes", "100000")
     write_unreadable_feed(spark, tmp_path, "broken", feed_text([airing()] * 5000))

@@ -10,8 +10,11 @@ from airtally.catalog import QUERIES
 from airtally.operators.copies import remove_copies
 from airtally.operators.filters import reportable
 from airtally.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
+from airtally.plans import refresh
 from airtally.plans.archive import FeedArchive
-from tests.builders import WEEK
+from airtally.sources.feed_folder import FeedFolder
+from airtally.sources.ingest import files_read
+from tests.builders import WEEK, airing, feed_text, write_feed
 
 
 @pytest.fixture
@@ -83,6 +86,31 @@ def test_a_week_of_a_large_archive_is_selected_before_any_shuffle(
     assert "_salt" in plan and "StringContains(air_date,6/1/2026)" in plan
 
 
+def test_a_refresh_drops_unchosen_bodies_before_any_shuffle(
+    spark, set_conf, plan_of, monkeypatch, sample_dir, tmp_path
+):
+    set_conf(BROADCAST_LIMIT_SETTING, "0")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = []
+    monkeypatch.setattr(
+        refresh, "files_read", lambda lines: plans.append(plan_of(lines)) or files_read(lines)
+    )
+    QUERIES["feed_folder_refresh"](spark, sample_dir, str(tmp_path))
+    above, scan = plans[0].split("FileScan", 1)
+    assert "body" in scan.splitlines()[0] and "GreaterThanOrEqual(modified_at" in scan.splitlines()[0]
+    assert above.rindex("Exchange") < above.rindex("_bits")
+
+
+def test_a_report_skips_other_weeks_and_superseded_deliveries(spark, plan_of, tmp_path):
+    archive = FeedArchive(spark, str(tmp_path / "archive"))
+    for copies in (2, 3):
+        write_feed(tmp_path / "vendor", "1", feed_text([airing(), airing(air_date="5/4/2026")] * copies))
+        archive.merge(FeedFolder(spark, str(tmp_path / "vendor")))
+    assert archive.rows().count() == 6 and archive.rows(WEEK).count() == 3
+    assert not any("delivery=1" in path for path in archive.rows().inputFiles())
+    assert re.search(r"PartitionFilters: \[[^]]*week_start", plan_of(archive.rows(WEEK)))
+
+
 def test_only_tables_of_known_small_size_are_broadcast(spark, set_conf, sample_dir):
     roster = Tables(spark, sample_dir).roster
     assert fits_broadcast(roster)
