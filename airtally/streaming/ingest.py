@@ -1,27 +1,22 @@
 """Loading feed files as they land, each exactly once."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.functions.sql import exprs
-from airtally.operators.filters import AllowList, keep_tracked
+from airtally.functions.sql import literal
+from airtally.operators.filters import AllowList
 from airtally.schema import text_ddl
-from airtally.sources.feed_folder import FeedFolder, files_directly_in, folder_options
+from airtally.session import session_with
+from airtally.sources import storage
+from airtally.sources.feed_folder import FeedFolder, files_directly_in, folder_options, unescaped
 from airtally.sources.feeds import FeedRules
-from airtally.sources.ingest import (
-    ROW_COLUMNS,
-    file_status,
-    loadable_rows,
-    parse_lines,
-    skipped_files,
-)
-from airtally.sources.storage import temporary_scratch
-from airtally.streaming.job import BatchTable, StreamJob, file_stream
+from airtally.sources.ingest import ROW_COLUMNS, keeping_tracked, sift_feeds, skipped_files
+from airtally.streaming.job import BatchTable, StreamJob, checkpoint_of, file_stream
 
 FILES_PER_BATCH = 10_000
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STATUS_SCHEMA = "file_name string, file_status string, file_bytes bigint, data_lines bigint"
 
@@ -55,30 +50,37 @@ class FeedIngest:
         The stream tracks which files are new. They are then read like any feed folder, so that a
         large file is shared among many tasks.
         """
+        session = session_with(self.spark, storage.few_listing_tasks(self.spark))
         files = (
-            file_stream(self.spark, _FILE_SCHEMA, files_per_batch)
+            file_stream(session, _FILE_SCHEMA, files_per_batch)
             .format("binaryFile")
             .options(ignoreMissingFiles=True, **folder_options(self.rules))
             .load(self.feed_dir)
         )
         arrivals = files_directly_in(files, self.feed_dir).select("file_name")
         writer = arrivals.writeStream.foreachBatch(self._load)
-        # Left alone, Spark looks at each new file in a task of its own.
-        settings = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
-        return StreamJob(self.spark, self.path, writer, self._rows.read, settings)
+        return StreamJob(session, self.path, writer, self._rows.read)
+
+    def _noted_names(self, batch_id: int) -> DataFrame:
+        """The batch's files as the stream's checkpoint lists them, with those of zero bytes."""
+        log = f"{checkpoint_of(self.path)}/sources/0/{batch_id}"
+        log = log if storage.exists(self.spark, log) else f"{log}.compact"
+        parent = literal(urlsplit(storage.uri(self.spark, self.feed_dir)).path + "/")
+        name = "substring_index(path, '/', -1)"
+        return (
+            self.spark.read.json(log, "path string, batchId bigint")
+            .where(f"batchId = {batch_id} AND parse_url(path, 'PATH') = concat({parent}, {name})")
+            .selectExpr(f"{unescaped(name)} AS file_name")
+        )
 
     def _load(self, arrivals: DataFrame, batch_id: int) -> None:
-        folder = FeedFolder(self.spark, self.feed_dir, self.rules, list_zero_byte_files=False)
-        with temporary_scratch(self.spark):
-            arrived = folder.only(arrivals)
-            statuses = self._statuses.append(file_status(arrived, arrived.lines()), batch_id)
-            # A file on record as loaded must load, so a read error now fails the batch.
-            strict = replace(folder, skip_unreadable=False)
-            rows = loadable_rows(parse_lines(strict.only(statuses.where("file_status = 'ok'"))))
-            self._rows.append(keep_tracked(rows, self.allow_list), batch_id)
+        folder = FeedFolder(self.spark, self.feed_dir, self.rules)
+        with storage.temporary_scratch(self.spark):
+            arrived = folder.only(self._noted_names(batch_id).union(arrivals))
+            sifted = sift_feeds(arrived, keeping_tracked(self.allow_list))
+            self._statuses.append(sifted.files, batch_id)
+            self._rows.append(sifted.rows(), batch_id)
 
     def skipped(self) -> DataFrame:
-        """The files that added no rows, with the reason. Zero-byte files never enter a batch."""
-        listing = FeedFolder(self.spark, self.feed_dir, self.rules).listing()
-        zero_byte = listing.where("size_bytes = 0").withColumns(exprs(file_status="'too_small'"))
-        return skipped_files(self._statuses.read()).unionByName(skipped_files(zero_byte))
+        """The files that added no rows, with the reason, even if they are gone by now."""
+        return skipped_files(self._statuses.read())

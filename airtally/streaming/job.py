@@ -1,12 +1,14 @@
 """What the streaming jobs share: file sources, starting and stopping, and a replay-safe table."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from airtally.session import changed_settings
 from airtally.sources import storage
 from airtally.sources.sinks import write_table
 from airtally.sources.tables import SCHEMAS
@@ -42,26 +44,16 @@ def small_state(spark: SparkSession) -> dict[str, str]:
     return {_PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), SMALL_STATE_PARTITIONS))}
 
 
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def checkpoint_of(path: str) -> str:
+    """Where the stream that writes under ``path`` notes its progress."""
+    return f"{path}/_checkpoint"
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming write under ``path``, and ``read``, which gives the table that it maintains.
 
-    The ``settings`` hold only during a call; a running stream keeps the copy that it started with.
+    The ``settings`` hold only while the stream starts; it keeps a copy of its own.
     """
 
     spark: SparkSession
@@ -71,17 +63,16 @@ class StreamJob:
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/_checkpoint")
+        with changed_settings(self.spark, self.settings):
+            return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint_of(self.path))
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at this interval."""
-        with _applied(self.spark, self.settings):
-            return self._start(processingTime=every)
+        return self._start(processingTime=every)
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the table."""
-        with _applied(self.spark, self.settings):
-            self._start(availableNow=True).awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read()
 
 
@@ -103,3 +94,51 @@ class BatchTable:
         if not storage.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
+
+
+@dataclass(frozen=True)
+class WeeklyTable:
+    """Totals by ``week_start``, of which a micro-batch rewrites only the weeks that it touches.
+
+    A batch's folder holds those weeks, and a note that says which batch holds each week from then
+    on. Writing the note commits the batch. A replay starts again from the note before its own.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def _note(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}/_WEEKS"
+
+    def _holders(self, before: float = inf) -> dict[str, int]:
+        names = storage.child_names(self.spark, self.path)
+        batches = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        for batch_id in sorted(batches, reverse=True):
+            if batch_id < before and storage.exists(self.spark, self._note(batch_id)):
+                return json.loads(storage.read_note(self.spark, self._note(batch_id)))
+        return {}
+
+    def _read_weeks(self, holders: Mapping[str, int]) -> DataFrame:
+        if not holders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        folders = (f"{self.path}/batch={batch}/week={week}" for week, batch in holders.items())
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def read(self) -> DataFrame:
+        """The current totals."""
+        return self._read_weeks(self._holders())
+
+    def revise(
+        self, batch_id: int, weeks: Sequence[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace these weeks by what ``change`` makes of their rows as before this batch."""
+        holders = self._holders(before=batch_id)
+        touched = self._read_weeks({week: holders[week] for week in weeks if week in holders})
+        revised = change(touched).selectExpr("*", "string(week_start) AS week")
+        write_table(revised, f"{self.path}/batch={batch_id}", ["week"])
+        note = self._note(batch_id)
+        storage.write_note(
+            self.spark, f"{note}.new", json.dumps(holders | dict.fromkeys(weeks, batch_id))
+        )
+        storage.rename(self.spark, f"{note}.new", note)

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.labels import IS_HOUSEHOLD, grid_label
-from airtally.functions.sql import exprs, is_among, named
+from airtally.functions.sql import exprs, named
 from airtally.operators.columns import with_week_start, zero_fill
-from airtally.operators.joins import fits_broadcast, lookup_join
 from airtally.operators.lookups import join_translation
 from airtally.operators.roster import on_roster
-from airtally.operators.spots import per_spot, spot_totals
+from airtally.sources.storage import materialize, temporary_scratch
 from airtally.sources.versions import VersionedTable
-from airtally.streaming.job import BatchTable, StreamJob, small_state
-from airtally.streaming.promos import SPOT_SCHEMA
+from airtally.streaming.job import StreamJob, WeeklyTable, large_state, small_state
 
 SUMMARY_KEY = ("week_start", "station", "show_name")
 SUMMARY_SCHEMA = (
@@ -24,9 +22,32 @@ ROLLING_SCHEMA = (
 )
 SILENCE_SCHEMA = "station string, silent_from date, silent_to date, silent_days int"
 
-_LEDGER_SCHEMA = (
-    f"{SPOT_SCHEMA}, show_name string, duration_cml double, act_ratings double, week_start date"
-)
+
+def _summary_changes(rows: DataFrame) -> DataFrame:
+    """What each batch adds to ``aired`` and ``length_min``, and the new ``trp``, by summary key.
+
+    One keyed state has an entry per spot, with the lengths that each batch brought, and an entry
+    per total, with its rating points. A batch is known by its timestamp, which a replay keeps.
+    """
+    entries = """stack(2,
+        struct(air_date, air_time, product), duration_cml, NULL,
+        NULL, NULL, act_ratings) AS (spot, seconds, rating)"""
+    brought = "IF(spot IS NULL, NULL, struct(current_timestamp() AS batch, seconds))"
+    before = "array_max(filter(lengths, length -> length.batch <> current_timestamp()).seconds)"
+    return (
+        rows.selectExpr(*SUMMARY_KEY, entries)
+        .withColumns(exprs(brought=brought))
+        .groupBy(*SUMMARY_KEY, "spot")
+        .agg(*named(lengths="collect_set(brought)", trp="sum(rating)"))
+        .select(
+            *SUMMARY_KEY,
+            *named(
+                aired=f"IF(spot IS NOT NULL AND {before} IS NULL, 1L, 0L)",
+                length_min=f"(array_max(lengths.seconds) - coalesce({before}, 0)) / 60",
+                new_trp="trp",
+            ),
+        )
+    )
 
 
 def weekly_summary_job(
@@ -34,25 +55,25 @@ def weekly_summary_job(
 ) -> StreamJob:
     """Keep spots, minutes and rating points per week, roster station and show current.
 
-    A spot's rows may span batches, so totals cannot just be added up. Each batch is appended to a
-    ledger with a row per spot. The totals that it touches are then recomputed from the ledger, of
-    which only the touched weeks are read, and upserted; so a replayed batch changes nothing.
+    A spot's rows may span batches, so keyed state tells what each batch adds. That is applied to
+    the totals of the touched weeks, once per batch id. A batch's work follows its own rows and
+    those totals, not the airings that came before.
     """
     spark = promos.sparkSession
-    ledger = BatchTable(spark, f"{path}/ledger", _LEDGER_SCHEMA, partition_by=["week_start"])
-    totals = VersionedTable(spark, f"{path}/totals", SUMMARY_SCHEMA)
+    totals = WeeklyTable(spark, f"{path}/totals", SUMMARY_SCHEMA)
+    sums = named(aired="sum(aired)", length_min="sum(length_min)")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spots = per_spot(
-            batch, SUMMARY_KEY, duration_cml="max(duration_cml)", act_ratings="sum(act_ratings)"
-        )
-        arrived = ledger.append(spots, batch_id)
-        weeks = [row.week_start for row in arrived.select("week_start").distinct().collect()]
-        touched = ledger.read().where(is_among("week_start", weeks))
-        # A few late rows touch few of a week's totals; a large batch touches nearly all of them.
-        if fits_broadcast(cells := arrived.select(*SUMMARY_KEY).distinct()):
-            touched = lookup_join(touched, cells, SUMMARY_KEY, "semi")
-        totals.upsert(spot_totals(touched, SUMMARY_KEY), SUMMARY_KEY)
+        with temporary_scratch(spark):
+            changes = batch.groupBy(*SUMMARY_KEY).agg(*sums, *named(new_trp="max(new_trp)"))
+            changes = materialize(changes, "summary-changes")
+            weeks = changes.selectExpr("string(week_start)").distinct().collect()
+
+            def add_changes(stored: DataFrame) -> DataFrame:
+                both = stored.unionByName(changes, allowMissingColumns=True).groupBy(*SUMMARY_KEY)
+                return both.agg(*sums, *named(trp="coalesce(max(new_trp), max(trp))"))
+
+            totals.revise(batch_id, [week for (week,) in weeks], add_changes)
 
     rows = (
         on_roster(promos, roster)
@@ -62,7 +83,8 @@ def weekly_summary_job(
         .transform(zero_fill, ["duration_cml", "act_ratings"])
         .select(*SUMMARY_KEY, "air_date", "air_time", "product", "duration_cml", "act_ratings")
     )
-    return StreamJob(spark, path, rows.writeStream.foreachBatch(update), totals.read)
+    writer = _summary_changes(rows).writeStream.outputMode("update").foreachBatch(update)
+    return StreamJob(spark, path, writer, totals.read, large_state(spark))
 
 
 def rolling_delivery_job(promos: DataFrame, path: str, window_days: int = 7) -> StreamJob:

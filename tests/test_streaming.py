@@ -1,5 +1,6 @@
 """Streams over several batches, with restarts and replayed batches in between."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,9 +12,10 @@ from airtally.operators.filters import reportable
 from airtally.sources.ingest import load_feed_folder
 from airtally.sources.tables import SCHEMAS
 from airtally.streaming.ingest import FeedIngest
-from airtally.streaming.job import airings_stream
+from airtally.streaming.job import StreamJob, airings_stream
 from airtally.streaming.promos import distinct_spots_job
 from airtally.streaming.queries import stream_station_silence
+from airtally.streaming.totals import weekly_summary_job
 from tests.builders import (
     airing,
     feed_text,
@@ -89,20 +91,53 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_alone(spark, tm
         running.stop()
 
 
+def test_a_summary_batch_works_on_its_own_spots_only(spark, tmp_path):
+    """Each batch has 50 new spots, and one more row of a spot that grows longer, then shorter."""
+    rows = [
+        airing(air_time=f"20:{batch}:{n}") if n else airing(air_time="9:00", duration_cml=seconds)
+        for batch, seconds in enumerate(["15", "60", "60", "120", "30", "junk"])
+        for n in range(51)
+    ]
+    source = make_tables(spark, tmp_path / "source", rows)
+    tables = ArrivingTables(source.path, tmp_path / "data")
+    for start in range(0, len(rows), 51):
+        tables.deliver(start, start + 51)
+    promos = reportable(airings_stream(spark, f"{tables.path}/airings.parquet", 1), ["DUX"])
+    job = weekly_summary_job(promos, source.roster, None, str(tmp_path / "output"))
+    running = job.start(every="0 seconds")
+    try:
+        running.processAllAvailable()
+        batches = [progress for progress in running.recentProgress if progress.numInputRows]
+    finally:
+        running.stop()
+    assert [batch.stateOperators[0].numRowsUpdated for batch in batches] == [52] * 6
+    assert rows_of(job.read()) == [(date(2026, 6, 1), "QAAA", "Unlabelled", 301, 152.0, 306.0)]
+
+
+def test_catching_up_leaves_the_session_alone(spark, hostile_dir, tmp_path):
+    key, seen = "spark.sql.shuffle.partitions", []
+    writer = airings_stream(spark, f"{hostile_dir}/airings.parquet").writeStream.foreachBatch(
+        lambda batch, _: seen.append((spark.conf.get(key), batch.sparkSession.conf.get(key)))
+    )
+    StreamJob(spark, str(tmp_path), writer, lambda: None, {key: "3"}).catch_up()
+    assert seen == [("8", "3")]
+
+
 def test_each_feed_file_is_ingested_once(spark, tmp_path):
     feeds, output = tmp_path / "feeds", tmp_path / "output"
     ingest = FeedIngest(spark, str(feeds), str(output), ["DUX"])
     text = feed_text([airing(), airing(), airing(product="NEW")])
     write_feed(feeds, "1", text)
     write_feed(feeds, "clash", text.replace("Agency", "AirDate"))
-    write_feed(feeds, "zero", "")
+    zero = write_feed(feeds, "zero", "")
     write_feed(feeds / "old", "nested", text)
     assert ingest.job(files_per_batch=2).catch_up().count() == 2
 
     forget_last_commit(output)
-    write_feed(feeds, "years old", text, modified=1_000_000)
+    write_feed(feeds, "12:30 years ago", text, modified=1_000_000)
     write_unreadable_feed(spark, feeds, "broken", text)
     assert_same_rows(ingest.job().catch_up(), load_feed_folder(spark, str(feeds), ["DUX"]))
+    zero.unlink()
     assert rows_of(ingest.skipped(), "file_name", "file_status") == [
         ("S_All_6_broken.txt", "unreadable"),
         ("S_All_6_clash.txt", "bad_header"),
