@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from airtally.catalog import QUERIES
-from airtally.dashboard.grids import report_cells
+from airtally.dashboard.grids import LABEL_OF_TAB, report_cells, report_grid
 from airtally.dashboard.selection import SELECTORS, filter_report
 from airtally.dashboard.snapshot import ReportSnapshot
 from airtally.errors import AirtallyError
@@ -84,12 +84,14 @@ def _restore(args: argparse.Namespace, _: Settings) -> None:
 
 
 def _export(args: argparse.Namespace, settings: Settings) -> None:
-    """Filter the dashboard's data set and write its rows or grid cells as CSV."""
+    """Filter the dashboard's data set and write its rows, grid cells or wide grid as CSV."""
     report = ReportSnapshot(build_session(), args.table, args.backup).current()
     choices = {selector: getattr(args, selector) for selector in SELECTORS}
     view = filter_report(report, args.start, args.end, **choices)
     if args.grid:
         write_csv(report_cells(view, args.grid), args.output)
+    elif args.tab:
+        write_csv(report_grid(view, args.tab).wide(), args.output)
     else:
         write_report_csv(view, args.output, CsvStyle(headers=settings.report_headers))
 
@@ -170,7 +172,9 @@ def _parser() -> argparse.ArgumentParser:
     upload.add_argument("csv")
 
     export.add_argument("--output", required=True, help="where to write")
-    export.add_argument("--grid", choices=("show_name", "designation"), help="total by this label")
+    layout = export.add_mutually_exclusive_group()
+    layout.add_argument("--grid", choices=LABEL_OF_TAB.values(), help="a row per non-empty cell")
+    layout.add_argument("--tab", choices=LABEL_OF_TAB, help="a wide grid, with a row per station")
     for selector in SELECTORS:
         export.add_argument(f"--{selector.replace('_', '-')}", nargs="+", metavar="VALUE")
 

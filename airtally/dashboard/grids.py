@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame
 from airtally.errors import LayoutError
 from airtally.functions.labels import grid_label
 from airtally.functions.sql import array_literal, exprs, named
+from airtally.operators.joins import gather_if_small
 from airtally.operators.roster import on_roster, roster_groups
 from airtally.operators.spots import SPOT_KEY, spot_totals
 from airtally.sources.storage import materialize
 
 GRID_LINE = ("roster_rank", "roster_market", "station", "affiliation")
 MEASURES = ("aired", "length_min", "trp")
+LABEL_OF_TAB = {"show": "show_name", "designation": "designation"}
 
 
 def report_cells(report: DataFrame, by: str) -> DataFrame:
-    """The non-empty cells of a grid over report rows, filtered or not."""
-    return spot_totals(report.withColumns(exprs(**{by: grid_label(by)})), [*GRID_LINE, by])
+    """The non-empty cells of a grid over report rows. A silent station's row is no spot."""
+    aired = report.where("product IS NOT NULL")
+    return spot_totals(aired.withColumns(exprs(**{by: grid_label(by)})), [*GRID_LINE, by])
 
 
 def changed_cells(
@@ -62,8 +65,9 @@ def distinct_headings(labels: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class Grid:
-    """A full grid: in ``cells``, one row for every grid line and each of the ``labels``."""
+    """A full grid: in ``cells``, one row for each of the ``lines`` and ``labels``."""
 
+    lines: DataFrame
     cells: DataFrame
     by: str
     labels: Sequence[str]
@@ -71,7 +75,7 @@ class Grid:
     def wide(self) -> DataFrame:
         """One row per grid line, with the columns ``<label> aired`` and so on for every label."""
         if not self.labels:
-            return self.cells.select(*GRID_LINE)
+            return self.lines
         # Labels are free text, so the pivot runs on their positions and is named afterwards.
         slot = f"array_position({array_literal(self.labels)}, {self.by}) - 1"
         pivoted = (
@@ -86,12 +90,16 @@ class Grid:
 
 def _labels(totals: DataFrame, by: str) -> list[str]:
     limit = int(totals.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    labels = [row[0] for row in totals.select(by).distinct().limit(limit + 1).collect()]
+    labels = [row[0] for row in totals.select(by).dropna().distinct().limit(limit + 1).collect()]
     if len(labels) > limit:
         raise LayoutError(f"a grid by {by} has more columns than spark.sql.pivotMaxValues allows")
     return sorted(labels)
 
 
+def _with_each_label(lines: DataFrame, by: str, labels: Sequence[str]) -> DataFrame:
+    return lines.selectExpr("*", f"explode(CAST({array_literal(labels)} AS array<string>)) AS {by}")
+
+
 def station_grid(promos: DataFrame, roster: DataFrame, by: str) -> Grid:
     """The grid of promos that carry the label ``by``; silent stations and empty cells hold zeros.
 
@@ -101,11 +109,30 @@ def station_grid(promos: DataFrame, roster: DataFrame, by: str) -> Grid:
     labelled = on_roster(promos, roster).withColumns(exprs(**{by: grid_label(by)}))
     totals = materialize(spot_totals(labelled, ["station", by]), "grid")
     labels = _labels(totals, by)
+    lines = roster_groups(roster, GRID_LINE)
     cells = (
-        roster_groups(roster, GRID_LINE)
-        .selectExpr("*", f"explode(CAST({array_literal(labels)} AS array<string>)) AS {by}")
+        _with_each_label(lines, by, labels)
         .join(totals, ["station", by], "left")
         .fillna(0, list(MEASURES))
         .selectExpr(*GRID_LINE, by, "aired", "length_min", "trp * roster_rows AS trp")
     )
-    return Grid(cells, by, labels)
+    return Grid(lines.select(*GRID_LINE), cells, by, labels)
+
+
+def report_grid(report: DataFrame, tab: str) -> Grid:
+    """The grid of report rows, filtered or not, on the tab ``show`` or ``designation``.
+
+    A silent station's row gives a line of zeros, but no label.
+    """
+    if tab not in LABEL_OF_TAB:
+        raise ValueError(f"no such tab: {tab}; there are {list(LABEL_OF_TAB)}")
+    label = f"IF(product IS NULL, NULL, {grid_label(LABEL_OF_TAB[tab])})"
+    totals = spot_totals(report.withColumns(exprs(label=label)), [*GRID_LINE, "label"])
+    totals = gather_if_small(materialize(totals, "grid"))
+    labels = _labels(totals, "label")
+    entry = f"IF(label IS NULL, NULL, struct(label, struct({', '.join(MEASURES)})))"
+    lines = totals.groupBy(*GRID_LINE).agg(*named(cell=f"map_from_entries(collect_list({entry}))"))
+    cells = _with_each_label(lines, "label", labels).selectExpr(
+        *GRID_LINE, "label", *(f"coalesce(cell[label].{m}, 0) AS {m}" for m in MEASURES)
+    )
+    return Grid(lines.select(*GRID_LINE), cells, "label", labels)

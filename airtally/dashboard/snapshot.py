@@ -2,11 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.dashboard.grids import Grid, report_grid
+from airtally.dashboard.selection import Choice, filter_report
 from airtally.errors import LayoutError
 from airtally.sources.reports import (
     TYPED_SCHEMA,
@@ -15,12 +18,13 @@ from airtally.sources.reports import (
     read_uploaded_csv,
     write_report_csv,
 )
+from airtally.sources.storage import temporary_scratch
 from airtally.sources.versions import VersionedFolder, VersionedTable
 
 log = logging.getLogger(__name__)
 
 # How Spark words a fault of the file itself, as opposed to a fault of the cluster.
-_FILE_FAULTS = ("MALFORMED_RECORD_IN_PARSING", "CSV header")
+_FILE_FAULT = "MALFORMED_RECORD_IN_PARSING"
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,8 @@ class ReportSnapshot:
         that was stopped between the two writes.
         """
         try:
-            self._back_up(read_uploaded_csv(self.spark, csv_path, style))
+            with temporary_scratch(self.spark):
+                self._back_up(read_uploaded_csv(self.spark, csv_path, style))
         except LayoutError as fault:
             log.warning("Refused the upload %s: %s", csv_path, fault)
             return False
@@ -59,8 +64,8 @@ class ReportSnapshot:
             with self._backups.next_version() as version:
                 write_report_csv(report, version.path)
         except (Py4JJavaError, PySparkException) as error:
-            if any(fault in str(error) for fault in _FILE_FAULTS):
-                raise LayoutError("a row or a part's header does not fit the report") from error
+            if _FILE_FAULT in str(error):
+                raise LayoutError("a row does not fit the report") from error
             raise
 
     def restore(self) -> None:
@@ -72,3 +77,9 @@ class ReportSnapshot:
         if not self._table.exists():
             self.restore()
         return self._table.read()
+
+    def grid(
+        self, tab: str, start: date | None = None, end: date | None = None, **choices: Choice
+    ) -> Grid:
+        """The dashboard's screen: the data set, filtered, as a station grid on one of its tabs."""
+        return report_grid(filter_report(self.current(), start, end, **choices), tab)
