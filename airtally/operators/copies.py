@@ -1,14 +1,19 @@
 """Rows that were delivered more than once: equal in all feed columns, as raw text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import named
 from airtally.schema import FEED_COLUMNS
 
-# The bytes FE and FF occur in no UTF-8 text, so they can stand for a null and for a field's end.
-_FIELDS = ", ".join(f"coalesce(string({column}), string(X'FE'))" for column in FEED_COLUMNS)
-# The digest is never null. Saying so keeps a join on it from computing it again to find out.
-_DIGEST = f"coalesce(unhex(sha2(concat_ws(string(X'FF'), {_FIELDS}), 256)), X'')"
+
+def row_digest(values: Iterable[str]) -> str:
+    """SQL: the SHA-256 of these values as text, in which null differs from the empty text."""
+    # The bytes FE and FF occur in no UTF-8 text, so they can stand for a null and a field's end.
+    fields = ", ".join(f"coalesce(string({value}), string(X'FE'))" for value in values)
+    # The digest is never null. Saying so keeps a join on it from computing it again to find out.
+    return f"coalesce(unhex(sha2(concat_ws(string(X'FF'), {fields}), 256)), X'')"
 
 
 def copies_per_file(airings: DataFrame) -> DataFrame:
@@ -18,7 +23,7 @@ def copies_per_file(airings: DataFrame) -> DataFrame:
     leave their task, so a row repeated a billion times costs no more than any other.
     """
     return (
-        airings.selectExpr(f"{_DIGEST} AS digest", "file_name", "row_id")
+        airings.selectExpr(f"{row_digest(FEED_COLUMNS)} AS digest", "file_name", "row_id")
         .groupBy("digest", "file_name")
         .agg(*named(copies="count(*)", row_id="min(row_id)"))
     )

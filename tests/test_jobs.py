@@ -2,23 +2,29 @@
 
 import logging
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from airtally import DateRange
+from airtally import DateRange, Tables
 from airtally.dashboard.snapshot import ReportSnapshot
 from airtally.errors import AirtallyError, ForeignOutputError, NothingPublishedError
+from airtally.operators.columns import format_air_date
 from airtally.plans import queries, refresh
+from airtally.plans.accounting import mark_stages
 from airtally.plans.archive import FeedArchive
 from airtally.plans.backfill import ReportHistory
 from airtally.plans.refresh import RefreshCounts
+from airtally.plans.regressions import compare_with_published
 from airtally.plans.roster_updates import StoredRoster
+from airtally.plans.weekly import run_weekly_report
 from airtally.quality.rows import validate
 from airtally.sources import storage
 from airtally.sources.feed_folder import FeedFolder
-from airtally.sources.reports import CsvStyle, write_report_csv
+from airtally.sources.ingest import read_feed_folder
+from airtally.sources.reports import CsvStyle, read_uploaded_csv, write_report_csv
 from airtally.sources.sinks import write_table
 from airtally.sources.versions import VersionedTable
 from tests.builders import (
@@ -31,6 +37,7 @@ from tests.builders import (
     write_unreadable_feed,
 )
 from tests.compare import assert_same_rows
+from tests.hostile import BOM
 
 
 class Stop(Exception):
@@ -45,12 +52,37 @@ def test_a_rerun_replaces_output_but_never_other_files(spark, tmp_path):
     write_table(spark.range(5), str(tmp_path / "table"))
     assert write_table(spark.range(2), str(tmp_path / "table")).count() == 2
     feed = write_feed(tmp_path / "feeds", "1", "precious")
-    for path in (feed, feed.parent, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    for path in (feed, feed.parent, tmp_path, tmp_path / "input"):
         with pytest.raises(ForeignOutputError):
             write_table(spark.range(2), str(path))
     assert feed.read_text() == "precious"
 
 
+def test_a_rerun_that_fails_halfway_leaves_the_last_output(spark, tmp_path):
+    write_table(spark.range(5), str(tmp_path / "table"))
+    failing = spark.range(100).selectExpr("IF(id = 99, raise_error('on purpose'), id) AS id")
+    with pytest.raises(Exception, match="on purpose"):
+        write_table(failing, str(tmp_path / "table"))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 5
+
+
+def test_the_weekly_job_stores_only_its_rows_and_counts(spark, tmp_path, caplog):
+    others = [airing(air_date=f"5/{day}/2026") for day in range(1, 31)]
+    rows = [airing(), airing(), airing(air_time="3:00"), airing(product="NEW"), *others]
+    feeds = str(write_feed(tmp_path / "feeds", "1", feed_text(rows)).parent)
+    mark = partial(mark_stages, allow_list=["DUX"], period=WEEK)
+    sifted = read_feed_folder(spark, feeds, mark, few_kept=True)
+    assert sifted.tallies.count() == 5 and sifted.rows().count() == 2
+
+    lists = make_tables(spark, tmp_path / "data")
+    with caplog.at_level(logging.INFO, "airtally"):
+        run_weekly_report(spark, WEEK.start, WEEK.end, feeds, lists, ["DUX"], f"{tmp_path}/out")
+    counts = {"union": 34, "tracked": 33, "in_range": 3, "weekly": 2, "enriched": 2, "report": 4}
+    stages = (f"Stage {stage}: {count} rows" for stage, count in counts.items())
+    assert caplog.messages[1:] == ["S_All_6_1.txt: 34 rows", *stages]
+
+
 def test_only_scratch_made_in_the_block_is_removed(spark):
     before = storage.materialize(spark.range(2), "kept")
     with storage.temporary_scratch(spark):
@@ -202,3 +234,42 @@ def test_a_bad_upload_changes_nothing(spark, tmp_path):
     assert_same_rows(snapshot.current(), report)
     restarted = ReportSnapshot(spark, str(tmp_path / "new-table"), snapshot.backup_path)
     assert_same_rows(restarted.current(), report)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_upload_with_line_breaks_is_read_by_many_tasks(spark, set_conf, tmp_path, line_end):
+    titles = [None, "", ' a, "b" ', "one\ntwo", '"\n\n"\r\n', "tall\n" * 2000, "é\r", *["flat"] * 60]
+    rows = [airing(isci_title=title) for title in titles * 5]
+    report = queries.station_report(spark, make_tables(spark, tmp_path / "data", rows).path)
+
+    def cell(value: object) -> str:
+        return "" if value is None else '"' + str(value).replace('"', '""') + '"'
+
+    records = [report.columns, *format_air_date(report).collect()]
+    text = BOM + line_end.join(",".join(map(cell, record)) for record in records) + line_end * 2
+    (tmp_path / "upload.csv").write_bytes(text.encode())
+    set_conf("spark.sql.files.maxPartitionBytes", "4001")
+    set_conf("spark.sql.files.openCostInBytes", "0")
+    uploaded = read_uploaded_csv(spark, str(tmp_path / "upload.csv"))
+    assert len(uploaded.inputFiles()) > 20
+    assert_same_rows(uploaded, report)
+
+
+def test_a_roster_edit_shows_against_the_published_report(spark, tmp_path):
+    rows = [airing(), airing(), airing(station="QBBB", product="KEL", act_ratings="-0.0")]
+    rows.append(airing(station="QNEW", product="MOB"))
+    tables, published = make_tables(spark, tmp_path / "data", rows), str(tmp_path / "report.csv")
+    write_report_csv(queries.station_report(spark, tables.path), published)
+
+    def compare(lists: Tables) -> list[tuple]:
+        codes = ["DUX", "KEL", "MOB"]
+        return rows_of(compare_with_published(published, WEEK, tables.airings, lists, codes))
+
+    assert {row[-1] for row in compare(tables)} == {"same"}
+    roster = [{"station": "QAAA", "roster_owner": ""}, {"station": "QBBB"}, {"station": "QNEW"}]
+    assert compare(make_tables(spark, tmp_path / "edited", roster=roster)) == [
+        ("DUX", 2, 2, 0, 2, 2, "changed"),
+        ("KEL", 1, 1, 0, 0, 0, "same"),
+        ("MOB", 0, 1, 1, 0, 1, "new"),
+        (None, 1, 0, -1, 1, 0, "gone"),
+    ]
