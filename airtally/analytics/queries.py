@@ -21,7 +21,8 @@ def product_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_clearance(spark: SparkSession, data_dir: str, period: DateRange = SEASON) -> DataFrame:
     """The share of each affiliation's stations that aired each product in each week."""
     tables = Tables(spark, data_dir)
-    return products.clearance(tables.promos(), tables.tracked_products, tables.roster, period)
+    weeks = DateRange(DateRange.week_of(period.start).start, DateRange.week_of(period.end).end)
+    return products.clearance(tables.promos(weeks), tables.tracked_products, tables.roster, period)
 
 
 def top_programs(spark: SparkSession, data_dir: str, per_product: int = 10) -> DataFrame:

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import exprs, named
+from airtally.functions.text import is_blank
+from airtally.operators.columns import parse_air_date
 from airtally.operators.copies import remove_copies
+from airtally.operators.filters import AllowList, reportable
 from airtally.operators.joins import lookup_join
 from airtally.operators.notices import current_call_signs, mark_recoverable
+from airtally.periods import DateRange
 from airtally.plans.report import REPORT_INPUTS, station_report
 from airtally.schema import ROSTER_COLUMNS
 from airtally.sources.lookups import Lookups
@@ -13,12 +17,17 @@ from airtally.sources.storage import materialize
 
 
 def list_once(roster: DataFrame) -> DataFrame:
-    """One row per station: the greatest, column by column, so a filled cell beats a null one."""
+    """One row per station: the one with the most cells that are not blank.
+
+    Among equally complete rows the greatest counts, compared as text column by column.
+    """
+    filled = " + ".join(f"IF({is_blank(column)}, 0, 1)" for column in ROSTER_COLUMNS)
     return (
         roster.where("station IS NOT NULL")
         .groupBy("station")
-        .agg(*named(entry=f"max(struct({', '.join(ROSTER_COLUMNS)}))"))
+        .agg(*named(entry=f"max(struct({filled} AS filled, {', '.join(ROSTER_COLUMNS)}))"))
         .select("entry.*")
+        .drop("filled")
     )
 
 
@@ -34,8 +43,20 @@ def update_call_signs(rows: DataFrame, notices: DataFrame, roster: DataFrame) ->
     )
 
 
-def corrected_report(promos: DataFrame, lookups: Lookups, notices: DataFrame) -> DataFrame:
-    """The 43-column report with each delivered row once, under its station's current call sign."""
-    unique = update_call_signs(remove_copies(promos), notices, lookups.roster)
-    stored = materialize(unique.select(*REPORT_INPUTS), "unique-promos")
+def corrected_report(
+    airings: DataFrame,
+    allow_list: AllowList,
+    period: DateRange,
+    lookups: Lookups,
+    notices: DataFrame,
+) -> DataFrame:
+    """The 43-column report with each delivered row once, under its station's current call sign.
+
+    Rows are copies if all their feed columns are equal as delivered: ``6/1/2026`` is not
+    ``06/01/2026``.
+    """
+    promos = reportable(airings.withColumns(exprs(raw_date="air_date")), allow_list, period)
+    unique = parse_air_date(remove_copies(promos.withColumns(exprs(air_date="raw_date"))))
+    renamed = update_call_signs(unique, notices, lookups.roster)
+    stored = materialize(renamed.select(*REPORT_INPUTS), "unique-promos")
     return station_report(stored, lookups, list_once(lookups.roster))

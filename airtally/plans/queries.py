@@ -57,7 +57,9 @@ def corrected_station_report(
 ) -> DataFrame:
     """The report without double counting, and with airings under outdated call signs recovered."""
     tables = Tables(spark, data_dir)
-    return corrected_report(tables.promos(period), tables, tables.roster_changes)
+    return corrected_report(
+        tables.airings, tables.tracked_products, period, tables, tables.roster_changes
+    )
 
 
 def report_backfill(

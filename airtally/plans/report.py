@@ -104,8 +104,12 @@ def enrich(promos: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def enriched_promos(promos: DataFrame, lookups: Lookups) -> DataFrame:
-    """The promos with zone, owner, weekday flag, daypart and designation, in 48 columns."""
-    return conform_schema(enrich(promos, lookups), ENRICHED_COLUMNS)
+    """The promos with zone, owner, weekday flag, daypart and designation, in 48 columns.
+
+    Unlike in the report, a promo without a creative's code has a null designation.
+    """
+    designation = exprs(designation="IF(air_isci IS NULL, NULL, designation)")
+    return conform_schema(enrich(promos, lookups).withColumns(designation), ENRICHED_COLUMNS)
 
 
 def report_measures(rows: DataFrame) -> DataFrame:

@@ -4,5 +4,5 @@ SELECT ${typed_columns}, ${house_only},
     if(group_owner IS NULL, 'Unassigned', '') AS unassigned_flag,
     coalesce(group_owner, 'Unassigned') AS owner_label,
     concat(coalesce(TRY_CAST(trunc(rank) AS BIGINT), 0), '-', market) AS rk_mkt,
-    designation, coalesce(units, 0) / 7 AS avg_day
+    substr(air_isci, 12, 1) AS designation, coalesce(units, 0) / 7 AS avg_day
 FROM placed WHERE ${in_week}

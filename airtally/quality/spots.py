@@ -15,13 +15,11 @@ from airtally.periods import DateRange
 
 def inconsistent_spots(dated_airings: DataFrame) -> DataFrame:
     """The spots that lack a household row, repeat a demo, or disagree on length or creative."""
-    # Comparing 64-bit hashes keeps the aggregation in a hash table; texts would force a sort.
-    creative = "IF(air_isci IS NULL, NULL, xxhash64(air_isci))"
     flags = {
         "no_household": f"count_if({IS_HOUSEHOLD}) = 0",
         "repeated_demo": "count(demo) > count(DISTINCT demo)",
         "length_conflict": "min(duration_cml) IS DISTINCT FROM max(duration_cml)",
-        "creative_conflict": f"min({creative}) IS DISTINCT FROM max({creative})",
+        "creative_conflict": "min(air_isci) IS DISTINCT FROM max(air_isci)",
     }
     rows = cast_measures(dated_airings, ["duration_cml"])
     return per_spot(rows, feed_rows="count(*)", **flags).where(" OR ".join(flags))
