@@ -1,11 +1,13 @@
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from airtally.catalog import QUERIES
 from airtally.session import SETTINGS
+from tests.builders import make_tables, rows_of
 from tests.hostile import write_hostile_tables
 
 
@@ -48,6 +50,8 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables that look like a real season."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -57,3 +61,14 @@ def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("hostile")
     write_hostile_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Runs a query on a few airings and lists, and gives its sorted rows, or ``show`` of them."""
+
+    def run(name: str, airings: Sequence[dict] = (), show: str = "", **tables: list[dict]) -> list:
+        data = make_tables(spark, tmp_path_factory.mktemp("example"), airings, **tables)
+        return rows_of(QUERIES[name](spark, data.path), *show.split())
+
+    return run
