@@ -46,7 +46,7 @@ _SCORES = (
 )
 
 
-def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def token_keys(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the lower-cased words and the end of each text, and the offsets of the texts."""
     words = Words(texts, lower_ascii=True)
     endings = 1 + (mix(words.tails(2)) >> 32) * np.uint64(_ENDINGS - 1) // 2**32
@@ -93,7 +93,7 @@ class WordClasses:
 
     def score_block(self, block: pa.Table, counts: np.ndarray) -> pa.Table:
         """Score texts, given the training counts of their distinct tokens in key order."""
-        keys, offsets = _tokens(block["text"])
+        keys, offsets = token_keys(block["text"])
         distinct, token = np.unique(keys, return_inverse=True)
         classes = self.of(distinct)[token]
         tokens, sizes = self.bigrams.sum(axis=1), np.diff(offsets)
@@ -134,7 +134,7 @@ class ClassBigramModel:
         shards = self.shards
 
         def distinct_tokens(block: pa.Table) -> pa.RecordBatch:
-            keys, _ = np.unique(_tokens(block["text"])[0], return_counts=True)
+            keys, _ = np.unique(token_keys(block["text"])[0], return_counts=True)
             return by_shard(keys, shards, keys=keys)
 
         texts = texts_of(docs)
@@ -177,11 +177,11 @@ def fit_language_model(
         raise ValueError(f"needs two classes, and a min_share of 1 / {MAX_UNITS - _ENDINGS} or more")
     texts = texts_of(docs)
     shards = piece_count(docs.sparkSession, text_bytes(texts), SHARD_BYTES)
-    vocabulary = store(count_keys(texts, lambda chunk: _tokens(chunk)[0], shards), "vocabulary")
+    vocabulary = store(count_keys(texts, lambda chunk: token_keys(chunk)[0], shards), "vocabulary")
     with temporary_scratch(docs.sparkSession):
         frequent, (tokens, words) = _choose_units(vocabulary, min_share)
         pairs = count_keys(
-            texts, lambda chunk: bigram_keys(_units(_tokens(chunk)[0], frequent)), shards
+            texts, lambda chunk: bigram_keys(_units(token_keys(chunk)[0], frequent)), shards
         )
         class_of_unit, bigrams = cluster_units(pairs, tokens, classes, passes)
     distinct_words = np.bincount(class_of_unit, words, classes)

@@ -98,15 +98,16 @@ def class_gains(
     bigrams: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, doubled: float
 ) -> np.ndarray:
     """How much the likelihood rises if a unit leaves class ``own`` for each of the classes."""
-    rest = bigrams.copy()
+    rest, sizes, size = bigrams.copy(), bigrams.sum(axis=1), after.sum() + doubled
+    sizes[own] -= size
     rest[own] -= after
     rest[:, own] -= before
     rest[own, own] -= doubled
-    now, inner, sizes = _xlogx(rest), rest.diagonal(), rest.sum(axis=1)
+    now, inner = _xlogx(rest), rest.diagonal()
     gains = (_xlogx(rest + after) - now).sum(axis=1) + (_xlogx(rest.T + before) - now.T).sum(axis=1)
     gains += _xlogx(inner + after + before + doubled) + _xlogx(inner)
     gains -= _xlogx(inner + after) + _xlogx(inner + before)
-    gains -= 2 * (_xlogx(sizes + after.sum() + doubled) - _xlogx(sizes))
+    gains -= 2 * (_xlogx(sizes + size) - _xlogx(sizes))
     return gains - gains[own]
 
 
