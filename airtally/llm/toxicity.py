@@ -27,15 +27,16 @@ from airtally.llm.steps import store, store_and_measure
 from airtally.llm.words import Words, chunks, text_slices
 
 WINDOW_WORDS = 16
-MARGINS = np.array([3, 6, 9, 14])
+MARGINS = np.array([3, 8, 11, 18])
 
 _STEM_BYTES = 5
-_CODE_BYTES = 6
 # A dictionary entry is at least this much more frequent in its class, by this G statistic.
 _MIN_RATIO, _MIN_EVIDENCE = 4, 15
 _RIDGE = 0.05
 # Makes every window worth compressing; zstandard would otherwise store it and hide small savings.
 _FILLER = bytes(32)
+# zstandard does not index the last bytes of a dictionary.
+_PADDING = b"\xff" * 16
 _WITHOUT_PUNCTUATION = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
 )
@@ -49,20 +50,20 @@ def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _spell(codes: np.ndarray) -> bytes:
-    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES].tobytes()
+    return codes.astype("<u8").tobytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST,
-        min_match=_CODE_BYTES,
+        strategy=zstandard.STRATEGY_GREEDY,
+        min_match=6,
         window_log=20,
         hash_log=18,
         chain_log=18,
-        search_log=1,
+        search_log=4,
     )
     content = zstandard.ZstdCompressionDict(
-        _FILLER + dictionary + _FILLER, dict_type=zstandard.DICT_TYPE_RAWCONTENT
+        _PADDING + dictionary + _PADDING, dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
     content.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)
@@ -84,7 +85,7 @@ class Dictionaries:
             counts, offsets = -(-word_counts // WINDOW_WORDS), offsets_of(word_counts)
             text = owners_of(counts)
             starts = offsets[text] + ranges(np.zeros_like(counts), counts) * WINDOW_WORDS
-            bounds = (np.append(starts, len(codes)) * 2 * _CODE_BYTES).tolist()
+            bounds = (np.append(starts, len(codes)) * 2 * codes.itemsize).tolist()
             spelled = _spell(codes)
             windows = [spelled[start:end] + _FILLER for start, end in zip(bounds, bounds[1:])]
             ordinary, toxic = (
