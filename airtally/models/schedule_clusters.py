@@ -50,7 +50,7 @@ def hourly_profiles(dated_airings: DataFrame, roster: DataFrame, min_spots: int
 
 
 def _assign(profiles: DataFrame, starts: list[Centres]) -> DataFrame:
-    """A row per station and ``start``, with its nearest ``cluster`` and the squared ``distance``."""
+    """A row per station and ``start``, with its nearest ``cluster`` and squared ``distance``."""
     squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
     away = f"transform(centres, centre -> aggregate({squares}, 0D, (total, x) -> total + x))"
     each_start = f"posexplode(from_json('{starts}', 'array<array<array<double>>>'))"

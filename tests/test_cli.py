@@ -72,7 +72,7 @@ def test_refresh_report_upload_and_export(tmp_path, job):
     assert run("export", grid="show_name", output=view, **snapshot) == 0
     assert sorted(read_csv(view, "station", "aired")) == [("QAAA", "1"), ("QAAA", "1")]
     assert run("export", tab="designation", output=view, **snapshot) == 0
-    assert sorted(read_csv(view, "station", "N aired")) == [("QAAA", "2"), ("QBBB", "0"), ("QCCC", "0")]
+    assert dict(read_csv(view, "station", "N aired")) == {"QAAA": "2", "QBBB": "0", "QCCC": "0"}
 
 
 def test_check(spark, tmp_path, job):

@@ -111,7 +111,12 @@ def test_buy_compliance(answer):
         {"buy_rotation": "M------", "buy_fm_to": "6:00-6:00", "buy_commercial": " PROMO000001N"},
     ]
     found = answer("buy_compliance", [airing(**order) for order in breaches + fine])
-    assert found == [(n + 1, "QAAA", "DUX", JUNE_1, *(n == at for at in range(4))) for n in range(4)]
+    assert found == [
+        (1, "QAAA", "DUX", JUNE_1, True, False, False, False),
+        (2, "QAAA", "DUX", JUNE_1, False, True, False, False),
+        (3, "QAAA", "DUX", JUNE_1, False, False, True, False),
+        (4, "QAAA", "DUX", JUNE_1, False, False, False, True),
+    ]
 
 
 def test_spot_separation(answer):

@@ -61,7 +61,8 @@ def test_a_refresh_in_counts_and_in_grid_figures(answer):
 
 def test_restated_ratings(answer):
     before = [airing(), airing(demo="A"), airing(demo="B")]
-    body = feed_text([airing(act_ratings="1.0"), airing(demo="A", act_ratings="x"), airing(demo=None)])
+    after = [airing(act_ratings="1.0"), airing(demo="A", act_ratings="x"), airing(demo=None)]
+    body = feed_text(after)
     files = {"held_files": [held("1", len(body))], "drop_files": [offered("1", body, None)]}
     show = "demo old_rows new_rows old_rating new_rating change_kind same_size"
     assert answer("restated_ratings", before, show, **files) == [

@@ -53,8 +53,8 @@ def test_product_onboarding_check(answer):
 def test_only_the_enriched_table_has_a_null_designation(answer):
     rows = [airing(air_isci=code) for code in (None, "ELEVENCHARS", " ELEVENCHARS")]
     assert answer("enriched_promos", rows, "designation") == [("",), ("S",), (None,)]
-    one_station = [{"station": "QAAA"}]
-    assert answer("station_report", rows, "designation", roster=one_station) == [("",), ("",), ("S",)]
+    reported = answer("station_report", rows, "designation", roster=[{"station": "QAAA"}])
+    assert reported == [("",), ("",), ("S",)]
 
 
 def test_report_json_export(answer):
@@ -144,7 +144,8 @@ def test_stream_summary_upsert(answer):
 
 
 def test_stream_rolling_delivery(answer):
-    rows = [airing(air_count="7"), airing(air_date="6/7/2026", act_impression="50"), airing(demo="A")]
+    rows = [airing(air_count="7"), airing(air_date="6/7/2026", act_impression="50")]
+    rows.append(airing(demo="A"))
     figures = [(1, 1.0, 0.0, 1.0)] * 6 + [(2, 2.0, 50.0, 1.0)] + [(1, 1.0, 50.0, 0.0)] * 6
     assert answer("stream_rolling_delivery", rows) == [
         ("DUX", JUNE_1 + timedelta(n - 6), JUNE_1 + timedelta(n), *window)

@@ -147,7 +147,8 @@ def test_large_bodies_read_like_small_ones(spark, hostile_dir):
 
 def test_a_large_body_is_spread_though_its_listed_size_is_null(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    files = spark.createDataFrame([("S_All_6_1.txt", None, None, "x\n" * 40_000)], BODY_TABLE_SCHEMA)
+    unsized = ("S_All_6_1.txt", None, None, "x\n" * 40_000)
+    files = spark.createDataFrame([unsized], BODY_TABLE_SCHEMA)
     lines = FeedTable(files, whole_file_bytes=2000).lines()
     assert lines.selectExpr("spark_partition_id()").distinct().count() > 1
 

@@ -238,8 +238,8 @@ def test_a_bad_upload_changes_nothing(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_upload_with_line_breaks_is_read_by_many_tasks(spark, set_conf, tmp_path, line_end):
-    titles = [None, "", ' a, "b" ', "one\ntwo", '"\n\n"\r\n', "tall\n" * 2000, "é\r", *["flat"] * 60]
-    rows = [airing(isci_title=title) for title in titles * 5]
+    titles = [None, "", ' a, "b" ', "one\ntwo", '"\n\n"\r\n', "tall\n" * 2000, "é\r"]
+    rows = [airing(isci_title=title) for title in (titles + ["flat"] * 60) * 5]
     report = queries.station_report(spark, make_tables(spark, tmp_path / "data", rows).path)
 
     def cell(value: object) -> str:

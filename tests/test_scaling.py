@@ -97,14 +97,15 @@ def test_a_refresh_drops_unchosen_bodies_before_any_shuffle(
     )
     QUERIES["feed_folder_refresh"](spark, sample_dir, str(tmp_path))
     above, scan = plans[0].split("FileScan", 1)
-    assert "body" in scan.splitlines()[0] and "GreaterThanOrEqual(modified_at" in scan.splitlines()[0]
+    assert re.match(r".*body.*PushedFilters.*GreaterThanOrEqual\(modified_at", scan)
     assert above.rindex("Exchange") < above.rindex("_bits")
 
 
 def test_a_report_skips_other_weeks_and_superseded_deliveries(spark, plan_of, tmp_path):
     archive = FeedArchive(spark, str(tmp_path / "archive"))
+    two_weeks = [airing(), airing(air_date="5/4/2026")]
     for copies in (2, 3):
-        write_feed(tmp_path / "vendor", "1", feed_text([airing(), airing(air_date="5/4/2026")] * copies))
+        write_feed(tmp_path / "vendor", "1", feed_text(two_weeks * copies))
         archive.merge(FeedFolder(spark, str(tmp_path / "vendor")))
     assert archive.rows().count() == 6 and archive.rows(WEEK).count() == 3
     assert not any("delivery=1" in path for path in archive.rows().inputFiles())
