@@ -1,5 +1,7 @@
 import random
 import zlib
+from pathlib import Path
+from statistics import mean
 
 import pytest
 
@@ -15,7 +17,8 @@ LABELS = "doc_id long, toxic int"
 
 
 def spiced(chance: random.Random, words: int, spices: tuple[str, ...]) -> str:
-    return " ".join(f"{prose(chance, 29, 300)} {chance.choice(spices)}," for _ in range(words // 30))
+    clauses = (f"{prose(chance, 29, 300)} {chance.choice(spices)}" for _ in range(words // 30))
+    return ", ".join(clauses)
 
 
 @pytest.fixture(scope="module")
@@ -53,12 +56,13 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    data_dir = sample_dir.replace("sf0.01", "sf0.1")
-    labels = dict(read_rows(data_dir, "labels", "doc_id", "toxic"))
+    """Some junk texts are labelled toxic but have no toxic word left, so prose is held higher."""
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
     result = queries.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in result)
-    ordinary, toxic = (
-        [row.predicted for row in result if row.held_out and labels.get(row.doc_id) == label]
-        for label in (0, 1)
-    )
-    assert sum(toxic) / len(toxic) > 0.95 and sum(ordinary) / len(ordinary) < 0.01
+    predicted = {row.doc_id: row.predicted for row in result if row.held_out}
+    labels = read_rows(data_dir, "labels", "doc_id", "toxic", "quality")
+    held_out = [(predicted[doc_id], *label) for doc_id, *label in labels if doc_id in predicted]
+    assert mean(flagged for flagged, toxic, _ in held_out if not toxic) < 0.01
+    assert mean(flagged for flagged, toxic, _ in held_out if toxic) > 0.9
+    assert mean(flagged for flagged, toxic, is_prose in held_out if toxic and is_prose) > 0.98
