@@ -122,8 +122,8 @@ def load_tokenizer(path: str) -> WordBpe:
     """Compile a tokenizer file of the ``tokenizers`` library. Executors need not see the file."""
     settings = json.loads(Path(path).read_text(encoding="utf-8"))
     pattern, model = _split_pattern(settings), settings["model"]
-    ids = model["vocab"]
-    base = [ids[byte + end] for byte in _byte_letters() for end in ("", model["end_of_word_suffix"])]
+    ids, word_end = model["vocab"], model["end_of_word_suffix"]
+    base = [ids[byte + end] for byte in _byte_letters() for end in ("", word_end)]
     merges = [Merge(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]]
     special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
     label_of = {id_: label for label, id_ in (ids | special_ids).items()}

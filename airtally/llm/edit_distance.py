@@ -63,6 +63,7 @@ def within_edits(a: str, a_length: str, b: str, b_length: str, max_edits: int) -
         f"array_remove(split(substr({text}, head + 1, {length} - head - tail), ''), '')"
         for text, length in ((a, a_length), (b, b_length))
     )
-    distance = let("down", down, let("across", across, _banded_distance("down", "across", max_edits)))
+    banded = _banded_distance("down", "across", max_edits)
+    distance = let("down", down, let("across", across, banded))
     close = f"{let('head', head, let('tail', tail, distance))} <= {max_edits}"
     return f"IF(abs({a_length} - {b_length}) <= {max_edits}, {close}, false)"

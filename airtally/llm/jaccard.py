@@ -180,7 +180,7 @@ def _open_lists(members: DataFrame, groups: DataFrame, leaders: int) -> DataFram
     members = lookup_join(
         members, store(lists, "lists"), "shingle", "inner", salts=4, salt_by=["node"]
     )
-    drawn = f"pmod(xxhash64(node), 1000000007) / 1000000007 * least(n_outside, n_indexed) < {leaders}"
+    drawn = f"pmod(xxhash64(node), {2**52}) / {2**52} * least(n_outside, n_indexed) < {leaders}"
     leads = f"IF(n_indexed < n_outside, indexed, root != largest) AND {drawn}"
     return members.select("shingle", "node", "n", "rest", "indexed", "root", *named(leads=leads))
 
@@ -200,7 +200,9 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(*named(leader="max(struct(rest / n, node, n, rest, indexed))", size="count(*)"))
         .where("size > 1 AND leader.indexed")
     )
-    met = lookup_join(members, heads, "shingle", "inner", salts=2, salt_by=["node"], bounded_by=sets)
+    met = lookup_join(
+        members, heads, "shingle", "inner", salts=2, salt_by=["node"], bounded_by=sets
+    )
     met = store(met.where("node != leader.node"), "members")
     groups = connected_groups(_verify(met, linkable, similarity))
 

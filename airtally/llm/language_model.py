@@ -174,7 +174,7 @@ def fit_language_model(
     rows knows no word and still gives finite scores.
     """
     if classes < 2 or _ENDINGS + 1 / min_share > MAX_UNITS:
-        raise ValueError(f"needs two classes, and a min_share of 1 / {MAX_UNITS - _ENDINGS} or more")
+        raise ValueError(f"needs two classes, and min_share >= 1 / {MAX_UNITS - _ENDINGS}")
     texts = texts_of(docs)
     shards = piece_count(docs.sparkSession, text_bytes(texts), SHARD_BYTES)
     vocabulary = store(count_keys(texts, lambda chunk: token_keys(chunk)[0], shards), "vocabulary")

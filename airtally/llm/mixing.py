@@ -116,8 +116,8 @@ def _with_cutoffs(sizes: DataFrame, recipe: DataFrame, seed: int, draws: int) ->
     best = (
         eligible.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
         .withColumns(ranking)
-        .groupBy("source", "draw", "bin")
-        .agg(*named(documents="count(*)", words="sum(size)", n="max(n)", remainder="max(remainder)"))
+        .groupBy("source", "n", "remainder", "draw", "bin")
+        .agg(*named(documents="count(*)", words="sum(size)"))
         .withColumns(
             exprs(
                 needed=f"n - sum(documents) {below} + documents",

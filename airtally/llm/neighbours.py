@@ -37,9 +37,8 @@ _FOUND = "query_id long, vec_id long, score double, list int"
 
 def _usable(rows: DataFrame) -> DataFrame:
     finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
-    return rows.select(*named(id="bigint(vec_id)", vector="CAST(embedding AS array<double>)")).where(
-        f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)"
-    )
+    typed = rows.select(*named(id="bigint(vec_id)", vector="CAST(embedding AS array<double>)"))
+    return typed.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:

@@ -101,12 +101,14 @@ def _extend(texts: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
     )
     left = _agreeing("reverse(slice(ours, 1, lead))", "reverse(slice(theirs, 1, first_lead))")
     right = _agreeing("slice(ours, lead + 1, extent)", "slice(theirs, first_lead + 1, extent)")
-    unmatched = f"filter(sequence(0, extent - {min_words}), w -> w < m.lo OR w + {min_words} > m.hi)"
+    windows = f"sequence(0, extent - {min_words})"
+    unmatched = f"filter({windows}, w -> w < m.lo OR w + {min_words} > m.hi)"
     digest = f"unhex(md5(array_join(slice(ours, w + 1, {min_words}), ' ')))"
     outcome = f"""struct(m.lo, m.hi,
         transform({unmatched}, w -> struct(start + w AS start, {digest} AS digest)) AS rest)"""
     compared = let("m", f"struct(lead - {left} AS lo, lead + {right} AS hi)", outcome)
-    compared = let("ours", "split(stretch, ' ')", let("theirs", "split(first_stretch, ' ')", compared))
+    compared = let("theirs", "split(first_stretch, ' ')", compared)
+    compared = let("ours", "split(stretch, ' ')", compared)
     whole = "struct(0 AS lo, extent AS hi, NULL AS rest)"
     return (
         stretches.where("NOT is_first")
@@ -126,8 +128,8 @@ def _matches(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
         extended = store(_extend(texts, store(seeds, "seeds"), min_words), "extended")
         rest = extended.selectExpr(*KEY, "inline(rest)")
         reseeded = with_repeated_key(rest, "digest", order, bounded_by=extended)
-        spans = extended.where(f"end - start >= {min_words}").select(*order, "end")
-        spans = spans.union(reseeded.where("NOT is_first").selectExpr(*order, f"start + {min_words}"))
+        windows = reseeded.where("NOT is_first").selectExpr(*order, f"start + {min_words}")
+        spans = extended.where(f"end - start >= {min_words}").select(*order, "end").union(windows)
         by_text = spans.groupBy(*KEY).agg(*named(matches="collect_list(struct(start, end))"))
         by_text = store(by_text, "matches")
         scratch.keep_latest()

@@ -41,19 +41,22 @@ class _Neighbours(NamedTuple):
     doubled: np.ndarray
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
 def _deal_by_unit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send every bigram to the parts of both its units, as (unit, is it second, other unit)."""
-    for batch in batches:
-        for row in range(len(batch)):
-            keys, counts = (unpack(batch[c][row : row + 1], np.int64)[0] for c in ("keys", "counts"))
-            first, second = divmod(keys & 0xFFFFFFFF, MAX_UNITS)
-            links = np.append(2 * first * MAX_UNITS + second, (2 * second + 1) * MAX_UNITS + first)
-            order = np.argsort(links)
-            links, counts = links[order], np.tile(counts, 2)[order]
-            part = links // (2 * MAX_UNITS * PART_UNITS)
-            offsets = np.append(np.flatnonzero(run_starts(part)), len(part))
-            cells = {"links": pack(links, offsets), "counts": pack(counts, offsets)}
-            yield pa.record_batch({"part": part[offsets[:-1]]} | cells)
+    for shard in _rows(batches):
+        keys, counts = (unpack(shard[name], np.int64)[0] for name in ("keys", "counts"))
+        first, second = divmod(keys & 0xFFFFFFFF, MAX_UNITS)
+        links = np.append(2 * first * MAX_UNITS + second, (2 * second + 1) * MAX_UNITS + first)
+        order = np.argsort(links)
+        links, counts = links[order], np.tile(counts, 2)[order]
+        part = links // (2 * MAX_UNITS * PART_UNITS)
+        offsets = np.append(np.flatnonzero(run_starts(part)), len(part))
+        cells = {"links": pack(links, offsets), "counts": pack(counts, offsets)}
+        yield pa.record_batch({"part": part[offsets[:-1]]} | cells)
 
 
 def _gather_part(pieces: pa.Table) -> pa.Table:
@@ -64,15 +67,15 @@ def _gather_part(pieces: pa.Table) -> pa.Table:
 def _neighbours(
     batches: Iterable[pa.RecordBatch], class_of: np.ndarray, classes: int
 ) -> Iterator[_Neighbours]:
-    for batch in batches:
-        for row, part in enumerate(batch["part"].to_pylist()):
-            links, counts = (unpack(batch[c][row : row + 1], np.int64)[0] for c in ("links", "counts"))
-            side, other = divmod(links - part * PART_UNITS * 2 * MAX_UNITS, MAX_UNITS)
-            units = np.arange(part * PART_UNITS, min((part + 1) * PART_UNITS, len(class_of)))
-            column = np.where(other == units[side // 2], classes, class_of[other])
-            table = np.bincount(side * (classes + 1) + column, counts, len(units) * 2 * (classes + 1))
-            table = table.reshape(len(units), 2, classes + 1)
-            yield _Neighbours(units, table[:, 0, :-1], table[:, 1, :-1], table[:, 0, -1])
+    for part in _rows(batches):
+        first_unit = part["part"][0].as_py() * PART_UNITS
+        links, counts = (unpack(part[name], np.int64)[0] for name in ("links", "counts"))
+        side, other = divmod(links - first_unit * 2 * MAX_UNITS, MAX_UNITS)
+        units = np.arange(first_unit, min(first_unit + PART_UNITS, len(class_of)))
+        column = np.where(other == units[side // 2], classes, class_of[other])
+        table = np.bincount(side * (classes + 1) + column, counts, len(units) * 2 * (classes + 1))
+        table = table.reshape(len(units), 2, classes + 1)
+        yield _Neighbours(units, table[:, 0, :-1], table[:, 1, :-1], table[:, 0, -1])
 
 
 def _count_classes(

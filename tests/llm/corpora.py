@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for their working columns and results.
 CLASHING = (
     *("id", "variant", "row", "digest", "node", "root", "block", "score", "size", "copies"),
-    *("line", "lines", "exact", "near", "kept", "first", "host", "rank", "key", "odd.name", "_salt"),
+    *("line", "lines", "exact", "near", "kept", "first", "host", "rank", "odd.name", "_salt"),
 )
 
 _ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}

@@ -75,11 +75,12 @@ def test_every_character_and_token_is_encoded_as_the_library_does(path, library)
     texts = [f"a{chr(code)}1{chr(code)}.{chr(code)}'s" for code in codes]
     tokens = sorted(token.removesuffix("</w>") for token in library.get_vocab())
     texts += tokens + list(map("".join, zip(tokens, random.Random(0).sample(tokens, len(tokens)))))
-    assert bpe.load_tokenizer(path).encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+    ids = bpe.load_tokenizer(path).encode(pa.array(texts))
+    assert ids.to_pylist() == library_ids(library, texts)
 
 
 def test_odd_rows_round_trip(spark, path, library):
-    rows = [*enumerate(ODD_TEXTS), (50, None), (51, "long text " * 200_000), (None, "x"), (None, "x")]
+    rows = [*enumerate(ODD_TEXTS), (50, None), (51, "long text " * 200_000), *[(None, "x")] * 2]
     tokenizer = bpe.load_tokenizer(path)
     encoded = bpe.encode(documents(spark, rows), tokenizer)
     ids = library_ids(library, [text or "" for _, text in rows])
@@ -93,7 +94,8 @@ def test_nothing_to_encode_or_decode(spark, path):
     assert bpe.encode(documents(spark, []), tokenizer).isEmpty()
     blank = bpe.encode(documents(spark, [(1, None)]), tokenizer, decoded=True)
     assert rows_of(blank) == [(1, [], "")]
-    stray = spark.createDataFrame([(1, None), (2, [0, None, -5, 10**6])], "doc_id long, ids array<int>")
+    rows = [(1, None), (2, [0, None, -5, 10**6])]
+    stray = spark.createDataFrame(rows, "doc_id long, ids array<int>")
     assert rows_of(bpe.decode(stray, tokenizer)) == [(1, ""), (2, "!")]
 
 

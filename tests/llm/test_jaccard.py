@@ -8,7 +8,14 @@ from airtally.llm import jaccard, queries
 from airtally.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
 from airtally.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.builders import rows_of
-from tests.llm.corpora import documents, keeps_other_columns, lower_ascii, prose, read_rows, words_of
+from tests.llm.corpora import (
+    documents,
+    keeps_other_columns,
+    lower_ascii,
+    prose,
+    read_rows,
+    words_of,
+)
 
 
 def compare_all_pairs(rows: list[tuple], width: int = 5, threshold: float = 0.75) -> list[tuple]:

@@ -51,7 +51,8 @@ def test_banded_distance_against_the_full_table(spark, max_edits):
     texts = ["".join(chance.choices("abé😀", k=chance.randrange(20))) for _ in range(1500)]
     pairs = [(text, edited(chance, text, chance.randrange(2 * max_edits + 3))) for text in texts]
     close = within_edits("a", "length(a)", "b", "length(b)", max_edits)
-    for a, b, found in spark.createDataFrame(pairs, "a string, b string").selectExpr("*", close).collect():
+    table = spark.createDataFrame(pairs, "a string, b string")
+    for a, b, found in table.selectExpr("*", close).collect():
         assert found == (distance(a, b) <= max_edits), (a, b)
 
 

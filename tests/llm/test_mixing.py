@@ -59,4 +59,5 @@ def test_query_comes_near_its_targets_whatever_the_row_order(spark, sample_dir):
     for members in by_source.values():
         assert sum(row.taken for row in members) == pytest.approx(members[0].target, rel=0.03)
     shuffled = documents(spark, random.Random(0).sample(rows, len(rows)), partitions=7)
-    assert rows_of(plan_mix(shuffled, queries.rotating_weights).allocate(shuffled)) == rows_of(result)
+    again = plan_mix(shuffled, queries.rotating_weights).allocate(shuffled)
+    assert rows_of(again) == rows_of(result)

@@ -40,7 +40,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir):
     ],
 )
 def test_odd_rows_and_empty_tables(spark, sample_dir, name, ids):
-    rows = [(-1, "twice"), (-1, "twice"), (-2, None), (-3, ""), (-4, "long " * 300_000), (None, "x")]
+    rows = [*[(-1, "twice")] * 2, (-2, None), (-3, ""), (-4, "long " * 300_000), (None, "x")]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
     result = STAGES[name](spark, docs, sample_dir)
     assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == ids
