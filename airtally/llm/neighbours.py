@@ -27,10 +27,12 @@ from airtally.llm.steps import store, store_and_measure
 from airtally.sources.storage import temporary_scratch
 
 CELL_VECTORS = 2048
-ROUND_GROWTH = 8
+FIRST_ROUND_LISTS = 4
+ROUND_GROWTH = 16
 
 _QUERIES_AT_ONCE = 128
 _ROWS_AT_ONCE = 1024
+_TASK_PAIRS = 4_000_000
 _SAMPLE_PER_LIST = 16
 _FOUND = "query_id long, vec_id long, score double, list int"
 
@@ -154,6 +156,11 @@ def _route(
                 yield pa.record_batch({"cell": [cell]} | block)
 
 
+def _in_full_tasks(rows: DataFrame, tasks: float) -> DataFrame:
+    """Use no more tasks than the work fills, since small blocks waste the matrix products."""
+    return rows.coalesce(min(max(ceil(tasks), 1), 2**31 - 1))
+
+
 def _top(found: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
     return found.withColumns(exprs(rank=rank)).where(F.col("rank") <= k)
@@ -164,6 +171,7 @@ class VectorIndex:
     """Stored cells of vectors, and what it takes to find a query's cells; see :meth:`build`."""
 
     cells: DataFrame
+    size: int
     centroids: np.ndarray
     first_cells: np.ndarray
     scan: DimensionScan
@@ -204,9 +212,10 @@ class VectorIndex:
             for number, size in filed.groupBy("list").count().collect():
                 cell_counts[number] = ceil(size / CELL_VECTORS)
             first_cells = offsets_of(np.maximum(cell_counts, 1))
-            cells = store(_pack_cells(filed, first_cells, scan), "cells")
+            cells = _pack_cells(filed, first_cells, scan)
+            cells = store(_in_full_tasks(cells, total / CELL_VECTORS), "cells")
             scratch.keep_latest()
-        return cls(cells, centroids, first_cells, scan)
+        return cls(cells, total, centroids, first_cells, scan)
 
     def _exact(self, queries: pa.Table, k: int) -> pa.Table:
         """The true neighbours of a few queries, and how early each query probes their lists."""
@@ -219,17 +228,22 @@ class VectorIndex:
         truth = truth.append_column("probe", pa.array(turns[query, truth["list"].to_numpy()]))
         return truth.append_column("checks", pa.array(query % 2 == 1))
 
-    def _probe(self, queries: DataFrame, best: DataFrame, probes: slice, k: int) -> DataFrame:
+    def _probe(
+        self, queries: DataFrame, count: int, best: DataFrame, probes: slice, k: int
+    ) -> DataFrame:
+        """Improve the ``best`` neighbours of ``count`` queries by those in some further lists."""
         floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
         route = partial(
             _route, centroids=self.centroids, first_cells=self.first_cells, probes=probes
         )
-        blocks = queries.join(floors, "id", "left").mapInArrow(
+        asking = _in_full_tasks(queries.join(floors, "id", "left"), count / _ROWS_AT_ONCE)
+        blocks = asking.mapInArrow(
             route, "cell long, query_ids binary, query_vectors binary, floors binary"
         )
-        tiles = blocks.join(self.cells.hint("merge"), "cell")
+        pairs = count * self.size * (probes.stop - probes.start) / len(self.centroids)
+        tiles = _in_full_tasks(blocks.join(self.cells.hint("merge"), "cell"), pairs / _TASK_PAIRS)
         found = tiles.mapInArrow(partial(_scan_tiles, scan=self.scan, k=k), _FOUND)
-        return _top(found.union(best.drop("rank")), k)
+        return _in_full_tasks(_top(found.union(best.drop("rank")), k), count / _ROWS_AT_ONCE)
 
     def search(
         self, queries: DataFrame, k: int, *, recall: float = 0.95, exact_queries: int = 256
@@ -254,9 +268,10 @@ class VectorIndex:
 
             best, done = spark.createDataFrame([], f"{_FOUND}, rank int").limit(0), 0
             while True:
-                until = min(goal, max(1, done * ROUND_GROWTH))
+                until = min(goal, max(FIRST_ROUND_LISTS, done * ROUND_GROWTH))
                 until = goal if 2 * until >= goal else until
-                best, done = store(self._probe(queries, best, slice(done, until), k), "best"), until
+                best = self._probe(queries, facts["total"], best, slice(done, until), k)
+                best, done = store(best, "best"), until
                 if done < goal:
                     continue
                 measured = _recall(best, checks)
