@@ -16,7 +16,6 @@ from airtally.functions.sql import exprs, named
 from airtally.llm.documents import KEY, key_columns, whole_row, whole_text
 from airtally.llm.edit_distance import within_edits
 from airtally.llm.steps import let, store, with_repeated_key
-from airtally.operators.joins import lookup_join
 from airtally.sources.storage import temporary_scratch
 
 # An index entry that more lines than this meet at is split further; see _split_crowds.
@@ -33,8 +32,13 @@ class _Segments:
     max_edits: int
     min_chars: int
 
-    def _width(self, length: str) -> str:
-        return f"int(({length}) DIV {4 * (self.max_edits + 1)} * 4)"
+    def widths(self) -> dict[str, str]:
+        """SQL for the width of a line's segments, and of the one other class within its reach."""
+        own, shortest, longest = (
+            f"int((length + {change}) DIV {4 * (self.max_edits + 1)} * 4)"
+            for change in (0, -self.max_edits, self.max_edits)
+        )
+        return {"own": own, "other": f"{shortest} + {longest} - {own}"}
 
     def _key(self, number: int, width: str, shift: int) -> str:
         """Segments of the first half are laid out from the start, the others from the end."""
@@ -42,7 +46,8 @@ class _Segments:
             start = f"{number} * {width}"
         else:
             start = f"length - {self.max_edits + 1 - number} * {width}"
-        return f"xxhash64({number}, {width}, substr(line, {start} + {shift + 1}, {width}))"
+        segment = f"substr(utf32, 4 * ({start}) + {4 * shift + 1}, 4 * {width})"
+        return f"xxhash64({number}, {segment})"
 
     def _probes(self, width: str) -> str:
         """The unshifted segments, then the shifted ones.
@@ -62,19 +67,22 @@ class _Segments:
 
     def keys(self) -> str:
         """SQL for a line's probes in every length class within reach, its own segments first."""
-        own = self._width("length")
-        nearby = (self._width(f"length {sign} {self.max_edits}") for sign in "-+")
-        others = (f"IF({width} = {own}, array(), {self._probes(width)})" for width in nearby)
-        probes = f"concat({self._probes(own)}, {', '.join(others)})"
+        others = f"IF(other = own, array(), {self._probes('other')})"
+        probes = f"concat({self._probes('own')}, {others})"
         return f"IF(length >= {self.min_chars}, {probes}, array())"
 
 
 def _signatures(texts: DataFrame, segments: _Segments) -> DataFrame:
-    """The place, 128-bit digest and index keys of every line that has a word."""
+    """The place, 128-bit digest and index keys of every line that has a word.
+
+    Substrings are cut from the UTF-32 form, where finding a character takes no scan.
+    """
     return (
         texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
         .where(f"line RLIKE {_HAS_WORD}")
-        .withColumns(exprs(length="length(line)"))
+        .withColumns(exprs(utf32="encode(line, 'UTF-32')"))
+        .withColumns(exprs(length="shiftright(octet_length(utf32), 2)"))
+        .withColumns(exprs(**segments.widths()))
         .select(*_PLACE, *named(digest="unhex(md5(line))", keys=segments.keys()))
     )
 
@@ -90,7 +98,7 @@ def _suspects(distinct: DataFrame, texts: DataFrame, segments: _Segments) -> Dat
         .where("found AND lines > 1")
         .select("key", *named(crowded=f"lines > {CROWD}"))
     )
-    met = lookup_join(entries, store(shared, "segments"), "key", "inner", salts=4, salt_by=_PLACE)
+    met = entries.join(store(shared, "segments").hint("shuffle_hash"), "key")
     by_text = (
         met.repartition(*KEY)
         .groupBy(*_PLACE)
@@ -153,7 +161,7 @@ def _repeated_lines(texts: DataFrame, segments: _Segments) -> DataFrame:
         places = signed.select(*_PLACE, "digest")
         copies = with_repeated_key(places, "digest", _PLACE, bounded_by=signed)
         exact = store(copies.where("NOT is_first").select(*_PLACE), "copies")
-        distinct = lookup_join(signed, exact, _PLACE, "anti", salts=1, salt_by=_PLACE)
+        distinct = signed.join(exact.hint("shuffle_hash"), _PLACE, "anti")
         suspects = _split_crowds(_suspects(distinct, texts, segments), segments.max_edits)
         near = _near_repeats(store(suspects, "suspects"), segments.max_edits)
         repeats = exact.selectExpr("*", "true AS same").union(near.selectExpr("*", "false"))
