@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from airtally.llm.arrays import pack, run_starts, sum_by_key, unpack
 from airtally.llm.words import chunks
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
 SHARD_BYTES = 8 << 20
-_TALLY_KEYS = 4 << 20
+_TALLY_KEYS = 2 << 20
 
 
 def text_bytes(texts: DataFrame) -> int:
