@@ -166,6 +166,11 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.withColumns(exprs(rank=rank)).where(F.col("rank") <= k)
 
 
+def _floors(best: DataFrame, k: int) -> DataFrame:
+    """The score to reach for each query that has ``k`` neighbours already."""
+    return best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """Stored cells of vectors, and what it takes to find a query's cells; see :meth:`build`."""
@@ -217,26 +222,30 @@ class VectorIndex:
             scratch.keep_latest()
         return cls(cells, total, centroids, first_cells, scan)
 
-    def _exact(self, queries: pa.Table, k: int) -> pa.Table:
-        """The true neighbours of a few queries, and how early each query probes their lists."""
+    def _calibrate(self, queries: pa.Table, k: int, recall: float) -> tuple[int, pa.Table]:
+        """Answer a few queries by brute force.
+
+        Gives the number of lists that half of them need, with a margin for what the scan loses,
+        and the true pairs of the other half.
+        """
         queries = queries.sort_by("id")
         ids, vectors = queries["id"].to_numpy(), _matrix(queries["vector"], self.centroids.shape[1])
         compare = partial(_compare_with_all, query_ids=ids, queries=vectors, k=k)
         truth = _top(self.cells.drop("blocks").mapInArrow(compare, _FOUND), k).toArrow()
         query = np.searchsorted(ids, truth["query_id"].to_numpy())
         turns = np.argsort(_probe_order(self.centroids, vectors), axis=1)
-        truth = truth.append_column("probe", pa.array(turns[query, truth["list"].to_numpy()]))
-        return truth.append_column("checks", pa.array(query % 2 == 1))
+        needed = turns[query, truth["list"].to_numpy()][query % 2 == 0]
+        lists = 1 + ceil(np.quantile(needed, (1 + recall) / 2)) if len(needed) else 1
+        return lists, truth.filter(query % 2 == 1).select(["query_id", "vec_id"])
 
     def _probe(
         self, queries: DataFrame, count: int, best: DataFrame, probes: slice, k: int
     ) -> DataFrame:
         """Improve the ``best`` neighbours of ``count`` queries by those in some further lists."""
-        floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
         route = partial(
             _route, centroids=self.centroids, first_cells=self.first_cells, probes=probes
         )
-        asking = _in_full_tasks(queries.join(floors, "id", "left"), count / _ROWS_AT_ONCE)
+        asking = _in_full_tasks(queries.join(_floors(best, k), "id", "left"), count / _ROWS_AT_ONCE)
         blocks = asking.mapInArrow(
             route, "cell long, query_ids binary, query_vectors binary, floors binary"
         )
@@ -252,34 +261,33 @@ class VectorIndex:
 
         Gives ``query_id``, ``rank`` from 1, ``vec_id``, the exact ``score``, and in every row the
         ``measured_recall`` and the ``probed_share`` of the lists. Ties go to the smaller id.
-        Probing goes on until the check queries reach ``recall`` or no list is left.
+        Probing goes on until the check queries reach ``recall`` or no list is left. A query that
+        then has fewer than ``k`` neighbours probes all other lists.
 
         Queries have the columns of the indexed table, and are left out for the same reasons. Rows
         with the query's own id are no candidates. Of queries with one id, the greatest counts.
         """
-        spark = queries.sparkSession
+        spark, lists = queries.sparkSession, len(self.centroids)
         with temporary_scratch(spark) as scratch:
             distinct = _usable(queries).groupBy("id").agg(*named(vector="max(vector)"))
-            queries, facts = store_and_measure(distinct, "queries", total="count(*)")
-            truth = self._exact(_sample(queries, facts["total"], exact_queries), k)
-            needed = truth.filter(~pc.field("checks"))["probe"].to_numpy()
-            goal = 1 + ceil(np.quantile(needed, (1 + recall) / 2)) if len(needed) else 1
-            checks = truth.filter(pc.field("checks")).select(["query_id", "vec_id"])
+            queries, facts = store_and_measure(distinct, "queries", count="count(*)")
+            count = facts["count"]
+            goal, checks = self._calibrate(_sample(queries, count, exact_queries), k, recall)
 
             best, done = spark.createDataFrame([], f"{_FOUND}, rank int").limit(0), 0
-            while True:
-                until = min(goal, max(FIRST_ROUND_LISTS, done * ROUND_GROWTH))
-                until = goal if 2 * until >= goal else until
-                best = self._probe(queries, facts["total"], best, slice(done, until), k)
-                best, done = store(best, "best"), until
-                if done < goal:
-                    continue
-                measured = _recall(best, checks)
-                if measured >= recall or done == len(self.centroids):
-                    break
-                goal = min(ceil(1.25 * goal), len(self.centroids))
+            while done < goal:
+                until = max(FIRST_ROUND_LISTS, done * ROUND_GROWTH)
+                probes = slice(done, goal if 2 * until >= goal else until)
+                best = self._probe(queries, count, best, probes, k)
+                best, facts = store_and_measure(best, "best", full=f"count_if(rank = {k})")
+                done = probes.stop
+                if done == goal and (measured := _recall(best, checks)) < recall:
+                    goal = min(ceil(1.25 * goal), lists)
+            if done < lists and (short := count - facts["full"]):
+                unfilled = queries.join(_floors(best, k), "id", "anti")
+                best = store(self._probe(unfilled, short, best, slice(done, lists), k), "best")
             scratch.keep_latest()
-        figures = {"measured_recall": measured, "probed_share": done / len(self.centroids)}
+        figures = {"measured_recall": measured, "probed_share": done / lists}
         return best.select("query_id", "rank", "vec_id", "score").withColumns(
             {name: F.lit(value) for name, value in figures.items()}
         )

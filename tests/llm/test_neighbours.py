@@ -73,6 +73,15 @@ def test_many_copies_tie_to_the_smallest_ids(spark, monkeypatch):
     assert [row[2] for row in rows_of(result)] == [0, 2, 3, 0, 1, 2]
 
 
+def test_a_query_in_a_tiny_cluster_still_gets_all_its_neighbours(spark):
+    chance = np.random.default_rng(0)
+    vectors = np.vstack([-np.eye(8)[[0, 0]], np.repeat(np.eye(8)[1:4], 300, axis=0)])
+    vectors *= chance.integers(1, 3, (len(vectors), 1))
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    result = VectorIndex.build(table).search(table, 5, exact_queries=100)
+    assert result.first().probed_share == 0.25 and result.count() == 5 * len(vectors)
+
+
 def test_query(spark, sample_dir):
     rows = sorted(read_rows(sample_dir, "embeddings", "vec_id", "embedding"))
     vectors = np.array([vector for _, vector in rows])
