@@ -2,8 +2,8 @@
 
 A text is cut into short windows, and each is compressed once with a dictionary trained on toxic
 text and once with one trained on ordinary text. The *margin* of a window is the number of bytes
-that the toxic dictionary saves over the other. A document's score comes from the shares of its
-windows beyond several margins, weighted by a logistic calibration on the labelled sample.
+that the toxic dictionary saves over the other. A document's score comes from its windows beyond
+several margins, weighted by a logistic calibration on the labelled sample.
 
 Abuse is a few words in hundreds, so two things keep chance matches from drowning it. Texts are
 respelled in fixed-width codes, which lets only whole words and stems match. And a dictionary is
@@ -26,12 +26,14 @@ from airtally.llm.documents import doc_id, texts_of, whole_text
 from airtally.llm.steps import store, store_and_measure
 from airtally.llm.words import Words, chunks, text_slices
 
-WINDOW_WORDS = 16
-MARGINS = np.array([3, 8, 11, 18])
+WINDOW_WORDS = 10
+MARGINS = np.array([3, 11, 17, 26])
 
+_FEATURES = 4 * len(MARGINS)
 _STEM_BYTES = 5
+_WORD_BYTES = 24
 # A dictionary entry is at least this much more frequent in its class, by this G statistic.
-_MIN_RATIO, _MIN_EVIDENCE = 4, 15
+_MIN_RATIO, _MIN_EVIDENCE = 4, 12
 _RIDGE = 0.05
 # Makes every window worth compressing; zstandard would otherwise store it and hide small savings.
 _FILLER = bytes(32)
@@ -50,7 +52,8 @@ def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _spell(codes: np.ndarray) -> bytes:
-    return codes.astype("<u8").tobytes()
+    """Each row of codes, with the last one stretched, so that a word saves more than a stem."""
+    return np.hstack([codes, mix(codes[:, -1:])]).astype("<u8").tobytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -77,15 +80,18 @@ class Dictionaries:
     ordinary: bytes
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """A row per text: the roots of its shares of windows beyond each margin, either way."""
+        """A row per text on its windows beyond each margin, either way.
+
+        Both their share and their number count, so that a long text does not hide a passage.
+        """
         compressors = _compressor(self.ordinary), _compressor(self.toxic)
-        shares = np.zeros((len(texts), 2 * len(MARGINS)))
+        features = np.zeros((len(texts), _FEATURES))
         for rows in text_slices(texts):
             codes, word_counts = _codes(texts[rows])
             counts, offsets = -(-word_counts // WINDOW_WORDS), offsets_of(word_counts)
             text = owners_of(counts)
             starts = offsets[text] + ranges(np.zeros_like(counts), counts) * WINDOW_WORDS
-            bounds = (np.append(starts, len(codes)) * 2 * codes.itemsize).tolist()
+            bounds = (np.append(starts, len(codes)) * _WORD_BYTES).tolist()
             spelled = _spell(codes)
             windows = [spelled[start:end] + _FILLER for start, end in zip(bounds, bounds[1:])]
             ordinary, toxic = (
@@ -93,9 +99,10 @@ class Dictionaries:
                 for compressor in compressors
             )
             margin = (ordinary - toxic)[:, None]
-            for column, beyond in enumerate(np.hstack([margin >= MARGINS, -margin >= MARGINS]).T):
-                shares[rows, column] = np.bincount(text, beyond, len(counts)) / (counts + 2)
-        return np.sqrt(shares)
+            beyond = np.hstack([margin >= MARGINS, -margin >= MARGINS])
+            numbers = np.array([np.bincount(text, column, len(counts)) for column in beyond.T])
+            features[rows] = np.vstack([np.sqrt(numbers / (counts + 2)), np.log1p(numbers)]).T
+        return features
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -150,19 +157,19 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFra
 
 
 def _first_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each code of each text once, with a hash of the words around its first use."""
+    """Both codes of each distinct word of a text, and a hash of the words around its first use."""
     for chunk in chunks(batches):
         codes, counts = _codes(chunk["text"])
         text, words = owners_of(counts), codes[:, 1]
         context, inside = np.zeros_like(words), text[1:] == text[:-1]
         context[1:] += words[:-1] * inside * GOLDEN
         context[:-1] += words[1:] * inside
-        _, firsts = np.unique(codes + mix(text.view(np.uint64))[:, None], return_index=True)
+        _, firsts = np.unique(words + mix(text.view(np.uint64)), return_index=True)
         yield pa.record_batch(
             {
-                "code": codes.ravel()[firsts].view(np.int64),
-                "context": context[firsts // 2].astype(np.int32),
-                "toxic": chunk["toxic"].take(text[firsts // 2]),
+                "code": codes[firsts].ravel().view(np.int64),
+                "context": context[firsts].repeat(2).astype(np.int32),
+                "toxic": chunk["toxic"].take(text[firsts].repeat(2)),
             }
         )
 
@@ -189,7 +196,7 @@ def _train_dictionaries(sample: DataFrame, entries: int) -> Dictionaries:
             .where(F.col("evidence") >= _MIN_EVIDENCE)
         )
         best = telling.orderBy(F.desc("evidence"), "code").take(entries)
-        return _spell(np.array([row.code for row in reversed(best)], np.int64))
+        return _spell(np.array([row.code for row in best[::-1]], np.int64).view(np.uint64)[:, None])
 
     return Dictionaries(content("toxic", "ordinary"), content("ordinary", "toxic"))
 
@@ -223,7 +230,7 @@ def fit_toxicity(
     """
     sample, class_sizes = _sample(docs, labels, sample_per_class)
     if not all(class_sizes):
-        return ToxicityModel(Dictionaries(b"", b""), -np.inf, np.zeros(2 * len(MARGINS)))
+        return ToxicityModel(Dictionaries(b"", b""), -np.inf, np.zeros(_FEATURES))
     dictionaries = _train_dictionaries(sample, dictionary_entries)
 
     @F.arrow_udf("binary")
