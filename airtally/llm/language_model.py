@@ -10,7 +10,6 @@ bytes. That also gives a class to words that training never saw.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
 
 import numpy as np

@@ -45,9 +45,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """A model of these documents, learned from the folder's labels outside the held-out fold."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model learned from the folder's labelled documents outside the held-out fold."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return fit_toxicity(docs, labels.where(~in_fold(TOXICITY_HELD_OUT_FOLD)))
 
 
@@ -80,10 +80,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity; a fifth of the labels is held out from learning."""
-    docs = read_table(spark, data_dir, "documents")
     return (
-        toxicity_model(docs, data_dir)
-        .score(docs)
+        toxicity_model(spark, data_dir)
+        .score(read_table(spark, data_dir, "documents"))
         .select("doc_id", in_fold(TOXICITY_HELD_OUT_FOLD).alias("held_out"), "score")
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )

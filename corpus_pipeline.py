@@ -19,8 +19,11 @@ from airtally.sources.storage import temporary_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts and repeated rows pass."""
-    return queries.toxicity_model(docs, sf_dir).reject(docs)
+    """Drop the documents that score as toxic, by a model of the folder's labelled documents.
+
+    Null and empty texts pass, and repeated rows are judged alike.
+    """
+    return queries.toxicity_model(spark, sf_dir).reject(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
