@@ -83,11 +83,10 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: str
-    partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch's rows and return them as stored."""
-        return write_table(rows, f"{self.path}/batch={batch_id}", self.partition_by)
+        return write_table(rows, f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
