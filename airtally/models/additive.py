@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import exprs, named
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import measured_join
 from airtally.sources.storage import materialize, materialize_and_measure
 
 # An effect is pulled toward 0 as if this many more rows had shown none.
@@ -21,7 +21,7 @@ def _add_effects(
     rows: DataFrame, factor: str, effects: DataFrame, targets: Sequence[str]
 ) -> DataFrame:
     sums = {f"expected_{t}": f"expected_{t} + coalesce(effect_{t}, 0)" for t in targets}
-    joined = lookup_join(rows, effects, factor).withColumns(exprs(**sums))
+    joined = measured_join(rows, effects, factor).withColumns(exprs(**sums))
     return joined.drop(*(f"effect_{t}" for t in targets))
 
 

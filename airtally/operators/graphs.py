@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import named
-from airtally.operators.joins import fits_broadcast, lookup_join
+from airtally.operators.joins import fits_broadcast, lookup_join, measured_join
 from airtally.sources.storage import materialize, materialize_and_measure, temporary_scratch
 
 JUMPS_PER_PASS = 3
@@ -92,7 +92,7 @@ def _merge_nearby(edges: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(arcs: DataFrame) -> DataFrame:
     least = arcs.groupBy("center").agg(*named(least_node="least(center, min(neighbour))"))
-    return lookup_join(arcs, least, "center", "inner", salts=4)
+    return measured_join(arcs, least, "center", "inner", salts=4, bounded_by=arcs)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,16 +1,26 @@
 """Joining many rows to a smaller table when one key may hold a large share of the rows."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airtally.functions.sql import is_among, named
 
 BROADCAST_LIMIT_SETTING = "spark.airtally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+# Decoded rows may take this many times the broadcast limit, which is in bytes of files.
+DECODED_ALLOWANCE = 4
 BLOOM_WORDS = 1 << 19
 
+_SLOT_BYTES = 8
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for the table is within the broadcast limit.
@@ -18,9 +28,41 @@ def fits_broadcast(table: DataFrame) -> bool:
     The estimate starts from the bytes of the input files and takes no credit for filters or
     grouping. A table of unknown origin counts as too large.
     """
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= int(limit)
+    return int(str(estimate)) <= _broadcast_limit(table)
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """A slot for the value, and whatever it holds besides."""
+    match kind:
+        case T.StringType() | T.BinaryType():
+            held = F.octet_length(value)
+        case T.StructType():
+            held = sum((_value_bytes(value[f.name], f.dataType) for f in kind), F.lit(0))
+        case T.ArrayType():
+            sizes = F.transform(value, lambda item: _value_bytes(item, kind.elementType))
+            held = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            held = _value_bytes(F.map_entries(value), T.ArrayType(entry))
+        case _:
+            held = F.lit(0)
+    return F.coalesce(held, F.lit(0)).cast("long") + _SLOT_BYTES
+
+
+def decoded_bytes(table: DataFrame) -> int:
+    """The size of the rows in memory, padding aside. It takes a pass over them."""
+    return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+
+
+def fits_when_decoded(table: DataFrame) -> bool:
+    """:func:`fits_broadcast`, and also the measured size is within :data:`DECODED_ALLOWANCE`.
+
+    Repetitive rows compress so well that the size of their files bounds nothing. Only a table
+    that the estimate lets through is measured, so the extra pass is always a short one.
+    """
+    allowed = DECODED_ALLOWANCE * _broadcast_limit(table)
+    return fits_broadcast(table) and decoded_bytes(table) <= allowed
 
 
 def gather_if_small(table: DataFrame) -> DataFrame:
@@ -38,6 +80,7 @@ def lookup_join(
     bounded_by: DataFrame | None = None,
     salts: int = 16,
     salt_by: Sequence[str] = (),
+    is_small: Callable[[DataFrame], bool] = fits_broadcast,
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional SQL ``condition``. Null keys match nothing.
 
@@ -49,12 +92,12 @@ def lookup_join(
     Spark move later filters in front of the shuffle.
 
     Spark overrates whatever is computed from a large table. ``bounded_by`` names a table that is
-    known to be no smaller than the lookup, and whose size is checked instead.
+    known to be no smaller than the lookup, and which ``is_small`` is asked about instead.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be the preserved side of a {how!r} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(lookup if bounded_by is None else bounded_by):
+    if is_small(lookup if bounded_by is None else bounded_by):
         lookup = F.broadcast(lookup)
     else:
         source = f"xxhash64({', '.join(salt_by)})" if salt_by else "spark_partition_id()"
@@ -69,6 +112,13 @@ def lookup_join(
     return joined.drop("_salt", *aliases.values())
 
 
+def measured_join(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left", **options: Any
+) -> DataFrame:
+    """:func:`lookup_join` for a lookup that grows with the data; see :func:`fits_when_decoded`."""
+    return lookup_join(rows, lookup, keys, how, is_small=fits_when_decoded, **options)
+
+
 def keep_listed(rows: DataFrame, column: str, listed: DataFrame | Collection[str]) -> DataFrame:
     """Keep the rows whose value is among these texts, or in the same column of this table."""
     if isinstance(listed, DataFrame):

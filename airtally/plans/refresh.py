@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airtally.functions.calendar import moment_timestamp, week_start
 from airtally.functions.parsing import EPOCH, parse_date
 from airtally.functions.sql import exprs, named
-from airtally.operators.joins import fits_broadcast, lookup_join
+from airtally.operators.joins import fits_broadcast, measured_join
 from airtally.operators.spots import SPOT_KEY
 from airtally.schema import CONFORMED_COLUMNS
 from airtally.sources import storage
@@ -192,7 +192,7 @@ def live_rows(rows: DataFrame, listing: DataFrame) -> DataFrame:
     if not fits_broadcast(verdicts):
         # That estimate is the whole listing's. Stored, the verdicts are judged by their own size.
         verdicts = storage.materialize(verdicts, "verdicts")
-    return lookup_join(
+    return measured_join(
         rows,
         verdicts,
         "file_name",

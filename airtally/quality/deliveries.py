@@ -8,7 +8,7 @@ from airtally.functions.sql import exprs, named
 from airtally.operators.columns import with_week_start, zero_fill
 from airtally.operators.copies import copies_per_file
 from airtally.operators.graphs import connected_groups
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import measured_join
 from airtally.sources.feeds import FeedSource
 from airtally.sources.ingest import parse_lines
 from airtally.sources.storage import materialize
@@ -56,7 +56,7 @@ def restated_ratings(airings: DataFrame, held_files: DataFrame, vendor: FeedSour
         .selectExpr("file_name", "coalesce(offered_bytes, 0) = size_bytes AS same_size"),
         "redelivered",
     )
-    old = lookup_join(airings, files, "file_name", "semi")
+    old = measured_join(airings, files, "file_name", "semi")
     new = parse_lines(vendor.only(files)).where("line_number > 1")
     rating = f"{parse_number('act_ratings')} AS rating"
     kind = """
@@ -80,7 +80,7 @@ def restated_ratings(airings: DataFrame, held_files: DataFrame, vendor: FeedSour
         .where("old_rows <> new_rows OR old_rating IS DISTINCT FROM new_rating")
         .withColumns(exprs(change_kind=kind))
     )
-    return lookup_join(changes, files, "file_name", "inner")
+    return measured_join(changes, files, "file_name", "inner")
 
 
 def overlapping_file_groups(airings: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def overlapping_file_groups(airings: DataFrame) -> DataFrame:
         .where("in_other_files")
     )
     links = materialize(
-        lookup_join(copies, shared, "digest", salts=4)
+        measured_join(copies, shared, "digest", salts=4)
         .groupBy("file_name", "first_file")
         .agg(*named(shared_rows="sum(IF(in_other_files, copies, 0))")),
         "file-links",
@@ -109,6 +109,6 @@ def overlapping_file_groups(airings: DataFrame) -> DataFrame:
         .join(groups.withColumnRenamed("node", "file_name"), "file_name", "left")
         .withColumns(exprs(root="coalesce(root, file_name)"))
     )
-    return lookup_join(files, sizes, "root").selectExpr(
+    return measured_join(files, sizes, "root").selectExpr(
         "file_name", "root AS group_file", "coalesce(group_files, 1) AS group_files", "shared_rows"
     )

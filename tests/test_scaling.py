@@ -9,11 +9,18 @@ from airtally import Tables
 from airtally.catalog import QUERIES
 from airtally.operators.copies import remove_copies
 from airtally.operators.filters import reportable
-from airtally.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
+from airtally.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    decoded_bytes,
+    fits_broadcast,
+    lookup_join,
+    measured_join,
+)
 from airtally.plans import refresh
 from airtally.plans.archive import FeedArchive
 from airtally.sources.feed_folder import FeedFolder
 from airtally.sources.ingest import files_read
+from airtally.sources.storage import materialize
 from tests.builders import WEEK, airing, feed_text, write_feed
 
 
@@ -120,6 +127,30 @@ def test_only_tables_of_known_small_size_are_broadcast(spark, set_conf, sample_d
     assert not fits_broadcast(roster)
 
 
+@pytest.mark.parametrize("width, broadcast", [(1, True), (5000, False)])
+def test_a_small_file_of_large_rows_is_not_broadcast(spark, set_conf, plan_of, width, broadcast):
+    set_conf(BROADCAST_LIMIT_SETTING, "100000")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = spark.range(1000, numPartitions=1)
+    lookup = materialize(keys.selectExpr("id", f"repeat('x', {width}) AS value"), "lookup")
+    joined = measured_join(keys, lookup, "id", "inner")
+    assert fits_broadcast(lookup)
+    assert ("Broadcast" in plan_of(joined)) == broadcast and joined.count() == 1000
+
+
+@pytest.mark.parametrize(
+    "value, size",
+    [
+        *(("1", 8), ("'é'", 10), ("string(NULL)", 8), ("array('a', NULL)", 25)),
+        *(("named_struct('a.b', 'xy', 'c', 1)", 26), ("map('a', 1)", 41)),
+    ],
+)
+def test_decoded_size_of_a_value(spark, value, size):
+    table = spark.range(3).selectExpr(f"{value} AS `odd.name`")
+    assert decoded_bytes(table) == 3 * (8 + size)
+    assert decoded_bytes(table.limit(0)) == 0
+
+
 def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, set_conf):
     set_conf(BROADCAST_LIMIT_SETTING, "0")
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
