@@ -26,7 +26,7 @@ from airtally.llm.shards import REPLY_SCHEMA, SHARD_BYTES, Blocks, by_shard, pie
 from airtally.llm.steps import store, store_and_measure
 from airtally.llm.words import Words, gram_hashes
 from airtally.operators.graphs import connected_groups
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import measured_join
 from airtally.sources.storage import temporary_scratch
 
 # How many members of a list lead in the second round, and the factor from round to round.
@@ -162,7 +162,7 @@ def _open_lists(members: DataFrame, groups: DataFrame, leaders: int) -> DataFram
     Such a link has an end outside the list's largest group, and an ``indexed`` end. About
     ``leaders`` members of the rarer kind lead.
     """
-    members = lookup_join(members, groups, "node", salts=1, salt_by=["node"])
+    members = measured_join(members, groups, "node", salts=1, salt_by=["node"])
     members = members.withColumns(exprs(root="coalesce(root, node)"))
     lists = (
         members.groupBy("shingle", "root")
@@ -177,7 +177,7 @@ def _open_lists(members: DataFrame, groups: DataFrame, leaders: int) -> DataFram
         )
         .where("n_outside > 0 AND n_indexed > 0")
     )
-    members = lookup_join(
+    members = measured_join(
         members, store(lists, "lists"), "shingle", "inner", salts=4, salt_by=["node"]
     )
     drawn = f"pmod(xxhash64(node), {2**52}) / {2**52} * least(n_outside, n_indexed) < {leaders}"
@@ -200,7 +200,7 @@ def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(*named(leader="max(struct(rest / n, node, n, rest, indexed))", size="count(*)"))
         .where("size > 1 AND leader.indexed")
     )
-    met = lookup_join(
+    met = measured_join(
         members, heads, "shingle", "inner", salts=2, salt_by=["node"], bounded_by=sets
     )
     met = store(met.where("node != leader.node"), "members")
@@ -245,7 +245,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .withColumns(exprs(root="coalesce(root, node)"))
         )
         firsts = nodes.groupBy("root").agg(*named(first="min(own)", size="count(*)"))
-        nodes = lookup_join(
+        nodes = measured_join(
             nodes, firsts.where("size > 1"), "root", salts=4, salt_by=["node"], bounded_by=texts
         )
         found = nodes.select("digest", "n_shingles", *named(first="coalesce(first, own)"))
@@ -256,7 +256,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _with_components(docs: DataFrame, similarity: Similarity, *columns: Column) -> DataFrame:
     rows = docs.select(key_columns()[0], _digest(), *columns)
-    return lookup_join(rows, _components(docs, similarity), "digest", salts=4, salt_by=["id"])
+    return measured_join(rows, _components(docs, similarity), "digest", salts=4, salt_by=["id"])
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

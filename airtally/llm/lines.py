@@ -16,7 +16,7 @@ from airtally.functions.sql import exprs, named
 from airtally.llm.documents import KEY, key_columns, whole_row, whole_text
 from airtally.llm.edit_distance import within_edits
 from airtally.llm.steps import let, store, with_repeated_key
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import measured_join
 from airtally.sources.storage import temporary_scratch
 
 # An index entry that more lines than this meet at is split further; see _split_crowds.
@@ -99,7 +99,8 @@ def _suspects(distinct: DataFrame, texts: DataFrame, segments: _Segments) -> Dat
         .where("found AND lines > 1")
         .select("key", *named(crowded=f"lines > {CROWD}"))
     )
-    met = lookup_join(entries, store(shared, "segments"), "key", "inner", salts=4, salt_by=_PLACE)
+    shared = store(shared, "segments")
+    met = measured_join(entries, shared, "key", "inner", salts=4, salt_by=_PLACE)
     by_text = (
         met.repartition(*KEY)
         .groupBy(*_PLACE)
@@ -162,7 +163,7 @@ def _repeated_lines(texts: DataFrame, segments: _Segments) -> DataFrame:
         places = signed.select(*_PLACE, "digest")
         copies = with_repeated_key(places, "digest", _PLACE, bounded_by=signed)
         exact = store(copies.where("NOT is_first").select(*_PLACE), "copies")
-        distinct = lookup_join(signed, exact, _PLACE, "anti", salts=1, salt_by=_PLACE)
+        distinct = measured_join(signed, exact, _PLACE, "anti", salts=1, salt_by=_PLACE)
         suspects = _split_crowds(_suspects(distinct, texts, segments), segments.max_edits)
         near = _near_repeats(store(suspects, "suspects"), segments.max_edits)
         repeats = exact.selectExpr("*", "true AS same").union(near.selectExpr("*", "false"))

@@ -19,7 +19,7 @@ from airtally.llm.arrays import covered, mix, run_starts
 from airtally.llm.documents import doc_id, whole_text
 from airtally.llm.steps import store, store_and_measure
 from airtally.llm.words import Words, chunks
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import measured_join
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 5
@@ -125,7 +125,7 @@ def judge_quality(
     rate = (F.col("failures") + alpha) / (F.col("documents") + alpha + beta)
     rates = hosts.select("host", rate.alias("host_failure_rate"))
     blocked = f"coalesce(host_failure_rate > {rules.max_host_failure_rate}, false)"
-    return lookup_join(measured, rates, "host", salt_by=["doc_id"]).selectExpr(
+    return measured_join(measured, rates, "host", salt_by=["doc_id"]).selectExpr(
         "doc_id",
         *MEASURES,
         "base_failed",

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import named
-from airtally.operators.joins import lookup_join
+from airtally.operators.joins import measured_join
 from airtally.session import changed_settings
 from airtally.sources.storage import materialize, materialize_and_measure
 
@@ -46,7 +46,9 @@ def with_repeated_key(
         .where("occurrences > 1")
         .drop("occurrences")
     )
-    marked = lookup_join(rows, firsts, key, "inner", salts=4, salt_by=order, bounded_by=bounded_by)
+    marked = measured_join(
+        rows, firsts, key, "inner", salts=4, salt_by=order, bounded_by=bounded_by
+    )
     return marked.selectExpr(*rows.columns, f"{place} = first_place AS is_first")
 
 
