@@ -25,10 +25,14 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> I
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut by :func:`text_slices` of their column ``text``."""
+    """The batches cut by :func:`text_slices` of their column ``text``.
+
+    A worker outlives its task, so at the end Arrow hands freed memory back for the next stage.
+    """
     for batch in batches:
         for rows in text_slices(batch["text"], size):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def join_words(words: pa.Array, counts: np.ndarray) -> pa.Array:
