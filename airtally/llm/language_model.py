@@ -3,34 +3,37 @@
 P(word | previous word) = P(word's class | previous word's class) * P(word | its class).
 
 Every training word is counted and has its own emission probability. The vocabulary grows with
-the corpus, so it stays on the executors, in shards. For clustering, a frequent word is a unit of
-its own, while words too rare to show their habits move together with all that end in the same two
+the corpus, so it stays on the executors, in shards that hold each word's count and class. For
+clustering, every word with :data:`MIN_UNIT_COUNT` uses is a unit of its own, however large the
+corpus is. Words too rare to show their habits move together with all that end in the same two
 bytes. That also gives a class to words that training never saw.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from math import ceil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import named
-from airtally.llm.arrays import find_sorted, mix, unpack
+from airtally.llm.arrays import find_sorted, mix, offsets_of, sum_by_key, unpack
 from airtally.llm.documents import texts_of
 from airtally.llm.shards import (
     REPLY_SCHEMA,
     SHARD_BYTES,
+    TALLY_SCHEMA,
     Blocks,
+    add_tallies,
     by_shard,
     count_keys,
     piece_count,
     reply,
     text_bytes,
 )
-from airtally.llm.steps import store, store_and_measure
-from airtally.llm.word_classes import MAX_UNITS, bigram_keys, cluster_units
+from airtally.llm.steps import store
+from airtally.llm.word_classes import cluster_units, tally_bigrams
 from airtally.llm.words import Words
 from airtally.sources.storage import temporary_scratch
 
@@ -53,36 +56,74 @@ def token_keys(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.insert(keys, words.offsets[1:], 0), words.offsets + np.arange(len(words.offsets))
 
 
-def _units(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The unit of each token: its ending, or beyond the endings if it is a frequent word."""
-    at = find_sorted(frequent, keys)
-    return np.where(at < 0, keys.view(np.int64) & (_ENDINGS - 1), _ENDINGS + at)
+def _endings(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.int64) & (_ENDINGS - 1)
 
 
-def _list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, counts = (unpack(batch[name], np.int64)[0] for name in ("keys", "counts"))
-        yield pa.record_batch({"key": keys, "n": counts})
+def _words(shard: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return unpack(shard["keys"], np.uint64)[0], unpack(shard["counts"], np.int64)[0]
 
 
-def _look_up(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    keys, offsets = unpack(questions["keys"], np.uint64)
-    counts = np.append(unpack(shard["counts"], np.int64)[0], 0)
-    return reply(questions, offsets, counts[find_sorted(unpack(shard["keys"], np.uint64)[0], keys)])
+def _stands_alone(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return (counts >= MIN_UNIT_COUNT) & (keys != 0)
+
+
+def _units(shard: pa.Table | pa.RecordBatch, first_units: np.ndarray) -> np.ndarray:
+    """The unit of each word of a shard: its ending if it is rare, else the shard's next number."""
+    keys, counts = _words(shard)
+    alone, first = _stands_alone(keys, counts), first_units[shard["shard"][0].as_py()]
+    return np.where(alone, first + np.cumsum(alone) - 1, _endings(keys))
+
+
+def _map_shards(
+    vocabulary: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (step(batch[row : row + 1]) for batch in batches for row in range(len(batch)))
+
+    return vocabulary.mapInArrow(each, schema)
+
+
+def _look_up(
+    blocks: Blocks,
+    vocabulary: DataFrame,
+    shards: int,
+    answer: Callable[[np.ndarray, pa.Table], np.ndarray],
+) -> DataFrame:
+    """The shards' replies to the distinct tokens of every block."""
+
+    def distinct_tokens(block: pa.Table) -> pa.RecordBatch:
+        keys, _ = np.unique(token_keys(block["text"])[0], return_counts=True)
+        return by_shard(keys, shards, keys=keys)
+
+    def respond(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        keys, offsets = unpack(questions["keys"], np.uint64)
+        return reply(questions, offsets, answer(keys, shard))
+
+    questions = blocks.ask(distinct_tokens, "keys").groupBy("shard")
+    return questions.cogroup(vocabulary.groupBy("shard")).applyInArrow(respond, REPLY_SCHEMA)
 
 
 @dataclass(frozen=True)
 class WordClasses:
     """The part of the model whose size the parameters bound, and which every task gets."""
 
-    frequent: np.ndarray
-    class_of_unit: np.ndarray
+    class_of_ending: np.ndarray
     bigrams: np.ndarray
     distinct_words: np.ndarray
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        """The class of each token."""
-        return self.class_of_unit[_units(keys, self.frequent)]
+    def of(self, keys: np.ndarray, shard: pa.Table) -> np.ndarray:
+        """The class of each token: the one in its shard of the vocabulary, or its ending's."""
+        at = find_sorted(_words(shard)[0], keys)
+        classes = self.class_of_ending[_endings(keys)]
+        classes[at >= 0] = unpack(shard["classes"], classes.dtype)[0][at[at >= 0]]
+        return classes.astype(np.int64)
+
+    def entries(self, keys: np.ndarray, shard: pa.Table) -> np.ndarray:
+        """The training count and the class of each token, as one number."""
+        known, counts = _words(shard)
+        counts = np.append(counts, 0)[find_sorted(known, keys)]
+        return counts * len(self.bigrams) + self.of(keys, shard)
 
     def transitions(self) -> np.ndarray:
         """P(class | previous class), smoothed toward the overall shares of the classes."""
@@ -90,11 +131,12 @@ class WordClasses:
         shares = (tokens + SMOOTHING) / (tokens + SMOOTHING).sum()
         return (self.bigrams + classes * shares) / (tokens[:, None] + classes)
 
-    def score_block(self, block: pa.Table, counts: np.ndarray) -> pa.Table:
-        """Score texts, given the training counts of their distinct tokens in key order."""
+    def score_block(self, block: pa.Table, entries: np.ndarray) -> pa.Table:
+        """Score texts, given the :meth:`entries` of their distinct tokens in key order."""
         keys, offsets = token_keys(block["text"])
-        distinct, token = np.unique(keys, return_inverse=True)
-        classes = self.of(distinct)[token]
+        _, token = np.unique(keys, return_inverse=True)
+        counts, classes = divmod(entries, len(self.bigrams))
+        classes = classes[token]
         tokens, sizes = self.bigrams.sum(axis=1), np.diff(offsets)
         steps = np.log10(self.transitions() / (tokens + SMOOTHING * (self.distinct_words + 1)))
         base = np.log10(tokens.sum() + SMOOTHING * (self.distinct_words.sum() + 1))
@@ -130,60 +172,92 @@ class ClassBigramModel:
         of its class. A null or blank text is just the end token. Repeated rows and null ids are
         passed on as they are.
         """
-        shards = self.shards
-
-        def distinct_tokens(block: pa.Table) -> pa.RecordBatch:
-            keys, _ = np.unique(token_keys(block["text"])[0], return_counts=True)
-            return by_shard(keys, shards, keys=keys)
-
         texts = texts_of(docs)
         blocks = Blocks.deal(texts, text_bytes(texts))
-        questions = blocks.ask(distinct_tokens, "keys").groupBy("shard")
-        together = questions.cogroup(self.vocabulary.groupBy("shard"))
-        replies = together.applyInArrow(_look_up, REPLY_SCHEMA)
+        replies = _look_up(blocks, self.vocabulary, self.shards, self.classes.entries)
         return blocks.hear(replies, np.int64, self.classes.score_block, _SCORES)
 
 
-def _choose_units(vocabulary: DataFrame, min_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent words' keys, and the numbers of tokens and distinct words in every unit."""
-    words, total = store_and_measure(
-        vocabulary.mapInArrow(_list_words, "key long, n long"), "words", tokens="sum(n)"
-    )
-    least = max(MIN_UNIT_COUNT, ceil((total["tokens"] or 0) * min_share))
-    units = (
-        words.groupBy(*named(alone=f"IF(n >= {least}, key, 0)", ending=f"key & {_ENDINGS - 1}"))
-        .agg(*named(tokens="sum(n)", words="count(*)"))
+def _number_units(vocabulary: DataFrame, shards: int) -> np.ndarray:
+    """The first unit of each shard's own words, and after those the number of all units."""
+
+    def count(shard: pa.RecordBatch) -> pa.RecordBatch:
+        alone = _stands_alone(*_words(shard))
+        return pa.record_batch({"shard": shard["shard"], "n": [int(alone.sum())]})
+
+    found = _map_shards(vocabulary, count, "shard int, n long").toArrow()
+    sizes = np.zeros(shards, np.int64)
+    sizes[found["shard"].to_numpy()] = found["n"].to_numpy()
+    first_units = _ENDINGS + offsets_of(sizes)
+    if first_units[-1] > 2**32:
+        raise OverflowError("a pair of units no longer fits into a 64-bit key")
+    return first_units
+
+
+def _measure_units(vocabulary: DataFrame, first_units: np.ndarray) -> np.ndarray:
+    """The numbers of tokens and of distinct words in every unit."""
+
+    def measure(shard: pa.RecordBatch) -> pa.RecordBatch:
+        units = _units(shard, first_units)
+        distinct, tokens = sum_by_key(units, _words(shard)[1])
+        _, words = np.unique(units, return_counts=True)
+        return pa.record_batch({"unit": distinct, "tokens": tokens, "words": words})
+
+    found = (
+        _map_shards(vocabulary, measure, "unit long, tokens long, words long")
+        .groupBy("unit")
+        .agg(*named(tokens="sum(tokens)", words="sum(words)"))
         .toArrow()
     )
-    alone = units["alone"].to_numpy().view(np.uint64)
-    frequent = np.sort(alone[alone != 0])
-    sizes = np.zeros((2, _ENDINGS + len(frequent)), np.int64)
-    unit = _units(alone | units["ending"].to_numpy().view(np.uint64), frequent)
-    sizes[:, unit] = units["tokens"].to_numpy(), units["words"].to_numpy()
-    return frequent, sizes
+    sizes = np.zeros((2, first_units[-1]), np.int64)
+    sizes[:, found["unit"].to_numpy()] = found["tokens"].to_numpy(), found["words"].to_numpy()
+    return sizes
+
 
+def _count_bigrams(blocks: Blocks, vocabulary: DataFrame, first_units: np.ndarray) -> DataFrame:
+    shards = len(first_units) - 1
 
-def fit_language_model(
-    docs: DataFrame, *, classes: int = 48, min_share: float = 5e-5, passes: int = 10
-) -> ClassBigramModel:
+    def units_of(keys: np.ndarray, shard: pa.Table) -> np.ndarray:
+        return _units(shard, first_units)[find_sorted(_words(shard)[0], keys)].astype(np.uint32)
+
+    def tally(block: pa.Table, units: np.ndarray) -> pa.Table:
+        _, token = np.unique(token_keys(block["text"])[0], return_inverse=True)
+        return pa.table(tally_bigrams(units[token], shards))
+
+    replies = _look_up(blocks, vocabulary, shards, units_of)
+    return add_tallies(blocks.hear(replies, np.uint32, tally, TALLY_SCHEMA))
+
+
+def _with_classes(
+    shard: pa.RecordBatch, first_units: np.ndarray, class_of_unit: np.ndarray
+) -> pa.RecordBatch:
+    classes = class_of_unit[_units(shard, first_units)]
+    return shard.append_column("classes", pa.array([classes.tobytes()]))
+
+
+def fit_language_model(docs: DataFrame, *, classes: int = 48, passes: int = 10) -> ClassBigramModel:
     """Learn word classes, class transitions and word emissions from every row's whole text.
 
-    A word is clustered alone if it is ``min_share`` of all tokens, which at most
-    ``1 / min_share`` words can be. Repeated rows count as often as they occur. A model of no
-    rows knows no word and still gives finite scores.
+    Every word that occurs :data:`MIN_UNIT_COUNT` times gets its class from its own neighbours.
+    Repeated rows count as often as they occur. A model of no rows knows no word and still gives
+    finite scores.
     """
-    if classes < 2 or _ENDINGS + 1 / min_share > MAX_UNITS:
-        raise ValueError(f"needs two classes, and min_share >= 1 / {MAX_UNITS - _ENDINGS}")
+    if classes < 2:
+        raise ValueError("needs two classes")
     texts = texts_of(docs)
-    shards = piece_count(docs.sparkSession, text_bytes(texts), SHARD_BYTES)
-    vocabulary = store(count_keys(texts, lambda chunk: token_keys(chunk)[0], shards), "vocabulary")
-    with temporary_scratch(docs.sparkSession):
-        frequent, (tokens, words) = _choose_units(vocabulary, min_share)
-        pairs = count_keys(
-            texts, lambda chunk: bigram_keys(_units(token_keys(chunk)[0], frequent)), shards
-        )
-        class_of_unit, bigrams = cluster_units(pairs, tokens, classes, passes)
+    size = text_bytes(texts)
+    shards = piece_count(docs.sparkSession, size, SHARD_BYTES)
+    with temporary_scratch(docs.sparkSession) as scratch:
+        counted = store(count_keys(texts, lambda chunk: token_keys(chunk)[0], shards), "words")
+        first_units = _number_units(counted, shards)
+        tokens, words = _measure_units(counted, first_units)
+        pairs = store(_count_bigrams(Blocks.deal(texts, size), counted, first_units), "bigrams")
+        class_of_unit, bigrams = cluster_units(pairs, shards, tokens, classes, passes)
+        classify = partial(_with_classes, first_units=first_units, class_of_unit=class_of_unit)
+        vocabulary = _map_shards(counted, classify, f"{TALLY_SCHEMA}, classes binary")
+        vocabulary = store(vocabulary, "vocabulary")
+        scratch.keep_latest()
     distinct_words = np.bincount(class_of_unit, words, classes)
     return ClassBigramModel(
-        WordClasses(frequent, class_of_unit, bigrams, distinct_words), vocabulary, shards
+        WordClasses(class_of_unit[:_ENDINGS].copy(), bigrams, distinct_words), vocabulary, shards
     )

@@ -22,6 +22,8 @@ BLOCK_BYTES = 3 << 20
 SHARD_BYTES = 8 << 20
 _TALLY_KEYS = 2 << 20
 
+TALLY_SCHEMA = "shard int, keys binary, counts binary"
+
 
 def text_bytes(texts: DataFrame) -> int:
     """The size of all texts together."""
@@ -33,9 +35,14 @@ def piece_count(spark: SparkSession, total_bytes: int, piece_bytes: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(total_bytes / piece_bytes))
 
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each key. Shards are equal ranges of the key space."""
+    return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
+
+
 def by_shard(sorted_keys: np.ndarray, shards: int, **cells: np.ndarray) -> pa.RecordBatch:
     """A row per shard that holds any of the keys, with its piece of each array, packed."""
-    shard = ((sorted_keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
+    shard = shard_of(sorted_keys, shards)
     firsts = np.flatnonzero(run_starts(shard))
     offsets = np.append(firsts, len(shard))
     packed = {name: pack(values, offsets) for name, values in cells.items()}
@@ -61,15 +68,20 @@ def count_keys(
         if pending:
             yield tally(pending)
 
-    def add_up(tallies: pa.Table) -> pa.Table:
+    return add_tallies(texts.select("text").mapInArrow(count_in_task, TALLY_SCHEMA))
+
+
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """One row per ``shard`` with 64-bit ``counts``, from any number with 32-bit ones."""
+
+    def add_up(rows: pa.Table) -> pa.Table:
         keys, counts = sum_by_key(
-            unpack(tallies["keys"], np.uint64)[0], unpack(tallies["counts"], np.uint32)[0]
+            unpack(rows["keys"], np.uint64)[0], unpack(rows["counts"], np.uint32)[0]
         )
-        return pa.table(by_shard(keys, shards, keys=keys, counts=counts))
+        cells = {"keys": [keys.tobytes()], "counts": [counts.tobytes()]}
+        return pa.table({"shard": rows["shard"][:1]} | cells)
 
-    schema = "shard int, keys binary, counts binary"
-    tallies = texts.select("text").mapInArrow(count_in_task, schema)
-    return tallies.groupBy("shard").applyInArrow(add_up, schema)
+    return tallies.groupBy("shard").applyInArrow(add_up, TALLY_SCHEMA)
 
 
 def reply(questions: pa.Table, offsets: np.ndarray, answers: np.ndarray) -> pa.Table:

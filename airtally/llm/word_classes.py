@@ -5,31 +5,41 @@ Modeling" (2008). The bigram counts stay on the executors, dealt out by word. In
 task moves some of its words to the class that most raises the likelihood of a class-bigram
 model; only the class-by-class counts and the moves come together.
 
-What is clustered are *units*, numbered below 2**16. Unit 0 ends a text and keeps class 0 to itself.
+What is clustered are *units*, numbered from 0. Unit 0 ends a text and keeps class 0 to itself.
+As in the paper, every task gets the current class of all units: a byte each, for up to 256 classes.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtally.llm.arrays import mix, pack, run_starts, unpack
+from airtally.llm.shards import by_shard, shard_of
 from airtally.llm.steps import store
 
-MAX_UNITS = 1 << 16
-PART_UNITS = 128
+PART_UNITS = 2048
+PARTS_PER_SHARD = 2
 
+# A side is twice a unit's number within its part, plus one if the unit is second in the bigram.
+_LINK_TYPES = {"sides": np.uint16, "others": np.uint32, "counts": np.int64}
 
-def bigram_keys(units: np.ndarray) -> np.ndarray:
-    """A key for each unit and the one before it, in texts that each end with unit 0.
 
-    The low half of a key is the pair. The high half is its hash, which spreads the keys evenly.
+def tally_bigrams(units: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Count each unit with the one before it, in texts that each end with unit 0.
+
+    The halves of a key are the two units. Its hash picks the shard, which spreads the keys evenly.
     """
-    pairs = (np.roll(units, 1) * MAX_UNITS + units).astype(np.uint64)
-    return mix(pairs) << 32 | pairs
+    units = units.astype(np.uint64)
+    keys, counts = np.unique(np.roll(units, 1) << 32 | units, return_counts=True)
+    order = np.argsort(shard_of(mix(keys), shards), kind="stable")
+    keys, counts = keys[order], counts[order].astype(np.uint32)
+    return by_shard(mix(keys), shards, keys=keys, counts=counts)
 
 
 class _Neighbours(NamedTuple):
@@ -45,34 +55,42 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
 
-def _deal_by_unit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send every bigram to the parts of both its units, as (unit, is it second, other unit)."""
+def _deal_by_unit(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Send every bigram to the parts of both its units. Units go to the parts in turn."""
     for shard in _rows(batches):
-        keys, counts = (unpack(shard[name], np.int64)[0] for name in ("keys", "counts"))
-        first, second = divmod(keys & 0xFFFFFFFF, MAX_UNITS)
-        links = np.append(2 * first * MAX_UNITS + second, (2 * second + 1) * MAX_UNITS + first)
-        order = np.argsort(links)
-        links, counts = links[order], np.tile(counts, 2)[order]
-        part = links // (2 * MAX_UNITS * PART_UNITS)
-        offsets = np.append(np.flatnonzero(run_starts(part)), len(part))
-        cells = {"links": pack(links, offsets), "counts": pack(counts, offsets)}
-        yield pa.record_batch({"part": part[offsets[:-1]]} | cells)
+        keys, counts = unpack(shard["keys"], np.uint64)[0], unpack(shard["counts"], np.int64)[0]
+        ends = (keys >> 32).astype(np.uint32), keys.astype(np.uint32)
+        for is_second in (0, 1):
+            number, part = divmod(ends[is_second], parts)
+            order = np.lexsort((number, part))
+            offsets = np.append(np.flatnonzero(run_starts(part[order])), len(order))
+            links = 2 * number + is_second, ends[1 - is_second], counts
+            cells = {
+                name: pack(values[order].astype(dtype), offsets)
+                for (name, dtype), values in zip(_LINK_TYPES.items(), links)
+            }
+            yield pa.record_batch({"part": part[order[offsets[:-1]]].astype(np.int64)} | cells)
 
 
 def _gather_part(pieces: pa.Table) -> pa.Table:
-    cells = {name: [unpack(pieces[name], np.uint8)[0].tobytes()] for name in ("links", "counts")}
-    return pa.table({"part": pieces["part"][:1]} | cells)
+    """A part's links as one compressed cell, since every pass moves them through the JVM."""
+    links = pa.table({name: unpack(pieces[name], dtype)[0] for name, dtype in _LINK_TYPES.items()})
+    cell = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(cell, links.schema, options=options) as writer:
+        writer.write_table(links)
+    return pa.table({"part": pieces["part"][:1], "links": [cell.getvalue().to_pybytes()]})
 
 
 def _neighbours(
     batches: Iterable[pa.RecordBatch], class_of: np.ndarray, classes: int
 ) -> Iterator[_Neighbours]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
     for part in _rows(batches):
-        first_unit = part["part"][0].as_py() * PART_UNITS
-        links, counts = (unpack(part[name], np.int64)[0] for name in ("links", "counts"))
-        side, other = divmod(links - first_unit * 2 * MAX_UNITS, MAX_UNITS)
-        units = np.arange(first_unit, min(first_unit + PART_UNITS, len(class_of)))
-        column = np.where(other == units[side // 2], classes, class_of[other])
+        links = pa.ipc.open_stream(part["links"][0].as_py(), options=options).read_all()
+        side, other, counts = (links[name].to_numpy().astype(np.int64) for name in _LINK_TYPES)
+        units = np.arange(part["part"][0].as_py(), len(class_of), part["parts"][0].as_py())
+        column = np.where(other == units[side >> 1], np.int64(classes), class_of[other])
         table = np.bincount(side * (classes + 1) + column, counts, len(units) * 2 * (classes + 1))
         table = table.reshape(len(units), 2, classes + 1)
         yield _Neighbours(units, table[:, 0, :-1], table[:, 1, :-1], table[:, 0, -1])
@@ -128,23 +146,25 @@ def _exchange(
 
 
 def cluster_units(
-    bigram_counts: DataFrame, unit_counts: np.ndarray, classes: int, passes: int
+    bigram_counts: DataFrame, shards: int, unit_counts: np.ndarray, classes: int, passes: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The class of every unit and the class-bigram counts, from the counts of :func:`bigram_keys`.
+    """The class of every unit and the class-bigram counts, from the sums of :func:`tally_bigrams`.
 
     Units start out dealt to the classes in the order of their frequency. Each pass frees a random
     half of them, since all moving at once would swap back and forth. The best pass is returned.
     """
-    schema = "part long, links binary, counts binary"
-    dealt = bigram_counts.mapInArrow(_deal_by_unit, schema)
-    parts = store(dealt.groupBy("part").applyInArrow(_gather_part, schema), "neighbours")
+    part_count = max(PARTS_PER_SHARD * shards, ceil(len(unit_counts) / PART_UNITS))
+    schema = "part long, sides binary, others binary, counts binary"
+    dealt = bigram_counts.mapInArrow(partial(_deal_by_unit, parts=part_count), schema)
+    parts = dealt.groupBy("part").applyInArrow(_gather_part, "part long, links binary")
+    parts = store(parts.withColumn("parts", F.lit(part_count)), "neighbours")
 
     def count(class_of: np.ndarray) -> np.ndarray:
         task = partial(_count_classes, class_of=class_of, classes=classes)
         sums = parts.mapInArrow(task, "bigrams binary").toArrow()["bigrams"]
         return unpack(sums, np.float64)[0].reshape(-1, classes, classes).sum(axis=0)
 
-    class_of = np.zeros(len(unit_counts), np.int64)
+    class_of = np.zeros(len(unit_counts), np.min_scalar_type(classes - 1))
     by_frequency = 1 + np.argsort(-unit_counts[1:], kind="stable")
     class_of[by_frequency] = 1 + np.arange(len(by_frequency)) % (classes - 1)
     tried, chance = [(class_of, count(class_of))], np.random.default_rng(0)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from airtally.llm import queries
-from airtally.llm.language_model import fit_language_model, token_keys
+from airtally.llm.language_model import MIN_UNIT_COUNT, fit_language_model, token_keys
 from airtally.llm.word_classes import class_gains, log_likelihood
 from tests.builders import rows_of
 from tests.llm.corpora import documents, lower_ascii, read_rows, words_of
@@ -33,8 +33,13 @@ def model(spark, sentences):
     return fit_language_model(documents(spark, enumerate(sentences)), classes=6)
 
 
+def classes_of(model, text: str) -> np.ndarray:
+    vocabulary = model.vocabulary.toArrow().sort_by("shard")
+    return model.classes.of(token_keys(pa.array([text]))[0], vocabulary)
+
+
 def class_of(model, token: str) -> int:
-    return model.classes.of(token_keys(pa.array([token]))[0])[0]
+    return classes_of(model, token)[0]
 
 
 def test_a_gain_is_the_change_in_likelihood():
@@ -56,6 +61,19 @@ def test_exchange_finds_the_parts_of_speech(model):
     assert model.classes.transitions().sum(axis=1) == pytest.approx(1)
 
 
+def test_each_word_of_a_large_vocabulary_is_classed_by_its_own_neighbours(spark):
+    # Made-up words that all end alike, more than 16 bits can number, and each barely frequent.
+    kinds = {cue: [f"{cue}{n}ing" for n in range(33_000)] for cue in ("the", "to")}
+    texts = [f"{cue} {word} {cue}-end " * MIN_UNIT_COUNT for cue in kinds for word in kinds[cue]]
+    model = fit_language_model(documents(spark, enumerate(texts)), classes=8, passes=4)
+    nouns, verbs = (set(classes_of(model, " ".join(words))[:-1]) for words in kinds.values())
+    assert not nouns & verbs
+
+
+def test_rare_and_unseen_words_are_classed_by_their_ending(model):
+    assert class_of(model, "words") == class_of(model, "birds") != class_of(model, END)
+
+
 def test_scores_of_odd_rows_follow_the_formula(spark, model, sentences):
     stream = [END, *(token for text in sentences for token in tokens_of(text))]
     words = Counter(stream[1:])
