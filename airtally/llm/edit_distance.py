@@ -3,12 +3,15 @@
 This is Myers' bit-vector algorithm in the banded form of Hyyrö, "A Bit-Vector Algorithm for
 Computing Levenshtein and Damerau Edit Distances" (2003). Only the diagonals within ``max_edits``
 of the main one matter, so a whole column of the band fits into one machine word, whatever the
-length of the texts.
+length of the texts. A band that grows with the texts outgrows the word, and is left to Spark's own
+banded ``levenshtein``.
 """
 
 from airtally.llm.steps import let
 
 MAX_BAND_EDITS = 30
+# From this budget on, a band of so many edits is tried first; see within_budget.
+_LARGE_BUDGET, _FIRST_BAND_EDITS = 300, 16
 
 
 def _common_length(limit: str, same: str) -> str:
@@ -46,6 +49,30 @@ def _banded_distance(down: str, across: str, max_edits: int) -> str:
         (s, j) -> IF(s.cost > {max_edits}, s, {column}), s -> s.cost)"""
 
 
+def _on_differing_parts(a: str, a_length: str, b: str, b_length: str, body: str) -> str:
+    """SQL for ``body``, where ``ours`` and ``theirs`` are the texts without their common ends."""
+    shorter = f"least({a_length}, {b_length})"
+    head = _common_length(shorter, f"substr({a}, done + 1, step) = substr({b}, done + 1, step)")
+    tail = _common_length(
+        f"{shorter} - head", f"substr({a}, -done - step, step) = substr({b}, -done - step, step)"
+    )
+    for name, text, length in (("ours", a, a_length), ("theirs", b, b_length)):
+        body = let(name, f"substr({text}, head + 1, {length} - head - tail)", body)
+    return let("head", head, let("tail", tail, body))
+
+
+def within_budget(a: str, a_length: str, b: str, b_length: str, budget: str) -> str:
+    """:func:`within_edits` for a number of edits that is a SQL expression, of any size.
+
+    ``levenshtein`` takes quadratic time, so very long texts first try a narrow band, which is
+    linear and settles those that differ by a word or two.
+    """
+    few = within_edits(a, a_length, b, b_length, _FIRST_BAND_EDITS)
+    distance = _on_differing_parts(a, a_length, b, b_length, f"levenshtein(ours, theirs, {budget})")
+    close = f"IF({budget} >= {_LARGE_BUDGET}, {few}, false) OR {distance} >= 0"
+    return f"IF(abs({a_length} - {b_length}) <= {budget}, {close}, false)"
+
+
 def within_edits(a: str, a_length: str, b: str, b_length: str, max_edits: int) -> str:
     """Whether at most ``max_edits`` characters are inserted, deleted or replaced from a to b.
 
@@ -54,16 +81,8 @@ def within_edits(a: str, a_length: str, b: str, b_length: str, max_edits: int) -
     """
     if not 0 <= max_edits <= MAX_BAND_EDITS:
         raise ValueError(f"max_edits must be between 0 and {MAX_BAND_EDITS}")
-    shorter = f"least({a_length}, {b_length})"
-    head = _common_length(shorter, f"substr({a}, done + 1, step) = substr({b}, done + 1, step)")
-    tail = _common_length(
-        f"{shorter} - head", f"substr({a}, -done - step, step) = substr({b}, -done - step, step)"
-    )
-    down, across = (
-        f"array_remove(split(substr({text}, head + 1, {length} - head - tail), ''), '')"
-        for text, length in ((a, a_length), (b, b_length))
-    )
+    down, across = (f"array_remove(split({text}, ''), '')" for text in ("ours", "theirs"))
     banded = _banded_distance("down", "across", max_edits)
     distance = let("down", down, let("across", across, banded))
-    close = f"{let('head', head, let('tail', tail, distance))} <= {max_edits}"
+    close = f"{_on_differing_parts(a, a_length, b, b_length, distance)} <= {max_edits}"
     return f"IF(abs({a_length} - {b_length}) <= {max_edits}, {close}, false)"

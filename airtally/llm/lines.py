@@ -1,10 +1,10 @@
 """Removing lines that repeat an earlier line, exactly or within a few edits. Spark SQL only.
 
 Near repeats are found by a segment-partition join (Li, Deng, Wang and Feng, "Pass-Join", 2011).
-If a line is cut into ``max_edits + 1`` segments, any line within ``max_edits`` contains one of
-them unchanged, and close to its old position. So every distinct line is indexed under its
-segments and its length class, probes the index with the few substrings that could be such a
-segment, and is compared only with the lines that it meets there.
+A line's budget of edits grows with its length. If it is cut into one segment more than that, any
+line within the budget contains one of them unchanged, and close to its old position. So every
+distinct line is indexed under its segments and its length class, probes the index with the
+substrings that could be such a segment, and is compared only with the lines that it meets there.
 """
 
 from dataclasses import dataclass
@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from airtally.functions.sql import exprs, named
 from airtally.llm.documents import KEY, key_columns, whole_row, whole_text
-from airtally.llm.edit_distance import within_edits
-from airtally.llm.steps import let, store, with_repeated_key
+from airtally.llm.edit_distance import within_budget, within_edits
+from airtally.llm.steps import let, store, store_and_measure, with_repeated_key
 from airtally.operators.joins import measured_join
 from airtally.sources.storage import temporary_scratch
 
 # An index entry that more lines than this meet at is split further; see _split_crowds.
 CROWD = 16
+# By this factor more lines of an index entry are tried in each turn; see _long_repeats.
+TURN_GROWTH = 32
+# So many characters of a wider segment make its key.
+KEY_CHARS = 20
 
 _PLACE = [*KEY, "line_no"]
 _HAS_WORD = r"'[^\\x20\\x09-\\x0D]'"
@@ -31,80 +35,99 @@ class _Segments:
     """Where a line's segments lie. Lines whose segments are equally wide form a length class."""
 
     max_edits: int
+    edit_percent: int
     min_chars: int
 
-    def widths(self) -> dict[str, str]:
-        """SQL for the width of a line's segments, and of the one other class within its reach."""
-        own, shortest, longest = (
-            f"int((length + {change}) DIV {4 * (self.max_edits + 1)} * 4)"
-            for change in (0, -self.max_edits, self.max_edits)
-        )
-        return {"own": own, "other": f"{shortest} + {longest} - {own}"}
-
-    def _key(self, number: int, width: str, shift: int) -> str:
-        """Segments of the first half are laid out from the start, the others from the end."""
-        if 2 * number <= self.max_edits:
-            start = f"{number} * {width}"
-        else:
-            start = f"length - {self.max_edits + 1 - number} * {width}"
-        segment = f"substr(utf32, 4 * ({start}) + {4 * shift + 1}, 4 * {width})"
-        return f"xxhash64({number}, {segment})"
-
-    def _probes(self, width: str) -> str:
-        """The unshifted segments, then the shifted ones.
-
-        Some unchanged segment has no more edits on either side than segments, which bounds how
-        far it can have moved.
+    def __post_init__(self) -> None:
+        edits = max(self.max_edits, self.min_chars * self.edit_percent / 100)
+        if self.min_chars < 4 * (edits + 1) + edits:
+            raise ValueError("min_chars leaves too few characters for each segment")
+
+    def budget(self, length: str) -> str:
+        """SQL for the edits that a line of this length is allowed."""
+        return f"int(greatest({self.max_edits}, ({length}) * {self.edit_percent}L DIV 100))"
+
+    def _width(self, length: str) -> str:
+        """The budget is not rounded here, so that a longer line never has narrower segments."""
+        budget = f"greatest({100 * self.max_edits}, ({length}) * {self.edit_percent}L)"
+        return f"int(({length}) * 25L DIV ({budget} + 100) * 4)"
+
+    def _keys(self, width: str, last: str, reach: str) -> str:
+        """The keys of the segments up to number ``last``, each shifted by up to ``reach``.
+
+        Segments are laid out from the start and from the end in turn, so those of a smaller budget
+        are the first of a larger one. The key of a wide segment starts after its first space if it
+        can, which gives most neighbouring shifts one key. From number ``width`` on, the shifts
+        cover every position, and keys tell only the end that they count from.
         """
-        numbers = range(self.max_edits + 1)
-        shifted = [
-            (number, sign * shift)
-            for number in numbers
-            for shift in range(1, min(number, self.max_edits - number) + 1)
-            for sign in (-1, 1)
-        ]
-        places = [(number, 0) for number in numbers] + shifted
-        return f"array({', '.join(self._key(number, width, shift) for number, shift in places)})"
+        half = "shiftright(number, 1)"
+        start = f"IF(number % 2 = 0, {half} * {width}, length - ({half} + 1) * {width})"
+        spare = f"substr(narrow, spot + 1, greatest({width} - {KEY_CHARS}, 0))"
+        spots = f"""array_distinct(transform(
+            sequence({start} - {reach}, {start} + {reach}),
+            spot -> spot + instr(string({spare}), ' ')))"""
+        chars = f"substr(wide, 4 * spot + 1, 4 * least({width}, {KEY_CHARS}))"
+        key = f"xxhash64({width}, least(number, {width} + number % 2), {chars})"
+        keys = f"transform({spots}, spot -> {key})"
+        return f"flatten(transform(sequence(0, {last}), number -> {keys}))"
 
     def keys(self) -> str:
-        """SQL for a line's probes in every length class within reach, its own segments first."""
-        others = f"IF(other = own, array(), {self._probes('other')})"
-        probes = f"concat({self._probes('own')}, {others})"
-        return f"IF(length >= {self.min_chars}, {probes}, array())"
+        """SQL for a line's probes in every length class within reach, its own segments first.
+
+        Some unchanged segment has no more edits than segments between it and its end of the line,
+        which bounds how far it can have moved. Shifts beyond half a width are those of the next
+        segments, so a few more are probed than the budget has.
+        """
+        own = self._keys(self._width("length"), "edits", "0")
+        shortest = self._width(f"greatest(length - edits, {self.min_chars})")
+        widths = f"sequence({shortest}, {self._width('length + edits')}, 4)"
+        last = "edits + 2 * int((edits + width - 2) DIV (2 * width))"
+        shifted = self._keys("width", last, "shiftright(least(number, width), 1)")
+        probes = f"flatten(transform({widths}, width -> {shifted}))"
+        keys = let("own", own, f"concat(own, array_except({probes}, own))")
+        # A binary column is copied whenever it is read, and a bound value is not.
+        narrow = r"binary(regexp_replace(line, '[^\\x00-\\x7F]', '?'))"
+        keys = let("wide", "utf32", let("narrow", narrow, keys))
+        return f"IF(length >= {self.min_chars}, {keys}, array())"
 
 
 def _signatures(texts: DataFrame, segments: _Segments) -> DataFrame:
-    """The place, 128-bit digest and index keys of every line that has a word.
+    """The place, 128-bit digest, budget and index keys of every line that has a word.
 
-    Substrings are cut from the UTF-32 form, where finding a character takes no scan.
+    Substrings are cut from the UTF-32 form, where finding a character takes no scan. Spaces are
+    found in a ``narrow`` form with one byte per character.
     """
     return (
         texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
         .where(f"line RLIKE {_HAS_WORD}")
         .withColumns(exprs(utf32="encode(line, 'UTF-32')"))
         .withColumns(exprs(length="shiftright(octet_length(utf32), 2)"))
-        .withColumns(exprs(**segments.widths()))
-        .select(*_PLACE, *named(digest="unhex(md5(line))", keys=segments.keys()))
+        .withColumns(exprs(edits=segments.budget("length")))
+        .select(*_PLACE, "edits", *named(digest="unhex(md5(line))", keys=segments.keys()))
     )
 
 
 def _suspects(distinct: DataFrame, texts: DataFrame, segments: _Segments) -> DataFrame:
-    """The lines that meet another line in the index, with their text and those ``entries``."""
-    entries = distinct.selectExpr(*_PLACE, "posexplode(keys) AS (number, key)").select(
-        *_PLACE, "key", *named(indexed=f"number <= {segments.max_edits}")
+    """The lines that meet another line in the index, with their text and those ``entries``.
+
+    An entry ``is_long`` if a line indexed there has more than the least budget.
+    """
+    entries = distinct.selectExpr(*_PLACE, "edits", "posexplode(keys) AS (number, key)").select(
+        *_PLACE, "edits", "key", *named(indexed="number <= edits")
     )
+    is_long = f"bool_or(IF(indexed, edits > {segments.max_edits}, NULL))"
     shared = (
         entries.groupBy("key")
-        .agg(*named(lines="count(*)", found="bool_or(indexed)"))
-        .where("found AND lines > 1")
-        .select("key", *named(crowded=f"lines > {CROWD}"))
+        .agg(*named(lines="count(*)", is_long=is_long))
+        .where("is_long IS NOT NULL AND lines > 1")
+        .select("key", "is_long", *named(crowded=f"lines > {CROWD}"))
     )
     shared = store(shared, "segments")
     met = measured_join(entries, shared, "key", "inner", salts=4, salt_by=_PLACE)
     by_text = (
         met.repartition(*KEY)
         .groupBy(*_PLACE)
-        .agg(*named(entries="collect_set(struct(key, indexed, crowded))"))
+        .agg(*named(entries="collect_set(struct(key, indexed, crowded, is_long))"))
         .groupBy(*KEY)
         .agg(*named(wanted="collect_list(struct(line_no, entries))"))
     )
@@ -115,7 +138,7 @@ def _suspects(distinct: DataFrame, texts: DataFrame, segments: _Segments) -> Dat
 
 
 def _split_crowds(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Refine the crowded entries of each line by a second partition, of the alphabet.
+    """The entries of short lines, the crowded ones refined by a partition of the alphabet.
 
     Boilerplate gives many different lines a common segment. An edit touches at most two classes
     of characters, so lines within ``max_edits`` agree in all characters of one of
@@ -131,7 +154,9 @@ def _split_crowds(suspects: DataFrame, max_edits: int) -> DataFrame:
         IF(e.crowded, spellings, array(0L)),
         spelling -> struct(xxhash64(e.key, spelling) AS key, e.indexed))))"""
     spellings = f"IF(exists(entries, e -> e.crowded), array({spelled}), NULL)"
-    return suspects.withColumns(exprs(codes="transform(split(line, ''), c -> ascii(c))")).select(
+    short = suspects.withColumns(exprs(entries="filter(entries, e -> NOT e.is_long)"))
+    short = short.where("size(entries) > 0")
+    return short.withColumns(exprs(codes="transform(split(line, ''), c -> ascii(c))")).select(
         "line",
         *named(
             place=f"struct({', '.join(_PLACE)})",
@@ -142,8 +167,8 @@ def _split_crowds(suspects: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the lines with an earlier line in reach.
+def _short_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the lines with an earlier line within ``max_edits``.
 
     A semi join stops at a line's first witness and never lists the pairs of a group.
     """
@@ -156,6 +181,47 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     return probes.join(index.hint("merge"), witness, "semi").select("place.*")
 
 
+def _take_turns(entries: DataFrame) -> DataFrame:
+    """The indexed lines of each entry with a ``turn``: the earliest, then ever larger draws."""
+    indexed = entries.where("indexed")
+    heads = indexed.groupBy("key").agg(*named(earliest="min(id)", size="count(*)"))
+    draw = f"pmod(xxhash64({', '.join(_PLACE)}), {2**52}) / {2**52} * size"
+    turn = f"IF(id = earliest, 0, 1 + int(log({TURN_GROWTH}, greatest({draw}, 1))))"
+    place = f"struct({', '.join(_PLACE)})"
+    listed = measured_join(indexed, store(heads, "heads"), "key", "inner", salts=4, salt_by=_PLACE)
+    return listed.select("key", *named(other_place=place, other_length="length", turn=turn))
+
+
+def _long_repeats(suspects: DataFrame, segments: _Segments) -> DataFrame:
+    """The places of the lines with an earlier line within the budget, at entries of long lines.
+
+    Long lines meet at many entries, so pairs are made distinct before they get their texts. Every
+    indexed line has its turn, but a line with a witness probes no further, so a group of near
+    copies is not paired up.
+    """
+    place = f"struct({', '.join(_PLACE)}) AS place"
+    lines = suspects.selectExpr(place, "length(line) AS length", "line")
+    others = lines.selectExpr(*(f"{name} AS other_{name}" for name in lines.columns))
+    entries = suspects.selectExpr(*_PLACE, "length(line) AS length", "entries")
+    entries = entries.selectExpr(*_PLACE, "length", "inline(entries)").where("is_long")
+    index, turns = store_and_measure(_take_turns(entries), "index", last="max(turn)")
+    budget = segments.budget("least(length, other_length)")
+    close = within_budget("line", "length", "other_line", "other_length", budget)
+    probes, found = entries.selectExpr("key", place, "length"), lines.select("place").limit(0)
+    for turn in range((turns["last"] or 0) + 1):
+        pairs = (
+            measured_join(probes, found, "place", "anti", salts=1, salt_by=["place"])
+            .join(index.where(f"turn = {turn}").hint("merge"), "key")
+            .where(f"abs(length - other_length) <= {budget} AND other_place < place")
+            .selectExpr("place AS later", "other_place")
+            .distinct()
+        )
+        offered = pairs.join(others.hint("merge"), "other_place").hint("merge")
+        near = lines.join(offered, F.expr(f"place = later AND {close}"), "semi")
+        found = found.union(store(near.select("place"), "near"))
+    return found.select("place.*")
+
+
 def _repeated_lines(texts: DataFrame, segments: _Segments) -> DataFrame:
     """Per text with any, the numbers of its ``exact`` and its ``near`` repeats."""
     with temporary_scratch(texts.sparkSession) as scratch:
@@ -164,8 +230,9 @@ def _repeated_lines(texts: DataFrame, segments: _Segments) -> DataFrame:
         copies = with_repeated_key(places, "digest", _PLACE, bounded_by=signed)
         exact = store(copies.where("NOT is_first").select(*_PLACE), "copies")
         distinct = measured_join(signed, exact, _PLACE, "anti", salts=1, salt_by=_PLACE)
-        suspects = _split_crowds(_suspects(distinct, texts, segments), segments.max_edits)
-        near = _near_repeats(store(suspects, "suspects"), segments.max_edits)
+        suspects = store(_suspects(distinct, texts, segments), "suspects")
+        short = store(_split_crowds(suspects, segments.max_edits), "short")
+        near = _short_repeats(short, segments.max_edits).union(_long_repeats(suspects, segments))
         repeats = exact.selectExpr("*", "true AS same").union(near.selectExpr("*", "false"))
         numbers = {"exact": "IF(same, line_no, NULL)", "near": "IF(same, NULL, line_no)"}
         lists = named(**{name: f"sort_array(collect_set({of}))" for name, of in numbers.items()})
@@ -174,12 +241,8 @@ def _repeated_lines(texts: DataFrame, segments: _Segments) -> DataFrame:
     return by_text
 
 
-def _rewrite(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    if min_chars < 4 * (max_edits + 1) + max_edits:
-        raise ValueError("min_chars leaves too few characters for each segment")
-    repeats = _repeated_lines(
-        docs.select(*key_columns(), whole_text()), _Segments(max_edits, min_chars)
-    )
+def _rewrite(docs: DataFrame, segments: _Segments) -> DataFrame:
+    repeats = _repeated_lines(docs.select(*key_columns(), whole_text()), segments)
     numbers = "array_except(sequence(0, size(lines) - 1), concat(exact, near))"
     rest = let("lines", r"split(original, '\n')", f"transform({numbers}, n -> lines[n])")
     rows = docs.select(*key_columns(), whole_row()).join(repeats, KEY, "left")
@@ -194,29 +257,34 @@ def _rewrite(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     )
 
 
-def find_repeated_lines(docs: DataFrame, *, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
+def find_repeated_lines(
+    docs: DataFrame, *, max_edits: int = 2, edit_percent: int = 3, min_chars: int = 30
+) -> DataFrame:
     """Per row: ``doc_id``, its ``text`` without repeated lines, and the numbers of those lines.
 
     Lines end at ``\\n`` and are numbered from 0. A line is in ``exact_lines`` if it equals an
     earlier one: one in a document with a smaller id, or further up in the same. Otherwise it is in
-    ``near_lines`` if an earlier line is within ``max_edits`` edits and both have ``min_chars``
-    characters. The earlier line need not be kept itself.
+    ``near_lines`` if an earlier line is within the budget and both have ``min_chars`` characters.
+    The budget is ``max_edits`` edits or ``edit_percent`` of the shorter line's characters, rounded
+    down, whichever is more. The earlier line need not be kept itself.
 
     Blank lines always stay, and a null text stays null. Null ids come last, and different texts
     under one id are ordered by a hash. Rows equal in id and text do not repeat each other.
     """
-    return _rewrite(docs, max_edits, min_chars).selectExpr(
+    return _rewrite(docs, _Segments(max_edits, edit_percent, min_chars)).selectExpr(
         "bigint(row.doc_id) AS doc_id", "kept AS text", "exact_lines", "near_lines"
     )
 
 
-def drop_repeated_lines(docs: DataFrame, *, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, *, max_edits: int = 2, edit_percent: int = 3, min_chars: int = 30
+) -> DataFrame:
     """The rows with the texts of :func:`find_repeated_lines` and their other columns unchanged.
 
     A document that loses all its words is dropped; one that had none stays.
     """
     return (
-        _rewrite(docs, max_edits, min_chars)
+        _rewrite(docs, _Segments(max_edits, edit_percent, min_chars))
         .where(f"NOT changed OR kept RLIKE {_HAS_WORD}")
         .select(F.col("row").withField("text", F.col("kept")).alias("row"))
         .select("row.*")

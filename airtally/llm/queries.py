@@ -89,7 +89,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one, exactly or within two edits."""
+    """Every document without the lines that repeat an earlier one within 3%, or two edits."""
     return find_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

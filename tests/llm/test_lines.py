@@ -1,5 +1,6 @@
 import random
 
+import duckdb
 import pytest
 
 from airtally.llm.edit_distance import within_edits
@@ -70,6 +71,43 @@ def test_against_comparing_all_lines(spark, set_conf, max_edits, broadcast_limit
     assert rows_of(found) == expected and sum(len(near) for *_, near in expected) > 30
 
 
+def test_a_long_line_with_one_changed_word_is_a_near_repeat(spark):
+    chance = random.Random(0)
+    lines = [prose(chance, words).split() for words in (8, 50, 200, 3000)]
+    changed = [[*words[:4], "different", *words[5:]] for words in lines]
+    rows = [(n, "\n".join(map(" ".join, text))) for n, text in enumerate([lines, changed])]
+    found = rows_of(find_repeated_lines(documents(spark, rows)), "doc_id", "near_lines")
+    assert found == [(0, []), (1, [1, 2, 3])]
+
+
+@pytest.mark.parametrize("percent, broadcast_limit", [(3, 10**7), (5, 0)])
+def test_a_growing_budget_against_comparing_all_lines(spark, set_conf, percent, broadcast_limit):
+    set_conf(BROADCAST_LIMIT_SETTING, str(broadcast_limit))
+    # Made-up lines, corrupted on purpose by about as many edits as their budget allows.
+    chance, lines = random.Random(percent), []
+    for size in (40, 60, 99, 100, 134, 175, 300, 799, 1500, 2400):
+        base, budget = "".join(chance.choices("abcdé😀 ", k=size)), max(2, size * percent // 100)
+        lines += [base, "x" * budget + base, base[budget - 1 :], base + "y" * (budget + 1)]
+        lines += [edited(chance, base, chance.randint(budget, budget * 3 // 2)) for _ in range(5)]
+        step = size // (budget + 1) // 4 * 4
+        ends = [n // 2 * step + step // 2 for n in range(budget)]
+        cuts = {size - end if n % 2 else end for n, end in enumerate(ends)}
+        lines.append("".join("z" * (at in cuts) + char for at, char in enumerate(base)))
+    lines = list(dict.fromkeys(lines))
+    chance.shuffle(lines)
+
+    def is_near(*pair: str) -> bool:
+        a, b = (line.translate(str.maketrans("é😀", "EF")) for line in pair)
+        budget = max(2, min(len(a), len(b)) * percent // 100)
+        sql = "SELECT levenshtein(?, ?) <= ?"
+        return abs(len(a) - len(b)) <= budget and duckdb.execute(sql, [a, b, budget]).fetchone()[0]
+
+    near = [any(is_near(line, other) for other in lines[:n]) for n, line in enumerate(lines)]
+    found = find_repeated_lines(documents(spark, enumerate(lines)), edit_percent=percent)
+    assert [bool(numbers) for _, numbers in rows_of(found, "doc_id", "near_lines")] == near
+    assert 15 < sum(near) < len(near) - 15
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(0), 30_000)
     rows = [
