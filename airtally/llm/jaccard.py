@@ -8,11 +8,13 @@ Similarity Join", 2013). Every order starts with the shingles that are rarest in
 Copies of a text are joined once, and the members of a prefix list are never all paired. Each is
 first compared with the list's most typical member. Later rounds compare only members that are
 not yet known to be connected, so every link is either verified or changes no group.
+:func:`near_duplicate_links` is for callers who need the links themselves, and verifies them all.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -185,16 +187,21 @@ def _open_lists(members: DataFrame, groups: DataFrame, leaders: int) -> DataFram
     return members.select("shingle", "node", "n", "rest", "indexed", "root", *named(leads=leads))
 
 
-def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``root`` for every text that is linked to one with a smaller node number."""
-    linkable = sets.where("prefix_size > 0")
-    members = (
+def _list_members(linkable: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per text and prefix shingle, ``indexed`` if a set no smaller can first meet it here."""
+    return (
         linkable.selectExpr(
             "node", "n", "size(shared) AS total", "posexplode(slice(shared, 1, prefix_size))"
         )
         .selectExpr("col AS shingle", "node", "n", "total - pos AS rest")
         .withColumns(exprs(indexed=similarity.is_enough("rest", "2 * n")))
     )
+
+
+def _connect(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node`` and ``root`` for every text that is linked to one with a smaller node number."""
+    linkable = sets.where("prefix_size > 0")
+    members = _list_members(linkable, similarity)
     heads = (
         members.groupBy("shingle")
         .agg(*named(leader="max(struct(rest / n, node, n, rest, indexed))", size="count(*)"))
@@ -227,17 +234,22 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
 
 
-def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per distinct text: ``digest``, ``n_shingles``, and the ``first`` document of its group."""
+def _texts_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts and their ordered sets, both stored and numbered by ``node``."""
     distinct = (
         docs.select(key_columns()[0], doc_id(), whole_text())
         .groupBy("text")
         .agg(*named(id="min(id)", doc_id="min(doc_id)"))
         .select("*", _digest(), F.monotonically_increasing_id().alias("node"))
     )
+    texts, size = store_and_measure(distinct, "texts", bytes="sum(octet_length(text))")
+    return texts, store(_ordered_sets(texts, size["bytes"] or 0, similarity), "sets")
+
+
+def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per distinct text: ``digest``, ``n_shingles``, and the ``first`` document of its group."""
     with temporary_scratch(docs.sparkSession) as scratch:
-        texts, size = store_and_measure(distinct, "texts", bytes="sum(octet_length(text))")
-        sets = store(_ordered_sets(texts, size["bytes"] or 0, similarity), "sets")
+        texts, sets = _texts_and_sets(docs, similarity)
         nodes = (
             texts.selectExpr("node", "digest", "struct(id, digest, doc_id) AS own")
             .join(sets.selectExpr("node", "n AS n_shingles"), "node")
@@ -271,6 +283,41 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     )
 
 
+class Links(NamedTuple):
+    """The linked ``pairs`` of distinct texts, and the documents that are ``copies`` of each."""
+
+    pairs: DataFrame
+    copies: DataFrame
+
+
+def near_duplicate_links(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """Every link behind :func:`near_duplicate_groups`, with texts named by their SHA-256.
+
+    ``pairs`` has each two distinct texts that link once, as ``digest`` and the greater
+    ``other_digest``. ``copies`` has ``doc_id`` and ``digest`` for every row with words; rows of one
+    digest all link with each other. The pairs grow with the square of a group of near copies.
+    """
+    with temporary_scratch(docs.sparkSession) as scratch:
+        texts, sets = _texts_and_sets(docs, similarity)
+        linkable = sets.where("prefix_size > 0")
+        members = _list_members(linkable, similarity)
+        index = members.where("indexed").selectExpr("shingle", "struct(node, n, rest) AS leader")
+        met = members.join(index.hint("merge"), "shingle").where(
+            "leader.n < n OR (leader.n = n AND leader.node < node)"
+        )
+        names = texts.select("node", "digest").hint("merge")
+        pairs = (
+            _verify(met, linkable, similarity)
+            .join(names.toDF("node", "ours"), "node")
+            .join(names.toDF("other_node", "theirs"), "other_node")
+            .select(*named(digest="least(ours, theirs)", other_digest="greatest(ours, theirs)"))
+        )
+        pairs = store(pairs, "links")
+        scratch.keep_latest()
+    with_words = docs.where(whole_text().rlike(r"[^\x20\x09-\x0D]"))
+    return Links(pairs, with_words.select(doc_id(), _digest()))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`, with all its columns.
 

@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
 import pytest
@@ -57,6 +58,24 @@ def test_against_all_pairs(spark, monkeypatch, set_conf, similarity, leaders, br
     assert rows_of(near_duplicate_groups(documents(spark, rows), similarity)) == expected
 
 
+def test_links_are_all_similar_pairs_even_within_a_group(spark):
+    rows = [*family_tree(random.Random(0), 150), (None, "x y"), (500, "X y"), (501, None)]
+    digests = {text: sha256(text.encode()).digest() for _, text in rows if words_of(text)}
+    sets = {}
+    for text, digest in digests.items():
+        words = words_of(lower_ascii(text))
+        sets[digest] = {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))}
+    expected = [
+        (a, b)
+        for a, b in combinations(sorted(sets), 2)
+        if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    ]
+    pairs, copies = jaccard.near_duplicate_links(documents(spark, rows))
+    assert sorted(map(tuple, pairs.collect())) == expected
+    assert len(expected) > len({digest for pair in expected for digest in pair})
+    assert dict(copies.collect()) == {n: digests[text] for n, text in rows if text in digests}
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long_text = prose(random.Random(0), 200_000)
     rows = [
