@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import named
-from airtally.operators.joins import fits_broadcast, lookup_join, measured_join
+from airtally.operators.joins import lookup_join, measured_join
 from airtally.sources.storage import materialize, materialize_and_measure, temporary_scratch
 
 JUMPS_PER_PASS = 3
@@ -58,8 +58,8 @@ def _jump(paths: DataFrame) -> DataFrame:
 def _merge_nearby(edges: DataFrame) -> DataFrame:
     """Point every node at the least node that it reaches by the edges in its own slice.
 
-    This keeps the groups, adds no edges and saves most passes. A task holds one slice of about
-    :data:`SLICE_EDGES` edges at a time, however large its partition is.
+    This is a combiner ahead of the star steps: it keeps the groups and adds no edges. Edges are
+    dealt by root, and a task holds about :data:`SLICE_EDGES` of them at a time.
     """
     slice_edges = SLICE_EDGES
 
@@ -86,8 +86,7 @@ def _merge_nearby(edges: DataFrame) -> DataFrame:
         if held:
             yield merge(held)
 
-    nearby = edges.coalesce(1) if fits_broadcast(edges) else edges.hint("rebalance", "root")
-    return nearby.mapInArrow(merge_slices, edges.schema)
+    return edges.hint("rebalance", "root").mapInArrow(merge_slices, edges.schema)
 
 
 def _with_least_neighbour(arcs: DataFrame) -> DataFrame:

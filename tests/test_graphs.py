@@ -2,7 +2,8 @@
 
 import random
 
-from airtally.operators.graphs import connected_groups, follow_chains
+from airtally.operators.graphs import _merge_nearby, connected_groups, follow_chains
+from airtally.sources.storage import materialize
 
 
 def test_chains_of_any_length_and_loops(spark):
@@ -22,6 +23,14 @@ def test_chains_of_any_length_and_loops(spark):
     assert found == {node: walk(node) for node in links}
 
 
+def test_even_a_few_edges_are_merged_in_several_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    edges = materialize(spark.range(100).selectExpr("id + 100 AS node", "id AS root"), "edges")
+    merged = _merge_nearby(edges).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {row.node: row.root for row in merged} == {n + 100: n for n in range(100)}
+    assert len({row.task for row in merged}) > 1
+
+
 def test_groups_that_span_many_partitions(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance = random.Random(0)
