@@ -29,7 +29,7 @@ _FILE_FAULT = "MALFORMED_RECORD_IN_PARSING"
 
 @dataclass(frozen=True)
 class ReportSnapshot:
-    """A typed Parquet table to serve from, and a CSV backup, which may lie on other storage."""
+    """A typed Parquet table to serve from, and a gzipped CSV backup, maybe on other storage."""
 
     spark: SparkSession
     table_path: str
@@ -62,7 +62,7 @@ class ReportSnapshot:
     def _back_up(self, report: DataFrame) -> None:
         try:
             with self._backups.next_version() as version:
-                write_report_csv(report, version.path)
+                write_report_csv(report, version.path, CsvStyle(compression="gzip"))
         except (Py4JJavaError, PySparkException) as error:
             if _FILE_FAULT in str(error):
                 raise LayoutError("a row does not fit the report") from error

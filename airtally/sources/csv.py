@@ -90,10 +90,10 @@ def parse_record(schema: str, **options: str) -> Column:
     return F.from_csv("record", schema, {"escape": '"', "nullValue": _NULL_TEXT} | options)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of headed CSV parts, replacing an earlier run's."""
+def write_csv(rows: DataFrame, path: str, **options: str | int) -> None:
+    """Write a folder of headed CSV parts, replacing an earlier run's. ``options`` are Spark's."""
     with replacing(rows.sparkSession, path) as folder:
-        rows.write.csv(
+        rows.write.options(**options).csv(
             folder,
             "append",
             header=True,

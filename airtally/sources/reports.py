@@ -18,6 +18,8 @@ from airtally.sources.sinks import replacing
 
 TYPED_SCHEMA = ddl(REPORT_TYPES)
 PRINTED_SCHEMA = ddl(REPORT_TYPES | {"air_date": "string"})
+# A part is read back by one task, so a task that writes more rows than this starts another.
+PART_ROWS = 100_000
 
 _STRICT = {"dateFormat": REPORT_DATE_FORMAT, "mode": "FAILFAST"}
 
@@ -41,13 +43,15 @@ def report_name(period: DateRange) -> str:
 class CsvStyle:
     """How a report CSV is laid out.
 
-    By default every task writes its own part and nothing is shuffled. ``parts`` asks for that many
+    By default every task writes its own parts and nothing is shuffled. ``parts`` asks for that many
     files, sorted by station and date; 1 suits a report that is opened in a spreadsheet.
     ``headers`` gives columns other names in the header, for a reader that expects its own.
+    ``compression`` names a codec for the parts, such as ``gzip``.
     """
 
     parts: int | None = None
     headers: Mapping[str, str] = field(default_factory=dict)
+    compression: str = "none"
 
 
 def write_report_csv(report: DataFrame, path: str, style: CsvStyle = CsvStyle()) -> None:
@@ -56,7 +60,12 @@ def write_report_csv(report: DataFrame, path: str, style: CsvStyle = CsvStyle())
     if style.parts is not None:
         order = ["station", "air_date", "product", "air_time"]
         report = report.repartitionByRange(style.parts, *order).sortWithinPartitions(*order)
-    write_csv(format_air_date(report).withColumnsRenamed(dict(style.headers)), path)
+    write_csv(
+        format_air_date(report).withColumnsRenamed(dict(style.headers)),
+        path,
+        compression=style.compression,
+        maxRecordsPerFile=PART_ROWS if style.parts is None else 0,
+    )
 
 
 def read_report_csv(spark: SparkSession, path: str, *, parse_dates: bool = True) -> DataFrame:
