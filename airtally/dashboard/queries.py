@@ -115,7 +115,7 @@ def filtered_report_export(
 def report_json_export(
     spark: SparkSession, data_dir: str, period: DateRange = SEASON, output: str | None = None
 ) -> DataFrame:
-    """Write the period's report as JSON records, and return the written records."""
+    """Write the period's report as gzipped JSON records, and return the written records."""
     output = output or scratch_dir(spark, "report-json")
     write_report_json(station_report(spark, data_dir, period), output)
     return read_report_json(spark, output)

@@ -94,11 +94,15 @@ def read_uploaded_csv(spark: SparkSession, path: str, style: CsvStyle = CsvStyle
     return parsed.toDF("cells").select("cells.*")
 
 
-def write_report_json(report: DataFrame, path: str) -> None:
-    """Write one JSON object per line, with all 43 members, explicit nulls and MM/DD/YYYY dates."""
+def write_report_json(report: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write one JSON object per line, with all 43 members, explicit nulls and MM/DD/YYYY dates.
+
+    Member names are most of every line, so parts are compressed unless ``compression`` is ``none``.
+    """
     check_report_columns(report.columns)
     with replacing(report.sparkSession, path) as folder:
-        format_air_date(report).write.json(folder, "append", ignoreNullFields=False)
+        writer = format_air_date(report).write.option("maxRecordsPerFile", PART_ROWS)
+        writer.json(folder, "append", compression=compression, ignoreNullFields=False)
 
 
 def read_report_json(spark: SparkSession, path: str) -> DataFrame:
