@@ -4,7 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from airtally.functions.sql import named
+from airtally.functions.sql import exprs, named
+from airtally.operators.joins import may_be_among
 from airtally.schema import FEED_COLUMNS
 
 
@@ -30,12 +31,20 @@ def copies_per_file(airings: DataFrame) -> DataFrame:
 
 
 def remove_copies(airings: DataFrame) -> DataFrame:
-    """The copy with the lowest ``row_id`` of each set, with the set's ``copies`` and ``files``."""
+    """The copy with the lowest ``row_id`` of each set, with the set's ``copies`` and ``files``.
+
+    Most rows have no copy. An 8-byte fingerprint shows that, so only the others are shuffled.
+    """
+    fingerprint = f"xxhash64({', '.join(FEED_COLUMNS)})"
+    repeated = airings.groupBy(*named(fingerprint=fingerprint)).count().where("count > 1")
+    may_have_copies = may_be_among(fingerprint, repeated.select("fingerprint"))
+    singles = airings.where(~may_have_copies).withColumns(exprs(copies="1L", files="1L"))
+    suspects = airings.where(may_have_copies)
     survivors = (
-        copies_per_file(airings)
+        copies_per_file(suspects)
         .groupBy("digest")
         .agg(*named(row_id="min(row_id)", copies="sum(copies)", files="count(*)"))
         .drop("digest")
     )
-    # Both sides have about a row per airing; going by compressed sizes, Spark would broadcast one.
-    return airings.join(survivors.hint("merge"), "row_id")
+    # Both sides grow with the airings; going by compressed sizes, Spark would broadcast one.
+    return suspects.join(survivors.hint("merge"), "row_id").unionByName(singles)

@@ -126,6 +126,27 @@ def keep_listed(rows: DataFrame, column: str, listed: DataFrame | Collection[str
     return rows.where(is_among(column, listed))
 
 
+def _bloom_cell(value: str) -> tuple[str, str]:
+    """SQL for the number of a value's word in a Bloom filter, and for its bits in that word."""
+    bits = " | ".join(f"shiftleft(1L, hash({value}, {seed}) & 63)" for seed in range(3))
+    return f"pmod(xxhash64({value}), {BLOOM_WORDS})", bits
+
+
+def may_be_among(value: str, listed: DataFrame) -> Column:
+    """True if the SQL ``value`` is in a one-column table, and false for most other values.
+
+    This splits rows without moving them. It looks into a Bloom filter of :data:`BLOOM_WORDS`
+    words, however long the list; a longer one only lets more other values through.
+    """
+    word, bits = _bloom_cell("_value")
+    cells = listed.toDF("_value").select(*named(word=word, bits=bits))
+    empty = listed.sparkSession.range(BLOOM_WORDS).select(*named(word="id", bits="0L"))
+    words = cells.union(empty).groupBy("word").agg(*named(bits="bit_or(bits)"))
+    bloom = words.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
+    word, bits = map(F.expr, _bloom_cell(value))
+    return bits.bitwiseAND(F.bitwise_not(F.get(bloom, word.cast("int")))) == 0
+
+
 def keep_few_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
     """:func:`keep_listed` for rows that are too wide to shuffle only to be dropped.
 
@@ -133,8 +154,7 @@ def keep_few_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFram
     :data:`BLOOM_WORDS` rows, and each value sets three bits in one of them.
     """
     if not fits_broadcast(listed.select(column)):
-        word = f"pmod(xxhash64({column}), {BLOOM_WORDS})"
-        bits = " | ".join(f"shiftleft(1L, hash({column}, {seed}) & 63)" for seed in range(3))
+        word, bits = _bloom_cell(column)
         bloom = listed.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
         may_be_listed = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
         rows = rows.join(F.broadcast(bloom), may_be_listed, "semi")
