@@ -12,6 +12,8 @@ from airtally.llm.steps import let
 MAX_BAND_EDITS = 30
 # From this budget on, a band of so many edits is tried first; see within_budget.
 _LARGE_BUDGET, _FIRST_BAND_EDITS = 300, 16
+# From this budget on, texts are first aligned in pieces; see _within_by_pieces.
+_PIECES_BUDGET, _PIECE_CHARS, _ANCHOR_CHARS = 24, 64, 16
 
 
 def _common_length(limit: str, same: str) -> str:
@@ -61,15 +63,42 @@ def _on_differing_parts(a: str, a_length: str, b: str, b_length: str, body: str)
     return let("head", head, let("tail", tail, body))
 
 
+def _within_by_pieces(budget: str) -> str:
+    """Whether ``ours`` and ``theirs`` are within the budget when cut at texts that both contain.
+
+    The distances of the pieces add up to an upper bound, so only the answer true is final.
+    """
+
+    def cost(ours: str, theirs: str) -> str:
+        distance = f"levenshtein(pieces[0], pieces[1], {budget} - s.cost)"
+        added = let("added", distance, f"IF(added < 0, {budget} + 1, s.cost + added)")
+        cost = f"IF(pieces[0] = pieces[1], s.cost, {added})"
+        return let("pieces", f"array({ours}, {theirs})", cost)
+
+    ahead = f"substr(theirs, s.j + 1, cut - s.i + {budget} + {_ANCHOR_CHARS})"
+    found = f"instr({ahead}, substr(ours, cut + 1, {_ANCHOR_CHARS})) - 1"
+    piece = cost("substr(ours, s.i + 1, cut - s.i)", "substr(theirs, s.j + 1, taken)")
+    moved = f"IF(taken < 0, s, named_struct('i', cut, 'j', s.j + taken, 'cost', {piece}))"
+    lost = f"s.cost > {budget} OR {{}} - s.i > {budget} + {4 * _PIECE_CHARS}".format
+    rest = cost("substr(ours, s.i + 1)", "substr(theirs, s.j + 1)")
+    return f"""aggregate(
+        sequence(0, greatest(length(ours) - {_ANCHOR_CHARS}, 0), {_PIECE_CHARS}),
+        named_struct('i', 0, 'j', 0, 'cost', 0),
+        (s, cut) -> IF({lost("cut")}, s, {let("taken", found, moved)}),
+        s -> IF({lost("length(ours)")}, false, {rest} <= {budget}))"""
+
+
 def within_budget(a: str, a_length: str, b: str, b_length: str, budget: str) -> str:
     """:func:`within_edits` for a number of edits that is a SQL expression, of any size.
 
-    ``levenshtein`` takes quadratic time, so very long texts first try a narrow band, which is
-    linear and settles those that differ by a word or two.
+    ``levenshtein`` takes quadratic time, so long texts are first aligned in pieces and very long
+    ones try a narrow band, which settles most of those that differ by some words.
     """
     few = within_edits(a, a_length, b, b_length, _FIRST_BAND_EDITS)
-    distance = _on_differing_parts(a, a_length, b, b_length, f"levenshtein(ours, theirs, {budget})")
-    close = f"IF({budget} >= {_LARGE_BUDGET}, {few}, false) OR {distance} >= 0"
+    attempts = f"""IF({budget} >= {_PIECES_BUDGET}, {_within_by_pieces(budget)}, false)
+        OR IF({budget} >= {_LARGE_BUDGET}, {few}, false)
+        OR levenshtein(ours, theirs, {budget}) >= 0"""
+    close = _on_differing_parts(a, a_length, b, b_length, attempts)
     return f"IF(abs({a_length} - {b_length}) <= {budget}, {close}, false)"
 
 

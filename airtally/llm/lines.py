@@ -5,9 +5,13 @@ A line's budget of edits grows with its length. If it is cut into one segment mo
 line within the budget contains one of them unchanged, and close to its old position. So every
 distinct line is indexed under its segments and its length class, probes the index with the
 substrings that could be such a segment, and is compared only with the lines that it meets there.
+
+Neither the index nor any pair of lines is stored. Lines that meet form groups, in which semi joins
+look for a *witness*: first a line with about the same characters, then one within the budget.
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +20,31 @@ from airtally.functions.sql import exprs, named
 from airtally.llm.documents import KEY, key_columns, whole_row, whole_text
 from airtally.llm.edit_distance import within_budget, within_edits
 from airtally.llm.steps import let, store, store_and_measure, with_repeated_key
-from airtally.operators.joins import measured_join
+from airtally.operators.joins import keep_few_listed, measured_join
+from airtally.session import changed_settings
 from airtally.sources.storage import temporary_scratch
 
-# An index entry that more lines than this meet at is split further; see _split_crowds.
+# So many of a group's earliest lines are tried before all others; see _near_repeats.
 CROWD = 16
-# By this factor more lines of an index entry are tried in each turn; see _long_repeats.
-TURN_GROWTH = 32
 # So many characters of a wider segment make its key.
 KEY_CHARS = 20
 
+_TASK_CHARS = 8 << 20
+# A large group is shared among tasks; see _Members.
+_SHARE_LINES, _MAX_SHARES, _SHARES_PER_CORE, _BLOCK_CHARS = 128, 16, 8, 32 << 20
+# These characters are counted one by one, four to a column; see _mix.
+_COUNTED = (" eta", "oins", "hrdl", "ucmf", "gypw", "bz.,")
+
 _PLACE = [*KEY, "line_no"]
+_MIX = [f"mix_{word}" for word in range(len(_COUNTED) + 1)]
 _HAS_WORD = r"'[^\\x20\\x09-\\x0D]'"
+# Stored lines are packed tightly, and read in splits whose keys fit into a task's memory.
+_SCRATCH_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(4 << 20),
+    "spark.sql.files.maxPartitionBytes": str(16 << 20),
+}
 
 
 @dataclass(frozen=True)
@@ -52,191 +69,275 @@ class _Segments:
         budget = f"greatest({100 * self.max_edits}, ({length}) * {self.edit_percent}L)"
         return f"int(({length}) * 25L DIV ({budget} + 100) * 4)"
 
-    def _keys(self, width: str, last: str, reach: str) -> str:
-        """The keys of the segments up to number ``last``, each shifted by up to ``reach``.
+    def _lay_out(self, lines: DataFrame) -> DataFrame:
+        """A row for each segment of a line, in every length class within its reach.
 
         Segments are laid out from the start and from the end in turn, so those of a smaller budget
-        are the first of a larger one. The key of a wide segment starts after its first space if it
-        can, which gives most neighbouring shifts one key. From number ``width`` on, the shifts
-        cover every position, and keys tell only the end that they count from.
-        """
-        half = "shiftright(number, 1)"
-        start = f"IF(number % 2 = 0, {half} * {width}, length - ({half} + 1) * {width})"
-        spare = f"substr(narrow, spot + 1, greatest({width} - {KEY_CHARS}, 0))"
-        spots = f"""array_distinct(transform(
-            sequence({start} - {reach}, {start} + {reach}),
-            spot -> spot + instr(string({spare}), ' ')))"""
-        chars = f"substr(wide, 4 * spot + 1, 4 * least({width}, {KEY_CHARS}))"
-        key = f"xxhash64({width}, least(number, {width} + number % 2), {chars})"
-        keys = f"transform({spots}, spot -> {key})"
-        return f"flatten(transform(sequence(0, {last}), number -> {keys}))"
-
-    def keys(self) -> str:
-        """SQL for a line's probes in every length class within reach, its own segments first.
-
-        Some unchanged segment has no more edits than segments between it and its end of the line,
-        which bounds how far it can have moved. Shifts beyond half a width are those of the next
-        segments, so a few more are probed than the budget has.
+        are the first of a larger one. Some unchanged segment has no more edits than segments
+        between it and its end of the line, which bounds its ``reach``. Shifts beyond half a width
+        are those of the next segments, so a few more are probed than the budget has.
+
+        Substrings are cut from the ``wide`` UTF-32 form, where finding a character takes no scan.
+        Spaces are found in a ``narrow`` form with one byte per character.
         """
-        own = self._keys(self._width("length"), "edits", "0")
+        narrow = r"regexp_replace(line, '[^\\x00-\\x7F]', '?')"
+        narrow = f"binary(IF(octet_length(line) = length, line, {narrow}))"
         shortest = self._width(f"greatest(length - edits, {self.min_chars})")
         widths = f"sequence({shortest}, {self._width('length + edits')}, 4)"
         last = "edits + 2 * int((edits + width - 2) DIV (2 * width))"
-        shifted = self._keys("width", last, "shiftright(least(number, width), 1)")
-        probes = f"flatten(transform({widths}, width -> {shifted}))"
-        keys = let("own", own, f"concat(own, array_except({probes}, own))")
-        # A binary column is copied whenever it is read, and a bound value is not.
-        narrow = r"binary(regexp_replace(line, '[^\\x00-\\x7F]', '?'))"
-        keys = let("wide", "utf32", let("narrow", narrow, keys))
-        return f"IF(length >= {self.min_chars}, {keys}, array())"
+        half = "shiftright(number, 1)"
+        # Using both forms here has them computed once per line, not once per segment.
+        length = "least(octet_length(narrow), shiftright(octet_length(wide), 2))"
+        return (
+            lines.select("ref", *named(wide="encode(line, 'UTF-32')", narrow=narrow))
+            .withColumns(exprs(length=length))
+            .withColumns(exprs(edits=self.budget("length"), own_width=self._width("length")))
+            .withColumns(exprs(width=f"explode({widths})"))
+            .withColumns(exprs(number=f"explode(sequence(0, {last}))"))
+            .select(
+                *("ref", "wide", "narrow", "width"),
+                *named(
+                    start=f"IF(number % 2 = 0, {half} * width, length - ({half} + 1) * width)",
+                    reach="shiftright(least(number, width), 1)",
+                    slot="least(number, width + number % 2)",
+                    is_own="width = own_width AND number <= edits",
+                ),
+            )
+        )
 
+    def entries(self, lines: DataFrame) -> DataFrame:
+        """The ``key`` of every probe, and a ``mark``: twice the line's ``ref``, plus 1 if indexed.
 
-def _signatures(texts: DataFrame, segments: _Segments) -> DataFrame:
-    """The place, 128-bit digest, budget and index keys of every line that has a word.
+        The key of a wide segment starts after its first space if it can, which gives most
+        neighbouring shifts one key; of those only the least shift is kept. Where the shifts cover
+        every position, a key's ``slot`` tells only the end that it counts from.
+        """
 
-    Substrings are cut from the UTF-32 form, where finding a character takes no scan. Spaces are
-    found in a ``narrow`` form with one byte per character.
-    """
+        def skipped(shift: str) -> str:
+            spare = f"substr(narrow, start + {shift} + 1, greatest(width - {KEY_CHARS}, 0))"
+            return f"instr(string({spare}), ' ')"
+
+        spot = f"(start + shift + {skipped('shift')})"
+        chars = f"substr(wide, 4 * {spot} + 1, 4 * least(width, {KEY_CHARS}))"
+        return (
+            self._lay_out(lines)
+            .withColumns(exprs(shift="explode(sequence(-reach, reach))"))
+            .where(f"shift = 0 OR {skipped('IF(shift > 0, shift - 1, shift)')} <= 1")
+            .select(
+                *named(
+                    key=f"xxhash64(width, slot, {chars})",
+                    mark="2 * ref + IF(is_own AND shift = 0, 1, 0)",
+                )
+            )
+        )
+
+    def plausible(self) -> str:
+        """SQL that holds for all lines within the budget, and few others; see :func:`_mix`."""
+        gap = "abs(length - other_length)"
+        changes = " + ".join(f"bit_count({word} ^ other_{word})" for word in _MIX)
+        budget = self.budget("least(length, other_length)")
+        return f"greatest({changes}, {gap}) + {gap} <= 2 * {budget}"
+
+    def close(self) -> str:
+        """SQL for whether ``line`` and ``other_line`` are within the budget."""
+        pair = "line", "length", "other_line", "other_length"
+        budget = self.budget("least(length, other_length)")
+        few, many = within_edits(*pair, self.max_edits), within_budget(*pair, budget)
+        return f"IF({budget} = {self.max_edits}, {few}, {many})"
+
+
+def _tasks(rows: DataFrame, chars: float) -> int:
+    """How many tasks share the work on so many characters, so that none has to spill."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, ceil(chars / _TASK_CHARS))
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    """A row for every ``line`` that has a word."""
+    lines = texts.selectExpr("*", r"posexplode(split(text, '\n')) AS (line_no, line)")
+    return lines.drop("text").where(f"line RLIKE {_HAS_WORD}")
+
+
+def _exact_repeats(texts: DataFrame) -> DataFrame:
+    """Per text with any, the numbers of its ``exact`` repeats."""
+    with temporary_scratch(texts.sparkSession) as scratch:
+        places = store(_lines(texts).select(*_PLACE, *named(digest="unhex(md5(line))")), "digests")
+        copies = with_repeated_key(places, "digest", _PLACE, bounded_by=places)
+        numbers = named(exact="sort_array(collect_set(line_no))")
+        exact = store(copies.where("NOT is_first").groupBy(*KEY).agg(*numbers), "copies")
+        scratch.keep_latest()
+    return exact
+
+
+def _distinct_lines(texts: DataFrame, exact: DataFrame, min_chars: int) -> DataFrame:
+    """The other lines of ``min_chars`` or more. Their ``ref`` is stable once they are stored."""
     return (
-        texts.selectExpr(*KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .where(f"line RLIKE {_HAS_WORD}")
-        .withColumns(exprs(utf32="encode(line, 'UTF-32')"))
-        .withColumns(exprs(length="shiftright(octet_length(utf32), 2)"))
-        .withColumns(exprs(edits=segments.budget("length")))
-        .select(*_PLACE, "edits", *named(digest="unhex(md5(line))", keys=segments.keys()))
+        _lines(measured_join(texts, exact, KEY, salts=1, salt_by=KEY))
+        .where("exact IS NULL OR NOT array_contains(exact, line_no)")
+        .select("line", *named(place=f"struct({', '.join(_PLACE)})", length="length(line)"))
+        .where(f"length >= {min_chars}")
+        .withColumns(exprs(ref="monotonically_increasing_id()"))
     )
 
 
-def _suspects(distinct: DataFrame, texts: DataFrame, segments: _Segments) -> DataFrame:
-    """The lines that meet another line in the index, with their text and those ``entries``.
+def _groups(entries: DataFrame, tasks: int) -> DataFrame:
+    """The ``ref`` of each line that meets others, its group's ``head``, and if ``indexed`` there.
 
-    An entry ``is_long`` if a line indexed there has more than the least budget.
+    A group holds all index entries that have the same first line. So near copies, which meet at
+    most of their entries, share a few groups.
     """
-    entries = distinct.selectExpr(*_PLACE, "edits", "posexplode(keys) AS (number, key)").select(
-        *_PLACE, "edits", "key", *named(indexed="number <= edits")
-    )
-    is_long = f"bool_or(IF(indexed, edits > {segments.max_edits}, NULL))"
-    shared = (
-        entries.groupBy("key")
-        .agg(*named(lines="count(*)", is_long=is_long))
-        .where("is_long IS NOT NULL AND lines > 1")
-        .select("key", "is_long", *named(crowded=f"lines > {CROWD}"))
-    )
-    shared = store(shared, "segments")
-    met = measured_join(entries, shared, "key", "inner", salts=4, salt_by=_PLACE)
-    by_text = (
-        met.repartition(*KEY)
-        .groupBy(*_PLACE)
-        .agg(*named(entries="collect_set(struct(key, indexed, crowded, is_long))"))
-        .groupBy(*KEY)
-        .agg(*named(wanted="collect_list(struct(line_no, entries))"))
+    ends = {"head": "min(mark)", "tail": "max(mark)", "any_marks": "bit_or(mark)"}
+    return (
+        entries.repartition(tasks, "key")
+        .selectExpr("mark", *(f"{of} OVER (PARTITION BY key) AS {n}" for n, of in ends.items()))
+        .where("any_marks % 2 = 1 AND head DIV 2 < tail DIV 2")
+        .groupBy(*named(ref="mark DIV 2", head="head DIV 2"))
+        .agg(*named(indexed="bool_or(mark % 2 = 1)"))
     )
-    pick = "transform(wanted, w -> struct(w.line_no, w.entries, lines[w.line_no] AS line))"
-    lines = let("lines", r"split(text, '\n')", pick)
-    picked = texts.join(by_text, KEY).selectExpr(*KEY, f"inline({lines})")
-    return picked.dropDuplicates(_PLACE)
 
 
-def _split_crowds(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The entries of short lines, the crowded ones refined by a partition of the alphabet.
+def _mix() -> dict[str, str]:
+    """SQL for the columns of :data:`_MIX`, which say what characters a ``line`` is made of.
 
-    Boilerplate gives many different lines a common segment. An edit touches at most two classes
-    of characters, so lines within ``max_edits`` agree in all characters of one of
-    ``2 * max_edits + 1`` classes, wherever in the line they differ. ``mix`` is the parity of each
-    of 64 finer classes, of which an edit also changes at most two.
+    A common character's count is a code of 16 bits in which a step up or down changes one bit.
+    Every other character flips one bit of the last column. An edit changes at most two bits, or
+    one and the length, so the differing bits bound the distance of two lines from below.
     """
-    classes = 2 * max_edits + 1
-    spelled = ", ".join(
-        f"xxhash64({kind}, filter(codes, code -> code % {classes} = {kind}))"
-        for kind in range(classes)
-    )
-    refined = """flatten(transform(entries, e -> transform(
-        IF(e.crowded, spellings, array(0L)),
-        spelling -> struct(xxhash64(e.key, spelling) AS key, e.indexed))))"""
-    spellings = f"IF(exists(entries, e -> e.crowded), array({spelled}), NULL)"
-    short = suspects.withColumns(exprs(entries="filter(entries, e -> NOT e.is_long)"))
-    short = short.where("size(entries) > 0")
-    return short.withColumns(exprs(codes="transform(split(line, ''), c -> ascii(c))")).select(
-        "line",
-        *named(
-            place=f"struct({', '.join(_PLACE)})",
-            length="size(codes)",
-            mix="aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, code % 64))",
-            entries=let("spellings", spellings, refined),
-        ),
+
+    def code(lane: int, character: str) -> str:
+        count = f"(octet_length(line) - octet_length(replace(line, '{character}')))"
+        return f"shiftleft(shiftright({0xFFFF0000}L, {count} % 32) & {0xFFFF}, {16 * lane})"
+
+    words = [" | ".join(code(*lane) for lane in enumerate(four)) for four in _COUNTED]
+    others = f"array_remove(split(regexp_replace(line, '[{''.join(_COUNTED)}]+', ''), ''), '')"
+    flips = f"aggregate({others}, 0L, (bits, other) -> bits ^ shiftleft(1L, hash(other) & 63))"
+    return dict(zip(_MIX, [*words, flips]))
+
+
+def _suspects(distinct: DataFrame, segments: _Segments) -> tuple[DataFrame, DataFrame, int]:
+    """The :func:`_groups`, the lines in them with their :func:`_mix`, and their total length."""
+    total = "coalesce(sum(length), 0)"
+    with temporary_scratch(distinct.sparkSession) as scratch:
+        lines, size = store_and_measure(distinct, "lines", chars=total)
+        groups = store(_groups(segments.entries(lines), _tasks(lines, size["chars"])), "groups")
+        scratch.keep_latest()
+        suspects = keep_few_listed(lines, "ref", groups).withColumns(exprs(**_mix()))
+        suspects, size = store_and_measure(suspects, "suspects", chars=total)
+        scratch.keep_latest()
+    return groups, suspects, size["chars"]
+
+
+@dataclass(frozen=True)
+class _Members:
+    """Stored ``rows``, one per line and group, with the group's ``size`` and ``chars``."""
+
+    rows: DataFrame
+    pairs: float
+    tasks: int
+
+    @staticmethod
+    def sized(rows: DataFrame) -> DataFrame:
+        """The rows with the two measures of their group."""
+        group = "OVER (PARTITION BY head)"
+        return rows.withColumns(exprs(size=f"count(*) {group}", chars=f"sum(length) {group}"))
+
+    @classmethod
+    def stored(cls, sized: DataFrame, tasks: int) -> "_Members":
+        """Store rows from :meth:`sized`, and count the ``pairs`` within their groups."""
+        rows, measured = store_and_measure(sized, "members", pairs="sum(double(size))")
+        return cls(rows, measured["pairs"] or 1.0, tasks)
+
+    def with_witness(
+        self, probes: DataFrame, index: DataFrame, keys: list[str], condition: str
+    ) -> DataFrame:
+        """The probes for which a row of the index, its columns named ``other_...``, fits.
+
+        A semi join stops at the first witness and never lists the pairs of a group. A group that
+        would hold up the others shares its probes among several tasks, and its index is cut into
+        blocks that a task can hold. A probe comes back once for each block with a witness.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        fair = f"ceil(pow(size, 2) / {self.pairs}D * {_SHARES_PER_CORE * cores})"
+        shares = f"least({fair}, size DIV {_SHARE_LINES} + 1, {_MAX_SHARES})"
+        blocks = f"chars DIV {_BLOCK_CHARS} + 1"
+        one, each = "pmod(xxhash64(ref), {})".format, "explode(sequence(0, {} - 1))".format
+        keys = [*keys, "share", "block"]
+        probes = probes.withColumns(exprs(share=one(shares), block=each(blocks)))
+        index = index.withColumns(exprs(share=each(shares), block=one(blocks)))
+        probes, index = (side.repartition(self.tasks, *keys) for side in (probes, index))
+        index = index.toDF(*(f"other_{name}" for name in index.columns))
+        witness = " AND ".join([*(f"{key} = other_{key}" for key in keys), condition])
+        return probes.join(index.hint("merge"), F.expr(witness), "semi")
+
+
+def _plausible(members: _Members, segments: _Segments) -> DataFrame:
+    """The members of each group that have about the length and the characters of another one.
+
+    Boilerplate gives many different lines a common segment. They leave their group here, before
+    any text is sent to it, and look only at the members in the nearest ``band`` of lengths.
+    """
+    band, edits = "int(8 * ln(greatest({}, 1)))".format, segments.budget("length")
+    bands = f"explode(sequence({band(f'length - {edits}')}, {band(f'length + {edits}')}))"
+    return members.with_witness(
+        members.rows.withColumns(exprs(band=bands)),
+        members.rows.withColumns(exprs(band=band("length"))),
+        ["head", "band"],
+        f"ref != other_ref AND (indexed OR other_indexed) AND {segments.plausible()}",
     )
 
 
-def _short_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the lines with an earlier line within ``max_edits``.
+def _candidates(plausible: DataFrame, suspects: DataFrame) -> DataFrame:
+    """These members with their place and text, and whether they are ``early`` in their group.
 
-    A semi join stops at a line's first witness and never lists the pairs of a group.
+    ``heads`` lists all groups of the line, and ``homes`` those in which it is indexed.
     """
-    columns = ["place", "line", "length", "mix"]
-    probes = suspects.selectExpr(*columns, "inline(entries)")
-    index = probes.where("indexed").selectExpr(*(f"{c} AS other_{c}" for c in ["key", *columns]))
-    close = within_edits("line", "length", "other_line", "other_length", max_edits)
-    plausible = f"bit_count(mix ^ other_mix) <= {2 * max_edits} AND other_place < place"
-    witness = F.expr(f"key = other_key AND IF({plausible}, {close}, false)")
-    return probes.join(index.hint("merge"), witness, "semi").select("place.*")
-
-
-def _take_turns(entries: DataFrame) -> DataFrame:
-    """The indexed lines of each entry with a ``turn``: the earliest, then ever larger draws."""
-    indexed = entries.where("indexed")
-    heads = indexed.groupBy("key").agg(*named(earliest="min(id)", size="count(*)"))
-    draw = f"pmod(xxhash64({', '.join(_PLACE)}), {2**52}) / {2**52} * size"
-    turn = f"IF(id = earliest, 0, 1 + int(log({TURN_GROWTH}, greatest({draw}, 1))))"
-    place = f"struct({', '.join(_PLACE)})"
-    listed = measured_join(indexed, store(heads, "heads"), "key", "inner", salts=4, salt_by=_PLACE)
-    return listed.select("key", *named(other_place=place, other_length="length", turn=turn))
-
-
-def _long_repeats(suspects: DataFrame, segments: _Segments) -> DataFrame:
-    """The places of the lines with an earlier line within the budget, at entries of long lines.
-
-    Long lines meet at many entries, so pairs are made distinct before they get their texts. Every
-    indexed line has its turn, but a line with a witness probes no further, so a group of near
-    copies is not paired up.
+    heads = named(heads="collect_set(head)", homes="collect_set(IF(indexed, head, NULL))")
+    lines = plausible.groupBy("ref").agg(*heads).join(suspects.drop("line").hint("merge"), "ref")
+    early = f"row_number() OVER (PARTITION BY head ORDER BY place, ref) <= {CROWD}"
+    return (
+        _Members.sized(lines.withColumns(exprs(head="explode(heads)")))
+        .withColumns(exprs(early=early))
+        .join(suspects.select("ref", "line").hint("merge"), "ref")
+    )
+
+
+def _near_repeats(members: _Members, segments: _Segments) -> DataFrame:
+    """Per text with any, the numbers of the lines that are ``near`` an earlier one of a group.
+
+    The earliest lines of a group are the witnesses of most of its near copies, so only the lines
+    that they leave over try all others. A pair is compared only in the first group that it shares.
     """
-    place = f"struct({', '.join(_PLACE)}) AS place"
-    lines = suspects.selectExpr(place, "length(line) AS length", "line")
-    others = lines.selectExpr(*(f"{name} AS other_{name}" for name in lines.columns))
-    entries = suspects.selectExpr(*_PLACE, "length(line) AS length", "entries")
-    entries = entries.selectExpr(*_PLACE, "length", "inline(entries)").where("is_long")
-    index, turns = store_and_measure(_take_turns(entries), "index", last="max(turn)")
-    budget = segments.budget("least(length, other_length)")
-    close = within_budget("line", "length", "other_line", "other_length", budget)
-    probes, found = entries.selectExpr("key", place, "length"), lines.select("place").limit(0)
-    for turn in range((turns["last"] or 0) + 1):
-        pairs = (
-            measured_join(probes, found, "place", "anti", salts=1, salt_by=["place"])
-            .join(index.where(f"turn = {turn}").hint("merge"), "key")
-            .where(f"abs(length - other_length) <= {budget} AND other_place < place")
-            .selectExpr("place AS later", "other_place")
-            .distinct()
-        )
-        offered = pairs.join(others.hint("merge"), "other_place").hint("merge")
-        near = lines.join(offered, F.expr(f"place = later AND {close}"), "semi")
-        found = found.union(store(near.select("place"), "near"))
-    return found.select("place.*")
+    is_first = "array_min(array_intersect(heads, other_homes)) = head"
+    wanted = f"{segments.plausible()} AND other_place < place AND {is_first}"
+    witness = f"IF({wanted}, {segments.close()}, false)"
+
+    def search(probes: DataFrame, index: DataFrame) -> DataFrame:
+        index = index.where("array_contains(homes, head)")
+        near = members.with_witness(probes, index, ["head"], witness)
+        return store(near.select("ref", "place"), "near")
+
+    one_block = members.rows.withColumns(exprs(chars="0L"))
+    found = search(one_block, one_block.where("early"))
+    later = members.rows.where("NOT early")
+    left_over = measured_join(later, found.select("ref"), "ref", "anti", salts=1, salt_by=["ref"])
+    places = found.union(search(left_over, later)).select("place.*")
+    return places.groupBy(*KEY).agg(*named(near="sort_array(collect_set(line_no))"))
 
 
 def _repeated_lines(texts: DataFrame, segments: _Segments) -> DataFrame:
     """Per text with any, the numbers of its ``exact`` and its ``near`` repeats."""
-    with temporary_scratch(texts.sparkSession) as scratch:
-        signed = store(_signatures(texts, segments), "lines")
-        places = signed.select(*_PLACE, "digest")
-        copies = with_repeated_key(places, "digest", _PLACE, bounded_by=signed)
-        exact = store(copies.where("NOT is_first").select(*_PLACE), "copies")
-        distinct = measured_join(signed, exact, _PLACE, "anti", salts=1, salt_by=_PLACE)
-        suspects = store(_suspects(distinct, texts, segments), "suspects")
-        short = store(_split_crowds(suspects, segments.max_edits), "short")
-        near = _short_repeats(short, segments.max_edits).union(_long_repeats(suspects, segments))
-        repeats = exact.selectExpr("*", "true AS same").union(near.selectExpr("*", "false"))
-        numbers = {"exact": "IF(same, line_no, NULL)", "near": "IF(same, NULL, line_no)"}
-        lists = named(**{name: f"sort_array(collect_set({of}))" for name, of in numbers.items()})
-        by_text = store(repeats.groupBy(*KEY).agg(*lists), "repeats")
+    spark = texts.sparkSession
+    with temporary_scratch(spark) as scratch, changed_settings(spark, _SCRATCH_SETTINGS):
+        exact = _exact_repeats(texts)
+        distinct = _distinct_lines(texts, exact, segments.min_chars)
+        groups, suspects, chars = _suspects(distinct, segments)
+        tasks = _tasks(suspects, chars)
+        mixes = suspects.select("ref", "length", *_MIX).hint("merge")
+        members = _Members.stored(_Members.sized(groups.join(mixes, "ref")), tasks)
+        plausible = store(_plausible(members, segments).select(*groups.columns), "plausible")
+        near = _near_repeats(_Members.stored(_candidates(plausible, suspects), tasks), segments)
+        lists = named(**{name: f"coalesce({name}, array())" for name in ("exact", "near")})
+        by_text = store(exact.join(near, KEY, "full").select(*KEY, *lists), "repeats")
         scratch.keep_latest()
     return by_text
 
@@ -245,7 +346,8 @@ def _rewrite(docs: DataFrame, segments: _Segments) -> DataFrame:
     repeats = _repeated_lines(docs.select(*key_columns(), whole_text()), segments)
     numbers = "array_except(sequence(0, size(lines) - 1), concat(exact, near))"
     rest = let("lines", r"split(original, '\n')", f"transform({numbers}, n -> lines[n])")
-    rows = docs.select(*key_columns(), whole_row()).join(repeats, KEY, "left")
+    # The lists grow with the corpus; going by their compressed size, Spark would broadcast them.
+    rows = docs.select(*key_columns(), whole_row()).join(repeats.hint("merge"), KEY, "left")
     return rows.withColumns(exprs(original="string(row.text)")).select(
         "row",
         *named(

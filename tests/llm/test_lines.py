@@ -1,11 +1,15 @@
 import random
+from pathlib import Path
+from string import ascii_lowercase
+from urllib.parse import urlparse
 
 import duckdb
 import pytest
 
-from airtally.llm.edit_distance import within_edits
+from airtally.llm.edit_distance import within_budget, within_edits
 from airtally.llm.lines import CROWD, drop_repeated_lines, find_repeated_lines
 from airtally.operators.joins import BROADCAST_LIMIT_SETTING
+from airtally.sources import storage
 from tests.builders import rows_of
 from tests.llm.corpora import documents, keeps_other_columns, prose, words_of
 
@@ -108,6 +112,64 @@ def test_a_growing_budget_against_comparing_all_lines(spark, set_conf, percent,
     assert 15 < sum(near) < len(near) - 15
 
 
+def test_long_distances_against_the_full_table(spark):
+    # Made-up texts, some of them periodic, corrupted on purpose.
+    chance, pairs = random.Random(0), []
+    for period in [3, 40, 900] * 20:
+        text = ("".join(chance.choices("abcd ", k=period)) * 300)[:900]
+        other = edited(chance, text, chance.randrange(35, 70), "abx ")
+        (exact,) = duckdb.execute("SELECT levenshtein(?, ?)", [text, other]).fetchone()
+        pairs += [(text, other, exact, True), (text, other, exact - 1, False)]
+    table = spark.createDataFrame(pairs, "a string, b string, budget int, expected boolean")
+    close = within_budget("a", "length(a)", "b", "length(b)", "budget")
+    assert set(rows_of(table.selectExpr("expected", close))) == {(True, True), (False, False)}
+
+
+def test_the_index_of_long_lines_is_not_stored(spark, monkeypatch):
+    materialize, sizes = storage.materialize, []
+
+    def measured(rows, purpose):
+        stored = materialize(rows, purpose)
+        sizes.extend(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles())
+        return stored
+
+    for module in ("airtally.sources.storage", "airtally.llm.steps"):
+        monkeypatch.setattr(f"{module}.materialize", measured)
+    chance = random.Random(0)
+    lines = [prose(chance, 300) for _ in range(300)]
+    assert drop_repeated_lines(documents(spark, enumerate(lines))).count() == len(lines)
+    assert 0 < sum(sizes) < 0.6 * sum(map(len, lines))
+
+
+def test_lines_that_share_only_boilerplate_are_not_compared(spark, monkeypatch):
+    for check in ("within_budget", "within_edits"):
+        refusal = "raise_error(concat(line, other_line)) IS NULL"
+        monkeypatch.setattr(f"airtally.llm.lines.{check}", lambda *_, sql=refusal: sql)
+    # Made-up lines of one length, which all end in the same made-up notice.
+    chance, notice = random.Random(0), " Subscribe to our newsletter for more stories like this."
+    lines = ["".join(chance.choices(ascii_lowercase + " ", k=150)) + notice for _ in range(300)]
+    found = find_repeated_lines(documents(spark, enumerate(lines)))
+    assert rows_of(found, "doc_id", "text") == list(enumerate(lines))
+
+
+def test_a_group_that_is_shared_among_tasks_loses_no_witness(spark, monkeypatch):
+    monkeypatch.setattr("airtally.llm.lines._BLOCK_CHARS", 20_000)
+    # Made-up near copies, corrupted on purpose so that most have one witness or none.
+    chance = random.Random(0)
+    base = "".join(chance.choices(ascii_lowercase + " ", k=200))
+    lines = [base[:80] + edited(chance, base[80:], 7, "abX ") for _ in range(200)]
+    lines += [edited(chance, line, 6, "abX ") for line in lines]
+    chance.shuffle(lines)
+    near = duckdb.execute(
+        """WITH lines AS (SELECT unnest($1) AS line, generate_subscripts($1, 1) - 1 AS n)
+        SELECT DISTINCT a.n FROM lines a JOIN lines b ON b.n < a.n
+        WHERE levenshtein(a.line, b.line) <= least(length(a.line), length(b.line)) * 3 // 100""",
+        [lines],
+    ).fetchall()
+    found = find_repeated_lines(documents(spark, enumerate(lines))).where("text = ''")
+    assert rows_of(found, "doc_id") == sorted(near) and 150 < len(near) < 250
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(0), 30_000)
     rows = [
