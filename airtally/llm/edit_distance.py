@@ -3,17 +3,18 @@
 This is Myers' bit-vector algorithm in the banded form of Hyyrö, "A Bit-Vector Algorithm for
 Computing Levenshtein and Damerau Edit Distances" (2003). Only the diagonals within ``max_edits``
 of the main one matter, so a whole column of the band fits into one machine word, whatever the
-length of the texts. A band that grows with the texts outgrows the word, and is left to Spark's own
-banded ``levenshtein``.
+length of the texts. A band that grows with the texts outgrows the word. It is followed edit by edit
+instead, as in Ukkonen, "Algorithms for Approximate String Matching" (1985), which jumps over the
+stretches that are unchanged.
 """
 
 from airtally.llm.steps import let
 
 MAX_BAND_EDITS = 30
-# From this budget on, a band of so many edits is tried first; see within_budget.
-_LARGE_BUDGET, _FIRST_BAND_EDITS = 300, 16
-# From this budget on, texts are first aligned in pieces; see _within_by_pieces.
-_PIECES_BUDGET, _PIECE_CHARS, _ANCHOR_CHARS = 24, 64, 16
+# From this budget on, cheaper tests go first; see within_budget.
+_LARGE_BUDGET, _FIRST_TRY_DIVISOR = 32, 8
+# Sizes in bytes of UTF-32.
+_CHAR, _PIECE, _SHORT_RUN = 4, 32, 256
 
 
 def _common_length(limit: str, same: str) -> str:
@@ -63,42 +64,75 @@ def _on_differing_parts(a: str, a_length: str, b: str, b_length: str, body: str)
     return let("head", head, let("tail", tail, body))
 
 
-def _within_by_pieces(budget: str) -> str:
-    """Whether ``ours`` and ``theirs`` are within the budget when cut at texts that both contain.
+def _keeps_enough_pieces() -> str:
+    """Whether all but ``allowed`` pieces of ``ours`` are in ``theirs``, within the band.
 
-    The distances of the pieces add up to an upper bound, so only the answer true is final.
+    An edit spoils at most one piece, so only the answer false is final.
     """
+    first = f"greatest(spot + {_CHAR} * shiftright(gap - allowed, 1), 1)"
+    band = f"substr(theirs, {first}, {_CHAR} * allowed + {_PIECE})"
+    # The leading bytes of a character are mostly zero, and would stop the search at every step.
+    piece = f"substr(ours, spot + {_CHAR - 1}, {_PIECE - _CHAR + 1})"
+    is_kept = f"contains(string({band}), string({piece}))"
+    return f"""aggregate(
+        sequence(1, greatest(ours_size, 1), {_PIECE}), 0,
+        (lost, spot) -> IF(lost > allowed OR {is_kept}, lost, lost + 1)) <= allowed"""
+
+
+def _run_end() -> str:
+    """The first byte from ``spot`` on at which ``ours`` differs from ``theirs``, ``shift`` on."""
+
+    def same(size: int | str, start: str = "spot") -> str:
+        return f"substr(ours, {start}, {size}) = substr(theirs, {start} + shift, {size})"
 
-    def cost(ours: str, theirs: str) -> str:
-        distance = f"levenshtein(pieces[0], pieces[1], {budget} - s.cost)"
-        added = let("added", distance, f"IF(added < 0, {budget} + 1, s.cost + added)")
-        cost = f"IF(pieces[0] = pieces[1], s.cost, {added})"
-        return let("pieces", f"array({ours}, {theirs})", cost)
-
-    ahead = f"substr(theirs, s.j + 1, cut - s.i + {budget} + {_ANCHOR_CHARS})"
-    found = f"instr({ahead}, substr(ours, cut + 1, {_ANCHOR_CHARS})) - 1"
-    piece = cost("substr(ours, s.i + 1, cut - s.i)", "substr(theirs, s.j + 1, taken)")
-    moved = f"IF(taken < 0, s, named_struct('i', cut, 'j', s.j + taken, 'cost', {piece}))"
-    lost = f"s.cost > {budget} OR {{}} - s.i > {budget} + {4 * _PIECE_CHARS}".format
-    rest = cost("substr(ours, s.i + 1)", "substr(theirs, s.j + 1)")
+    short = f"spot + IF({same(2 * _CHAR)}, IF({same(3 * _CHAR)}, 3, 2), 1) * {_CHAR}"
+    halves = (_SHORT_RUN >> power for power in range(1, (_SHORT_RUN // _CHAR).bit_length()))
+    long = f"""aggregate(
+        IF({same(_SHORT_RUN)}, strides, array({", ".join(map(str, halves))})), spot,
+        (done, stride) -> IF({same("stride", "done")}, done + stride, done))"""
+    long = f"IF(spot > ours_size, spot, {long})"
+    return f"IF({same(_CHAR)}, IF({same(4 * _CHAR)}, {long}, {short}), spot)"
+
+
+def _within_by_diagonals() -> str:
+    """Whether ``allowed`` edits turn ``ours`` into ``theirs``, which is ``gap`` characters longer.
+
+    ``ends`` says how far into ``ours`` the edits ``spent`` lead on each diagonal from which the
+    last cell can still be reached. It becomes null once that cell is reached.
+    """
+    lowest = "greatest(-({0}), gap - allowed + ({0}))".format
+    low, high, before = lowest("spent"), "least(spent, gap + allowed - spent)", lowest("spent - 1")
+    edited = f"""transform(
+        sequence({low} - {before}, {high} - {before}),
+        n -> greatest(get(ends, n - 1), greatest(get(ends, n), get(ends, n + 1)) + {_CHAR}))"""
+    shifts = f"sequence({_CHAR} * {low}, {_CHAR} * {high}, {_CHAR})"
+    moved = f"zip_with({edited}, {shifts}, (spot, shift) -> {_run_end()})"
+    step = let("moved", moved, f"IF(get(moved, gap - {low}) > ours_size, NULL, moved)")
     return f"""aggregate(
-        sequence(0, greatest(length(ours) - {_ANCHOR_CHARS}, 0), {_PIECE_CHARS}),
-        named_struct('i', 0, 'j', 0, 'cost', 0),
-        (s, cut) -> IF({lost("cut")}, s, {let("taken", found, moved)}),
-        s -> IF({lost("length(ours)")}, false, {rest} <= {budget}))"""
+        sequence(0, allowed), array({1 - _CHAR}),
+        (ends, spent) -> IF(ends IS NULL, ends, {step})) IS NULL"""
 
 
 def within_budget(a: str, a_length: str, b: str, b_length: str, budget: str) -> str:
     """:func:`within_edits` for a number of edits that is a SQL expression, of any size.
 
-    ``levenshtein`` takes quadratic time, so long texts are first aligned in pieces and very long
-    ones try a narrow band, which settles most of those that differ by some words.
+    The steps grow with the square of the edits, where those of Spark's ``levenshtein`` grow with
+    that of the length. With a large budget, a part of it is tried first, and unrelated texts are
+    ruled out by their pieces. Texts are read as UTF-32, where finding a character takes no scan.
     """
-    few = within_edits(a, a_length, b, b_length, _FIRST_BAND_EDITS)
-    attempts = f"""IF({budget} >= {_PIECES_BUDGET}, {_within_by_pieces(budget)}, false)
-        OR IF({budget} >= {_LARGE_BUDGET}, {few}, false)
-        OR levenshtein(ours, theirs, {budget}) >= 0"""
-    close = _on_differing_parts(a, a_length, b, b_length, attempts)
+    part = f"int({budget} DIV {_FIRST_TRY_DIVISOR})"
+    tries = f"IF({budget} < {_LARGE_BUDGET}, array(int({budget})), array({part}, int({budget})))"
+    possible = f"abs(gap) <= allowed AND (allowed < {_LARGE_BUDGET} OR {_keeps_enough_pieces()})"
+    close = f"exists({tries}, allowed -> IF({possible}, {_within_by_diagonals()}, false))"
+    powers = f"sequence(int(log2({a_length} + 1)), 0, -1)"
+    for name, value in {
+        "strides": f"transform({powers}, power -> shiftleft({_CHAR}, power))",
+        "gap": f"int({b_length} - {a_length})",
+        "ours_size": "octet_length(ours)",
+        "ours": f"encode({a}, 'UTF-32')",
+        "theirs": f"encode({b}, 'UTF-32')",
+    }.items():
+        close = let(name, value, close)
     return f"IF(abs({a_length} - {b_length}) <= {budget}, {close}, false)"
 
 

@@ -1,17 +1,19 @@
 """Removing lines that repeat an earlier line, exactly or within a few edits. Spark SQL only.
 
 Near repeats are found by a segment-partition join (Li, Deng, Wang and Feng, "Pass-Join", 2011).
-A line's budget of edits grows with its length. If it is cut into one segment more than that, any
-line within the budget contains one of them unchanged, and close to its old position. So every
-distinct line is indexed under its segments and its length class, probes the index with the
-substrings that could be such a segment, and is compared only with the lines that it meets there.
+A line's budget of edits grows with its length. If lines are cut into one segment more than that,
+then of two lines within the budget, one contains a segment of the other unchanged, and close to its
+old position. So every distinct line is indexed under its segments and its length class, probes the
+index with the substrings that could be such a segment, and is compared only with lines it meets.
 
 Neither the index nor any pair of lines is stored. Lines that meet form groups, in which semi joins
 look for a *witness*: first a line with about the same characters, then one within the budget.
 """
 
 from dataclasses import dataclass
+from itertools import batched
 from math import ceil
+from string import whitespace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +32,11 @@ CROWD = 16
 KEY_CHARS = 20
 
 _TASK_CHARS = 8 << 20
+# A length class is this many times the logarithm of the length, rounded down.
+_CLASS_SCALE = 3
 # A large group is shared among tasks; see _Members.
 _SHARE_LINES, _MAX_SHARES, _SHARES_PER_CORE, _BLOCK_CHARS = 128, 16, 8, 32 << 20
-# These characters are counted one by one, four to a column; see _mix.
+# These characters are counted one by one, four to a column; see _with_mix.
 _COUNTED = (" eta", "oins", "hrdl", "ucmf", "gypw", "bz.,")
 
 _PLACE = [*KEY, "line_no"]
@@ -42,6 +46,7 @@ _HAS_WORD = r"'[^\\x20\\x09-\\x0D]'"
 _SCRATCH_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
     "parquet.block.size": str(4 << 20),
     "spark.sql.files.maxPartitionBytes": str(16 << 20),
 }
@@ -49,7 +54,7 @@ _SCRATCH_SETTINGS = {
 
 @dataclass(frozen=True)
 class _Segments:
-    """Where a line's segments lie. Lines whose segments are equally wide form a length class."""
+    """Where a line's segments lie. They are equally wide for all lines of a length class."""
 
     max_edits: int
     edit_percent: int
@@ -64,43 +69,52 @@ class _Segments:
         """SQL for the edits that a line of this length is allowed."""
         return f"int(greatest({self.max_edits}, ({length}) * {self.edit_percent}L DIV 100))"
 
-    def _width(self, length: str) -> str:
-        """The budget is not rounded here, so that a longer line never has narrower segments."""
-        budget = f"greatest({100 * self.max_edits}, ({length}) * {self.edit_percent}L)"
-        return f"int(({length}) * 25L DIV ({budget} + 100) * 4)"
+    def _width(self) -> str:
+        """The width in a ``length_class``: that of its shortest line, less half the budget.
+
+        So much of two near lines is left without what was inserted and deleted. The budget is not
+        rounded here, so that the segments also fit into every longer line.
+        """
+        length = f"greatest(bigint(exp(length_class / {_CLASS_SCALE})), {self.min_chars})"
+        budget = f"greatest({100 * self.max_edits}, {length} * {self.edit_percent})"
+        return f"int((200 * {length} - {budget}) DIV (2 * {budget} + 200))"
 
     def _lay_out(self, lines: DataFrame) -> DataFrame:
-        """A row for each segment of a line, in every length class within its reach.
+        """A row for each segment of a line, in its length class and those of shorter near lines.
 
         Segments are laid out from the start and from the end in turn, so those of a smaller budget
-        are the first of a larger one. Some unchanged segment has no more edits than segments
-        between it and its end of the line, which bounds its ``reach``. Shifts beyond half a width
-        are those of the next segments, so a few more are probed than the budget has.
-
-        Substrings are cut from the ``wide`` UTF-32 form, where finding a character takes no scan.
-        Spaces are found in a ``narrow`` form with one byte per character.
+        are the first of a larger one. Cut the alignment of two near lines by the segments of
+        whichever line is behind. Some piece is then unchanged and has no more edits than pieces
+        between it and its end, which bounds its ``reach``. In the line that is ahead it lies
+        further from that end, so segments are shifted only inwards. Shifts of a width or more are
+        those of the next segments, so a few more are probed than the budget has.
+
+        Substrings are cut from a ``narrow`` form, where finding a character takes no scan: it has
+        only the last byte of each. Characters that share that byte just let more lines meet.
         """
-        narrow = r"regexp_replace(line, '[^\\x00-\\x7F]', '?')"
-        narrow = f"binary(IF(octet_length(line) = length, line, {narrow}))"
-        shortest = self._width(f"greatest(length - edits, {self.min_chars})")
-        widths = f"sequence({shortest}, {self._width('length + edits')}, 4)"
-        last = "edits + 2 * int((edits + width - 2) DIV (2 * width))"
+        leading = r"'[\\xC0-\\xFF][\\x80-\\xBF]*(?=[\\x80-\\xBF])'"
+        narrow = f"regexp_replace(decode(binary(line), 'ISO-8859-1'), {leading}, '')"
+        narrow = f"IF(octet_length(line) = length, binary(line), encode({narrow}, 'ISO-8859-1'))"
+        class_of = f"int({_CLASS_SCALE} * ln(greatest({{}}, {self.min_chars})))".format
+        classes = f"sequence({class_of('length - edits')}, {class_of('length')})"
+        last = "edits + 2 * int(edits DIV (2 * width))"
         half = "shiftright(number, 1)"
-        # Using both forms here has them computed once per line, not once per segment.
-        length = "least(octet_length(narrow), shiftright(octet_length(wide), 2))"
+        # Using the narrow form here has it computed once per line, not once per segment.
+        length = "octet_length(narrow)"
         return (
-            lines.select("ref", *named(wide="encode(line, 'UTF-32')", narrow=narrow))
+            lines.select("ref", *named(narrow=narrow))
             .withColumns(exprs(length=length))
-            .withColumns(exprs(edits=self.budget("length"), own_width=self._width("length")))
-            .withColumns(exprs(width=f"explode({widths})"))
+            .withColumns(exprs(edits=self.budget("length")))
+            .withColumns(exprs(length_class=f"explode({classes})"))
+            .withColumns(exprs(width=self._width()))
             .withColumns(exprs(number=f"explode(sequence(0, {last}))"))
             .select(
-                *("ref", "wide", "narrow", "width"),
+                *("ref", "narrow", "length_class", "width"),
                 *named(
                     start=f"IF(number % 2 = 0, {half} * width, length - ({half} + 1) * width)",
-                    reach="shiftright(least(number, width), 1)",
-                    slot="least(number, width + number % 2)",
-                    is_own="width = own_width AND number <= edits",
+                    reach=f"IF(number % 2 = 0, 1, -1) * least({half}, width - 1)",
+                    slot="least(number, 2 * (width - 1) + number % 2)",
+                    is_own="number <= edits",
                 ),
             )
         )
@@ -118,21 +132,21 @@ class _Segments:
             return f"instr(string({spare}), ' ')"
 
         spot = f"(start + shift + {skipped('shift')})"
-        chars = f"substr(wide, 4 * {spot} + 1, 4 * least(width, {KEY_CHARS}))"
+        chars = f"substr(narrow, {spot} + 1, least(width, {KEY_CHARS}))"
         return (
             self._lay_out(lines)
-            .withColumns(exprs(shift="explode(sequence(-reach, reach))"))
+            .withColumns(exprs(shift="explode(sequence(0, reach))"))
             .where(f"shift = 0 OR {skipped('IF(shift > 0, shift - 1, shift)')} <= 1")
             .select(
                 *named(
-                    key=f"xxhash64(width, slot, {chars})",
+                    key=f"xxhash64(length_class, slot, {chars})",
                     mark="2 * ref + IF(is_own AND shift = 0, 1, 0)",
                 )
             )
         )
 
     def plausible(self) -> str:
-        """SQL that holds for all lines within the budget, and few others; see :func:`_mix`."""
+        """SQL that holds for all lines within the budget, and few others; see :data:`_MIX`."""
         gap = "abs(length - other_length)"
         changes = " + ".join(f"bit_count({word} ^ other_{word})" for word in _MIX)
         budget = self.budget("least(length, other_length)")
@@ -155,7 +169,7 @@ def _tasks(rows: DataFrame, chars: float) -> int:
 def _lines(texts: DataFrame) -> DataFrame:
     """A row for every ``line`` that has a word."""
     lines = texts.selectExpr("*", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    return lines.drop("text").where(f"line RLIKE {_HAS_WORD}")
+    return lines.drop("text").where(F.ltrim("line", F.lit(whitespace)) != "")
 
 
 def _exact_repeats(texts: DataFrame) -> DataFrame:
@@ -196,32 +210,36 @@ def _groups(entries: DataFrame, tasks: int) -> DataFrame:
     )
 
 
-def _mix() -> dict[str, str]:
-    """SQL for the columns of :data:`_MIX`, which say what characters a ``line`` is made of.
+def _with_mix(lines: DataFrame) -> DataFrame:
+    """Add the columns of :data:`_MIX`, which say what characters a ``line`` is made of.
 
     A common character's count is a code of 16 bits in which a step up or down changes one bit.
     Every other character flips one bit of the last column. An edit changes at most two bits, or
     one and the length, so the differing bits bound the distance of two lines from below.
-    """
-
-    def code(lane: int, character: str) -> str:
-        count = f"(octet_length(line) - octet_length(replace(line, '{character}')))"
-        return f"shiftleft(shiftright({0xFFFF0000}L, {count} % 32) & {0xFFFF}, {16 * lane})"
 
-    words = [" | ".join(code(*lane) for lane in enumerate(four)) for four in _COUNTED]
-    others = f"array_remove(split(regexp_replace(line, '[{''.join(_COUNTED)}]+', ''), ''), '')"
+    A character is counted by taking it out, which leaves less to read for the next one.
+    """
+    rows, rest, codes = lines, "line", []
+    for number, character in enumerate("".join(_COUNTED)):
+        before, rest = rest, f"rest_{number}"
+        rows = rows.withColumn(rest, F.expr(f"replace({before}, '{character}')"))
+        count = f"(octet_length({before}) - octet_length({rest}))"
+        code = f"shiftright({0xFFFF0000}L, {count} % 32) & {0xFFFF}"
+        codes.append(f"shiftleft({code}, {16 * (number % 4)})")
+    words = [" | ".join(four) for four in batched(codes, 4)]
+    others = f"array_remove(split({rest}, ''), '')"
     flips = f"aggregate({others}, 0L, (bits, other) -> bits ^ shiftleft(1L, hash(other) & 63))"
-    return dict(zip(_MIX, [*words, flips]))
+    return rows.select(*lines.columns, *named(**dict(zip(_MIX, [*words, flips]))))
 
 
 def _suspects(distinct: DataFrame, segments: _Segments) -> tuple[DataFrame, DataFrame, int]:
-    """The :func:`_groups`, the lines in them with their :func:`_mix`, and their total length."""
+    """The :func:`_groups`, the lines in them with their :data:`_MIX`, and their total length."""
     total = "coalesce(sum(length), 0)"
     with temporary_scratch(distinct.sparkSession) as scratch:
         lines, size = store_and_measure(distinct, "lines", chars=total)
         groups = store(_groups(segments.entries(lines), _tasks(lines, size["chars"])), "groups")
         scratch.keep_latest()
-        suspects = keep_few_listed(lines, "ref", groups).withColumns(exprs(**_mix()))
+        suspects = _with_mix(keep_few_listed(lines, "ref", groups))
         suspects, size = store_and_measure(suspects, "suspects", chars=total)
         scratch.keep_latest()
     return groups, suspects, size["chars"]
@@ -289,9 +307,9 @@ def _plausible(members: _Members, segments: _Segments) -> DataFrame:
 def _candidates(plausible: DataFrame, suspects: DataFrame) -> DataFrame:
     """These members with their place and text, and whether they are ``early`` in their group.
 
-    ``heads`` lists all groups of the line, and ``homes`` those in which it is indexed.
+    ``heads`` lists all groups of the line.
     """
-    heads = named(heads="collect_set(head)", homes="collect_set(IF(indexed, head, NULL))")
+    heads = named(heads="collect_set(head)")
     lines = plausible.groupBy("ref").agg(*heads).join(suspects.drop("line").hint("merge"), "ref")
     early = f"row_number() OVER (PARTITION BY head ORDER BY place, ref) <= {CROWD}"
     return (
@@ -307,12 +325,11 @@ def _near_repeats(members: _Members, segments: _Segments) -> DataFrame:
     The earliest lines of a group are the witnesses of most of its near copies, so only the lines
     that they leave over try all others. A pair is compared only in the first group that it shares.
     """
-    is_first = "array_min(array_intersect(heads, other_homes)) = head"
+    is_first = "array_min(array_intersect(heads, other_heads)) = head"
     wanted = f"{segments.plausible()} AND other_place < place AND {is_first}"
     witness = f"IF({wanted}, {segments.close()}, false)"
 
     def search(probes: DataFrame, index: DataFrame) -> DataFrame:
-        index = index.where("array_contains(homes, head)")
         near = members.with_witness(probes, index, ["head"], witness)
         return store(near.select("ref", "place"), "near")
 

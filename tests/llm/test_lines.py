@@ -1,4 +1,5 @@
 import random
+import time
 from pathlib import Path
 from string import ascii_lowercase
 from urllib.parse import urlparse
@@ -7,7 +8,7 @@ import duckdb
 import pytest
 
 from airtally.llm.edit_distance import within_budget, within_edits
-from airtally.llm.lines import CROWD, drop_repeated_lines, find_repeated_lines
+from airtally.llm.lines import CROWD, _Segments, drop_repeated_lines, find_repeated_lines
 from airtally.operators.joins import BROADCAST_LIMIT_SETTING
 from airtally.sources import storage
 from tests.builders import rows_of
@@ -170,6 +171,59 @@ def test_a_group_that_is_shared_among_tasks_loses_no_witness(spark, monkeypatch)
     assert rows_of(found, "doc_id") == sorted(near) and 150 < len(near) < 250
 
 
+def test_any_budget_against_the_full_table(spark):
+    # Made-up texts, some of them empty or periodic, corrupted on purpose.
+    chance, pairs = random.Random(0), []
+    for period in [1, 2, 5, 200] * 100:
+        size = chance.choice([0, 1, 7, 30, 64, 130])
+        text = ("".join(chance.choices("ab\0é語😀 ", k=period)) * size)[:size]
+        other = edited(chance, text, chance.choice([1, 3, 10, 60]))
+        exact = distance(text, other)
+        budgets = {0, max(exact - 1, 0), exact, exact + 1, 8 * exact}
+        pairs += [(text, other, budget, exact <= budget) for budget in budgets]
+    table = spark.createDataFrame(pairs, "a string, b string, budget int, expected boolean")
+    close = within_budget("a", "length(a)", "b", "length(b)", "budget")
+    assert set(rows_of(table.selectExpr("expected", close))) == {(True, True), (False, False)}
+
+
+def test_comparing_long_texts_skips_what_is_unchanged(spark):
+    # A made-up text with 20 characters corrupted on purpose. Its whole table would take minutes.
+    text = "".join(random.Random(0).choices(ascii_lowercase, k=400_000))
+    other = "".join("X" if at % 20_000 == 0 else char for at, char in enumerate(text))
+    pairs = [(text, other, budget) for budget in (19, 20)]
+    table = spark.createDataFrame(pairs, "a string, b string, budget int")
+    close = within_budget("a", "length(a)", "b", "length(b)", "budget")
+    started = time.monotonic()
+    assert rows_of(table.selectExpr("budget", close)) == [(19, False), (20, True)]
+    assert time.monotonic() - started < 45
+
+
+def test_segments_are_shifted_only_inwards(spark):
+    # A made-up line without spaces, so that every shift has its own key. It has 16 segments.
+    line = "".join(random.Random(0).choices(ascii_lowercase, k=500))
+    lines = spark.createDataFrame([(line, 500, 0)], "line string, length int, ref long")
+    entries = _Segments(max_edits=2, edit_percent=3, min_chars=30).entries(lines)
+    assert rows_of(entries.groupBy("mark").count()) == [(0, 2 * sum(range(8))), (1, 16)]
+
+
+@pytest.mark.parametrize("percent", [3, 5])
+def test_a_near_line_is_found_whichever_way_its_segments_moved(spark, percent):
+    # Made-up pairs, corrupted on purpose by their whole budget, spread to spoil most segments.
+    chance, texts = random.Random(percent), []
+    for size in [*range(32, 420), *range(420, 5000, 23)] * 4:
+        alphabet = ascii_lowercase + "é語😀" + " " * chance.randrange(8)
+        line = "".join(chance.choices(alphabet, k=size))
+        edits = max(2, (size - size * percent // 100) * percent // 100)
+        spared, turn = chance.randrange(edits + 1), chance.randrange(edits + 1)
+        changes, other = chance.choices(["", "X", "{}X"], k=2), list(line)
+        for n in set(range(edits + 1)) - {spared}:
+            at = (2 * n + 1) * size // (2 * edits + 2)
+            other[at] = changes[n < turn].format(line[at])
+        texts.append("\n".join(chance.sample([line, "".join(other)], 2)))
+    found = find_repeated_lines(documents(spark, enumerate(texts)), edit_percent=percent)
+    assert rows_of(found, "doc_id", "near_lines") == [(n, [1]) for n in range(len(texts))]
+
+
 def test_odd_rows(spark):
     long_line = prose(random.Random(0), 30_000)
     rows = [
