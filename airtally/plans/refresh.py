airings_archive_merge: write week folders without sorting

Symptom: Storing airings in the archive held all rows of a task in memory, so large input splits spilled to disk.
Evidence: Spark sorted the decoded rows by week before writing. On 2.4 million airings that took up to 386 MB in a task, and 105 MB for the fetched files.
Fix: Keep a file open per week and write each row straight into it. Only a task that meets 16 different weeks still sorts its remaining rows. Rows and folders are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1423 -> 1392 s, shuffle 0.02 -> 0.02 GB, spill 1.90 -> 0.00 GB, read 1.89 -> 1.85 GB, longest task 55 -> 50 s, peak JVM execution memory of a task 906 -> 104 MB; at 6 GB of input CPU 5642 -> 5808 s, shuffle 0.13 -> 0.13 GB, spill 14.23 -> 0.00 GB, read 11.25 -> 10.98 GB, longest task 77 -> 73 s, peak JVM execution memory of a task 1812 -> 235 MB; with hot keys, at 1 GB of input CPU 1411 -> 1404 s, shuffle 0.02 -> 0.02 GB, spill 1.94 -> 0.00 GB, read 1.89 -> 1.85 GB, longest task 55 -> 54 s, peak JVM execution memory of a task 906 -> 104 MB.

@@ -19,6 +19,7 @@ from airtally.functions.sql import exprs, named
 from airtally.operators.joins import fits_broadcast, measured_join
 from airtally.operators.spots import SPOT_KEY
 from airtally.schema import CONFORMED_COLUMNS
+from airtally.session import changed_settings
 from airtally.sources import storage
 from airtally.sources.feeds import FeedRules, FeedSource
 from airtally.sources.ingest import files_read, loadable_rows, parse_lines
@@ -31,6 +32,8 @@ LISTING_SCHEMA = (
     "data_lines bigint, delivery int, kept boolean"
 )
 FIRST_DELIVERY = 0
+# Every open Parquet file has its own buffers and dictionaries, so a task keeps only this many.
+OPEN_WEEKS = 16
 
 
 @dataclass(frozen=True)
@@ -143,10 +146,16 @@ def _report(outcomes: DataFrame, rules: FeedRules) -> RefreshCounts:
 
 
 def write_by_week(rows: DataFrame, path: str) -> DataFrame:
-    """Store raw feed rows in a folder per ``week_start``, so that a report can skip other weeks."""
+    """Store raw feed rows in a folder per ``week_start``, so that a report can skip other weeks.
+
+    Each row goes straight into its week's file, where Spark would first sort all rows of the task.
+    Only a task that meets :data:`OPEN_WEEKS` different weeks sorts the rows that it has left.
+    """
     dated = rows.withColumns(exprs(day=parse_date("air_date")))
     weeks = dated.withColumns(exprs(week_start=week_start("day"))).drop("day")
-    return write_table(weeks, path, ["week_start"]).drop("week_start")
+    file_per_week = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_WEEKS)}
+    with changed_settings(rows.sparkSession, file_per_week):
+        return write_table(weeks, path, ["week_start"]).drop("week_start")
 
 
 def refresh_feeds(
