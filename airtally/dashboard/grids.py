@@ -3,23 +3,30 @@
 The label is the show or the creative's designation.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame
 
+from airtally.dashboard.selection import View, view_condition
 from airtally.errors import LayoutError
 from airtally.functions.labels import grid_label
 from airtally.functions.sql import array_literal, exprs, named
 from airtally.operators.joins import gather_if_small
 from airtally.operators.roster import on_roster, roster_groups
 from airtally.operators.spots import SPOT_KEY, spot_totals
+from airtally.session import changed_settings, smaller_tasks
 from airtally.sources.storage import materialize
 
 GRID_LINE = ("roster_rank", "roster_market", "station", "affiliation")
 MEASURES = ("aired", "length_min", "trp")
 LABEL_OF_TAB = {"show": "show_name", "designation": "designation"}
+# A task holds over 128 bytes per spot, and 16 more per subview, so this many at most double it.
+_SUBVIEWS_TO_DOUBLE = 8
 
 
 def report_cells(report: DataFrame, by: str) -> DataFrame:
@@ -71,6 +78,7 @@ class Grid:
     cells: DataFrame
     by: str
     labels: Sequence[str]
+    subviews: Mapping[str, Grid] = field(default_factory=dict)
 
     def wide(self) -> DataFrame:
         """One row per grid line, with the columns ``<label> aired`` and so on for every label."""
@@ -119,16 +127,7 @@ def station_grid(promos: DataFrame, roster: DataFrame, by: str) -> Grid:
     return Grid(lines.select(*GRID_LINE), cells, by, labels)
 
 
-def report_grid(report: DataFrame, tab: str) -> Grid:
-    """The grid of report rows, filtered or not, on the tab ``show`` or ``designation``.
-
-    A silent station's row gives a line of zeros, but no label.
-    """
-    if tab not in LABEL_OF_TAB:
-        raise ValueError(f"no such tab: {tab}; there are {list(LABEL_OF_TAB)}")
-    label = f"IF(product IS NULL, NULL, {grid_label(LABEL_OF_TAB[tab])})"
-    totals = spot_totals(report.withColumns(exprs(label=label)), [*GRID_LINE, "label"])
-    totals = gather_if_small(materialize(totals, "grid"))
+def _grid_of_totals(totals: DataFrame) -> Grid:
     labels = _labels(totals, "label")
     entry = f"IF(label IS NULL, NULL, struct(label, struct({', '.join(MEASURES)})))"
     lines = totals.groupBy(*GRID_LINE).agg(*named(cell=f"map_from_entries(collect_list({entry}))"))
@@ -136,3 +135,27 @@ def report_grid(report: DataFrame, tab: str) -> Grid:
         *GRID_LINE, "label", *(f"coalesce(cell[label].{m}, 0) AS {m}" for m in MEASURES)
     )
     return Grid(lines.select(*GRID_LINE), cells, "label", labels)
+
+
+def report_grid(report: DataFrame, tab: str, subviews: Mapping[str, View] | None = None) -> Grid:
+    """The grid of report rows, filtered or not, on the tab ``show`` or ``designation``.
+
+    A silent station's row gives a line of zeros, but no label. ``subviews`` name further filters
+    of these rows. Their grids come from the same scan and shuffle, as the result's ``subviews``.
+    To make room for their measures, the session's tasks are smaller while that pass runs.
+    """
+    if tab not in LABEL_OF_TAB:
+        raise ValueError(f"no such tab: {tab}; there are {list(LABEL_OF_TAB)}")
+    subviews = subviews or {}
+    conditions = [view_condition(**view) for view in subviews.values()]
+    label = f"IF(product IS NULL, NULL, {grid_label(LABEL_OF_TAB[tab])})"
+    cell = [*GRID_LINE, "label"]
+    totals = spot_totals(report.withColumns(exprs(label=label)), cell, conditions)
+    spark, growth = report.sparkSession, 1 + ceil(len(subviews) / _SUBVIEWS_TO_DOUBLE)
+    with changed_settings(spark, smaller_tasks(spark, growth)):
+        totals = gather_if_small(materialize(totals, "grid"))
+    grids = {}
+    for n, name in enumerate(subviews):
+        measures = (f"{measure}_{n} AS {measure}" for measure in MEASURES)
+        grids[name] = _grid_of_totals(totals.selectExpr(*cell, *measures).where("aired > 0"))
+    return replace(_grid_of_totals(totals), subviews=grids)

@@ -4,14 +4,13 @@ A *view* holds the keyword arguments of :func:`~airtally.dashboard.selection.fil
 that writes takes an optional ``output`` path, and otherwise uses shared scratch space.
 """
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.dashboard import selection
 from airtally.dashboard.grids import changed_cells, report_cells, station_grid
-from airtally.dashboard.selection import Choice, filter_report
+from airtally.dashboard.selection import View, filter_report
 from airtally.operators import spots
 from airtally.operators.columns import with_designation
 from airtally.operators.filters import reportable
@@ -30,8 +29,6 @@ from airtally.sources.sinks import write_table
 from airtally.sources.storage import scratch_dir
 from airtally.sources.tables import Tables
 
-View = Mapping[str, date | Choice]
-
 LEAD_SHOWS_VIEW: View = {
     "start": date(2026, 5, 4),
     "end": date(2026, 6, 7),

@@ -1,6 +1,6 @@
 """The dashboard's date range and its nine selectors."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,23 @@ SELECTORS = (
 )
 
 Choice = str | Collection[str] | None
+View = Mapping[str, date | Choice]
+
+
+def view_condition(start: date | None = None, end: date | None = None, **choices: Choice) -> str:
+    """SQL: whether :func:`filter_report` keeps a row."""
+    if unknown := sorted(set(choices) - set(SELECTORS)):
+        raise ValueError(f"no such selector: {unknown}; there are {list(SELECTORS)}")
+    terms = []
+    if start is not None:
+        terms.append(f"air_date >= {literal(start)}")
+    if end is not None:
+        terms.append(f"air_date <= {literal(end)}")
+    for selector, chosen in choices.items():
+        if chosen is not None:
+            values = [chosen] if isinstance(chosen, str) else chosen
+            terms.append(is_among(selector, values))
+    return " AND ".join(terms) or "true"
 
 
 def filter_report(
@@ -30,17 +47,7 @@ def filter_report(
     Each of the ``SELECTORS`` takes one value or several, compared exactly. An unset selector
     passes everything. Null fails a set one, so silent stations drop out of a view by date or show.
     """
-    if unknown := sorted(set(choices) - set(SELECTORS)):
-        raise ValueError(f"no such selector: {unknown}; there are {list(SELECTORS)}")
-    if start is not None:
-        report = report.where(f"air_date >= {literal(start)}")
-    if end is not None:
-        report = report.where(f"air_date <= {literal(end)}")
-    for selector, chosen in choices.items():
-        if chosen is not None:
-            values = [chosen] if isinstance(chosen, str) else chosen
-            report = report.where(is_among(selector, values))
-    return report
+    return report.where(view_condition(start, end, **choices))
 
 
 def filter_choices(report: DataFrame) -> DataFrame:

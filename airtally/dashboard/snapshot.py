@@ -1,6 +1,7 @@
 """The dashboard's current data set: the last accepted report upload, and a backup of it."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,9 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.dashboard.grids import Grid, report_grid
-from airtally.dashboard.selection import Choice, filter_report
+from airtally.dashboard.selection import Choice, View, filter_report
 from airtally.errors import LayoutError
+from airtally.session import changed_settings
 from airtally.sources.reports import (
+    PART_ROWS,
     TYPED_SCHEMA,
     CsvStyle,
     read_report_csv,
@@ -70,7 +73,9 @@ class ReportSnapshot:
 
     def restore(self) -> None:
         """Rebuild the current data set from the backup alone, all or nothing."""
-        self._table.publish(read_report_csv(self.spark, self._backups.current().path))
+        # A scan cannot split a row group, and a grid with subviews needs small tasks.
+        with changed_settings(self.spark, {"parquet.block.row.count.limit": str(PART_ROWS)}):
+            self._table.publish(read_report_csv(self.spark, self._backups.current().path))
 
     def current(self) -> DataFrame:
         """The current data set, restored first if it was lost."""
@@ -79,7 +84,16 @@ class ReportSnapshot:
         return self._table.read()
 
     def grid(
-        self, tab: str, start: date | None = None, end: date | None = None, **choices: Choice
+        self,
+        tab: str,
+        start: date | None = None,
+        end: date | None = None,
+        *,
+        subviews: Mapping[str, View] | None = None,
+        **choices: Choice,
     ) -> Grid:
-        """The dashboard's screen: the data set, filtered, as a station grid on one of its tabs."""
-        return report_grid(filter_report(self.current(), start, end, **choices), tab)
+        """The dashboard's screen: the data set, filtered, as a station grid on one of its tabs.
+
+        ``subviews`` filter it further, and are answered in the same pass over the data set.
+        """
+        return report_grid(filter_report(self.current(), start, end, **choices), tab, subviews)

@@ -29,21 +29,25 @@ def count_spots(rows: DataFrame, by: Sequence[str], name: str = "spots") -> Data
     return per_spot(rows, by).groupBy(*by).agg(*named(**{name: "count(*)"}))
 
 
-def spot_totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def spot_totals(rows: DataFrame, by: Sequence[str], subsets: Sequence[str] = ()) -> DataFrame:
     """The dashboard's three measures for each group.
 
     ``aired`` counts spots and ``length_min`` adds each spot's longest length once, whereas
     ``trp`` adds the ratings of all rows. Unreadable numbers count as 0.
+
+    ``subsets`` are SQL conditions. The rows that meet the first are totalled in the same pass as
+    ``aired_0``, ``length_min_0`` and ``trp_0``, and so on. Without such rows these are 0 and nulls.
     """
-    spots = per_spot(
-        zero_fill(rows, ["duration_cml", "act_ratings"]),
-        by,
-        length_sec="max(duration_cml)",
-        trp="sum(act_ratings)",
-    )
-    return spots.groupBy(*by).agg(
-        *named(aired="count(*)", length_min="sum(length_sec) / 60", trp="sum(trp)")
-    )
+    of_spot = {"length_sec": "max(duration_cml)", "trp": "sum(act_ratings)"}
+    of_group = {"aired": "count(*)", "length_min": "sum(length_sec) / 60", "trp": "sum(trp)"}
+    for n, condition in enumerate(subsets):
+        of_spot[f"length_sec_{n}"] = f"max(duration_cml) FILTER (WHERE {condition})"
+        of_spot[f"trp_{n}"] = f"sum(act_ratings) FILTER (WHERE {condition})"
+        of_group[f"aired_{n}"] = f"count(length_sec_{n})"
+        of_group[f"length_min_{n}"] = f"sum(length_sec_{n}) / 60"
+        of_group[f"trp_{n}"] = f"sum(trp_{n})"
+    spots = per_spot(zero_fill(rows, ["duration_cml", "act_ratings"]), by, **of_spot)
+    return spots.groupBy(*by).agg(*named(**of_group))
 
 
 def distinct_spots(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -39,6 +40,30 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def smaller_tasks(spark: SparkSession, times: int) -> dict[str, str]:
+    """The settings that cut scans and shuffles into ``times`` as many tasks as they have now."""
+    if times == 1:
+        return {}
+    sizes = (
+        "spark.sql.files.maxPartitionBytes",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+    )
+    cores = str(spark.sparkContext.defaultParallelism)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    counts_if_unset = {
+        "spark.sql.files.minPartitionNum": cores,
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": cores,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {key: str(ceil(in_bytes(spark.conf.get(key)) / times)) for key in sizes}
+    for key, if_unset in counts_if_unset.items():
+        settings[key] = str(int(spark.conf.get(key, if_unset)) * times)
+    return settings
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A separate session that has the settings of this one, and these besides."""
     own = spark.newSession()
