repeated_row_removal: read possible copies once

Symptom: Removing repeated rows scanned the airings four times.
Evidence: Rows that may have a copy were picked out twice, to be compared and to be joined back. On 2.4 million airings the scan for comparing took 12 CPU seconds to find 0.2 million rows.
Fix: Compare those rows from the shuffle that the join needs anyway. A caller that keeps only some columns cannot share it and scans as before. Null and repeated ids give the same rows as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1469 -> 1087 s, shuffle 0.98 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.57 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 7074 -> 5350 s, shuffle 9.22 -> 9.36 GB, spill 0.00 -> 0.00 GB, read 19.58 -> 15.93 GB, longest task 49 -> 44 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 1417 -> 813 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.58 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtally.functions.sql import exprs, named
 from airtally.operators.joins import may_be_among
@@ -30,21 +31,29 @@ def copies_per_file(airings: DataFrame) -> DataFrame:
     )
 
 
-def remove_copies(airings: DataFrame) -> DataFrame:
+def remove_copies(airings: DataFrame, *, whole_rows: bool = False) -> DataFrame:
     """The copy with the lowest ``row_id`` of each set, with the set's ``copies`` and ``files``.
 
     Most rows have no copy. An 8-byte fingerprint shows that, so only the others are shuffled.
+    With ``whole_rows`` they are also compared from that shuffle, which saves a scan. It suits a
+    caller that keeps every column; for any other, the shuffle holds too few to compare.
     """
     fingerprint = f"xxhash64({', '.join(FEED_COLUMNS)})"
     repeated = airings.groupBy(*named(fingerprint=fingerprint)).count().where("count > 1")
     may_have_copies = may_be_among(fingerprint, repeated.select("fingerprint"))
     singles = airings.where(~may_have_copies).withColumns(exprs(copies="1L", files="1L"))
     suspects = airings.where(may_have_copies)
+    if whole_rows:
+        # These are the keys of the null-safe join below, which therefore adds no shuffle.
+        suspects = suspects.repartition(F.expr("coalesce(row_id, 0)"), F.expr("row_id IS NULL"))
     survivors = (
         copies_per_file(suspects)
         .groupBy("digest")
-        .agg(*named(row_id="min(row_id)", copies="sum(copies)", files="count(*)"))
+        .agg(*named(first_id="min(row_id)", copies="sum(copies)", files="count(*)"))
+        .where("first_id IS NOT NULL")
         .drop("digest")
     )
+    # With a plain =, Spark would drop null ids on one side only, and so scan for each side again.
+    is_first = F.expr("row_id <=> first_id")
     # Both sides grow with the airings; going by compressed sizes, Spark would broadcast one.
-    return suspects.join(survivors.hint("merge"), "row_id").unionByName(singles)
+    return suspects.join(survivors.hint("merge"), is_first).drop("first_id").unionByName(singles)

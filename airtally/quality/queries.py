@@ -87,7 +87,7 @@ def repeated_row_removal(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the airings without the rows that were delivered more than once."""
-    unique = remove_copies(Tables(spark, data_dir).airings)
+    unique = remove_copies(Tables(spark, data_dir).airings, whole_rows=True)
     return write_table(unique, output or scratch_dir(spark, "unique-airings"))
 
 

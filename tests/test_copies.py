@@ -1,7 +1,12 @@
 """Removing repeated deliveries without moving the rows that have no copy."""
 
+import pytest
+
 from airtally.operators import copies
+from airtally.operators.joins import BLOOM_WORDS
+from airtally.quality.queries import repeated_row_removal
 from tests.builders import airing, make_tables, rows_of
+from tests.metrics import measured
 
 
 def test_only_rows_that_may_have_copies_are_grouped(spark, tmp_path, monkeypatch):
@@ -19,3 +24,32 @@ def test_only_rows_that_may_have_copies_are_grouped(spark, tmp_path, monkeypatch
     found = rows_of(copies.remove_copies(airings), "row_id", "copies", "files")
     assert found == [(1, 2, 2), *((n, 1, 1) for n in range(3, 105))]
     assert grouped == [(1,), (2,), (103,), (104,)]
+
+
+@pytest.mark.parametrize("repeats", [2, 500])
+def test_rows_that_may_have_copies_are_read_once_for_both_uses(spark, tmp_path, repeats):
+    rows = [airing()] * repeats + [airing(agency=str(n)) for n in range(100)]
+    tables = make_tables(spark, tmp_path / "data", rows)
+    with measured(spark, tmp_path / "log") as cost:
+        repeated_row_removal(spark, tables.path)
+    assert cost.rows_read == 3 * len(rows) + BLOOM_WORDS
+
+
+def test_null_and_repeated_ids_and_empty_rows(answer):
+    rows = [
+        *(airing(agency="one id", row_id=n, file_name=f"f{n}") for n in (None, 0)),
+        *[airing(agency="no id", row_id=None)] * 2,
+        *[airing(agency="same id", row_id=5, file_name=None)] * 2,
+        *({"row_id": n} for n in (7, 6)),
+        {"row_id": 8, "agency": ""},
+        airing(agency="single", row_id=None),
+    ]
+    assert answer("repeated_row_removal", rows, "row_id agency copies files") == [
+        (0, "one id", 2, 2),
+        (5, "same id", 2, 1),
+        (5, "same id", 2, 1),
+        (6, None, 2, 1),
+        (8, "", 1, 1),
+        (None, "single", 1, 1),
+    ]
+    assert answer("repeated_row_removal") == []
