repeated_row_removal: hash each row once per scan

Symptom: The scans that split rows into singles and possible copies used much more CPU than the scan that first fingerprints them.
Evidence: The Bloom filter test repeated the 33-column hash four times in its condition. On 2.4 million airings, picking the possible copies took 13 CPU seconds against 8 for fingerprinting.
Fix: Compute the fingerprint as a column, once, and test that column. corrected_station_report shares the step; rows are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1469 -> 1087 s, shuffle 0.98 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.57 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 7074 -> 5350 s, shuffle 9.22 -> 9.36 GB, spill 0.00 -> 0.00 GB, read 19.58 -> 15.93 GB, longest task 49 -> 44 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 1417 -> 813 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.58 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.sql import exprs, named
+from airtally.operators.columns import evaluate_once
 from airtally.operators.joins import may_be_among
 from airtally.schema import FEED_COLUMNS
 
@@ -40,9 +41,11 @@ def remove_copies(airings: DataFrame, *, whole_rows: bool = False) -> DataFrame:
     """
     fingerprint = f"xxhash64({', '.join(FEED_COLUMNS)})"
     repeated = airings.groupBy(*named(fingerprint=fingerprint)).count().where("count > 1")
-    may_have_copies = may_be_among(fingerprint, repeated.select("fingerprint"))
-    singles = airings.where(~may_have_copies).withColumns(exprs(copies="1L", files="1L"))
-    suspects = airings.where(may_have_copies)
+    may_have_copies = may_be_among("_fingerprint", repeated.select("fingerprint"))
+    marked = evaluate_once(airings, "_fingerprint", fingerprint)
+    singles = marked.where(~may_have_copies).drop("_fingerprint")
+    singles = singles.withColumns(exprs(copies="1L", files="1L"))
+    suspects = marked.where(may_have_copies).drop("_fingerprint")
     if whole_rows:
         # These are the keys of the null-safe join below, which therefore adds no shuffle.
         suspects = suspects.repartition(F.expr("coalesce(row_id, 0)"), F.expr("row_id IS NULL"))

@@ -64,6 +64,11 @@ def test_removing_copies_broadcasts_nothing(spark, plan_of, sample_dir):
     assert "Broadcast" not in plan_of(remove_copies(Tables(spark, sample_dir).airings))
 
 
+def test_removing_copies_hashes_a_row_once_per_scan(spark, plan_of, sample_dir):
+    plan = plan_of(remove_copies(Tables(spark, sample_dir).airings, whole_rows=True))
+    assert max(step.count("xxhash64(agency") for step in plan.splitlines()) == 1
+
+
 def test_top_programs_are_cut_before_the_shuffle(spark, plan_of, sample_dir):
     plan = plan_of(QUERIES["top_programs"](spark, sample_dir))
     assert "WindowGroupLimit" in shuffled_inputs(plan)
