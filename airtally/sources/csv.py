@@ -1,5 +1,8 @@
 """Headed comma CSV that keeps every value: null, '', padding, quotes and line breaks."""
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +50,20 @@ def _rejoin(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed ``record`` of every row of some CSV files, and whether it ``is_header``.
+class Records(NamedTuple):
+    """Unparsed CSV: each spelling among the ``headers``, and the ``record`` of all other rows."""
+
+    headers: Iterable[str]
+    rows: DataFrame
+
+
+def read_records(spark: SparkSession, path: str) -> Records:
+    """The headers and rows of some CSV files.
 
     Files are read in splits by many tasks, although cells may span lines: a line starts inside
     quotes if an odd number of them precede it in its file. Only the splits that touch such a cell
     are shuffled. Quotes may stand only in quoted cells, as RFC 4180 says. Blank lines are skipped.
+    Headers take a pass of their own only if they are not all the same single line.
     """
     lines, found = materialize_and_measure(
         spark.read.text(path, lineSep="\n").select(
@@ -66,23 +77,33 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         ),
         "csv-lines",
         odd="max(odd)",
+        first_line="min_by(line, place)",
     )
     lines = lines.withColumns(exprs(filled=r"line RLIKE '\\S'"))
+    lines = lines.withColumn("like_first", F.col("line") == F.lit(found["first_line"]))
     splits = lines.groupBy(*_SPLIT).agg(
         *named(
             header_place="IF(split = 0, min(IF(filled, place, NULL)), NULL)",
+            same_header="min_by(like_first AND odd = 0, place) FILTER (WHERE filled AND split = 0)",
             odd_inside="sum(odd)",
             odd_before="(sum(sum(odd)) OVER (PARTITION BY file ORDER BY split) - sum(odd)) % 2",
         )
     )
-    lines = lookup_join(lines, materialize(splits, "csv-splits"), _SPLIT, "inner")
+    splits = materialize(splits, "csv-splits")
+    lines = lookup_join(lines, splits, _SPLIT, "inner")
     lines = lines.withColumns(exprs(is_header="place <=> header_place"))
     records = lines.where("odd_inside + odd_before = 0").select("is_header", "line")
     if found["odd"]:
         rejoined = _rejoin(lines.where("odd_inside + odd_before > 0"))
         records = records.union(rejoined.select("is_header", "line"))
     records = records.select("is_header", *named(record=without_return("line")))
-    return records.where("trim(record) != ''")
+    records = records.where("trim(record) != ''")
+    if splits.selectExpr("bool_and(same_header)").first()[0]:
+        headers = [found["first_line"].removesuffix("\r")]
+    else:
+        spellings = records.where("is_header").select("record").distinct()
+        headers = (row.record for row in spellings.toLocalIterator())
+    return Records(headers, records.where("NOT is_header").select("record"))
 
 
 def parse_record(schema: str, **options: str) -> Column:

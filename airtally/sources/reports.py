@@ -84,13 +84,12 @@ def read_uploaded_csv(spark: SparkSession, path: str, style: CsvStyle = CsvStyle
     except AnalysisException as error:
         raise LayoutError(f"there is nothing to read at {path}") from error
     column_of = {name: column for column, name in style.headers.items()}
-    spellings = records.where("is_header").select("record").distinct().toLocalIterator()
     header = None
-    for header in csv.reader(row.record for row in spellings):
+    for header in csv.reader(records.headers):
         check_report_columns([column_of.get(name, name) for name in header])
     if header is None:
         raise LayoutError("there is no header to read")
-    parsed = records.where("NOT is_header").select(parse_record(TYPED_SCHEMA, **_STRICT))
+    parsed = records.rows.select(parse_record(TYPED_SCHEMA, **_STRICT))
     return parsed.toDF("cells").select("cells.*")
 
 
